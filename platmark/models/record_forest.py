@@ -1,0 +1,58 @@
+"""MLlib's forest, for record-level tables: many rows, few features, and a held-out test."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from platmark.models.forest import DEFAULT_FOREST, ForestSettings
+from platmark.runtime import spread
+
+DEPTH = 8
+BINS = 64
+
+
+@dataclass(frozen=True)
+class RecordForest:
+    """A fitted forest. Without training rows there is no MLlib model and predictions are null."""
+
+    features: tuple[str, ...]
+    model: RandomForestRegressionModel | None
+
+    def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``predicted``, the mean over the trees."""
+        if self.model is None:
+            return table.select(*keep, F.lit(None).cast("double").alias("predicted"))
+        return self.model.transform(_assemble(table, self.features)).select(*keep, "predicted")
+
+
+def fit_record_forest(
+    table: DataFrame,
+    features: Sequence[str],
+    label: str,
+    settings: ForestSettings = DEFAULT_FOREST,
+    depth: int = DEPTH,
+) -> RecordForest:
+    """Learn ``label`` from all rows of ``table`` with bootstrap trees of limited depth."""
+    examples = _assemble(table.select(*features, label), features)
+    if table.isEmpty():
+        return RecordForest(tuple(features), None)
+    learner = RandomForestRegressor(
+        labelCol=label,
+        predictionCol="predicted",
+        numTrees=settings.trees,
+        seed=settings.seed,
+        featureSubsetStrategy="all",
+        maxDepth=depth,
+        maxBins=BINS,
+    )
+    return RecordForest(tuple(features), learner.fit(examples))
+
+
+def _assemble(table: DataFrame, features: Sequence[str]) -> DataFrame:
+    return VectorAssembler(inputCols=list(features), outputCol="features").transform(spread(table))
