@@ -19,9 +19,9 @@ def all_present(names: Iterable[str]) -> Column:
     return F.expr(" AND ".join(f"{sql_name(name)} IS NOT NULL" for name in names) or "true")
 
 
-def name_at(names: Iterable[str], position: Column) -> Column:
-    """The entry of ``names`` at a zero-based position."""
-    return F.expr(f"CAST(array({', '.join(map(sql_literal, names))}) AS array<string>)")[position]
+def text_array(values: Iterable[str | None]) -> Column:
+    """A constant array of texts, built in one call however many there are."""
+    return F.expr(f"CAST(array({', '.join(map(sql_literal, values))}) AS array<string>)")
 
 
 def lowercase_columns(table: DataFrame) -> DataFrame:
@@ -60,4 +60,4 @@ def to_long(table: DataFrame, key: str = "geoid") -> DataFrame:
     """One ``(key, feature, value)`` row per cell of a numeric table."""
     features = [name for name in table.columns if name != key]
     cells = pack(table, features, [key]).select(key, F.posexplode("features").alias("at", "value"))
-    return cells.select(key, name_at(features, F.col("at")).alias("feature"), "value")
+    return cells.select(key, text_array(features)[F.col("at")].alias("feature"), "value")

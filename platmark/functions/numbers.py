@@ -22,7 +22,10 @@ def finite(value: Column) -> Column:
 
 def whole(value: Column) -> Column:
     """The nearest integer, halves away from zero; null if there is none that fits a bigint."""
-    return F.when((value >= -_LONG_LIMIT) & (value < _LONG_LIMIT), F.round(value).cast("long"))
+    # Two casts are exact, and much cheaper than round(), which goes through a decimal.
+    truncated = value.cast("long")
+    nearest = truncated + ((value - truncated) * 2).cast("long")
+    return F.when((value >= -_LONG_LIMIT) & (value < _LONG_LIMIT), nearest)
 
 
 def safe_ratio(part: Column, total: Column) -> Column:

@@ -57,8 +57,10 @@ def parse_date(text: Column) -> Column:
     return iso.try_cast("date")
 
 
-def sql_literal(value: str | int) -> str:
+def sql_literal(value: str | int | None) -> str:
     """SQL text for a value. Text that a parser setting could misread is written as hex bytes."""
+    if value is None:
+        return "NULL"
     if isinstance(value, int):
         return str(value)
     if re.fullmatch(r"[\w $,./+-]*", value, re.ASCII):

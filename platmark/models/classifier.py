@@ -1,59 +1,38 @@
-"""Estimating the chance of a yes-or-no label, such as a city being a strong market."""
+"""Estimating the chance of a yes-or-no label, such as a city being a strong market.
+
+On a label of 0 and 1, squared error picks the same splits as Gini impurity and a leaf's mean is its
+share of ones. So a regression forest gives probabilities, also when only one class was seen.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import pack
 from platmark.models.forest import DEFAULT_FOREST, ForestSettings
+from platmark.models.shallow_forest import ShallowForest, fit_shallow_forest
 
-# Shallow trees with well-filled leaves give steadier probabilities than unpruned ones.
-DEPTH = 6
-MIN_LEAF_ROWS = 5
+# Well-filled leaves give steadier probabilities than those of unpruned trees.
+DEPTH = 5
 
 
 @dataclass(frozen=True)
 class Classifier:
-    """A fitted forest or, if the training rows held one class or none, just that class or None."""
+    """A fitted classifier. Without training rows its outputs are null."""
 
-    features: tuple[str, ...]
-    model: RandomForestClassificationModel | int | None
+    forest: ShallowForest
 
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, the ``probability`` of class 1 and the ``predicted`` class."""
-        rows = _vectors(table, self.features, keep)
-        if isinstance(self.model, RandomForestClassificationModel):
-            rows, chance = self.model.transform(rows), vector_to_array(F.col("chances"))[1]
-        else:
-            chance = F.lit(self.model).cast("double")
-        likely = (F.col("probability") >= 0.5).cast("int")
-        return rows.select(*keep, chance.alias("probability")).withColumn("predicted", likely)
+        scored = self.forest.predict(table, keep).withColumnRenamed("predicted", "probability")
+        return scored.withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))
 
 
 def fit_classifier(
     table: DataFrame, features: Sequence[str], label: str, settings: ForestSettings = DEFAULT_FOREST
 ) -> Classifier:
-    """Learn a label of 0 and 1 from complete rows with MLlib's classification forest."""
-    examples = _vectors(table, features, [label])
-    lowest, highest = table.agg(F.min(label), F.max(label)).first()
-    if lowest == highest:
-        return Classifier(tuple(features), lowest)
-    learner = RandomForestClassifier(
-        labelCol=label,
-        probabilityCol="chances",
-        numTrees=settings.trees,
-        seed=settings.seed,
-        maxDepth=DEPTH,
-        minInstancesPerNode=MIN_LEAF_ROWS,
-    )
-    return Classifier(tuple(features), learner.fit(examples))
-
-
-def _vectors(table: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    return pack(table, features, keep).withColumn("features", array_to_vector(F.col("features")))
+    """Learn a label of 0 and 1 from complete rows."""
+    return Classifier(fit_shallow_forest(table, features, label, DEPTH, settings, "onethird"))

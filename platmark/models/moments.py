@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from platmark.functions.columns import pack
+from platmark.functions.numbers import is_finite
+from platmark.functions.statistics import varies
 
 # An eigenvalue this small, relative to the largest, is rounding noise around zero.
 _NEGLIGIBLE = 1e-13
@@ -62,33 +65,42 @@ class Spectrum:
 
 def moments(table: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of a few dozen columns without nulls. A missing column is an error."""
-    return _from_row(pack(table, columns).agg(*_aggregates(len(columns))).first(), columns)
+    return _assemble(_matrix_rows(table, columns), columns)
 
 
 def moments_by(table: DataFrame, group: str, columns: Sequence[str]) -> dict[str, Moments]:
     """``moments`` for each of a handful of groups, such as the study's states, in one pass."""
-    groups = pack(table, columns, [group]).groupBy(group).agg(*_aggregates(len(columns)))
-    return {row[group]: _from_row(row, columns) for row in groups.collect()}
-
-
-def _aggregates(width: int) -> list[Column]:
-    cells = [f"features[{slot}]" for slot in range(width)]
-    arrays = {name: [f"{name}({cell})" for cell in cells] for name in ("avg", "min", "max")}
-    upper = zip(*np.triu_indices(width))
-    arrays["upper"] = [f"covar_pop({cells[a]}, {cells[b]})" for a, b in upper]
-    return [
-        F.count("*").alias("rows"),
-        *(F.expr(f"array({', '.join(items)})").alias(name) for name, items in arrays.items()),
-    ]
-
-
-def _from_row(row: Row, columns: Sequence[str]) -> Moments:
+    groups = defaultdict(list)
+    for row in _matrix_rows(table, columns, group):
+        groups[row[group]].append(row)
+    return {name: _assemble(rows, columns) for name, rows in groups.items()}
+
+
+def _matrix_rows(table: DataFrame, columns: Sequence[str], *by: str) -> list[Row]:
+    """A row of the matrix per column, which keeps the generated code linear in their number."""
+    covariances = ", ".join(f"covar_pop(value, features[{slot}])" for slot in range(len(columns)))
+    return (
+        pack(table, columns, by)
+        .select("*", F.posexplode_outer("features").alias("slot", "value"))
+        .groupBy(*by, "slot")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if(is_finite(F.col("value"))).alias("finite_rows"),
+            varies(F.col("value")).alias("varies"),
+            F.when(varies(F.col("value")), F.avg("value")).otherwise(F.min("value")).alias("mean"),
+            F.expr(f"array({covariances})").alias("covariances"),
+        )
+        .collect()
+    )
+
+
+def _assemble(rows: Sequence[Row], columns: Sequence[str]) -> Moments:
     width = len(columns)
-    covariance = np.zeros((width, width))
-    if not row.rows:
-        return Moments(tuple(columns), 0, np.zeros(width), covariance)
-    upper = np.triu_indices(width)
-    covariance[upper] = covariance.T[upper] = row.upper
-    varying = np.less(row.min, row.max)
-    mean = np.where(varying, row.avg, row.min)
-    return Moments(tuple(columns), row.rows, mean, covariance * np.outer(varying, varying))
+    mean, covariance, varying = np.zeros(width), np.zeros((width, width)), np.zeros(width)
+    for row in rows:
+        if row.finite_rows < row.rows:
+            raise ValueError(f"{columns[row.slot]} has missing or infinite values")
+        mean[row.slot], varying[row.slot] = row.mean, row.varies
+        covariance[row.slot] = row.covariances
+    covariance = (covariance + covariance.T) / 2 * np.outer(varying, varying)
+    return Moments(tuple(columns), rows[0].rows if rows else 0, mean, covariance)

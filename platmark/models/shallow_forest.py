@@ -1,24 +1,21 @@
-"""MLlib's forest, for record-level tables: many rows, few features, and a held-out test."""
+"""MLlib's forest of depth-limited trees, for models that need no out-of-bag score."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platmark.functions.columns import pack
 from platmark.models.forest import DEFAULT_FOREST, ForestSettings
-from platmark.runtime import spread
-
-DEPTH = 8
-BINS = 64
 
 
 @dataclass(frozen=True)
-class RecordForest:
+class ShallowForest:
     """A fitted forest. Without training rows there is no MLlib model and predictions are null."""
 
     features: tuple[str, ...]
@@ -26,33 +23,34 @@ class RecordForest:
 
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``, the mean over the trees."""
+        rows = _vectors(table, self.features, keep)
         if self.model is None:
-            return table.select(*keep, F.lit(None).cast("double").alias("predicted"))
-        return self.model.transform(_assemble(table, self.features)).select(*keep, "predicted")
+            return rows.select(*keep, F.lit(None).cast("double").alias("predicted"))
+        return self.model.transform(rows).select(*keep, "predicted")
 
 
-def fit_record_forest(
+def fit_shallow_forest(
     table: DataFrame,
     features: Sequence[str],
     label: str,
+    depth: int,
     settings: ForestSettings = DEFAULT_FOREST,
-    depth: int = DEPTH,
-) -> RecordForest:
-    """Learn ``label`` from all rows of ``table`` with bootstrap trees of limited depth."""
-    examples = _assemble(table.select(*features, label), features)
+    features_per_split: str = "all",
+) -> ShallowForest:
+    """Learn ``label`` from all rows of ``table``, which must be complete, with bootstrap trees."""
+    examples = _vectors(table, features, [label])
     if table.isEmpty():
-        return RecordForest(tuple(features), None)
+        return ShallowForest(tuple(features), None)
     learner = RandomForestRegressor(
         labelCol=label,
         predictionCol="predicted",
         numTrees=settings.trees,
         seed=settings.seed,
-        featureSubsetStrategy="all",
+        featureSubsetStrategy=features_per_split,
         maxDepth=depth,
-        maxBins=BINS,
     )
-    return RecordForest(tuple(features), learner.fit(examples))
+    return ShallowForest(tuple(features), learner.fit(examples))
 
 
-def _assemble(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    return VectorAssembler(inputCols=list(features), outputCol="features").transform(spread(table))
+def _vectors(table: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    return pack(table, features, keep).withColumn("features", array_to_vector(F.col("features")))

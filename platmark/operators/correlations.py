@@ -12,7 +12,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import name_at, pack
+from platmark.functions.columns import pack, text_array
 from platmark.functions.numbers import finite, is_finite
 from platmark.functions.statistics import correlation
 from platmark.runtime import cached, small_table
@@ -51,7 +51,7 @@ def feature_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame
     corr = finite(F.col("corr"))
     return rows.select("slot", "feature_a", F.posexplode("later").alias("step", "corr")).select(
         "feature_a",
-        name_at(names, F.col("slot") + F.col("step") + 1).alias("feature_b"),
+        text_array(names)[F.col("slot") + F.col("step") + 1].alias("feature_b"),
         corr.alias("corr"),
         F.abs(corr).alias("abs_corr"),
     )

@@ -2,28 +2,49 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import name_at
+from platmark.functions.columns import text_array
 from platmark.functions.text import sql_literal, sql_name
-from platmark.operators.households import (
-    category_cells,
-    is_complete,
-    text_attributes,
-    value_counts,
-)
+from platmark.operators.categories import tally_answers, value_counts
+from platmark.operators.households import Households, household_means
 from platmark.operators.ordering import with_preceding
-from platmark.sources.household_layout import NUMERIC_ATTRIBUTES
+from platmark.runtime import materialize, small_table
+from platmark.sources.household_layout import NUMERIC_ATTRIBUTES, Attribute
 
 # The most category values that are written into a query plan, as columns or as constants.
 MAX_LEVELS = 4_000
 
+# An attribute and one of its values.
+Level = tuple[str, str]
+
+
+@dataclass(frozen=True)
+class Profile:
+    """Per city, the numeric means and an array ``shares`` with an entry for each of ``levels``."""
 
-def vocabulary(records: DataFrame) -> DataFrame:
+    rows: DataFrame
+    levels: Sequence[Level]
+
+    def wide(self, beside: DataFrame | None = None) -> DataFrame:
+        """A column ``<attribute>_<value>`` per share, for the cities that ``beside`` has too."""
+        rows = self.rows if beside is None else beside.join(self.rows, "geoid")
+        others = [name for name in rows.columns if name != "shares"]
+        shares = ", ".join(f"get(shares, {position})" for position in range(len(self.levels)))
+        unpacked = rows.selectExpr(*map(sql_name, others), f"struct({shares}) AS shares")
+        return unpacked.selectExpr(*map(sql_name, others), "shares.*").toDF(
+            *others, *map("_".join, self.levels)
+        )
+
+
+def vocabulary(households: Households) -> DataFrame:
     """Every attribute and value of complete households, with its indicator's name and position."""
-    levels = with_preceding(value_counts(records), [], ["attribute", "value"], F.lit(1))
-    return levels.select(
+    counts = value_counts(materialize(tally_answers(households)), households.categories)
+    return with_preceding(counts, [], ["attribute", "value"], F.lit(1)).select(
         "attribute",
         "value",
         F.concat_ws("_", "attribute", "value").alias("feature"),
@@ -32,60 +53,101 @@ def vocabulary(records: DataFrame) -> DataFrame:
     )
 
 
-def one_hot(records: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+def one_hot(households: Households, max_levels: int = MAX_LEVELS) -> DataFrame:
     """Each complete household's numbers, and in ``ones`` the positions of its indicators.
 
     A small vocabulary is applied without a shuffle; a larger one is joined.
     """
     keep = ["geoid", "household_id", *NUMERIC_ATTRIBUTES]
-    complete = records.where(is_complete())
-    levels = _levels(records, max_levels)
+    levels = _levels(tally_answers(households), households.categories, max_levels)
     if levels is None:
-        return complete.select(*keep).join(_joined_positions(records), keep[:2])
-    cases: dict[str, list[str]] = {}
-    for position, (attribute, value) in enumerate(levels):
-        cases.setdefault(attribute, []).append(f"WHEN {sql_literal(value)} THEN {position}")
-    ones = ", ".join(f"CASE {sql_name(name)} {' '.join(arms)} END" for name, arms in cases.items())
-    return complete.selectExpr(*keep, f"CAST(array({ones}) AS array<int>) AS ones")
-
+        return households.complete.select(*keep).join(_joined_positions(households), keep[:2])
+    position_of = {level: position for position, level in enumerate(levels)}
+    entries = {item.name: [] for item in households.categories}
+    for (attribute, value), position in position_of.items():
+        entries[attribute].append(f"{sql_literal(value)}, {position}")
+    given = ", ".join(f"map({', '.join(pairs)})" for pairs in entries.values())
+    blank = ", ".join(
+        sql_literal(position_of.get((item.name, item.default))) for item in households.categories
+    )
+    return households.complete.selectExpr(
+        *keep,
+        f"""transform(answers, (answer, slot) -> if(
+            answer IS NULL,
+            CAST(array({blank}) AS array<int>)[slot],
+            CAST(array({given}) AS array<map<string, int>>)[slot][answer]
+        )) AS ones""",
+    )
 
-def household_profile(records: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
-    """One row per city: the numeric means, and an ``<attribute>_<value>`` share for every value.
 
-    The records are read twice, once for the values and once to count them.
-    """
-    levels = _levels(records, max_levels)
+def household_profile(households: Households, max_levels: int = MAX_LEVELS) -> Profile:
+    """The means and shares of each city with a complete household; pass them grouped by city."""
+    tally = materialize(tally_answers(households, "geoid"))
+    levels = _levels(tally, households.categories, max_levels)
     if levels is None:
         raise ValueError(
             f"more than {max_levels} category values: raise max_levels, or use the long form that "
-            "value_counts and with_shares give"
+            "categories.value_shares gives"
         )
-    shares = ", ".join(
-        f"count_if({sql_name(attribute)} = {sql_literal(value)}) / count(*)"
-        for attribute, value in levels
-    )
-    means = [F.avg(name).alias(name) for name in NUMERIC_ATTRIBUTES]
-    profile = (
-        records.where(is_complete())
+    defaults = {item.name: item.default for item in households.categories}
+    is_default = ", ".join(str(int(value == defaults[name])) for name, value in levels)
+    shares = f"""zip_with(
+        CAST(array({is_default}) AS array<int>),
+        moved,
+        (is_default, moved) -> (is_default * households + coalesce(moved, 0)) / households
+    ) AS shares"""
+    rows = household_means(households).join(_moved_households(tally, levels, defaults), "geoid")
+    return Profile(rows.selectExpr("geoid", *NUMERIC_ATTRIBUTES, shares), levels)
+
+
+def _moved_households(
+    tally: DataFrame, levels: Sequence[Level], defaults: dict[str, str | None]
+) -> DataFrame:
+    """Per city, an array ``moved`` of the households that each level gains from its default.
+
+    A default's own entry is what it loses. The array stops at the city's last such entry.
+    """
+    position_of = {level: position for position, level in enumerate(levels)}
+    moves = [
+        (name, value, position_of[level], sign)
+        for name, value in levels
+        for level, sign in (((name, value), 1), ((name, defaults[name]), -1))
+        if level in position_of
+    ]
+    schema = "attribute string, value string, position int, sign int"
+    entries = (
+        tally.join(F.broadcast(small_table(tally.sparkSession, moves, schema)), ["attribute", "value"])
+        .groupBy("geoid", "position")
+        .agg(F.sum(F.col("sign") * F.col("households")).alias("moved"))
         .groupBy("geoid")
-        .agg(*means, F.expr(f"struct({shares})").alias("shares"))
-        .select("geoid", *NUMERIC_ATTRIBUTES, "shares.*")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "moved"))).alias("entries"))
     )
-    return profile.toDF("geoid", *NUMERIC_ATTRIBUTES, *(f"{name}_{value}" for name, value in levels))
-
-
-def _levels(records: DataFrame, limit: int) -> list[tuple[str, str]] | None:
-    """The sorted attribute and value pairs, or None if there are more than ``limit``."""
-    found = value_counts(records).select("attribute", "value").take(limit + 1)
-    return sorted(map(tuple, found)) if len(found) <= limit else None
-
-
-def _joined_positions(records: DataFrame) -> DataFrame:
-    attribute = name_at(text_attributes(records), F.col("slot"))
+    gap = "entry.position - coalesce(get(entries, i - 1).position, -1) - 1"
+    padded = f"(entry, i) -> concat(array_repeat(0L, {gap}), array(entry.moved))"
+    return entries.selectExpr("geoid", f"flatten(transform(entries, {padded})) AS moved")
+
+
+def _levels(tally: DataFrame, categories: Sequence[Attribute], limit: int) -> list[Level] | None:
+    """The levels that occur, in order, or None if more than ``limit`` of them were tallied."""
+    found = tally.groupBy("attribute", "value").agg(F.sum("households")).take(limit + 1)
+    if len(found) > limit:
+        return None
+    answered = {item.name: 0 for item in categories}
+    for attribute, _, count in found:
+        answered[attribute] += count
+    total = max(answered.values())
+    defaults = [(item.name, item.default) for item in categories if answered[item.name] < total]
+    return sorted([*defaults, *((attribute, value) for attribute, value, _ in found)])
+
+
+def _joined_positions(households: Households) -> DataFrame:
+    slot = F.col("slot")
+    names = text_array(item.name for item in households.categories)
+    defaults = text_array(item.default for item in households.categories)
     return (
-        category_cells(records, "geoid", "household_id")
-        .withColumn("attribute", attribute)
-        .join(vocabulary(records), ["attribute", "value"])
+        households.complete.select("geoid", "household_id", F.posexplode("answers").alias("slot", "value"))
+        .withColumns({"attribute": names[slot], "value": F.coalesce("value", defaults[slot])})
+        .join(vocabulary(households), ["attribute", "value"])
         .groupBy("geoid", "household_id")
         .agg(F.sort_array(F.collect_list("position")).alias("ones"))
     )

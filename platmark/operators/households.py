@@ -1,16 +1,25 @@
-"""Household records, cleaned and matched to cities, and their per-city statistics."""
+"""Household records, cleaned and matched to cities, and their per-city numbers.
+
+A record has over two hundred categorical columns, most of them blank. Spark generates code for
+every column in every operator that a row passes, and gives up whole-stage compilation beyond a
+hundred. So the categories are packed into one array as soon as they are read, blanks and all.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import all_present, name_at
+from platmark.functions.columns import all_present
 from platmark.functions.numbers import safe_ratio, whole
 from platmark.functions.text import sql_literal, sql_name
-from platmark.operators.cities import CITY_COLUMNS, NAME_KEY, match_name
+from platmark.operators.cities import CITY_COLUMNS, NAME_KEY, city_names, match_name
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.sources.household_layout import (
+    CORE_ATTRIBUTES,
     NUMERIC_ATTRIBUTES,
     REQUIRED_ATTRIBUTES,
     Attribute,
@@ -18,93 +27,89 @@ from platmark.sources.household_layout import (
 )
 
 
-def matched_households(
-    cities: DataFrame, households: DataFrame, rules: Rules = DEFAULT_RULES, by_city: bool = False
-) -> DataFrame:
-    """One cleaned row per household and city of its name and state.
+@dataclass(frozen=True)
+class Households:
+    """Rows with the city columns, ``household_id``, the numeric attributes and two more columns.
 
-    ``by_city`` shuffles each city's households together, while they are still mostly nulls and
-    cheap to move. Spark splits a partition that a large city overfills.
+    ``complete`` is whether the household has every required attribute. ``answers`` holds its value
+    of each of ``categories``, where null stands for the category's default.
     """
-    layout = attributes(households.columns)
-    places = _profiled(cities, rules).select("*", match_name())
-    rows = _named(households, rules).join(places, NAME_KEY)
-    if by_city:
-        rows = rows.hint("rebalance", "geoid")
-    amounts = {item.source: whole(F.col(item.source)) for item in layout if item.type == "double"}
-    return rows.withColumns(amounts).selectExpr(*CITY_COLUMNS, "household_id", *map(_clean, layout))
-
-
-def household_records(
-    cities: DataFrame, households: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The household extract: matched households, and one row of nulls per city without any."""
-    names = _named(households, rules).select(*NAME_KEY).distinct()
-    served = _profiled(cities, rules).select("*", match_name()).join(names, NAME_KEY, "left_semi")
-    return matched_households(cities, households, rules, by_city=True).unionByName(
-        cities.join(served, "geoid", "left_anti"), allowMissingColumns=True
-    )
 
+    rows: DataFrame
+    categories: tuple[Attribute, ...]
 
-def is_complete() -> Column:
-    """Whether a record has every attribute. Only those without a default can be missing."""
-    return all_present(REQUIRED_ATTRIBUTES)
+    @classmethod
+    def from_records(cls, records: DataFrame) -> Households:
+        """Pack the output of ``household_records``."""
+        categories = categories_of(name for name in records.columns if name not in CITY_COLUMNS)
+        return cls(_pack(records, categories, *CITY_COLUMNS), categories)
 
+    @property
+    def complete(self) -> DataFrame:
+        """The rows that profiles use. An incomplete one is dropped even from what it does have."""
+        return self.rows.where("complete")
 
-def text_attributes(records: DataFrame) -> list[str]:
-    """The categorical attributes of cleaned records, in code point order."""
-    others = {*CITY_COLUMNS, "household_id", *NUMERIC_ATTRIBUTES}
-    return sorted(name for name in records.columns if name not in others)
+    def by_city(self) -> Households:
+        """Each city's households shuffled together. Spark splits a partition that one overfills."""
+        return replace(self, rows=self.rows.hint("rebalance", "geoid"))
 
 
-def completeness_figures() -> list[Column]:
-    """Aggregates over records: how many households there are, and how many are complete."""
-    return [F.count("household_id").alias("households"), F.count_if(is_complete()).alias("complete")]
+def categories_of(columns: Iterable[str]) -> tuple[Attribute, ...]:
+    """The text attributes of a household table, in the code point order of their names."""
+    text = (item for item in attributes(columns) if item.type == "string")
+    return tuple(sorted(text, key=lambda item: item.name))
 
 
-def household_completeness(cities: DataFrame, records: DataFrame) -> DataFrame:
-    """For every city, how many households its profile loses to missing attributes."""
-    counts = records.groupBy("geoid").agg(*completeness_figures())
-    dropped = safe_ratio(F.col("households") - F.col("complete"), F.col("households"))
-    every_city = cities.select("geoid").join(counts, "geoid", "left").fillna(0)
-    return every_city.withColumn("share_dropped", dropped)
+def match_households(cities: DataFrame, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Households:
+    """One cleaned row per household and profiled city of its name and state."""
+    categories = categories_of(raw.columns)
+    repairs = {
+        item.name: _repaired(item)
+        for item in CORE_ATTRIBUTES
+        if item.rename or item.typo or item.type != "string"
+    }
+    cleaned = raw.withColumns({**repairs, "name": match_name(rules.household_name_repairs)})
+    places = _profiled(cities, rules).select("*", match_name())
+    rows = _pack(cleaned, categories, *NAME_KEY).join(places, NAME_KEY).drop("name")
+    return Households(rows, categories)
 
 
-def household_means(records: DataFrame) -> DataFrame:
-    """Per city, the number of complete households and the mean of each numeric attribute."""
-    means = [F.avg(name).alias(name) for name in NUMERIC_ATTRIBUTES]
-    by_city = records.where(is_complete()).groupBy("geoid")
-    return by_city.agg(F.count("*").alias("households"), *means)
+def household_records(cities: DataFrame, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The extract for analysts: a column per attribute, with the defaults filled in.
+
+    A city without households has one row in which they are all null.
+    """
+    households = match_households(cities, raw, rules).by_city()
+    columns = {item.name: item.name for item in attributes(raw.columns)}
+    for slot, item in enumerate(households.categories):
+        answer = f"coalesce(get(answers, {slot}), {sql_literal(item.default)})"
+        columns[item.name] = f"{answer} AS {sql_name(item.name)}"
+    records = households.rows.selectExpr(*CITY_COLUMNS, "household_id", *columns.values())
 
+    # As an outer join, this would put all households of a large city into one task.
+    names = raw.select(match_name(rules.household_name_repairs), "state").distinct()
+    inhabited = city_names(_profiled(cities, rules)).join(names, NAME_KEY, "left_semi")
+    empty = cities.join(inhabited, "geoid", "left_anti")
+    return records.unionByName(empty, allowMissingColumns=True)
 
-def category_cells(records: DataFrame, *keep: str) -> DataFrame:
-    """A ``(slot, value)`` row per complete household and entry of ``text_attributes``."""
-    values = ", ".join(map(sql_name, text_attributes(records)))
-    packed = records.where(is_complete()).selectExpr(*keep, f"array({values}) AS cells")
-    return packed.select(*keep, F.posexplode_outer("cells").alias("slot", "value"))
 
+def completeness_figures(complete: Column) -> list[Column]:
+    """Aggregates that count households, the complete ones, and the share that a profile drops."""
+    households, kept = F.count("household_id"), F.count_if(complete)
+    dropped = safe_ratio(households - kept, households)
+    return [households.alias("households"), kept.alias("complete"), dropped.alias("share_dropped")]
 
-def value_counts(records: DataFrame, *by: str) -> DataFrame:
-    """Complete households per ``by`` columns, attribute and value.
 
-    Each household becomes a couple of hundred cells. To count per city, pass records that are
-    grouped by city, so that the cells are added up before they are shuffled.
-    """
-    counts = category_cells(records, *by).groupBy(*by, "slot", "value").count()
-    attribute = name_at(text_attributes(records), F.col("slot")).alias("attribute")
-    return counts.select(*by, attribute, "value", F.col("count").alias("households"))
-
-
-def with_shares(counts: DataFrame) -> DataFrame:
-    """Add each value's ``share`` of its city to per-city value counts, which are read twice."""
-    # A complete household has one value of every attribute, so any attribute gives the total.
-    sizes = (
-        counts.where(F.col("attribute") == "householdrank")
-        .groupBy("geoid")
-        .agg(F.sum("households").alias("total"))
-    )
-    share = F.col("households") / F.col("total")
-    return counts.join(sizes, "geoid").withColumn("share", share).drop("total")
+def household_completeness(cities: DataFrame, households: Households) -> DataFrame:
+    """For every city, how many households its profile loses to missing attributes."""
+    counts = households.rows.groupBy("geoid").agg(*completeness_figures(F.col("complete")))
+    return cities.select("geoid").join(counts, "geoid", "left").fillna(0)
+
+
+def household_means(households: Households) -> DataFrame:
+    """Per city, the number of complete households and the mean of each numeric attribute."""
+    means = [F.avg(name).alias(name) for name in NUMERIC_ATTRIBUTES]
+    return households.complete.groupBy("geoid").agg(F.count("*").alias("households"), *means)
 
 
 def _profiled(cities: DataFrame, rules: Rules) -> DataFrame:
@@ -113,14 +118,20 @@ def _profiled(cities: DataFrame, rules: Rules) -> DataFrame:
     return cities.where(F.col("geoid").isin(*rules.household_geoids))
 
 
-def _named(households: DataFrame, rules: Rules) -> DataFrame:
-    return households.select("*", match_name(rules.household_name_repairs)).drop("city")
+def _repaired(attribute: Attribute) -> Column:
+    value = F.col(attribute.source)
+    if attribute.type == "string":
+        return F.replace(value, *map(F.lit, attribute.typo)) if attribute.typo else value
+    number = whole(value) if attribute.type == "double" else value
+    return number if attribute.default is None else F.coalesce(number, F.lit(attribute.default))
 
 
-def _clean(attribute: Attribute) -> str:
-    value = sql_name(attribute.source)
-    if attribute.typo:
-        value = f"replace({value}, {', '.join(map(sql_literal, attribute.typo))})"
-    if attribute.default is not None:
-        value = f"coalesce({value}, {sql_literal(attribute.default)})"
-    return f"{value} AS {sql_name(attribute.name)}"
+def _pack(cleaned: DataFrame, categories: Iterable[Attribute], *keep: str) -> DataFrame:
+    answers = F.expr(f"array({', '.join(sql_name(item.name) for item in categories)})")
+    return cleaned.select(
+        *keep,
+        "household_id",
+        *NUMERIC_ATTRIBUTES,
+        all_present(REQUIRED_ATTRIBUTES).alias("complete"),
+        answers.alias("answers"),
+    )

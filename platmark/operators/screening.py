@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import name_at, pack
+from platmark.functions.columns import pack, text_array
 from platmark.functions.numbers import is_finite
 from platmark.functions.statistics import correlation, mean_absolute_error, sample_skewness, varies
 from platmark.runtime import small_table
@@ -26,7 +26,7 @@ def skewness(table: DataFrame, features: Sequence[str], label: str) -> DataFrame
 def trend_points(table: DataFrame, features: Sequence[str], label: str, key: str) -> DataFrame:
     """Every point of every feature, with the feature's least-squares line and its fitted value."""
     return _with_lines(_points(table, features, label, key)).select(
-        name_at(features, F.col("slot")).alias("feature"),
+        text_array(features)[F.col("slot")].alias("feature"),
         key,
         F.col("x").alias("value"),
         F.col("y").alias(label),

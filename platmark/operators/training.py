@@ -28,7 +28,8 @@ def merge_target(rows: DataFrame, cities: DataFrame, target: DataFrame) -> DataF
     """A full outer join by city and state of the target and ``rows``, which cover ``cities``.
 
     It is spelt as a left join plus the leftovers, because Spark can neither broadcast a full join
-    nor split its skewed partitions, and many places may share a name or have none.
+    nor split its skewed partitions, and many places may share a name or have none. That reads the
+    target twice, so it should be a stored table.
     """
     leftovers = target.join(cities.select(*PLACE).distinct(), PLACE, "left_anti")
     return rows.join(target, PLACE, "left").unionByName(leftovers, allowMissingColumns=True)

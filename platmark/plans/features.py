@@ -5,13 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from platmark.functions.columns import all_present
 from platmark.functions.numbers import safe_ratio
-from platmark.operators import aliases, encoding, households, market, sales, training
+from platmark.operators import aliases, market, sales, training
 from platmark.operators.cities import city_dimension
+from platmark.operators.encoding import Profile, household_profile
+from platmark.operators.households import (
+    Households,
+    completeness_figures,
+    household_records,
+    match_households,
+)
 from platmark.operators.splits import held_out_size
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import small_table, together
 from platmark.sources.csv_files import read_feature_csv
+from platmark.sources.household_layout import REQUIRED_ATTRIBUTES
 from platmark.sources.store import StoredTable, Workspace
 from platmark.sources.tables import STUDY_TABLES, TRAINING_TABLES, Sources
 
@@ -77,34 +86,42 @@ def build_training_table(
 ) -> DataFrame:
     """Store ``training_table`` straight from the sources, and quarantine unreadable sales."""
     sources.check(*TRAINING_TABLES)
-
-    def build() -> DataFrame:
-        summary = market.market_summary(sources, rules)
-        target = sales.sales_target(sources["home_sales"], sources["city_aliases"], rules)
-        return _store_training_rows(summary, target, sources, workspace, rules)
-
-    table, _ = together(sources.spark, build, lambda: quarantine_sales(sources, workspace, rules))
-    return table
+    target = sales.sales_target(sources["home_sales"], sources["city_aliases"], rules)
+    summary, stored_target, _ = together(
+        sources.spark,
+        lambda: market.market_summary(sources, rules),
+        lambda: workspace["sales_target"].replace(target),
+        lambda: quarantine_sales(sources, workspace, rules),
+    )
+    return _store_training_rows(summary, stored_target, sources, workspace, rules)
 
 
 def store_household_records(
     sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store ``household_records``, reporting how many households there are and are complete."""
+    """Store ``household_records``, reporting the share of households that is incomplete."""
+    cities = city_dimension(sources["geo"], rules)
+    records = household_records(cities, sources["households"], rules)
+    counts = Observation()
+    figures = completeness_figures(all_present(REQUIRED_ATTRIBUTES))
+    return workspace["household_records"].replace(records.observe(counts, *figures), counts)
+
+
+def store_household_extract(
+    sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
+) -> Households:
+    """Store ``household_extract``: the same households and report, packed and far cheaper."""
     cities = city_dimension(sources["geo"], rules)
-    records = households.household_records(cities, sources["households"], rules)
+    matched = match_households(cities, sources["households"], rules).by_city()
     counts = Observation()
-    observed = records.observe(counts, *households.completeness_figures())
-    return workspace["household_records"].replace(observed, counts)
+    rows = matched.rows.observe(counts, *completeness_figures(F.col("complete")))
+    return Households(workspace["household_extract"].replace(rows, counts), matched.categories)
 
 
 def store_enriched_table(workspace: Workspace) -> DataFrame:
-    """Store ``enriched_table``: the stored training rows beside their city's household profile."""
-    extract = workspace["household_records"]
-    enriched = load_features(workspace).join(encoding.household_profile(extract.read()), "geoid")
-    counts = extract.report
-    report = {**counts, "incomplete": counts["households"] - counts["complete"]}
-    return workspace["enriched_table"].replace(enriched, report)
+    """Store ``enriched_table`` from the stored ``training_table`` and ``household_records``."""
+    profile = household_profile(Households.from_records(workspace["household_records"].read()))
+    return _store_enriched_rows(profile, "household_records", workspace)
 
 
 def build_enriched_table(
@@ -112,12 +129,12 @@ def build_enriched_table(
 ) -> DataFrame:
     """Store the training table, the household extract and the enriched table."""
     sources.check(*STUDY_TABLES)
-    together(
+    profile, _ = together(
         sources.spark,
+        lambda: household_profile(store_household_extract(sources, workspace, rules)),
         lambda: build_training_table(sources, workspace, rules),
-        lambda: store_household_records(sources, workspace, rules),
     )
-    return store_enriched_table(workspace)
+    return _store_enriched_rows(profile, "household_extract", workspace)
 
 
 def load_features(workspace: Workspace, enriched: bool = False) -> DataFrame:
@@ -164,3 +181,8 @@ def _store_training_rows(
     losses = Observation()
     rows = training.training_rows(candidates.observe(losses, *training.loss_figures()))
     return workspace["training_table"].replace(rows, losses)
+
+
+def _store_enriched_rows(profile: Profile, extract: str, workspace: Workspace) -> DataFrame:
+    enriched = profile.wide(beside=load_features(workspace))
+    return workspace["enriched_table"].replace(enriched, workspace[extract].report)

@@ -14,10 +14,10 @@ from platmark.functions.statistics import adjusted_r2, mean_absolute_error, r2
 from platmark.models.evaluation import predictions
 from platmark.models.forest import DEFAULT_FOREST, ForestSettings
 from platmark.models.linear import fit_linear
-from platmark.models.record_forest import fit_record_forest
+from platmark.models.shallow_forest import fit_shallow_forest
 from platmark.operators.splits import TRAIN, stable_side
 from platmark.rules import DEFAULT_RULES, Rules
-from platmark.runtime import small_table
+from platmark.runtime import small_table, spread
 
 VALUE = "totalmarketvalue"
 VALUE_FEATURES = ("assessedlandvalue", "assessedimprovementvalue", "taxamount", "lotsizesquarefeet")
@@ -44,11 +44,12 @@ def value_forest(
     features: Sequence[str] = VALUE_FEATURES,
     rules: Rules = DEFAULT_RULES,
     settings: ForestSettings = DEFAULT_FOREST,
+    depth: int = 7,
 ) -> DataFrame:
     """Actual against predicted value for every complete parcel, from a forest on the train side."""
-    rows = _complete(parcels, features)
+    rows = spread(_complete(parcels, features))
     side = stable_side("parcel_id", rules)
-    forest = fit_record_forest(rows.where(side == TRAIN), features, VALUE, settings)
+    forest = fit_shallow_forest(rows.where(side == TRAIN), features, VALUE, depth, settings)
     return predictions(forest, rows, "parcel_id", VALUE, side)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platmark.operators import aliases, permits, sales, training
 from platmark.plans import features, upkeep
 from platmark.queries.inputs import cities_and, read_tables
-from platmark.runtime import together
+from platmark.runtime import materialize, together
 from platmark.sources import deliveries
 from platmark.sources.store import Workspace
 from platmark.sources.tables import Sources
@@ -45,7 +45,7 @@ def alias_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_feature_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which cities have a sales label, which lack one, and which labels find no city."""
     cities, export, lookup = cities_and(spark, data_dir, "home_sales", "city_aliases")
-    return training.match_target(cities, sales.sales_target(export, lookup))
+    return training.match_target(cities, materialize(sales.sales_target(export, lookup)))
 
 
 def yearly_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,6 +93,7 @@ def attributes(columns: Iterable[str]) -> list[Attribute]:
     The vendor sells interests by the hundred and leaves them blank for "no", so they are taken
     from the table instead of being listed here.
     """
-    known = {*IDENTITY_COLUMNS, *(item.source for item in CORE_ATTRIBUTES)}
+    core = (name for item in CORE_ATTRIBUTES for name in (item.source, item.name))
+    known = {*IDENTITY_COLUMNS, *core}
     interests = [name for name in map(str.lower, columns) if name not in known]
     return [*CORE_ATTRIBUTES, *(Attribute(name, "FALSE") for name in interests)]

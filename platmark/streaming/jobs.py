@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from platmark.operators import households, permits, prices, sales
+from platmark.operators import categories, households, permits, prices, sales
 from platmark.operators.aliases import PLACE
 from platmark.plans import upkeep
 from platmark.rules import DEFAULT_RULES, Rules
@@ -59,11 +59,14 @@ def household_shares(
     """Keep ``household_counts`` in long form, where a new category value is just a new row."""
 
     def count(batch: DataFrame) -> DataFrame:
-        records = households.matched_households(cities, batch, rules, by_city=True)
-        return households.value_counts(records, "geoid")
+        matched = households.match_households(cities, batch, rules)
+        return categories.tally_answers(matched.by_city(), "geoid")
+
+    def finish(totals: DataFrame) -> DataFrame:
+        return categories.value_shares(totals, households.categories_of(feed.columns))
 
     tally = Tally(workspace["household_counts"], ["geoid", "attribute", "value"])
-    return _counting_job(feed, tally, count, households.with_shares)
+    return _counting_job(feed, tally, count, finish)
 
 
 def price_growth(feed: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES) -> StreamJob:
