@@ -9,6 +9,7 @@ forest can travel to the rows and scoring needs no shuffle.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -92,10 +93,11 @@ class Forest:
 
         def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                own, donor = matrix(batch["features"]), matrix(batch["donor"])
+                own = matrix(batch["features"])
+                both = np.stack([own, matrix(batch["donor"])], axis=2)
                 total, moved = np.zeros(len(own)), np.zeros(own.size)
                 for tree in members.values():
-                    predicted, cells, effects = trees.swap_effects(tree, own, donor)
+                    predicted, cells, effects = trees.swap_effects(tree, both)
                     total += predicted
                     moved[cells] += effects
                 error = total / len(members) - batch["label"].to_numpy()
@@ -114,7 +116,11 @@ def fit_forest(
     label: str,
     settings: ForestSettings = DEFAULT_FOREST,
 ) -> Forest:
-    """Learn ``label`` from complete rows with a unique ``key``. A missing feature is an error."""
+    """Learn ``label`` from complete rows with a unique ``key``. A missing feature is an error.
+
+    Randomness follows from keys and feature names, so the order of neither matters, and dropping
+    a feature that no tree uses leaves the forest as it was.
+    """
     examples = pack(table, features, [key, label]).select(
         _draw(key, settings.seed).alias("draw"),
         F.col(label).cast("double").alias("label"),
@@ -123,7 +129,7 @@ def fit_forest(
     rows = table.count()
     growth = Growth(
         tree_count=settings.trees,
-        seed=settings.seed,
+        feature_draws=[zlib.crc32(f"{settings.seed}:{name}".encode()) for name in features],
         min_leaf=max(1, math.ceil(rows / settings.max_leaves)),
         task_rows=min(settings.task_cells // len(features), trees.MAX_BLOCK_ROWS),
     )

@@ -34,7 +34,8 @@ class Growth:
     """The limits under which one forest is grown from ``(draw, label, features)`` examples."""
 
     tree_count: int
-    seed: int
+    # A seeded hash per feature, from which each tree takes its own order for breaking ties.
+    feature_draws: Sequence[int]
     min_leaf: int
     task_rows: int
 
@@ -110,9 +111,10 @@ class Growth:
         right = weight - left
         left_mean, right_mean = left_total / left, F.try_divide(total - left_total, right)
         gain = left * right * (left_mean - right_mean) ** 2
+        feature_draws = F.expr(f"array({', '.join(map(str, self.feature_draws))})")
         cut = F.struct(
             gain.alias("gain"),
-            F.xxhash64(F.lit(self.seed), "tree", "feature").alias("tie_break"),
+            F.xxhash64("tree", feature_draws[F.col("feature")]).alias("tie_break"),
             "feature",
             "bin",
             F.array(left, right).alias("weights"),
@@ -129,18 +131,20 @@ class Growth:
         self, routed: DataFrame, groups: Sequence[tuple[Sequence[int], int]], tasks: int
     ) -> dict[int, dict[int, np.ndarray]]:
         """The branch below each small node, by tree and node. A group is some trees and a node."""
-        seed, min_leaf = self.seed, self.min_leaf
+        feature_draws, min_leaf = np.array(self.feature_draws), self.min_leaf
 
         def finish(rows: pa.Table) -> pa.Table:
             members, node = groups[rows["group"][0].as_py()]
             draws, labels, features = Block.of(rows.sort_by("draw"))
             ranks = trees.value_ranks(features)
+            patterns = trees.split_patterns(ranks)
             finished = []
             for tree in members:
                 weights = trees.bootstrap_weights(draws, tree)
                 if weights.any():
-                    random = np.random.default_rng([seed % 2**64, tree, node])
-                    branch = trees.grow(features, ranks, labels, weights, min_leaf, random)
+                    order = np.argsort(trees.scramble(feature_draws, tree), kind="stable")
+                    slots = order[np.sort(np.unique(patterns[order], return_index=True)[1])]
+                    branch = trees.grow(features, ranks, labels, weights, slots, min_leaf)
                     finished.append({"tree": tree, "node": node, "branch": branch.tobytes()})
             schema = pa.schema({"tree": pa.int64(), "node": pa.int64(), "branch": pa.binary()})
             return pa.Table.from_pylist(finished, schema)

@@ -16,6 +16,7 @@ RANKING_SCHEMA = "feature string, importance double, rank int"
 
 # The mean size of the random rings in which values are passed on.
 _RING_ROWS = 256
+_RINGS_PER_TASK = 256
 
 
 class Inspectable(Protocol):
@@ -61,12 +62,16 @@ def with_donors(examples: DataFrame, rows: int, seed: int, repeats: int) -> Data
     the two were stored; yet no window holds more than a ring.
     """
     rings = max(1, rows // _RING_ROWS)
+    draw = F.xxhash64(F.lit(seed), "repeat", "key")
     dealt = examples.withColumn("repeat", F.explode(F.lit(list(range(repeats))))).withColumn(
-        "draw", F.xxhash64(F.lit(seed), "repeat", "key")
+        "ring", F.pmod(draw, F.lit(rings))
     )
-    ring = Window.partitionBy("repeat", F.pmod("draw", F.lit(rings))).orderBy("draw", "key")
+    # Scoring costs far more than its bytes suggest, so Spark must not merge these partitions.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    dealt = dealt.repartition(max(cores, rings * repeats // _RINGS_PER_TASK), "repeat", "ring")
+    ring = Window.partitionBy("repeat", "ring").orderBy(draw, "key")
     donor = F.coalesce(F.lead("features").over(ring), F.first("features").over(ring))
-    return dealt.withColumn("donor", donor).drop("draw")
+    return dealt.withColumn("donor", donor).drop("ring")
 
 
 def rank_features(importances: Mapping[str, float]) -> list[Ranked]:

@@ -24,15 +24,20 @@ _CACHED_CELLS = 16_384
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(16)])
 
 
+def scramble(hashes: np.ndarray, tree: int) -> np.ndarray:
+    """For each 64-bit hash, a uniform number below 1 that is new for every tree (SplitMix64)."""
+    bits = hashes.view(np.uint64) + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (bits ^ (bits >> 31)) / 2.0**64
+
+
 def bootstrap_weights(draws: np.ndarray, tree: int) -> np.ndarray:
-    """How often a tree's sample holds each row: Poisson(1), by SplitMix64 from the row's hash.
+    """How often a tree's sample holds each row: a Poisson(1) count drawn from the row's hash.
 
     Any task can work this out again, so samples are never stored and survive a lost executor.
     """
-    bits = draws.view(np.uint64) + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    bits = (bits ^ (bits >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    bits = (bits ^ (bits >> 27)) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(_POISSON_CDF, (bits ^ (bits >> 31)) / 2.0**64)
+    return np.searchsorted(_POISSON_CDF, scramble(draws, tree))
 
 
 def leaves(*values: float) -> np.ndarray:
@@ -56,39 +61,41 @@ def graft(tree: np.ndarray, branches: Mapping[int, np.ndarray]) -> np.ndarray:
 
 def route(tree: np.ndarray, features: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches."""
-    return _descend(tree, np.zeros(len(features), int), lambda rows, slots: features[rows, slots])
+    width = features.shape[1]
+    roots = np.zeros(len(features), int)
+    return _descend(tree, roots, lambda rows, _, slots: features.take(rows * width + slots))
 
 
-def swap_effects(
-    tree: np.ndarray, own: np.ndarray, donor: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tree's predictions; the flat cells of ``own`` whose swap matters; and by how much.
+def swap_effects(tree: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tree's predictions; the flat (row, feature) cells whose swap matters; and by how much.
 
-    A donor's value matters only at a node on the row's path that it would leave the other way, so
-    just those few forks are followed, instead of predicting each row once per feature.
+    ``pairs[row, feature]`` is the row's own value and a donor's. The donor's matters only at a node
+    on the row's path that it would leave the other way, so just those few forks are followed,
+    instead of predicting each row once per feature.
     """
-    width = own.shape[1]
-    at = np.zeros(len(own), int)
+    count, width, _ = pairs.shape
+    left, threshold = tree["left"].copy(), tree["threshold"].copy()
     forks = [np.empty((2, 0), int)]
+    forked = np.zeros(count * width, bool)
 
-    def note_forks(rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        cells, node = rows * width + slots, tree.take(at[rows])
-        values, other_way = own.take(cells), donor.take(cells) > node["threshold"]
-        differs = other_way != (values > node["threshold"])
-        forks.append(np.stack([cells[differs], (node["left"] + other_way)[differs]]))
-        return values
+    def note_forks(rows: np.ndarray, nodes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        cells, limit = rows * width + slots, threshold.take(nodes)
+        own, other_way = pairs.take(2 * cells), pairs.take(2 * cells + 1) > limit
+        new = np.flatnonzero((other_way != (own > limit)) & ~forked.take(cells))
+        forked[cells[new]] = True
+        forks.append((cells[new], left[nodes[new]] + other_way[new]))
+        return own
 
-    predicted = tree["value"][_descend(tree, at, note_forks)]
-    every_cell, every_start = np.concatenate(forks, axis=1)
-    swapped, highest = np.unique(every_cell, return_index=True)
-    row_start = swapped - swapped % width
+    predicted = tree["value"][_descend(tree, np.zeros(count, int), note_forks)]
+    swapped, starts = np.concatenate(forks, axis=1)
+    row_of = swapped // width
 
-    def swapped_value(paths: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        cells = row_start[paths] + slots
-        return np.where(cells == swapped[paths], donor.take(cells), own.take(cells))
+    def swapped_value(paths: np.ndarray, _: np.ndarray, slots: np.ndarray) -> np.ndarray:
+        cells = row_of.take(paths) * width + slots
+        return pairs.take(2 * cells + (cells == swapped.take(paths)))
 
-    reached = _descend(tree, every_start[highest], swapped_value)
-    return predicted, swapped, tree["value"][reached] - predicted[swapped // width]
+    reached = _descend(tree, starts, swapped_value)
+    return predicted, swapped, tree["value"][reached] - predicted[row_of]
 
 
 def value_ranks(features: np.ndarray) -> np.ndarray:
@@ -96,17 +103,28 @@ def value_ranks(features: np.ndarray) -> np.ndarray:
     return np.stack([np.unique(column, return_inverse=True)[1] for column in features.T])
 
 
+def split_patterns(ranks: np.ndarray) -> np.ndarray:
+    """A number per feature, shared by those that order the rows alike or exactly in reverse.
+
+    Such features, like the two shares of a flag, offer the same splits, so one search serves all.
+    """
+    numbers: dict[bytes, int] = {}
+    patterns = (min(row.tobytes(), (row.max() - row).tobytes()) for row in ranks)
+    return np.array([numbers.setdefault(pattern, len(numbers)) for pattern in patterns])
+
+
 def grow(
     features: np.ndarray,
     ranks: np.ndarray,
     labels: np.ndarray,
     weights: np.ndarray,
+    slots: np.ndarray,
     min_leaf: int,
-    random: np.random.Generator,
 ) -> np.ndarray:
-    """The unpruned least-squares tree of the rows with a positive weight, a level at a time."""
-    # Features are tried in a random order so that none wins every tie.
-    slots = random.permutation(len(ranks))
+    """The unpruned least-squares tree of the rows with a positive weight, a level at a time.
+
+    ``slots`` are the features to try; of equally good ones, the first wins.
+    """
     keys = (ranks[slots] << _BITS) | np.arange(len(labels))
     rows = np.flatnonzero(weights)
     node = np.zeros(len(rows), int)
@@ -176,15 +194,17 @@ def _best_cuts(
     return cuts, gains[:, cuts].argmax(axis=0)
 
 
-def _descend(
-    tree: np.ndarray, at: np.ndarray, value: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> np.ndarray:
-    """Move each entry of ``at`` down to a leaf, asking ``value(entries, features)`` on the way."""
-    feature, left, threshold = (tree[field].copy() for field in ("feature", "left", "threshold"))
-    moving = np.flatnonzero(feature[at] != LEAF)
-    while len(moving):
-        here = at[moving]
-        here = left.take(here) + (value(moving, feature.take(here)) > threshold.take(here))
-        at[moving] = here
-        moving = moving[feature.take(here) != LEAF]
-    return at
+def _descend(tree: np.ndarray, starts: np.ndarray, value: Callable[..., np.ndarray]) -> np.ndarray:
+    """Follow paths from ``starts`` to their leaves, asking ``value(paths, nodes, features)``."""
+    feature, left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)
+    threshold = tree["threshold"].copy()
+    reached, paths, nodes = starts.copy(), np.arange(len(starts)), starts
+    while True:
+        slots = feature.take(nodes)
+        inner = np.flatnonzero(slots != LEAF)
+        if len(inner) < len(paths):
+            reached[paths] = nodes
+            paths, nodes, slots = paths.take(inner), nodes.take(inner), slots.take(inner)
+        if not len(paths):
+            return reached
+        nodes = left.take(nodes) + (value(paths, nodes, slots) > threshold.take(nodes))
