@@ -10,6 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def total(count: Column | str, where: Column | str | None = None) -> Column:
+    """The sum of a count, optionally over the rows that meet a condition; 0 if there are none."""
+    count, where = (F.col(part) if isinstance(part, str) else part for part in (count, where))
+    return F.coalesce(F.sum(count if where is None else F.when(where, count)), F.lit(0))
+
+
 def varies(value: Column) -> Column:
     """Whether there are two or more distinct values; null if there are no values."""
     return F.min(value) < F.max(value)

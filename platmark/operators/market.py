@@ -38,14 +38,21 @@ PREFERENCE = (
 _COUNTS = ("variants", "complete_variants")
 
 
+def city_supply(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per city with its land and permit profiles: all that needs the large tables."""
+    cities = city_dimension(sources["geo"], rules)
+    lots = parcel_profile(cities, sources["parcels"], rules)
+    permits = permit_profile(cities, sources["permits"], sources["large_builders"], rules)
+    return cities.join(lots, "geoid", "left").join(permits, "geoid", "left")
+
+
 def market_features(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every variant of every city. A profile that lacks the city leaves its columns null."""
     sources.check(*MARKET_TABLES)
-    cities = city_dimension(sources["geo"], rules)
     return (
-        _with_supply(cities, sources, rules)
+        city_supply(sources, rules)
         .join(price_growth(sources["home_prices"], rules), "geoid", "left")
-        .join(demographic_profile(cities, sources["demographics"], rules), "geoid", "left")
+        .join(_census(sources, rules), "geoid", "left")
     )
 
 
@@ -55,34 +62,30 @@ def summarize(features: DataFrame) -> DataFrame:
 
 
 def market_summary(
-    sources: Sources, rules: Rules = DEFAULT_RULES, features: Sequence[str] = MARKET_FEATURES
+    supply: DataFrame,
+    sources: Sources,
+    rules: Rules = DEFAULT_RULES,
+    features: Sequence[str] = MARKET_FEATURES,
 ) -> DataFrame:
-    """The market summary straight from the sources, judged on ``features`` alone.
+    """The market summary of ``city_supply`` rows, where only ``features`` have to be complete.
 
     Prices and census rows are each reduced to their preferred row first, so their combinations
     are counted but never formed.
     """
-    sources.check(*MARKET_TABLES)
-    cities = city_dimension(sources["geo"], rules)
     prices = lowest_price_growth(sources["home_prices"], rules)
-    census = _preferred(
-        demographic_profile(cities, sources["demographics"], rules),
-        ["geoid"],
-        [name for name in DEMOGRAPHIC_FEATURES if name in features],
-    )
+    needed = [name for name in DEMOGRAPHIC_FEATURES if name in features]
     combined = (
-        _without_permit_gaps(_with_supply(cities, sources, rules))
+        _without_permit_gaps(supply)
         .join(prices.withColumnsRenamed({n: f"price_{n}" for n in _COUNTS}), "geoid", "left")
-        .join(census, "geoid", "left")
+        .join(_preferred(_census(sources, rules), ["geoid"], needed), "geoid", "left")
     )
     counts = [f"coalesce(price_{name}, 1) * coalesce({name}, 1) AS {name}" for name in _COUNTS]
     return combined.selectExpr(*CITY_COLUMNS, *features, *counts)
 
 
-def _with_supply(cities: DataFrame, sources: Sources, rules: Rules) -> DataFrame:
-    lots = parcel_profile(cities, sources["parcels"], rules)
-    permits = permit_profile(cities, sources["permits"], sources["large_builders"], rules)
-    return cities.join(lots, "geoid", "left").join(permits, "geoid", "left")
+def _census(sources: Sources, rules: Rules) -> DataFrame:
+    cities = city_dimension(sources["geo"], rules)
+    return demographic_profile(cities, sources["demographics"], rules)
 
 
 def _without_permit_gaps(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ ranges instead, total each range on its own, and add what the earlier ranges hol
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def with_preceding(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:
-    """Add ``preceding``, the total weight of the rows that sort before a row in its group.
+    """Add ``preceding``, the total integer weight of the rows before a row in its group.
 
     ``order`` must tell the rows of a group apart.
     """
@@ -33,11 +34,9 @@ def with_preceding(
         rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
     )
     keys = [*groups, "_range"]
-    totals = ranges.groupBy(*keys).agg(F.sum(weight).alias("_total"))
-    offsets = totals.select(*keys, _sum_before(F.col("_total"), groups, ["_range"]).alias("_offset"))
     within = ranges.withColumn("preceding", _sum_before(weight, keys, order))
     return (
-        join_null_safe(within, offsets, keys, "inner")
+        join_null_safe(within, _offsets(ranges, groups, weight), keys, "inner")
         .withColumn("preceding", F.col("preceding") + F.col("_offset"))
         .drop("_range", "_offset")
     )
@@ -56,6 +55,17 @@ def with_rank(rows: DataFrame, by: str, groups: Sequence[str] = ()) -> DataFrame
     return join_null_safe(rows, ranks, [*groups, by], "inner")
 
 
+def _offsets(ranges: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
+    """What precedes each range in each group. A group has a row per shuffle partition at most."""
+    totals = ranges.groupBy(*groups, "_range").agg(F.sum(weight).alias("_total"))
+    if groups:
+        offset = _sum_before(F.col("_total"), groups, ["_range"])
+        return totals.select(*groups, "_range", offset.alias("_offset"))
+    sizes = dict(sorted(totals.collect()))
+    offsets = zip(sizes, accumulate(sizes.values(), initial=0))
+    return small_table(ranges.sparkSession, offsets, "_range int, _offset long")
+
+
 def _sum_before(weight: Column, groups: Sequence[str], order: Sequence[Column | str]) -> Column:
     earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(weight).over(earlier), F.lit(0))

@@ -83,6 +83,7 @@ def zoning_census(parcels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         .groupBy("state", "zone")
         .agg(F.count("*").alias("lots"), F.count_distinct("zoning").alias("spellings"))
     )
+    # The window sees a state's two-character codes, not its lots.
     return zones.withColumns(
         {
             "accepted": F.col("zone").isin(*rules.zones),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platmark.functions.columns import all_present
+from platmark.functions.statistics import total
 from platmark.functions.text import contains_any, parse_date, strip
 from platmark.operators.aliases import PLACE, apply_aliases
 from platmark.rules import DEFAULT_RULES, Rules
@@ -42,24 +44,28 @@ def valid_sales(sales: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RUL
 def sales_counts(
     sales: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES, yearly: bool = False
 ) -> DataFrame:
-    """Valid sales per aliased city and state, and per closing year if asked.
+    """Per aliased city and state, and year if asked: valid ``sales`` and their ``aliased_sales``.
 
     Sales are counted per spelling first, so the lookup is joined to counts and not to records.
     """
     keys = [*PLACE, "year"] if yearly else PLACE
     spellings = (
-        judge_sales(sales.dropna(subset=PLACE), rules)
+        judge_sales(sales.where(all_present(PLACE)), rules)
         .where("valid")
         .withColumn("year", F.year("closed_on"))
         .groupBy(*keys)
         .agg(F.count("*").alias("sales"))
     )
-    return apply_aliases(spellings, aliases).groupBy(*keys).agg(F.sum("sales").alias("sales"))
+    return (
+        apply_aliases(spellings, aliases)
+        .groupBy(*keys)
+        .agg(F.sum("sales").alias("sales"), total("sales", "aliased").alias("aliased_sales"))
+    )
 
 
 def enough_sales(counts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cities whose count, after aliasing, is large enough to model."""
-    return counts.where(F.col("sales") >= rules.min_sales)
+    return counts.where(F.col("sales") >= rules.min_sales).select(*PLACE, "sales")
 
 
 def sales_target(sales: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -73,19 +79,24 @@ def with_performer(labelled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
 
 def coverage_figures() -> list[Column]:
-    """Aggregates over judged and aliased sales that say how much of the export is usable."""
-    kept, valid = F.col("kept"), F.col("valid")
+    """Aggregates over judged sales that say how far the export reaches and how much is usable."""
+    kept = F.col("kept")
     return [
         F.count("*").alias("rows_read"),
         F.count_if(kept).alias("kept_rows"),
         F.count_if(kept & F.col("closed_date").isNull()).alias("missing_dates"),
         F.count_if("unreadable").alias("bad_dates"),
         F.max(F.when(kept, F.col("closed_on"))).alias("last_closed"),
-        F.count_if(valid).alias("valid_rows"),
-        F.count_if(valid & F.col("aliased")).alias("aliased_rows"),
+        F.count_if("valid").alias("valid_rows"),
     ]
 
 
 def sales_coverage(sales: DataFrame, aliases: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``coverage_figures`` as a table of one row."""
-    return apply_aliases(judge_sales(sales, rules), aliases).agg(*coverage_figures())
+    """One row: the ``coverage_figures``, and how many valid sales get an alias."""
+    spellings = judge_sales(sales, rules).groupBy(*PLACE).agg(*coverage_figures())
+    overall = [
+        (F.max(name) if name == "last_closed" else total(name)).alias(name)
+        for name in spellings.drop(*PLACE).columns
+    ]
+    aliased = total("valid_rows", "aliased").alias("aliased_rows")
+    return apply_aliases(spellings, aliases).agg(*overall, aliased)

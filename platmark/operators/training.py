@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platmark.functions.columns import all_present
+from platmark.functions.statistics import total
 from platmark.operators.aliases import PLACE
 from platmark.operators.cities import CITY_COLUMNS, PRESENCE_FEATURES, with_presence
 from platmark.operators.market import MARKET_FEATURES
@@ -61,11 +62,9 @@ def training_rows(candidates: DataFrame) -> DataFrame:
 
 def loss_figures() -> list[Column]:
     """Aggregates over candidates: their rows as merged, without nulls, and de-duplicated."""
-    merged = F.sum(F.coalesce("variants", F.lit(1)))
-    complete = F.sum(F.when(_is_complete(), F.col("complete_variants")))
     return [
-        F.coalesce(merged, F.lit(0)).alias("merged_rows"),
-        F.coalesce(complete, F.lit(0)).alias("complete_rows"),
+        total(F.coalesce("variants", F.lit(1))).alias("merged_rows"),
+        total("complete_variants", _is_complete()).alias("complete_rows"),
         F.count_if(_is_complete()).alias("cities"),
     ]
 
@@ -85,7 +84,7 @@ def unlabelled_markets(
 def yearly_activity(cities: DataFrame, sales: DataFrame, permits: DataFrame) -> DataFrame:
     """Yearly sales counts beside yearly permit counts, per city and year that has either."""
     located = sales.join(cities, PLACE).select(KEY, "year", LABEL)
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (LABEL, *PERMIT_COUNTS)]
+    totals = [total(name).alias(name) for name in (LABEL, *PERMIT_COUNTS)]
     both = located.unionByName(permits, allowMissingColumns=True)
     return with_builder_share(both.groupBy(KEY, "year").agg(*totals))
 

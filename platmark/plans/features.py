@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from platmark.functions.columns import all_present
 from platmark.functions.numbers import safe_ratio
+from platmark.functions.statistics import total
 from platmark.operators import aliases, market, sales, training
 from platmark.operators.cities import city_dimension
 from platmark.operators.encoding import Profile, household_profile
@@ -28,15 +29,14 @@ from platmark.sources.tables import STUDY_TABLES, TRAINING_TABLES, Sources
 def quarantine_sales(sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES) -> None:
     """Store the sales whose closing date is unreadable as ``unreadable_sales``, unchanged.
 
-    The same pass measures the export; the table's report has its date range and alias count.
+    The same pass measures the export; the table's report has its date range and row counts.
     """
     raw = sources["home_sales"]
-    judged = sales.judge_sales(raw.withColumn("record", F.struct(*raw.columns)), rules)
     coverage = Observation()
-    observed = aliases.apply_aliases(judged, sources["city_aliases"]).observe(
+    judged = sales.judge_sales(raw.withColumn("record", F.struct(*raw.columns)), rules).observe(
         coverage, F.lit(rules.sales_from).alias("sales_from"), *sales.coverage_figures()
     )
-    workspace["unreadable_sales"].replace(observed.where("unreadable").select("record.*"), coverage)
+    workspace["unreadable_sales"].replace(judged.where("unreadable").select("record.*"), coverage)
 
 
 def report_alias_conflicts(sources: Sources, workspace: Workspace) -> None:
@@ -59,10 +59,12 @@ def vet_sales(sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RUL
 def store_sales_target(
     sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Vet the sales, then store ``sales_target``."""
-    vet_sales(sources, workspace, rules)
-    target = sales.sales_target(sources["home_sales"], sources["city_aliases"], rules)
-    return workspace["sales_target"].replace(target)
+    """Store ``sales_target``, reporting how many sales are valid and how many got an alias."""
+    totals = Observation()
+    counts = sales.sales_counts(sources["home_sales"], sources["city_aliases"], rules).observe(
+        totals, total("sales").alias("valid_sales"), total("aliased_sales").alias("aliased_sales")
+    )
+    return workspace["sales_target"].replace(sales.enough_sales(counts, rules), totals)
 
 
 def store_market_features(
@@ -84,16 +86,19 @@ def store_training_table(
 def build_training_table(
     sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store ``training_table`` straight from the sources, and quarantine unreadable sales."""
+    """Store ``training_table`` straight from the sources, and quarantine unreadable sales.
+
+    ``city_supply`` and ``sales_target`` are stored on the way.
+    """
     sources.check(*TRAINING_TABLES)
-    target = sales.sales_target(sources["home_sales"], sources["city_aliases"], rules)
-    summary, stored_target, _ = together(
+    supply, target, _ = together(
         sources.spark,
-        lambda: market.market_summary(sources, rules),
-        lambda: workspace["sales_target"].replace(target),
+        lambda: workspace["city_supply"].replace(market.city_supply(sources, rules)),
+        lambda: store_sales_target(sources, workspace, rules),
         lambda: quarantine_sales(sources, workspace, rules),
     )
-    return _store_training_rows(summary, stored_target, sources, workspace, rules)
+    summary = market.market_summary(supply, sources, rules)
+    return _store_training_rows(summary, target, sources, workspace, rules)
 
 
 def store_household_records(

@@ -15,12 +15,12 @@ from platmark.models.linear import LinearModel, fit_linear, solve
 from platmark.models.moments import moments, moments_by
 from platmark.operators.market import MARKET_FEATURES, market_summary
 from platmark.operators.ordering import with_rank
-from platmark.operators.sales import sales_target
 from platmark.operators.splits import TEST, TRAIN
 from platmark.operators.training import KEY, LABEL, unlabelled_markets
 from platmark.plans.dataset import Dataset
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import materialize, small_table
+from platmark.sources.store import Workspace
 from platmark.sources.tables import Sources
 
 # Chosen by hand: land supply, competition, demand, buying power, and two of local reputation.
@@ -114,16 +114,17 @@ def models_by_state(
     return small_table(data.workspace.spark, rows, schema)
 
 
-def candidate_markets(
-    sources: Sources, features: Sequence[str] = LINEAR_FEATURES, rules: Rules = DEFAULT_RULES
+def rank_new_markets(
+    model: LinearModel, sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The cities without a sales label that have all of ``features``, whatever else they lack."""
-    summary = market_summary(sources, rules, [name for name in features if name in MARKET_FEATURES])
-    target = sales_target(sources["home_sales"], sources["city_aliases"], rules)
-    return unlabelled_markets(summary, target, sources["presence"], features, rules)
+    """Predicted sales, ranked within each state, of the cities that have no sales label.
 
-
-def rank_markets(model: LinearModel, candidates: DataFrame) -> DataFrame:
-    """Each candidate's predicted sales, and its rank by them within its state."""
+    A city needs only the model's features. ``city_supply`` and ``sales_target`` are read from the
+    workspace, so the parcels, permits and sales are not scanned again.
+    """
+    needed = [name for name in model.features if name in MARKET_FEATURES]
+    summary = market_summary(workspace["city_supply"].read(), sources, rules, needed)
+    target = workspace["sales_target"].read()
+    candidates = unlabelled_markets(summary, target, sources["presence"], model.features, rules)
     scored = model.predict(candidates, [KEY, "city", "state"]).dropna(subset="predicted")
     return with_rank(materialize(scored), "predicted", ["state"])

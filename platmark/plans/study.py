@@ -5,14 +5,20 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platmark.models.forest import DEFAULT_FOREST, ForestSettings
+from platmark.models.evaluation import exam
+from platmark.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
+from platmark.models.linear import fit_linear
+from platmark.operators.splits import TEST, TRAIN
+from platmark.operators.training import KEY, LABEL
 from platmark.plans import features
 from platmark.plans.dataset import Dataset
-from platmark.plans.forest_study import forest_exam
-from platmark.plans.linear_study import linear_exam, linear_report
+from platmark.plans.forest_study import forest_exam, standing_features
+from platmark.plans.linear_study import LINEAR_FEATURES, linear_exam, linear_report
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import small_table, together
 from platmark.sources.store import Workspace
@@ -41,6 +47,31 @@ def compare_models(data: Dataset, settings: ForestSettings = DEFAULT_FOREST) ->
     return linear.union(forest)
 
 
+def exam_optimism(data: Dataset, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Both models' scores on the test cities when fitted on the train side and on the test side.
+
+    A model refitted on the cities that it is scored on looks far better than it is. The second kind
+    of row reproduces such figures, so that they can be set beside the honest ones.
+    """
+    enriched = data.enriched()
+    fitters = {
+        "linear": (data, partial(fit_linear, features=LINEAR_FEATURES, label=LABEL)),
+        "forest": (
+            enriched,
+            lambda rows: fit_forest(rows, standing_features(enriched), KEY, LABEL, settings),
+        ),
+    }
+
+    def scores(name: str, side: str) -> DataFrame:
+        cities, fit = fitters[name]
+        model = fit(cities.table.where(cities.split.side() == side))
+        labels = F.lit(name).alias("model"), F.lit(side).alias("fitted_on")
+        return exam(cities.predictions(model)).select(*labels, "*")
+
+    jobs = [partial(scores, name, side) for name in fitters for side in (TRAIN, TEST)]
+    return reduce(DataFrame.union, together(data.workspace.spark, *jobs))
+
+
 def run_study(
     sources: Sources,
     output: str,
@@ -74,6 +105,10 @@ def _builders(
 ) -> dict[str, Callable[[], DataFrame]]:
     """Per stage, the job that stores it. Its own table is the last thing that a job writes."""
 
+    def target() -> DataFrame:
+        features.vet_sales(sources, workspace, rules)
+        return features.store_sales_target(sources, workspace, rules)
+
     def report() -> DataFrame:
         return workspace["linear_report"].replace(linear_report(Dataset.load(workspace, rules)))
 
@@ -82,7 +117,7 @@ def _builders(
         return workspace["compare_models"].replace(scores)
 
     return {
-        "sales_target": lambda: features.store_sales_target(sources, workspace, rules),
+        "sales_target": target,
         "market_features": lambda: features.store_market_features(sources, workspace, rules),
         "training_table": lambda: features.store_training_table(sources, workspace, rules),
         "household_records": lambda: features.store_household_records(sources, workspace, rules),

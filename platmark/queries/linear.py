@@ -50,9 +50,8 @@ def linear_models_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities without a sales label, ranked within their state by predicted sales."""
-    model = linear_study.fit_sales(base_dataset(spark, data_dir))
-    candidates = linear_study.candidate_markets(Sources.from_folder(spark, data_dir))
-    return linear_study.rank_markets(model, candidates)
+    data, sources = base_dataset(spark, data_dir), Sources.from_folder(spark, data_dir)
+    return linear_study.rank_new_markets(linear_study.fit_sales(data), sources, data.workspace)
 
 
 def parcel_value_regression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,6 +69,11 @@ def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return study.compare_models(Dataset.load(built_workspace(spark, data_dir, enriched=True)))
 
 
+def exam_optimism(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better each model scores when it is refitted on the very cities that test it."""
+    return study.exam_optimism(Dataset.load(built_workspace(spark, data_dir, enriched=True)))
+
+
 def market_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study in two sittings: up to the training table, then resumed to the model scores."""
     sources, output = Sources.from_folder(spark, data_dir), scratch_path(spark)
