@@ -11,19 +11,15 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from platmark.models.forest import DEFAULT_FOREST, ForestSettings
-from platmark.operators.cities import city_dimension
 from platmark.plans.study import STAGES, run_study
 from platmark.queries.catalog import all_queries
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import session_builder
 from platmark.sources import csv_files
-from platmark.sources.schemas import SCHEMAS, household_schema
 from platmark.sources.store import Workspace
 from platmark.sources.tables import Sources
-from platmark.streaming import jobs
-from platmark.streaming.feeds import StreamJob, read_feed
+from platmark.streaming.jobs import FEEDS, landing_job
 
-_STREAMS = ("sales_target", "sales_upsert", "permit_profile", "price_growth", "household_shares")
 _INPUT_HELP = "folder with a <table>.parquet for each input table"
 _OUTPUT_HELP = "folder of stored tables"
 
@@ -66,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = commands.add_parser("stream", help="keep a table current from a landing folder")
     stream.set_defaults(run=_stream)
-    stream.add_argument("name", choices=_STREAMS)
+    stream.add_argument("name", choices=FEEDS)
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--input", required=True, help=_INPUT_HELP)
     stream.add_argument("--output", required=True, help=_OUTPUT_HELP)
@@ -123,7 +119,7 @@ def _query(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     spark = _session()
     sources, workspace = Sources.from_folder(spark, options.input), Workspace(spark, options.output)
-    job = _stream_job(options.name, options.landing, sources, workspace)
+    job = landing_job(options.name, options.landing, sources, workspace)
     if options.every:
         job.start(options.every).awaitTermination()
     else:
@@ -131,24 +127,6 @@ def _stream(options: argparse.Namespace) -> None:
         job.read().show()
 
 
-def _stream_job(name: str, landing: str, sources: Sources, workspace: Workspace) -> StreamJob:
-    spark = sources.spark
-    if name == "sales_target":
-        feed = read_feed(spark, landing, SCHEMAS["home_sales"])
-        return jobs.sales_target(feed, sources["city_aliases"], workspace)
-    if name == "sales_upsert":
-        feed = read_feed(spark, landing, SCHEMAS["sale_files"])
-        return jobs.sales_upsert(feed, sources["home_sales"], workspace)
-    if name == "price_growth":
-        return jobs.price_growth(read_feed(spark, landing, SCHEMAS["home_prices"]), workspace)
-    cities = city_dimension(sources["geo"])
-    if name == "permit_profile":
-        feed = read_feed(spark, landing, SCHEMAS["permits"])
-        return jobs.permit_profile(feed, cities, sources["large_builders"], workspace)
-    feed = read_feed(spark, landing, household_schema(sources["households"].columns))
-    return jobs.household_shares(feed, cities, workspace)
-
-
 def _show(options: argparse.Namespace) -> None:
     table = Workspace(_session(), options.output)[options.name]
     table.read().show(options.rows, truncate=False)

@@ -25,16 +25,14 @@ class Block(NamedTuple):
     @classmethod
     def of(cls, rows: pa.Table) -> Block:
         """The block of ``(draw, label, features)`` rows."""
-        return cls(rows["draw"].to_numpy(), rows["label"].to_numpy(), matrix(rows["features"]))
+        labels = _finite(rows["label"].to_numpy())
+        return cls(rows["draw"].to_numpy(), labels, matrix(rows["features"]))
 
 
 def matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row for each."""
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    values = whole.flatten().to_numpy(zero_copy_only=False)
-    if not np.isfinite(values).all():
-        raise ValueError("a forest needs finite features; drop or fill incomplete rows first")
-    return values.reshape(len(whole), -1)
+    return _finite(whole.flatten().to_numpy(zero_copy_only=False)).reshape(len(whole), -1)
 
 
 def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[Block]:
@@ -47,3 +45,9 @@ def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[Block]:
             gathered = []
     if gathered:
         yield Block.of(pa.Table.from_batches(gathered))
+
+
+def _finite(values: np.ndarray) -> np.ndarray:
+    if not np.isfinite(values).all():
+        raise ValueError("a forest needs finite numbers; drop or fill incomplete rows first")
+    return values

@@ -19,14 +19,18 @@ class ShallowForest:
     """A fitted forest. Without training rows there is no MLlib model and predictions are null."""
 
     features: tuple[str, ...]
-    model: RandomForestRegressionModel | None
+    model: RandomForestRegressionModel | None = None
+    # The lowest, mean and highest training label. The trees predict the distance from the mean.
+    labels: tuple[float, float, float] | None = None
 
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``, the mean over the trees."""
         rows = _vectors(table, self.features, keep)
         if self.model is None:
             return rows.select(*keep, F.lit(None).cast("double").alias("predicted"))
-        return self.model.transform(rows).select(*keep, "predicted")
+        lowest, mean, highest = map(F.lit, self.labels)
+        predicted = F.least(F.greatest(mean + F.col("prediction"), lowest), highest)
+        return self.model.transform(rows).select(*keep, predicted.alias("predicted"))
 
 
 def fit_shallow_forest(
@@ -39,17 +43,18 @@ def fit_shallow_forest(
 ) -> ShallowForest:
     """Learn ``label`` from all rows of ``table``, which must be complete, with bootstrap trees."""
     examples = _vectors(table, features, [label])
-    if table.isEmpty():
-        return ShallowForest(tuple(features), None)
+    lowest, mean, highest = table.agg(F.min(label), F.avg(label), F.max(label)).first()
+    if mean is None:
+        return ShallowForest(tuple(features))
     learner = RandomForestRegressor(
-        labelCol=label,
-        predictionCol="predicted",
         numTrees=settings.trees,
         seed=settings.seed,
         featureSubsetStrategy=features_per_split,
         maxDepth=depth,
     )
-    return ShallowForest(tuple(features), learner.fit(examples))
+    # On few rows a bootstrap sample can be empty. Its tree says 0, which centring makes the mean.
+    centred = examples.select("features", (F.col(label) - mean).alias("label"))
+    return ShallowForest(tuple(features), learner.fit(centred), (lowest, mean, highest))
 
 
 def _vectors(table: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:

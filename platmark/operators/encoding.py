@@ -115,8 +115,9 @@ def _moved_households(
         if level in position_of
     ]
     schema = "attribute string, value string, position int, sign int"
+    lookup = F.broadcast(small_table(tally.sparkSession, moves, schema))
     entries = (
-        tally.join(F.broadcast(small_table(tally.sparkSession, moves, schema)), ["attribute", "value"])
+        tally.join(lookup, ["attribute", "value"])
         .groupBy("geoid", "position")
         .agg(F.sum(F.col("sign") * F.col("households")).alias("moved"))
         .groupBy("geoid")
@@ -141,11 +142,11 @@ def _levels(tally: DataFrame, categories: Sequence[Attribute], limit: int) -> li
 
 
 def _joined_positions(households: Households) -> DataFrame:
-    slot = F.col("slot")
+    slot, cells = F.col("slot"), F.posexplode("answers").alias("slot", "value")
     names = text_array(item.name for item in households.categories)
     defaults = text_array(item.default for item in households.categories)
     return (
-        households.complete.select("geoid", "household_id", F.posexplode("answers").alias("slot", "value"))
+        households.complete.select("geoid", "household_id", cells)
         .withColumns({"attribute": names[slot], "value": F.coalesce("value", defaults[slot])})
         .join(vocabulary(households), ["attribute", "value"])
         .groupBy("geoid", "household_id")

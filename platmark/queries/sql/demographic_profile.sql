@@ -6,7 +6,7 @@ SELECT
     housingunits,
     housingunits_occupied,
     population_5yrprojected AS pop5yrproj,
-    CASE population2010 WHEN 0 THEN 0 ELSE (population::DOUBLE - population2010) / population2010 END
+    CASE population2010 WHEN 0 THEN 0 ELSE population / population2010 - 1 END
         AS popgrowth2010,
     try_cast(round(mfi) AS BIGINT) AS medfamincome
 FROM demographics SEMI JOIN study_states USING (state) SEMI JOIN city_dimension USING (geoid)

@@ -12,7 +12,9 @@ FROM sales_target AS before FULL JOIN (
         FROM sales_upsert
         WHERE status IS DISTINCT FROM 'Cancelled'
             AND regexp_matches(type, 'Residential|Regular')
-            AND regexp_full_match(closed_date, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?|\d\d?/\d\d?/\d{4}')
+            AND regexp_full_match(
+                closed_date, '\d{4}-\d\d-\d\d( \d\d:\d\d:\d\d)?|\d\d?/\d\d?/\d{4}'
+            )
             AND try_strptime(closed_date, ['%Y-%m-%d', '%Y-%m-%d %H:%M:%S', '%m/%d/%Y'])
                 >= DATE '2000-01-01'
     ) AS sale

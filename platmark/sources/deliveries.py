@@ -44,12 +44,10 @@ def rejected_records(parsed: DataFrame) -> DataFrame:
 
 def audit_deliveries(files: DataFrame) -> DataFrame:
     """Per file: its record counts, and whether it is badly encoded or a copy of an earlier one."""
-    described = files.select(
-        "file_id",
-        (~F.is_valid_utf8(F.col("content").cast("string"))).alias("bad_encoding"),
-        _records().alias("records"),
+    bad_encoding = ~F.is_valid_utf8(F.col("content").cast("string"))
+    records = files.withColumn("bad_encoding", bad_encoding).select(
+        "file_id", "bad_encoding", F.explode_outer(_records()).alias("record")
     )
-    records = described.select("file_id", "bad_encoding", F.explode_outer("records").alias("record"))
     counts = (
         _with_fields(records)
         .groupBy("file_id", "bad_encoding")

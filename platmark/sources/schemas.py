@@ -117,6 +117,5 @@ def conform(name: str, table: DataFrame) -> DataFrame:
                 problems.append(f"{column} is {actual.simpleString()}, not {declared}")
     if problems:
         raise SchemaError(f"{name}: {'; '.join(problems)}")
-    return table.selectExpr(
-        *(f"CAST({sql_name(column)} AS {to}) AS {sql_name(column)}" for column, to in schema.items())
-    )
+    casts = (f"CAST({sql_name(column)} AS {declared})" for column, declared in schema.items())
+    return table.selectExpr(*casts).toDF(*schema)

@@ -121,11 +121,13 @@ class StoredTable:
         number = previous.number + 1 if previous else 1
         names = unambiguous(rows.columns)
         stored = rows if names == rows.columns else rows.toDF(*names)
-        written = self._save(stored, f"data-{number:08d}-{uuid.uuid4().hex[:8]}", format, partition)
+        folder = f"data-{number:08d}-{uuid.uuid4().hex[:8]}"
+        # A CSV header, unlike a Parquet schema, can hold the names as they are.
+        parts = kept | self._save(rows if format == "csv" else stored, folder, format, partition)
 
         figures = dict(report.get if isinstance(report, Observation) else report or {})
         schema = stored.schema.jsonValue()
-        version = Version(number, format, rows.columns, schema, kept | written, figures, self._stamp)
+        version = Version(number, format, rows.columns, schema, parts, figures, self._stamp)
         text = json.dumps(asdict(version), default=str)
         self._folder.publish_text(f"version-{number:08d}.json", text)
         log.info("stored %s %s", self.path, json.dumps(figures, default=str) if figures else "")

@@ -10,9 +10,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from platmark.sources.schemas import Schema, ddl
 
+FILES_PER_BATCH = 1_000
+
 
 def read_feed(
-    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream of declared schema."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}

@@ -12,15 +12,51 @@ from pyspark.sql import DataFrame
 
 from platmark.operators import categories, households, permits, prices, sales
 from platmark.operators.aliases import PLACE
+from platmark.operators.cities import city_dimension
 from platmark.plans import upkeep
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import small_table
+from platmark.sources.schemas import SCHEMAS, household_schema
 from platmark.sources.store import Workspace
-from platmark.streaming.feeds import StreamJob, checkpointed
+from platmark.sources.tables import Sources
+from platmark.streaming.feeds import FILES_PER_BATCH, StreamJob, checkpointed, read_feed
 from platmark.streaming.tally import Tally
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The input table whose new rows each job consumes.
+FEEDS = {
+    "sales_target": "home_sales",
+    "sales_upsert": "sale_files",
+    "permit_profile": "permits",
+    "price_growth": "home_prices",
+    "household_shares": "households",
+}
+
+
+def landing_job(
+    name: str,
+    landing: str,
+    sources: Sources,
+    workspace: Workspace,
+    rules: Rules = DEFAULT_RULES,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamJob:
+    """The named job, fed by the files that arrive in ``landing`` and with lookups from sources."""
+    table = FEEDS[name]
+    schema = household_schema(sources[table].columns) if table == "households" else SCHEMAS[table]
+    feed = read_feed(sources.spark, landing, schema, files_per_batch)
+    if name == "sales_target":
+        return sales_target(feed, sources["city_aliases"], workspace, rules)
+    if name == "sales_upsert":
+        return sales_upsert(feed, sources["home_sales"], workspace)
+    if name == "price_growth":
+        return price_growth(feed, workspace, rules)
+    cities = city_dimension(sources["geo"], rules)
+    if name == "permit_profile":
+        return permit_profile(feed, cities, sources["large_builders"], workspace, rules)
+    return household_shares(feed, cities, workspace, rules)
+
 
 def sales_target(
     feed: DataFrame, aliases: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from platmark.runtime import small_table
 from platmark.sources.schemas import SCHEMAS, Schema, ddl
 
+TABLES = (*SCHEMAS, "households")
+
 Rows = DataFrame | pa.Table | Iterable[Sequence]
 
 
@@ -24,6 +28,18 @@ def table(spark: SparkSession, schema: str | Schema, *rows: Mapping, **shared) -
     return small_table(spark, [[row.get(name) for name in columns] for row in filled], ddl(columns))
 
 
+def numbers(spark: SparkSession, **columns: Sequence[float | None]) -> DataFrame:
+    """A table of doubles, with the row number as its ``geoid``."""
+    rows = [(f"{number:07d}", *row) for number, row in enumerate(zip(*columns.values()))]
+    return small_table(spark, rows, ddl({"geoid": "string", **dict.fromkeys(columns, "double")}))
+
+
+def places(spark: SparkSession, *names: str | None) -> DataFrame:
+    """A city dimension in Oregon whose geoids are 1, 2, 3..."""
+    rows = [(str(number), name, "Ash", "OR") for number, name in enumerate(names, start=1)]
+    return small_table(spark, rows, "geoid string, city string, county string, state string")
+
+
 def tuples(rows: Rows) -> list[tuple]:
     """The rows as plain tuples in a fixed order."""
     if isinstance(rows, DataFrame):
@@ -38,31 +54,48 @@ def assert_same(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     found, wanted = tuples(actual), tuples(expected)
     assert len(found) == len(wanted), f"{len(found)} rows, not {len(wanted)}: {found[:10]}"
     for left, right in zip(found, wanted):
-        same = left == right or all(_close(*cells, tolerance) for cells in zip(left, right, strict=True))
-        assert same, f"{left} != {right}"
+        if left != right:
+            cells = zip(left, right, strict=True)
+            assert all(_close(a, b, tolerance) for a, b in cells), f"{left} != {right}"
 
 
 def duckdb_result(folder: str, statement: str) -> pa.Table:
     """Run a statement with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for name in (*SCHEMAS, "households"):
+        for name in TABLES:
             path = Path(folder, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).to_view(name)
         return pa.table(connection.sql(statement))
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """The text of the plan that Spark would run."""
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    """The plan that Spark would run or, after ``collect``, the one that it did run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]):
+    """Change session settings for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _order(row: tuple) -> tuple:
-    exact = [repr(cell) for cell in row if not isinstance(cell, float)]
+    exact = [str(cell) for cell in row if not isinstance(cell, float)]
     return exact, [f"{cell + 0:.6g}" if isinstance(cell, float) else "" for cell in row]
 
 
 def _close(left, right, tolerance: float) -> bool:
-    if isinstance(left, float) and isinstance(right, float | int):
+    if isinstance(left, float) and isinstance(right, float):
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
