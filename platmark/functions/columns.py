@@ -24,6 +24,11 @@ def text_array(values: Iterable[str | None]) -> Column:
     return F.expr(f"CAST(array({', '.join(map(sql_literal, values))}) AS array<string>)")
 
 
+def int_array(values: Iterable[int | None]) -> Column:
+    """A constant array of integers, built in one call however many there are."""
+    return F.expr(f"CAST(array({', '.join(map(sql_literal, values))}) AS array<int>)")
+
+
 def lowercase_columns(table: DataFrame) -> DataFrame:
     """The table with every column name in lower case."""
     return table.toDF(*(name.lower() for name in table.columns))

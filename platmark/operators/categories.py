@@ -13,55 +13,65 @@ from pyspark.sql import functions as F
 
 from platmark.functions.columns import text_array
 from platmark.operators.households import Households
+from platmark.runtime import as_lookup
 from platmark.sources.household_layout import Attribute
 
+# The slot is the attribute's position among the categories.
+TALLY_KEYS = ("slot", "attribute", "value")
+
 
 def tally_answers(households: Households, *by: str) -> DataFrame:
-    """Complete ``households`` per ``by`` columns, ``attribute`` and ``value`` but the default.
+    """Complete ``households`` per ``by`` columns and ``TALLY_KEYS``, except for default values.
 
     To tally per city, pass ``households.by_city()``, so answers are added up before they move.
     """
-    slot, value = F.col("slot"), F.col("value")
+    value = F.col("value")
     return (
         households.complete.select(*by, F.posexplode_outer("answers").alias("slot", "value"))
-        .where(value.isNotNull() & ~value.eqNullSafe(_defaults(households.categories)[slot]))
+        .where(value.isNotNull() & ~value.eqNullSafe(slot_default(households.categories)))
         .groupBy(*by, "slot", "value")
         .agg(F.count("*").alias("households"))
-        .select(*by, _names(households.categories)[slot].alias("attribute"), "value", "households")
+        .withColumn("attribute", slot_name(households.categories))
     )
 
 
 def value_counts(tally: DataFrame, categories: Sequence[Attribute], *by: str) -> DataFrame:
-    """A tally with the defaults that occur added to it. The tally is read several times."""
-    every_default = F.arrays_zip(_names(categories), _defaults(categories))
-    answered = tally.groupBy(*by, "attribute").agg(F.sum("households").alias("answered"))
-    rest = F.col("total") - F.coalesce("answered", F.lit(0))
-    defaults = (
-        _totals(tally, categories, *by)
-        .select(*by, "total", F.inline(every_default).alias("attribute", "value"))
-        .join(answered, [*by, "attribute"], "left")
-        .select(*by, "attribute", "value", rest.alias("households"))
+    """``households`` per ``attribute`` and ``value``, defaults included. Reads the tally twice."""
+    # A group has one row per category here, however many values there are.
+    groups = (
+        tally.groupBy(*by, "slot")
+        .agg(F.sum("households").alias("answered"))
+        .groupBy(*by)
+        .agg(F.collect_list(F.struct("slot", "answered")).alias("slots"))
+    )
+    every_slot = F.sequence(F.lit(0), F.lit(len(categories) - 1))
+    # Nobody left a required attribute blank, so the largest count is the group's size.
+    sized = groups.withColumn("total", F.array_max("slots.answered"))
+    slots = F.arrays_zip(F.array_union("slots.slot", every_slot), "slots.answered")
+    defaults = sized.select(*by, "total", F.inline(slots).alias("slot", "answered")).select(
+        *by,
+        slot_name(categories).alias("attribute"),
+        slot_default(categories).alias("value"),
+        (F.col("total") - F.coalesce("answered", F.lit(0))).alias("households"),
     )
-    return tally.unionByName(defaults.where(F.col("households") > 0))
+    return tally.select(*defaults.columns).union(defaults.where(F.col("households") > 0))
 
 
 def value_shares(tally: DataFrame, categories: Sequence[Attribute]) -> DataFrame:
-    """``value_counts`` of a per-city tally, with each value's ``share`` of its city."""
-    counts = value_counts(tally, categories, "geoid")
-    with_totals = counts.join(_totals(tally, categories, "geoid"), "geoid")
-    return with_totals.select(*counts.columns, F.expr("households / total AS share"))
-
-
-def _totals(tally: DataFrame, categories: Sequence[Attribute], *by: str) -> DataFrame:
-    """The number of households, since each has been counted once under a required attribute."""
+    """``value_counts`` of a stored per-city tally, with each value's ``share`` of its city."""
     required = next(item.name for item in categories if item.default is None)
     once_each = tally.where(F.col("attribute") == required)
-    return once_each.groupBy(*by).agg(F.sum("households").alias("total"))
+    sizes = once_each.groupBy("geoid").agg(F.sum("households").alias("total"))
+    counts = value_counts(tally, categories, "geoid")
+    share = (F.col("households") / F.col("total")).alias("share")
+    return counts.join(as_lookup(sizes), "geoid").select(*counts.columns, share)
 
 
-def _names(categories: Sequence[Attribute]) -> Column:
-    return text_array(item.name for item in categories)
+def slot_name(categories: Sequence[Attribute]) -> Column:
+    """The name of the category whose position is in the column ``slot``."""
+    return text_array(item.name for item in categories)[F.col("slot")]
 
 
-def _defaults(categories: Sequence[Attribute]) -> Column:
-    return text_array(item.default for item in categories)
+def slot_default(categories: Sequence[Attribute]) -> Column:
+    """The default of the category whose position is in the column ``slot``."""
+    return text_array(item.default for item in categories)[F.col("slot")]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement, product
 
 import numpy as np
 from pyspark.ml.feature import MinMaxScaler
@@ -20,23 +19,24 @@ from platmark.runtime import cached, small_table
 
 def pairwise_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """The full matrix for a few columns with gaps; a cell uses the rows where both are finite."""
-    slots = range(len(features))
-    cells = {pair: cell for cell, pair in enumerate(combinations_with_replacement(slots, 2))}
-    stacked = ", ".join(f"{cell}, features[{a}], features[{b}]" for (a, b), cell in cells.items())
     x, y = F.col("x"), F.col("y")
-    figures = (
+    later = F.slice("features", F.col("slot") + 1, len(features))
+    triangle = (
         pack(table, features)
-        .selectExpr(f"stack({len(cells)}, {stacked}) AS (cell, x, y)")
+        .select("features", F.posexplode_outer("features").alias("slot", "x"))
+        .select("slot", "x", F.posexplode_outer(later).alias("step", "y"))
         .where(is_finite(x) & is_finite(y))
-        .groupBy("cell")
+        .groupBy("slot", "step")
         .agg(F.count("*").alias("n"), correlation(x, y).alias("corr"))
     )
-    names = small_table(
+    numbered = list(enumerate(features))
+    cells = small_table(
         table.sparkSession,
-        [(cells[min(a, b), max(a, b)], features[a], features[b]) for a, b in product(slots, slots)],
-        "cell int, feature_a string, feature_b string",
+        [(min(i, j), abs(i - j), a, b) for i, a in numbered for j, b in numbered],
+        "slot int, step int, feature_a string, feature_b string",
     )
-    return names.join(F.broadcast(figures), "cell", "left").drop("cell").fillna(0, subset=["n"])
+    matrix = cells.join(F.broadcast(triangle), ["slot", "step"], "left")
+    return matrix.drop("slot", "step").fillna(0, subset=["n"])
 
 
 def feature_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:

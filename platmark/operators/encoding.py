@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import text_array
-from platmark.functions.text import sql_literal, sql_name
-from platmark.operators.categories import tally_answers, value_counts
-from platmark.operators.households import Households, household_means
+from platmark.functions.columns import int_array, text_array
+from platmark.functions.text import sql_name
+from platmark.operators.categories import slot_default, slot_name, tally_answers, value_counts
+from platmark.operators.households import Households, mean_figures
 from platmark.operators.ordering import with_preceding
-from platmark.runtime import materialize, small_table
-from platmark.sources.household_layout import NUMERIC_ATTRIBUTES, Attribute
+from platmark.runtime import as_lookup, materialize
+from platmark.sources.household_layout import NUMERIC_ATTRIBUTES
 
 # The most category values that are written into a query plan, as columns or as constants.
 MAX_LEVELS = 4_000
@@ -59,96 +63,79 @@ def one_hot(households: Households, max_levels: int = MAX_LEVELS) -> DataFrame:
     A small vocabulary is applied without a shuffle; a larger one is joined.
     """
     keep = ["geoid", "household_id", *NUMERIC_ATTRIBUTES]
-    levels = _levels(tally_answers(households), households.categories, max_levels)
+    levels = _levels(households, max_levels)
     if levels is None:
-        return households.complete.select(*keep).join(_joined_positions(households), keep[:2])
-    position_of = {level: position for position, level in enumerate(levels)}
-    entries = {item.name: [] for item in households.categories}
-    for (attribute, value), position in position_of.items():
-        entries[attribute].append(f"{sql_literal(value)}, {position}")
-    given = ", ".join(f"map({', '.join(pairs)})" for pairs in entries.values())
-    blank = ", ".join(
-        sql_literal(position_of.get((item.name, item.default))) for item in households.categories
-    )
-    return households.complete.selectExpr(
-        *keep,
-        f"""transform(answers, (answer, slot) -> if(
-            answer IS NULL,
-            CAST(array({blank}) AS array<int>)[slot],
-            CAST(array({given}) AS array<map<string, int>>)[slot][answer]
-        )) AS ones""",
-    )
+        positions = _joined_positions(households).hint("merge")
+        return households.complete.select(*keep).join(positions, ["geoid", "household_id"])
+    return households.complete.select(*keep, _positions(households, levels).alias("ones"))
 
 
 def household_profile(households: Households, max_levels: int = MAX_LEVELS) -> Profile:
-    """The means and shares of each city with a complete household; pass them grouped by city."""
-    tally = materialize(tally_answers(households, "geoid"))
-    levels = _levels(tally, households.categories, max_levels)
+    """The means and shares of each city that has a complete household.
+
+    The households are read twice, for the levels and to count them, and are best stored by city.
+    """
+    levels = _levels(households, max_levels)
     if levels is None:
         raise ValueError(
             f"more than {max_levels} category values: raise max_levels, or use the long form that "
             "categories.value_shares gives"
         )
-    defaults = {item.name: item.default for item in households.categories}
-    is_default = ", ".join(str(int(value == defaults[name])) for name, value in levels)
-    shares = f"""zip_with(
-        CAST(array({is_default}) AS array<int>),
-        moved,
-        (is_default, moved) -> (is_default * households + coalesce(moved, 0)) / households
-    ) AS shares"""
-    rows = household_means(households).join(_moved_households(tally, levels, defaults), "geoid")
-    return Profile(rows.selectExpr("geoid", *NUMERIC_ATTRIBUTES, shares), levels)
-
-
-def _moved_households(
-    tally: DataFrame, levels: Sequence[Level], defaults: dict[str, str | None]
-) -> DataFrame:
-    """Per city, an array ``moved`` of the households that each level gains from its default.
-
-    A default's own entry is what it loses. The array stops at the city's last such entry.
-    """
-    position_of = {level: position for position, level in enumerate(levels)}
-    moves = [
-        (name, value, position_of[level], sign)
-        for name, value in levels
-        for level, sign in (((name, value), 1), ((name, defaults[name]), -1))
-        if level in position_of
-    ]
-    schema = "attribute string, value string, position int, sign int"
-    lookup = F.broadcast(small_table(tally.sparkSession, moves, schema))
-    entries = (
-        tally.join(lookup, ["attribute", "value"])
-        .groupBy("geoid", "position")
-        .agg(F.sum(F.col("sign") * F.col("households")).alias("moved"))
-        .groupBy("geoid")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "moved"))).alias("entries"))
+    counts = Summarizer.numNonZeros(array_to_vector(_indicators(households, levels)))
+    cities = households.complete.groupBy("geoid").agg(
+        *mean_figures(), vector_to_array(counts).alias("counts")
     )
-    gap = "entry.position - coalesce(get(entries, i - 1).position, -1) - 1"
-    padded = f"(entry, i) -> concat(array_repeat(0L, {gap}), array(entry.moved))"
-    return entries.selectExpr("geoid", f"flatten(transform(entries, {padded})) AS moved")
+    shares = F.transform("counts", lambda count: count / F.col("households"))
+    return Profile(cities.select("geoid", *NUMERIC_ATTRIBUTES, shares.alias("shares")), levels)
 
 
-def _levels(tally: DataFrame, categories: Sequence[Attribute], limit: int) -> list[Level] | None:
+def _levels(households: Households, limit: int) -> list[Level] | None:
     """The levels that occur, in order, or None if more than ``limit`` of them were tallied."""
-    found = tally.groupBy("attribute", "value").agg(F.sum("households")).take(limit + 1)
+    found = tally_answers(households).select("attribute", "value", "households").take(limit + 1)
     if len(found) > limit:
         return None
-    answered = {item.name: 0 for item in categories}
+    answered = Counter()
     for attribute, _, count in found:
         answered[attribute] += count
-    total = max(answered.values())
-    defaults = [(item.name, item.default) for item in categories if answered[item.name] < total]
-    return sorted([*defaults, *((attribute, value) for attribute, value, _ in found)])
+    total = max(answered.values(), default=0)
+    left_blank = [item for item in households.categories if answered[item.name] < total]
+    return sorted([row[:2] for row in found] + [(item.name, item.default) for item in left_blank])
+
+
+def _indicators(households: Households, levels: Sequence[Level]) -> Column:
+    """A household's 1 or 0 for each of the levels."""
+    slot_of = {item.name: slot for slot, item in enumerate(households.categories)}
+    defaults = {(item.name, item.default) for item in households.categories}
+    values = text_array(value for _, value in levels)
+    when_blank = int_array(int(level in defaults) for level in levels)
+
+    def indicator(slot: Column, position: Column) -> Column:
+        chosen = F.get("answers", slot) == F.get(values, position)
+        return F.coalesce(chosen.cast("double"), F.get(when_blank, position))
+
+    return F.transform(int_array(slot_of[attribute] for attribute, _ in levels), indicator)
+
+
+def _positions(households: Households, levels: Sequence[Level]) -> Column:
+    """A household's level for each category, as a position in ``levels``."""
+    lookups = {item.name: {} for item in households.categories}
+    for position, (attribute, value) in enumerate(levels):
+        lookups[attribute][value] = position
+    answered = F.from_json(F.lit(json.dumps([*lookups.values()])), "array<map<string, int>>")
+    blank = int_array(lookups[item.name].get(item.default) for item in households.categories)
+    return F.transform(
+        "answers",
+        lambda value, slot: F.when(value.isNull(), blank[slot]).otherwise(answered[slot][value]),
+    )
 
 
 def _joined_positions(households: Households) -> DataFrame:
-    slot, cells = F.col("slot"), F.posexplode("answers").alias("slot", "value")
-    names = text_array(item.name for item in households.categories)
-    defaults = text_array(item.default for item in households.categories)
+    cells = F.posexplode("answers").alias("slot", "value")
+    value = F.coalesce("value", slot_default(households.categories))
     return (
         households.complete.select("geoid", "household_id", cells)
-        .withColumns({"attribute": names[slot], "value": F.coalesce("value", defaults[slot])})
-        .join(vocabulary(households), ["attribute", "value"])
+        .withColumns({"attribute": slot_name(households.categories), "value": value})
+        .join(as_lookup(vocabulary(households)), ["attribute", "value"])
         .groupBy("geoid", "household_id")
         .agg(F.sort_array(F.collect_list("position")).alias("ones"))
     )

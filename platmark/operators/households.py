@@ -18,6 +18,7 @@ from platmark.functions.numbers import safe_ratio, whole
 from platmark.functions.text import sql_literal, sql_name
 from platmark.operators.cities import CITY_COLUMNS, NAME_KEY, city_names, match_name
 from platmark.rules import DEFAULT_RULES, Rules
+from platmark.runtime import as_lookup
 from platmark.sources.household_layout import (
     CORE_ATTRIBUTES,
     NUMERIC_ATTRIBUTES,
@@ -51,7 +52,8 @@ class Households:
 
     def by_city(self) -> Households:
         """Each city's households shuffled together. Spark splits a partition that one overfills."""
-        return replace(self, rows=self.rows.hint("rebalance", "geoid"))
+        # Not by geoid: a grouping by geoid would rely on that partitioning and forbid the split.
+        return replace(self, rows=self.rows.hint("rebalance", "city", "state"))
 
 
 def categories_of(columns: Iterable[str]) -> tuple[Attribute, ...]:
@@ -69,7 +71,7 @@ def match_households(cities: DataFrame, raw: DataFrame, rules: Rules = DEFAULT_R
         if item.rename or item.typo or item.type != "string"
     }
     cleaned = raw.withColumns({**repairs, "name": match_name(rules.household_name_repairs)})
-    places = _profiled(cities, rules).select("*", match_name())
+    places = as_lookup(_profiled(cities, rules).select("*", match_name()))
     rows = _pack(cleaned, categories, *NAME_KEY).join(places, NAME_KEY).drop("name")
     return Households(rows, categories)
 
@@ -106,10 +108,15 @@ def household_completeness(cities: DataFrame, households: Households) -> DataFra
     return cities.select("geoid").join(counts, "geoid", "left").fillna(0)
 
 
-def household_means(households: Households) -> DataFrame:
-    """Per city, the number of complete households and the mean of each numeric attribute."""
+def mean_figures() -> list[Column]:
+    """Aggregates that count households and average each numeric attribute."""
     means = [F.avg(name).alias(name) for name in NUMERIC_ATTRIBUTES]
-    return households.complete.groupBy("geoid").agg(F.count("*").alias("households"), *means)
+    return [F.count("*").alias("households"), *means]
+
+
+def household_means(households: Households) -> DataFrame:
+    """The ``mean_figures`` of each city's complete households."""
+    return households.complete.groupBy("geoid").agg(*mean_figures())
 
 
 def _profiled(cities: DataFrame, rules: Rules) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platmark.operators.ordering import join_null_safe, with_preceding
+from platmark.operators.ordering import halfway_rows, join_null_safe
 from platmark.runtime import small_table
 
 # Spark's median holds a group's values in one task, so it only gets groups up to this size.
@@ -46,29 +46,24 @@ def aggregate_with_medians(
 def _within_tasks(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], others: Sequence[Column]
 ) -> DataFrame:
-    return rows.groupBy(*keys).agg(*others, *(F.median(name).alias(name) for name in measures))
+    # A partial median holds all its values, in a costlier form than the rows that they came in.
+    grouped = rows.repartition(*keys).groupBy(*keys)
+    return grouped.agg(*others, *(F.median(name).alias(name) for name in measures))
 
 
 def _across_tasks(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], others: Sequence[Column]
 ) -> DataFrame:
-    value, copies, preceding = F.col("_value"), F.col("_copies"), F.col("preceding")
     values = (
         rows.select(*keys, F.posexplode(F.array(*measures)).alias("_measure", "_value"))
-        .where(value.isNotNull())
+        .where(F.col("_value").isNotNull())
         .groupBy(*keys, "_measure", "_value")
         .agg(F.count("*").alias("_copies"))
     )
-    series = [*keys, "_measure"]
-    ordered = with_preceding(values, series, ["_value"], copies)
-    halves = values.groupBy(*series).agg((F.sum(copies) / 2).alias("_half"))
-    # The halfway point lies inside the copies of one value or between those of two.
-    middle = join_null_safe(ordered, halves, series, "inner").where(
-        F.col("_half").between(preceding, preceding + copies)
-    )
+    middle = halfway_rows(values, [*keys, "_measure"], ["_value"], F.col("_copies"))
     medians = middle.groupBy(*keys).agg(
         *(
-            F.median(F.when(F.col("_measure") == position, value)).alias(name)
+            F.median(F.when(F.col("_measure") == position, F.col("_value"))).alias(name)
             for position, name in enumerate(measures)
         )
     )

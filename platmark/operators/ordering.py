@@ -29,17 +29,23 @@ def with_preceding(
 
     ``order`` must tell the rows of a group apart.
     """
-    # Range bounds are sampled anew by every job, so the ranges are stored before their two uses.
-    ranges = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    )
-    keys = [*groups, "_range"]
-    within = ranges.withColumn("preceding", _sum_before(weight, keys, order))
-    return (
-        join_null_safe(within, _offsets(ranges, groups, weight), keys, "inner")
-        .withColumn("preceding", F.col("preceding") + F.col("_offset"))
-        .drop("_range", "_offset")
-    )
+    ranges = _cut_into_ranges(rows, groups, order)
+    extents = _extents(ranges, groups, weight)
+    return _continue(ranges, extents, groups, order, weight).select(*rows.columns, "preceding")
+
+
+def halfway_rows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: Column
+) -> DataFrame:
+    """Per group, the row in which half the weight is reached, or the two between which it is.
+
+    Only the one or two ranges that hold these rows are sorted.
+    """
+    half, start, preceding = F.col("_total") / 2, F.col("_start"), F.col("preceding")
+    ranges = _cut_into_ranges(rows, groups, order)
+    middle = _extents(ranges, groups, weight).where(half.between(start, start + F.col("_size")))
+    totalled = _continue(ranges, middle, groups, order, weight)
+    return totalled.where(half.between(preceding, preceding + weight)).select(*rows.columns)
 
 
 def with_rank(rows: DataFrame, by: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -55,15 +61,38 @@ def with_rank(rows: DataFrame, by: str, groups: Sequence[str] = ()) -> DataFrame
     return join_null_safe(rows, ranks, [*groups, by], "inner")
 
 
-def _offsets(ranges: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
-    """What precedes each range in each group. A group has a row per shuffle partition at most."""
-    totals = ranges.groupBy(*groups, "_range").agg(F.sum(weight).alias("_total"))
+def _cut_into_ranges(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    # Range bounds are sampled anew by every job, so the ranges are stored before they are used.
+    ranges = rows.repartitionByRange(*groups, *order)
+    return materialize(ranges.withColumn("_range", F.spark_partition_id()))
+
+
+def _extents(ranges: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
+    """Each range's start and size within each group. A group has a row per partition at most."""
+    sizes = ranges.groupBy(*groups, "_range").agg(F.sum(weight).alias("_size"))
     if groups:
-        offset = _sum_before(F.col("_total"), groups, ["_range"])
-        return totals.select(*groups, "_range", offset.alias("_offset"))
-    sizes = dict(sorted(totals.collect()))
-    offsets = zip(sizes, accumulate(sizes.values(), initial=0))
-    return small_table(ranges.sparkSession, offsets, "_range int, _offset long")
+        start = _sum_before(F.col("_size"), groups, ["_range"])
+        total = F.sum("_size").over(Window.partitionBy(*groups))
+        return sizes.withColumns({"_start": start, "_total": total})
+    found = sorted(sizes.collect())
+    *starts, total = accumulate((size for _, size in found), initial=0)
+    rows = [(*row, start, total) for row, start in zip(found, starts)]
+    schema = "_range int, _size long, _start long, _total long"
+    return small_table(ranges.sparkSession, rows, schema)
+
+
+def _continue(
+    ranges: DataFrame,
+    extents: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[Column | str],
+    weight: Column,
+) -> DataFrame:
+    keys = [*groups, "_range"]
+    preceding = F.col("_start") + _sum_before(weight, keys, order)
+    return join_null_safe(ranges, extents, keys, "inner").withColumn("preceding", preceding)
 
 
 def _sum_before(weight: Column, groups: Sequence[str], order: Sequence[Column | str]) -> Column:

@@ -19,8 +19,13 @@ Lots AS (
     SELECT
         coalesce(try_element_at(:name_repairs, lower(city)), lower(city)) AS name,
         stateorprovince AS state,
-        array(assessedlandvalue, marketvalueland, totalmarketvalue, taxamount, lotsizeacres)
-            AS measures,
+        array(
+            if(abs(assessedlandvalue) < double('inf'), assessedlandvalue, NULL),
+            if(abs(marketvalueland) < double('inf'), marketvalueland, NULL),
+            if(abs(totalmarketvalue) < double('inf'), totalmarketvalue, NULL),
+            if(abs(taxamount) < double('inf'), taxamount, NULL),
+            if(abs(lotsizeacres) < double('inf'), lotsizeacres, NULL)
+        ) AS measures,
         (assessedimprovementvalue > 0 AND assessedimprovementvalue < double('inf'))
             OR (marketvalueimprovement > 0 AND marketvalueimprovement < double('inf')) AS improved,
         lotsizesquarefeet <= 10890 AND lotsizesquarefeet > double('-inf') AS small
@@ -37,13 +42,25 @@ LotCounts AS (
     GROUP BY name, state
 ),
 
--- median() would hold all lots of a city in one task. Instead, values are counted in bands about
--- 0.1% wide, and only the one or two bands at the halfway point are sorted.
+-- median() holds all lots of a city in one task, so the largest cities are kept from it. The limit
+-- bounds the broadcast and changes no result: a city beyond it has under 0.001% of the lots.
+Crowded AS (
+    SELECT name, state
+    FROM LotCounts
+    WHERE lots > :max_group_rows
+    ORDER BY lots DESC, name, state
+    LIMIT 100000
+),
+
+-- The values of the others are counted in bands about 0.1% wide, and only the one or two bands at
+-- the halfway point are sorted.
 LotValues AS (
-    SELECT name, state, slot, floor(asinh(value) * 1024) AS band, value, count(*) AS copies
-    FROM Lots LATERAL VIEW posexplode(measures) AS slot, value
-    WHERE abs(value) < double('inf')
-    GROUP BY name, state, slot, value
+    SELECT /*+ BROADCAST(Crowded) */
+        name, state, slot, floor(asinh(value) * 1024) AS band, value, count(*) AS copies
+    FROM Lots LEFT SEMI JOIN Crowded USING (name, state)
+    LATERAL VIEW posexplode(measures) AS slot, value
+    WHERE value IS NOT NULL
+    GROUP BY name, state, slot, band, value
 ),
 
 Bands AS (
@@ -64,18 +81,29 @@ MiddleValues AS (
     WHERE half BETWEEN below AND below + size
 ),
 
+CrowdedMedians AS (
+    SELECT name, state, slot, median(value) AS value
+    FROM MiddleValues
+    WHERE half BETWEEN reached - copies AND reached
+    GROUP BY name, state, slot
+),
+
 LotMedians AS (
     SELECT
         name,
         state,
-        avg(value) FILTER (WHERE slot = 0) AS AssessedLandValue,
-        avg(value) FILTER (WHERE slot = 1) AS MarketLandValue,
-        avg(value) FILTER (WHERE slot = 2) AS TotalMarketValue,
-        avg(value) FILTER (WHERE slot = 3) AS Tax,
-        avg(value) FILTER (WHERE slot = 4) AS MedLotSize
-    FROM MiddleValues
-    WHERE half BETWEEN reached - copies AND reached
+        median(measures[0]) AS AssessedLandValue,
+        median(measures[1]) AS MarketLandValue,
+        median(measures[2]) AS TotalMarketValue,
+        median(measures[3]) AS Tax,
+        median(measures[4]) AS MedLotSize
+    FROM (
+        SELECT /*+ BROADCAST(Crowded), REPARTITION(name, state) */ name, state, measures
+        FROM Lots LEFT ANTI JOIN Crowded USING (name, state)
+    )
     GROUP BY name, state
+    UNION ALL
+    SELECT * FROM CrowdedMedians PIVOT (max(value) FOR slot IN (0, 1, 2, 3, 4))
 ),
 
 Land AS (

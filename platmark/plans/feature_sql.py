@@ -6,6 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from platmark.operators.medians import MAX_GROUP_ROWS
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.sources.sql_file import run_sql_file
 from platmark.sources.tables import MARKET_TABLES, Sources
@@ -14,7 +15,10 @@ CITY_FEATURES_SQL = Path(__file__).with_name("city_features.sql")
 
 
 def city_features(
-    sources: Sources, rules: Rules = DEFAULT_RULES, path: str | Path = CITY_FEATURES_SQL
+    sources: Sources,
+    rules: Rules = DEFAULT_RULES,
+    path: str | Path = CITY_FEATURES_SQL,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Run the statement over the checked market tables, with the rules as its parameters.
 
@@ -35,6 +39,7 @@ def city_features(
         "permit_type": rules.permit_type,
         "price_past": rules.price_past,
         "price_now": rules.price_now,
+        "max_group_rows": max_group_rows,
     }
     tables = {name: sources[name] for name in MARKET_TABLES}
     return run_sql_file(sources.spark, path, parameters, tables)

@@ -101,7 +101,7 @@ def household_shares(
     def finish(totals: DataFrame) -> DataFrame:
         return categories.value_shares(totals, households.categories_of(feed.columns))
 
-    tally = Tally(workspace["household_counts"], ["geoid", "attribute", "value"])
+    tally = Tally(workspace["household_counts"], ["geoid", *categories.TALLY_KEYS])
     return _counting_job(feed, tally, count, finish)
 
 

@@ -71,7 +71,7 @@ def test_sql_file_and_operators_agree_under_other_rules(spark, spoilt_dir):
         permit_status="Pending", price_past=date(2021, 1, 31),
     )
     sources = Sources.from_folder(spark, spoilt_dir)
-    assert_same(city_features(sources, rules), market_features(sources, rules))
+    assert_same(city_features(sources, rules, max_group_rows=8), market_features(sources, rules))
 
 
 def test_presence_columns_go_by_position(spark, file):
