@@ -64,14 +64,15 @@ def with_donors(examples: DataFrame, rows: int, seed: int, repeats: int) -> Data
     rings = max(1, rows // _RING_ROWS)
     draw = F.xxhash64(F.lit(seed), "repeat", "key")
     dealt = examples.withColumn("repeat", F.explode(F.lit(list(range(repeats))))).withColumn(
-        "ring", F.pmod(draw, F.lit(rings))
+        "ring", F.col("repeat").cast("long") * rings + F.pmod(draw, F.lit(rings))
     )
-    # Scoring costs far more than its bytes suggest, so Spark must not merge these partitions.
+    # Scoring costs far more than its bytes suggest, so rings are dealt evenly and never merged.
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    dealt = dealt.repartition(max(cores, rings * repeats // _RINGS_PER_TASK), "repeat", "ring")
-    ring = Window.partitionBy("repeat", "ring").orderBy(draw, "key")
+    tasks = max(cores, rings * repeats // _RINGS_PER_TASK)
+    dealt = dealt.withColumn("task", (F.col("ring") % tasks).cast("int"))
+    ring = Window.partitionBy("task", "ring").orderBy(draw, "key")
     donor = F.coalesce(F.lead("features").over(ring), F.first("features").over(ring))
-    return dealt.withColumn("donor", donor).drop("ring")
+    return dealt.repartitionById(tasks, "task").withColumn("donor", donor).drop("task", "ring")
 
 
 def rank_features(importances: Mapping[str, float]) -> list[Ranked]:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platmark.operators.joins import splittable
+
 PLACE = ["city", "state"]
 
 
@@ -43,15 +45,16 @@ def apply_aliases(rows: DataFrame, aliases: DataFrame) -> DataFrame:
         "city": F.coalesce("city_alt", "city"),
         "aliased": F.col("city_alt").isNotNull(),
     }
-    return rows.join(usable_aliases(aliases), PLACE, "left").withColumns(moved).drop("city_alt")
+    lookup = splittable(usable_aliases(aliases))
+    return rows.join(lookup, PLACE, "left").withColumns(moved).drop("city_alt")
 
 
 def check_aliases(aliases: DataFrame, cities: DataFrame) -> DataFrame:
     """``alias_keys``, marking aliases that are aliased onward or that name no study city."""
     target = ["city_alt", "state"]
     moves = F.col("city_alt") != F.col("city")
-    onward = usable_aliases(aliases).where(moves)
-    known = cities.select(*PLACE).distinct()
+    onward = splittable(usable_aliases(aliases).where(moves))
+    known = splittable(cities.select(*PLACE).distinct())
     return (
         alias_keys(aliases)
         .join(onward.selectExpr("city AS city_alt", "state", "true AS onward"), target, "left")

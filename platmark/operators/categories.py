@@ -7,32 +7,48 @@ default's count is what they leave of the total. Tallies of different rows can s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platmark.functions.columns import text_array
 from platmark.operators.households import Households
-from platmark.runtime import as_lookup
+from platmark.operators.joins import measured
 from platmark.sources.household_layout import Attribute
 
 # The slot is the attribute's position among the categories.
 TALLY_KEYS = ("slot", "attribute", "value")
 
+_COLUMNS_PER_SCAN = 42
 
-def tally_answers(households: Households, *by: str) -> DataFrame:
-    """Complete ``households`` per ``by`` columns and ``TALLY_KEYS``, except for default values.
 
-    To tally per city, pass ``households.by_city()``, so answers are added up before they move.
+def notable_answers(households: Households, *keep: str) -> DataFrame:
+    """The ``keep`` columns, ``slot`` and ``value`` of each answer that is not the default.
+
+    Spark compiles a scan of up to a hundred columns into one tight loop, and copies a wider row
+    field by field through every operator. So the categories are read a few dozen at a time.
     """
-    value = F.col("value")
-    return (
-        households.complete.select(*by, F.posexplode_outer("answers").alias("slot", "value"))
-        .where(value.isNotNull() & ~value.eqNullSafe(slot_default(households.categories)))
-        .groupBy(*by, "slot", "value")
-        .agg(F.count("*").alias("households"))
-        .withColumn("attribute", slot_name(households.categories))
+    categories, value = households.categories, F.col("value")
+    slices = (
+        households.complete(categories[first : first + _COLUMNS_PER_SCAN])
+        .select(*keep, F.posexplode_outer("answers").alias("offset", "value"))
+        .selectExpr(*keep, f"{first} + offset AS slot", "value")
+        for first in range(0, len(categories), _COLUMNS_PER_SCAN)
     )
+    notable = value.isNotNull() & ~value.eqNullSafe(slot_default(categories))
+    return reduce(DataFrame.union, slices).where(notable)
+
+
+def count_answers(answers: DataFrame, categories: Sequence[Attribute]) -> DataFrame:
+    """``notable_answers`` counted as ``households``, with the name of their ``attribute``."""
+    counts = answers.groupBy(answers.columns).agg(F.count("*").alias("households"))
+    return counts.withColumn("attribute", slot_name(categories))
+
+
+def tally_answers(households: Households, *by: str) -> DataFrame:
+    """The tally of complete households per ``by`` columns and ``TALLY_KEYS``."""
+    return count_answers(notable_answers(households, *by), households.categories)
 
 
 def value_counts(tally: DataFrame, categories: Sequence[Attribute], *by: str) -> DataFrame:
@@ -64,7 +80,7 @@ def value_shares(tally: DataFrame, categories: Sequence[Attribute]) -> DataFrame
     sizes = once_each.groupBy("geoid").agg(F.sum("households").alias("total"))
     counts = value_counts(tally, categories, "geoid")
     share = (F.col("households") / F.col("total")).alias("share")
-    return counts.join(as_lookup(sizes), "geoid").select(*counts.columns, share)
+    return counts.join(measured(sizes), "geoid").select(*counts.columns, share)
 
 
 def slot_name(categories: Sequence[Attribute]) -> Column:

@@ -1,8 +1,4 @@
-"""The study's cities, and the matching of records to them by name.
-
-The place table and the lookups grow with the data, so no join here is forced to broadcast. Spark
-broadcasts a side that it measures as small, and otherwise splits skewed partitions at run time.
-"""
+"""The study's cities, and the matching of records to them by name."""
 
 from __future__ import annotations
 
@@ -13,6 +9,7 @@ from pyspark.sql import functions as F
 
 from platmark.functions.numbers import finite
 from platmark.functions.text import recode, remove
+from platmark.operators.joins import splittable
 from platmark.rules import DEFAULT_RULES, Rules
 
 CITY_COLUMNS = ("geoid", "city", "county", "state")
@@ -57,7 +54,7 @@ def with_presence(
     footprint = F.col("builderfootprint")
     listed = presence.groupBy(*place).agg(F.max(finite(footprint)).alias("builderfootprint"))
     is_home = F.lower("city").eqNullSafe(F.lower(F.lit(rules.home_city)))
-    return cities.join(listed, place, "left").select(
+    return cities.join(splittable(listed), place, "left").select(
         *cities.columns,
         F.coalesce(footprint, F.lit(0.0)).alias("builderfootprint"),
         is_home.cast("int").alias("homecity"),
@@ -81,6 +78,6 @@ def unmatched_names(
         spellings.where(F.col("name").isNotNull() & F.col("state").isin(*rules.states))
         .groupBy("source", *NAME_KEY)
         .agg(F.count("*").alias("records"))
-        .join(city_names(cities), NAME_KEY, "left_anti")
+        .join(city_names(cities).drop("geoid").distinct(), NAME_KEY, "left_anti")
         .select("source", F.col("name").alias("city"), "state", "records")
     )

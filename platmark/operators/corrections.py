@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platmark.operators.aliases import PLACE
+from platmark.operators.joins import splittable
 
 
 def undelivered(sales: DataFrame) -> DataFrame:
@@ -23,9 +24,8 @@ def merge_sales(stored: DataFrame, records: DataFrame) -> DataFrame:
     """
     exported = F.col("file_id").isNull()
     delivered = stored.where(~exported).unionByName(records)
-    winners = delivered.groupBy("sale_id").agg(
-        F.max(F.struct("delivered_at", "file_id"))["file_id"].alias("file_id")
-    )
+    newest = F.max(F.struct("delivered_at", "file_id"))["file_id"]
+    winners = splittable(delivered.groupBy("sale_id").agg(newest.alias("file_id")))
     current = delivered.distinct().join(winners, ["sale_id", "file_id"])
     untouched = stored.where(exported).join(winners, "sale_id", "left_anti")
     return untouched.unionByName(current)

@@ -7,18 +7,17 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import int_array, text_array
+from platmark.functions.columns import int_array
 from platmark.functions.text import sql_name
 from platmark.operators.categories import slot_default, slot_name, tally_answers, value_counts
-from platmark.operators.households import Households, mean_figures
+from platmark.operators.households import Households, household_means
+from platmark.operators.joins import measured
 from platmark.operators.ordering import with_preceding
-from platmark.runtime import as_lookup, materialize
-from platmark.sources.household_layout import NUMERIC_ATTRIBUTES
+from platmark.runtime import materialize, small_table
+from platmark.sources.household_layout import NUMERIC_ATTRIBUTES, Attribute
 
 # The most category values that are written into a query plan, as columns or as constants.
 MAX_LEVELS = 4_000
@@ -36,13 +35,13 @@ class Profile:
 
     def wide(self, beside: DataFrame | None = None) -> DataFrame:
         """A column ``<attribute>_<value>`` per share, for the cities that ``beside`` has too."""
-        rows = self.rows if beside is None else beside.join(self.rows, "geoid")
+        rows = self.rows if beside is None else beside.hint("merge").join(self.rows, "geoid")
+        # Planning hundreds of columns is slow, and Spark plans again after each stage of a query.
+        rows = materialize(rows)
         others = [name for name in rows.columns if name != "shares"]
-        shares = ", ".join(f"get(shares, {position})" for position in range(len(self.levels)))
-        unpacked = rows.selectExpr(*map(sql_name, others), f"struct({shares}) AS shares")
-        return unpacked.selectExpr(*map(sql_name, others), "shares.*").toDF(
-            *others, *map("_".join, self.levels)
-        )
+        shares = (f"get(shares, {position})" for position in range(len(self.levels)))
+        unpacked = rows.selectExpr(*map(sql_name, others), *shares)
+        return unpacked.toDF(*others, *map("_".join, self.levels))
 
 
 def vocabulary(households: Households) -> DataFrame:
@@ -62,67 +61,78 @@ def one_hot(households: Households, max_levels: int = MAX_LEVELS) -> DataFrame:
 
     A small vocabulary is applied without a shuffle; a larger one is joined.
     """
-    keep = ["geoid", "household_id", *NUMERIC_ATTRIBUTES]
-    levels = _levels(households, max_levels)
+    categories, keep = households.categories, ["geoid", "household_id", *NUMERIC_ATTRIBUTES]
+    levels = _levels(tally_answers(households), categories, max_levels)
     if levels is None:
         positions = _joined_positions(households).hint("merge")
-        return households.complete.select(*keep).join(positions, ["geoid", "household_id"])
-    return households.complete.select(*keep, _positions(households, levels).alias("ones"))
+        return households.complete().select(*keep).join(positions, ["geoid", "household_id"])
+    ones = _positions(categories, levels).alias("ones")
+    return households.complete(categories).select(*keep, ones)
 
 
 def household_profile(households: Households, max_levels: int = MAX_LEVELS) -> Profile:
-    """The means and shares of each city that has a complete household.
-
-    The households are read twice, for the levels and to count them, and are best stored by city.
-    """
-    levels = _levels(households, max_levels)
+    """The means and shares of each city that has a complete household."""
+    tally = materialize(tally_answers(households, "geoid"))
+    levels = _levels(tally, households.categories, max_levels)
     if levels is None:
         raise ValueError(
             f"more than {max_levels} category values: raise max_levels, or use the long form that "
             "categories.value_shares gives"
         )
-    counts = Summarizer.numNonZeros(array_to_vector(_indicators(households, levels)))
-    cities = households.complete.groupBy("geoid").agg(
-        *mean_figures(), vector_to_array(counts).alias("counts")
-    )
-    shares = F.transform("counts", lambda count: count / F.col("households"))
-    return Profile(cities.select("geoid", *NUMERIC_ATTRIBUTES, shares.alias("shares")), levels)
+    cities = _tallied_levels(tally, levels).join(household_means(households).hint("merge"), "geoid")
+    shares = _shares(households.categories, levels).alias("shares")
+    return Profile(cities.select("geoid", *NUMERIC_ATTRIBUTES, shares), levels)
 
 
-def _levels(households: Households, limit: int) -> list[Level] | None:
+def _levels(tally: DataFrame, categories: Sequence[Attribute], limit: int) -> list[Level] | None:
     """The levels that occur, in order, or None if more than ``limit`` of them were tallied."""
-    found = tally_answers(households).select("attribute", "value", "households").take(limit + 1)
+    found = tally.groupBy("attribute", "value").agg(F.sum("households")).take(limit + 1)
     if len(found) > limit:
         return None
     answered = Counter()
     for attribute, _, count in found:
         answered[attribute] += count
     total = max(answered.values(), default=0)
-    left_blank = [item for item in households.categories if answered[item.name] < total]
+    left_blank = [item for item in categories if answered[item.name] < total]
     return sorted([row[:2] for row in found] + [(item.name, item.default) for item in left_blank])
 
 
-def _indicators(households: Households, levels: Sequence[Level]) -> Column:
-    """A household's 1 or 0 for each of the levels."""
-    slot_of = {item.name: slot for slot, item in enumerate(households.categories)}
-    defaults = {(item.name, item.default) for item in households.categories}
-    values = text_array(value for _, value in levels)
-    when_blank = int_array(int(level in defaults) for level in levels)
+def _tallied_levels(tally: DataFrame, levels: Sequence[Level]) -> DataFrame:
+    """Per city, an array ``tallied`` with its count of each level, or null if it has none."""
+    numbered = [(*level, position) for position, level in enumerate(levels)]
+    positions = small_table(tally.sparkSession, numbered, "attribute string, value string, at int")
+    every_position = F.array_union("found.at", int_array(range(len(levels))))
+    in_order = F.sort_array(F.arrays_zip(every_position, F.col("found.households").alias("count")))
+    return (
+        tally.join(F.broadcast(positions), ["attribute", "value"])
+        .repartition("geoid")
+        .groupBy("geoid")
+        .agg(F.collect_list(F.struct("at", "households")).alias("found"))
+        .select("geoid", in_order["count"].alias("tallied"))
+    )
+
+
+def _shares(categories: Sequence[Attribute], levels: Sequence[Level]) -> Column:
+    """A city's shares: a default has the ``households`` that its attribute's tally leaves."""
+    names, defaults = [name for name, _ in levels], {(c.name, c.default) for c in categories}
+    starts = int_array(names.index(level[0]) + 1 if level in defaults else None for level in levels)
+    lengths = int_array(map(names.count, names))
 
-    def indicator(slot: Column, position: Column) -> Column:
-        chosen = F.get("answers", slot) == F.get(values, position)
-        return F.coalesce(chosen.cast("double"), F.get(when_blank, position))
+    def share(count: Column, position: Column) -> Column:
+        siblings = F.array_compact(F.slice("tallied", starts[position], lengths[position]))
+        rest = F.aggregate(siblings, F.col("households"), lambda left, taken: left - taken)
+        return F.coalesce(count, rest, F.lit(0)) / F.col("households")
 
-    return F.transform(int_array(slot_of[attribute] for attribute, _ in levels), indicator)
+    return F.transform("tallied", share)
 
 
-def _positions(households: Households, levels: Sequence[Level]) -> Column:
+def _positions(categories: Sequence[Attribute], levels: Sequence[Level]) -> Column:
     """A household's level for each category, as a position in ``levels``."""
-    lookups = {item.name: {} for item in households.categories}
+    lookups = {item.name: {} for item in categories}
     for position, (attribute, value) in enumerate(levels):
         lookups[attribute][value] = position
     answered = F.from_json(F.lit(json.dumps([*lookups.values()])), "array<map<string, int>>")
-    blank = int_array(lookups[item.name].get(item.default) for item in households.categories)
+    blank = int_array(lookups[item.name].get(item.default) for item in categories)
     return F.transform(
         "answers",
         lambda value, slot: F.when(value.isNull(), blank[slot]).otherwise(answered[slot][value]),
@@ -133,9 +143,10 @@ def _joined_positions(households: Households) -> DataFrame:
     cells = F.posexplode("answers").alias("slot", "value")
     value = F.coalesce("value", slot_default(households.categories))
     return (
-        households.complete.select("geoid", "household_id", cells)
+        households.complete(households.categories)
+        .select("geoid", "household_id", cells)
         .withColumns({"attribute": slot_name(households.categories), "value": value})
-        .join(as_lookup(vocabulary(households)), ["attribute", "value"])
+        .join(measured(vocabulary(households)), ["attribute", "value"])
         .groupBy("geoid", "household_id")
         .agg(F.sort_array(F.collect_list("position")).alias("ones"))
     )

@@ -1,14 +1,9 @@
-"""Household records, cleaned and matched to cities, and their per-city numbers.
-
-A record has over two hundred categorical columns, most of them blank. Spark generates code for
-every column in every operator that a row passes, and gives up whole-stage compilation beyond a
-hundred. So the categories are packed into one array as soon as they are read, blanks and all.
-"""
+"""Household records, cleaned and matched to cities, and their per-city numbers."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +12,8 @@ from platmark.functions.columns import all_present
 from platmark.functions.numbers import safe_ratio, whole
 from platmark.functions.text import sql_literal, sql_name
 from platmark.operators.cities import CITY_COLUMNS, NAME_KEY, city_names, match_name
+from platmark.operators.joins import measured
 from platmark.rules import DEFAULT_RULES, Rules
-from platmark.runtime import as_lookup
 from platmark.sources.household_layout import (
     CORE_ATTRIBUTES,
     NUMERIC_ATTRIBUTES,
@@ -30,30 +25,41 @@ from platmark.sources.household_layout import (
 
 @dataclass(frozen=True)
 class Households:
-    """Rows with the city columns, ``household_id``, the numeric attributes and two more columns.
-
-    ``complete`` is whether the household has every required attribute. ``answers`` holds its value
-    of each of ``categories``, where null stands for the category's default.
-    """
+    """Cleaned households, and the ``places`` to match them to unless they already have a city."""
 
-    rows: DataFrame
+    cleaned: DataFrame
     categories: tuple[Attribute, ...]
+    places: DataFrame | None = None
 
     @classmethod
     def from_records(cls, records: DataFrame) -> Households:
-        """Pack the output of ``household_records``."""
-        categories = categories_of(name for name in records.columns if name not in CITY_COLUMNS)
-        return cls(_pack(records, categories, *CITY_COLUMNS), categories)
-
-    @property
-    def complete(self) -> DataFrame:
+        """The households in the output of ``household_records``."""
+        return cls(records, categories_of(set(records.columns) - set(CITY_COLUMNS)))
+
+    def rows(self, categories: Sequence[Attribute] = ()) -> DataFrame:
+        """The city columns, ``household_id``, the numeric attributes, ``complete`` and ``answers``.
+
+        ``answers`` holds the household's value of each of ``categories``, where null stands for
+        the default. Packing them at once spares later operators a row of hundreds of columns.
+        """
+        answers = f"array({', '.join(sql_name(item.name) for item in categories)})"
+        packed = self.cleaned.select(
+            *(CITY_COLUMNS if self.places is None else NAME_KEY),
+            "household_id",
+            *NUMERIC_ATTRIBUTES,
+            is_complete().alias("complete"),
+            F.expr(answers).alias("answers"),
+        )
+        return packed if self.places is None else packed.join(self.places, NAME_KEY)
+
+    def complete(self, categories: Sequence[Attribute] = ()) -> DataFrame:
         """The rows that profiles use. An incomplete one is dropped even from what it does have."""
-        return self.rows.where("complete")
+        return self.rows(categories).where("complete")
+
 
-    def by_city(self) -> Households:
-        """Each city's households shuffled together. Spark splits a partition that one overfills."""
-        # Not by geoid: a grouping by geoid would rely on that partitioning and forbid the split.
-        return replace(self, rows=self.rows.hint("rebalance", "city", "state"))
+def is_complete() -> Column:
+    """Whether a cleaned household has every attribute. Only those without a default can lack."""
+    return all_present(REQUIRED_ATTRIBUTES)
 
 
 def categories_of(columns: Iterable[str]) -> tuple[Attribute, ...]:
@@ -63,17 +69,15 @@ def categories_of(columns: Iterable[str]) -> tuple[Attribute, ...]:
 
 
 def match_households(cities: DataFrame, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> Households:
-    """One cleaned row per household and profiled city of its name and state."""
-    categories = categories_of(raw.columns)
+    """The households, each to be counted in every profiled city of its name and state."""
     repairs = {
         item.name: _repaired(item)
         for item in CORE_ATTRIBUTES
         if item.rename or item.typo or item.type != "string"
     }
     cleaned = raw.withColumns({**repairs, "name": match_name(rules.household_name_repairs)})
-    places = as_lookup(_profiled(cities, rules).select("*", match_name()))
-    rows = _pack(cleaned, categories, *NAME_KEY).join(places, NAME_KEY).drop("name")
-    return Households(rows, categories)
+    places = measured(_profiled(cities, rules).select("*", match_name()))
+    return Households(cleaned, categories_of(raw.columns), places)
 
 
 def household_records(cities: DataFrame, raw: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -81,12 +85,14 @@ def household_records(cities: DataFrame, raw: DataFrame, rules: Rules = DEFAULT_
 
     A city without households has one row in which they are all null.
     """
-    households = match_households(cities, raw, rules).by_city()
+    households = match_households(cities, raw, rules)
     columns = {item.name: item.name for item in attributes(raw.columns)}
     for slot, item in enumerate(households.categories):
         answer = f"coalesce(get(answers, {slot}), {sql_literal(item.default)})"
         columns[item.name] = f"{answer} AS {sql_name(item.name)}"
-    records = households.rows.selectExpr(*CITY_COLUMNS, "household_id", *columns.values())
+    # Rows of a city are kept together, for readers that want a few cities. Spark splits a big one.
+    by_city = households.rows(households.categories).hint("rebalance", "geoid")
+    records = by_city.selectExpr(*CITY_COLUMNS, "household_id", *columns.values())
 
     # As an outer join, this would put all households of a large city into one task.
     names = raw.select(match_name(rules.household_name_repairs), "state").distinct()
@@ -104,19 +110,14 @@ def completeness_figures(complete: Column) -> list[Column]:
 
 def household_completeness(cities: DataFrame, households: Households) -> DataFrame:
     """For every city, how many households its profile loses to missing attributes."""
-    counts = households.rows.groupBy("geoid").agg(*completeness_figures(F.col("complete")))
+    counts = households.rows().groupBy("geoid").agg(*completeness_figures(F.col("complete")))
     return cities.select("geoid").join(counts, "geoid", "left").fillna(0)
 
 
-def mean_figures() -> list[Column]:
-    """Aggregates that count households and average each numeric attribute."""
-    means = [F.avg(name).alias(name) for name in NUMERIC_ATTRIBUTES]
-    return [F.count("*").alias("households"), *means]
-
-
 def household_means(households: Households) -> DataFrame:
-    """The ``mean_figures`` of each city's complete households."""
-    return households.complete.groupBy("geoid").agg(*mean_figures())
+    """Per city, the number of complete households and the mean of each numeric attribute."""
+    means = [F.avg(name).alias(name) for name in NUMERIC_ATTRIBUTES]
+    return households.complete().groupBy("geoid").agg(F.count("*").alias("households"), *means)
 
 
 def _profiled(cities: DataFrame, rules: Rules) -> DataFrame:
@@ -131,14 +132,3 @@ def _repaired(attribute: Attribute) -> Column:
         return F.replace(value, *map(F.lit, attribute.typo)) if attribute.typo else value
     number = whole(value) if attribute.type == "double" else value
     return number if attribute.default is None else F.coalesce(number, F.lit(attribute.default))
-
-
-def _pack(cleaned: DataFrame, categories: Iterable[Attribute], *keep: str) -> DataFrame:
-    answers = F.expr(f"array({', '.join(sql_name(item.name) for item in categories)})")
-    return cleaned.select(
-        *keep,
-        "household_id",
-        *NUMERIC_ATTRIBUTES,
-        all_present(REQUIRED_ATTRIBUTES).alias("complete"),
-        answers.alias("answers"),
-    )

@@ -19,6 +19,7 @@ from platmark.operators.parcels import PARCEL_FEATURES, parcel_profile
 from platmark.operators.permits import PERMIT_FEATURES, permit_profile
 from platmark.operators.prices import PRICE_FEATURES, lowest_price_growth, price_growth
 from platmark.rules import DEFAULT_RULES, Rules
+from platmark.runtime import together
 from platmark.sources.tables import MARKET_TABLES, Sources
 
 MARKET_FEATURES = (*PARCEL_FEATURES, *PERMIT_FEATURES, *PRICE_FEATURES, *DEMOGRAPHIC_FEATURES)
@@ -41,8 +42,11 @@ _COUNTS = ("variants", "complete_variants")
 def city_supply(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per city with its land and permit profiles: all that needs the large tables."""
     cities = city_dimension(sources["geo"], rules)
-    lots = parcel_profile(cities, sources["parcels"], rules)
-    permits = permit_profile(cities, sources["permits"], sources["large_builders"], rules)
+    lots, permits = together(
+        sources.spark,
+        lambda: parcel_profile(cities, sources["parcels"], rules),
+        lambda: permit_profile(cities, sources["permits"], sources["large_builders"], rules),
+    )
     return cities.join(lots, "geoid", "left").join(permits, "geoid", "left")
 
 

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platmark.operators.ordering import halfway_rows, join_null_safe
+from platmark.operators.joins import join_null_safe
+from platmark.operators.ordering import halfway_rows
 from platmark.runtime import small_table
 
 # Spark's median holds a group's values in one task, so it only gets groups up to this size.
-MAX_GROUP_ROWS = 100_000
+MAX_GROUP_ROWS = 25_000
 
 # The keys of larger groups are broadcast if there are no more of them than this.
 MAX_LISTED_GROUPS = 100_000

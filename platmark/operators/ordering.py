@@ -12,16 +12,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from platmark.operators.joins import join_null_safe
 from platmark.runtime import materialize, small_table
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null keys match each other, as they do in a grouping."""
-    others = {key: f"_other_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in others.items()]
-    return left.join(right.withColumnsRenamed(others), same, how).drop(*others.values())
-
-
 def with_preceding(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], weight: Column
 ) -> DataFrame:

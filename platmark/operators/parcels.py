@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platmark.functions.numbers import finite
 from platmark.functions.text import remove
 from platmark.operators.cities import NAME_KEY, city_names, match_name
+from platmark.operators.joins import splittable
 from platmark.operators.medians import aggregate_with_medians
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.sources.schemas import PARCEL_MEASURES
@@ -72,7 +73,7 @@ def parcel_profile(
         "percimprovedlot": F.col("improvedlot") / F.col("totalreslots"),
         "percsublot": F.col("sublot") / F.col("totalreslots"),
     }
-    profile = by_name.withColumns(shares).join(city_names(cities), NAME_KEY)
+    profile = splittable(by_name).withColumns(shares).join(city_names(cities), NAME_KEY)
     return profile.select("geoid", *PARCEL_FEATURES)
 
 

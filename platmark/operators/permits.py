@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platmark.functions.numbers import safe_ratio
+from platmark.operators.joins import measured
 from platmark.operators.ordering import with_rank
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import materialize
@@ -46,14 +47,10 @@ def builder_ranking(
         .groupBy("builder")
         .agg(F.sum("permits").alias("totalpermits"), F.count("*").alias("cities"))
     )
-    all_permits = builders.select(F.sum("totalpermits")).scalar()
-    return with_rank(builders.where(F.col("builder").isNotNull()), "totalpermits").select(
-        "builder",
-        "totalpermits",
-        "cities",
-        (F.col("totalpermits") / all_permits).alias("share"),
-        "rank",
-        _is_large(large_builders).alias("listed"),
+    share = F.col("totalpermits") / builders.select(F.sum("totalpermits")).scalar()
+    ranked = with_rank(builders.where(F.col("builder").isNotNull()), "totalpermits")
+    return _with_listed(ranked, large_builders).select(
+        "builder", "totalpermits", "cities", share.alias("share"), "rank", "listed"
     )
 
 
@@ -77,14 +74,16 @@ def _in_period(permits: DataFrame, rules: Rules) -> DataFrame:
     return _new_homes(permits, rules).where(period)
 
 
-def _is_large(large_builders: DataFrame) -> Column:
-    return F.coalesce(F.col("builder").isin(large_builders.select("builder")), F.lit(False))
+def _with_listed(rows: DataFrame, large_builders: DataFrame) -> DataFrame:
+    """Add ``listed``: whether the row's builder is spelt exactly like a large one."""
+    listed = large_builders.select("builder", F.lit(True).alias("listed")).distinct()
+    return rows.join(measured(listed), "builder", "left").fillna({"listed": False})
 
 
 def _count(cities: DataFrame, permits: DataFrame, large_builders: DataFrame, *by: str) -> DataFrame:
     counts = (
-        permits.withColumn("large", _is_large(large_builders))
+        _with_listed(permits, large_builders)
         .groupBy("geoid", *by)
-        .agg(F.count("*").alias("totalpermits"), F.count_if("large").alias("prodbuilderpermits"))
+        .agg(F.count("*").alias("totalpermits"), F.count_if("listed").alias("prodbuilderpermits"))
     )
     return with_builder_share(counts.join(cities.select("geoid"), "geoid"))

@@ -5,23 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import all_present
 from platmark.functions.numbers import safe_ratio
 from platmark.functions.statistics import total
 from platmark.operators import aliases, market, sales, training
 from platmark.operators.cities import city_dimension
-from platmark.operators.encoding import Profile, household_profile
+from platmark.operators.encoding import household_profile
 from platmark.operators.households import (
     Households,
     completeness_figures,
     household_records,
+    is_complete,
     match_households,
 )
 from platmark.operators.splits import held_out_size
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import small_table, together
 from platmark.sources.csv_files import read_feature_csv
-from platmark.sources.household_layout import REQUIRED_ATTRIBUTES
 from platmark.sources.store import StoredTable, Workspace
 from platmark.sources.tables import STUDY_TABLES, TRAINING_TABLES, Sources
 
@@ -108,38 +107,34 @@ def store_household_records(
     cities = city_dimension(sources["geo"], rules)
     records = household_records(cities, sources["households"], rules)
     counts = Observation()
-    figures = completeness_figures(all_present(REQUIRED_ATTRIBUTES))
+    figures = completeness_figures(is_complete())
     return workspace["household_records"].replace(records.observe(counts, *figures), counts)
 
 
-def store_household_extract(
-    sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
-) -> Households:
-    """Store ``household_extract``: the same households and report, packed and far cheaper."""
-    cities = city_dimension(sources["geo"], rules)
-    matched = match_households(cities, sources["households"], rules).by_city()
-    counts = Observation()
-    rows = matched.rows.observe(counts, *completeness_figures(F.col("complete")))
-    return Households(workspace["household_extract"].replace(rows, counts), matched.categories)
-
-
 def store_enriched_table(workspace: Workspace) -> DataFrame:
     """Store ``enriched_table`` from the stored ``training_table`` and ``household_records``."""
-    profile = household_profile(Households.from_records(workspace["household_records"].read()))
-    return _store_enriched_rows(profile, "household_records", workspace)
+    records = workspace["household_records"]
+    profile = household_profile(Households.from_records(records.read()))
+    enriched = profile.wide(beside=load_features(workspace))
+    return workspace["enriched_table"].replace(enriched, records.report)
 
 
 def build_enriched_table(
     sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store the training table, the household extract and the enriched table."""
+    """Store ``training_table`` and ``enriched_table`` without writing out the households."""
     sources.check(*STUDY_TABLES)
-    profile, _ = together(
-        sources.spark,
-        lambda: household_profile(store_household_extract(sources, workspace, rules)),
-        lambda: build_training_table(sources, workspace, rules),
+
+    def profile_households() -> list:
+        cities = city_dimension(sources["geo"], rules)
+        households = match_households(cities, sources["households"], rules)
+        counts = households.rows().agg(*completeness_figures(F.col("complete")))
+        return together(sources.spark, lambda: household_profile(households), counts.first)
+
+    (profile, counts), base = together(
+        sources.spark, profile_households, lambda: build_training_table(sources, workspace, rules)
     )
-    return _store_enriched_rows(profile, "household_extract", workspace)
+    return workspace["enriched_table"].replace(profile.wide(beside=base), counts.asDict())
 
 
 def load_features(workspace: Workspace, enriched: bool = False) -> DataFrame:
@@ -186,8 +181,3 @@ def _store_training_rows(
     losses = Observation()
     rows = training.training_rows(candidates.observe(losses, *training.loss_figures()))
     return workspace["training_table"].replace(rows, losses)
-
-
-def _store_enriched_rows(profile: Profile, extract: str, workspace: Workspace) -> DataFrame:
-    enriched = profile.wide(beside=load_features(workspace))
-    return workspace["enriched_table"].replace(enriched, workspace[extract].report)

@@ -44,7 +44,7 @@ def value_forest(
     features: Sequence[str] = VALUE_FEATURES,
     rules: Rules = DEFAULT_RULES,
     settings: ForestSettings = DEFAULT_FOREST,
-    depth: int = 7,
+    depth: int = 6,
 ) -> DataFrame:
     """Actual against predicted value for every complete parcel, from a forest on the train side."""
     rows = spread(_complete(parcels, features))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platmark.operators import corrections, prices
+from platmark.operators.joins import splittable
 from platmark.operators.sales import sales_target
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import materialize, together
@@ -107,5 +108,6 @@ def _touched(rows: DataFrame, partition: Column) -> list[int]:
 def _quarantine_records(parsed: DataFrame, workspace: Workspace) -> None:
     table, rows = workspace["rejected_sales"], deliveries.rejected_records(parsed)
     if table.latest():
-        rows = rows.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+        seen = splittable(table.read().select("file_id").distinct())
+        rows = rows.join(seen, "file_id", "left_anti")
     table.append(rows)

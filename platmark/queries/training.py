@@ -14,7 +14,7 @@ from platmark.plans.dataset import Dataset
 from platmark.queries.inputs import base_dataset, built_workspace, read_tables
 from platmark.runtime import scratch_path, together
 from platmark.sources.store import Workspace
-from platmark.sources.tables import Sources
+from platmark.sources.tables import STUDY_TABLES, Sources
 
 
 def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,8 +34,14 @@ def training_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored training table widened with household means and shares, one row per cell."""
-    workspace = built_workspace(spark, data_dir, enriched=True)
-    return to_long(features.load_features(workspace, enriched=True))
+    sources, workspace = Sources.from_folder(spark, data_dir), Workspace.scratch(spark)
+    sources.check(*STUDY_TABLES)
+    together(
+        spark,
+        lambda: features.store_household_records(sources, workspace),
+        lambda: features.build_training_table(sources, workspace),
+    )
+    return to_long(features.store_enriched_table(workspace))
 
 
 def feature_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:

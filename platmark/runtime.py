@@ -12,12 +12,10 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-MAX_LOOKUP_BYTES = 16 * 2**20
 
 
 def session_builder() -> SparkSession.Builder:
@@ -28,6 +26,7 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
@@ -64,16 +63,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def as_lookup(rows: DataFrame, max_bytes: int = MAX_LOOKUP_BYTES) -> DataFrame:
-    """Measure one side of a join, and have it broadcast if it is small and shuffled otherwise.
-
-    This is for joins whose other side holds long arrays. Spark estimates an array at one element,
-    and would broadcast that side instead when it is hundreds of times larger than it seems.
-    """
-    size = rows.select(F.sum(F.octet_length(F.to_csv(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= max_bytes else rows.hint("merge")
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """A scan in at least as many partitions as there are cores. Large inputs are left alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

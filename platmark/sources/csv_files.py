@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from platmark.functions.columns import unambiguous
 from platmark.functions.text import drop_undecodable
-from platmark.sources.schemas import SCHEMAS, SchemaError, ddl
+from platmark.sources.schemas import SCHEMAS, SchemaError
 
 Paths = str | list[str]
 
 # Quotes are escaped by doubling and spaces are data. Spark's defaults differ on both.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_TYPES = {"string": StringType(), "double": DoubleType()}
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header."""
@@ -44,7 +48,7 @@ def read_presence(spark: SparkSession, path: Paths) -> DataFrame:
     header = read_header(spark, path)
     if len(header) != len(schema):
         raise SchemaError(f"presence: expected {len(schema)} columns, found {header}")
-    rows = read_csv(spark, path, ddl(schema))
+    rows = read_csv(spark, path, _under_header(header, schema.values())).toDF(*schema)
     return rows.withColumn("builderfootprint", F.nanvl("builderfootprint", F.lit(None)))
 
 
@@ -53,8 +57,11 @@ def read_aliases(spark: SparkSession, path: Paths) -> DataFrame:
     return _read_named(spark, path, "city_aliases", multiline=True)
 
 
-def read_sales_export(spark: SparkSession, path: Paths, multiline: bool = True) -> DataFrame:
-    """A sales export, with or without ids. Undecodable bytes are dropped and their rows kept."""
+def read_sales_export(spark: SparkSession, path: Paths, multiline: bool = False) -> DataFrame:
+    """A sales export, with or without ids. Undecodable bytes are dropped and their rows kept.
+
+    A large export is read in parallel, unless ``multiline`` says that its fields hold line breaks.
+    """
     return _read_named(spark, path, "home_sales", multiline, optional=("sale_id",))
 
 
@@ -63,12 +70,14 @@ def read_feature_csv(spark: SparkSession, path: Paths, key: str = "geoid") -> Da
     header = read_header(spark, path)
     if key not in header:
         raise SchemaError(f"feature table: {key} is missing")
-    fields = [
-        StructField(stored, StringType() if name == key else DoubleType())
-        for name, stored in zip(header, unambiguous(header))
-    ]
+    schema = _under_header(header, ("string" if name == key else "double" for name in header))
     multiline = any("\n" in name or "\r" in name for name in header)
-    return read_csv(spark, path, StructType(fields), multiline).toDF(*header)
+    return read_csv(spark, path, schema, multiline).toDF(*header)
+
+
+def _under_header(header: list[str], types: Iterable[str]) -> StructType:
+    fields = zip(unambiguous(header), types)
+    return StructType([StructField(name, _TYPES[declared]) for name, declared in fields])
 
 
 def _read_named(
@@ -80,7 +89,7 @@ def _read_named(
     missing = [column for column in SCHEMAS[table] if column not in (*names, *optional)]
     if missing:
         raise SchemaError(f"{table}: {', '.join(missing)} missing from the header {header}")
-    text = StructType([StructField(name, StringType()) for name in unambiguous(header)])
+    text = _under_header(header, ["string"] * len(header))
     rows = read_csv(spark, path, text, multiline).toDF(*unambiguous(names))
     columns = []
     for column, declared in SCHEMAS[table].items():

@@ -66,7 +66,7 @@ def audit_deliveries(files: DataFrame) -> DataFrame:
 
 def _records() -> Column:
     """A file's records without its byte-order mark, header and empty lines."""
-    text = F.ltrim(drop_undecodable(F.col("content")), F.lit("\N{BYTE ORDER MARK}"))
+    text = F.regexp_replace(drop_undecodable(F.col("content")), "^\N{BYTE ORDER MARK}", "")
     lines = F.regexp_extract_all(text, F.lit(_RECORD), 0)
     return F.filter(lines, lambda _, position: position > 0)
 

@@ -15,7 +15,7 @@ from platmark.operators.aliases import PLACE
 from platmark.operators.cities import city_dimension
 from platmark.plans import upkeep
 from platmark.rules import DEFAULT_RULES, Rules
-from platmark.runtime import small_table
+from platmark.runtime import materialize, small_table
 from platmark.sources.schemas import SCHEMAS, household_schema
 from platmark.sources.store import Workspace
 from platmark.sources.tables import Sources
@@ -93,16 +93,13 @@ def household_shares(
     feed: DataFrame, cities: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
     """Keep ``household_counts`` in long form, where a new category value is just a new row."""
-
-    def count(batch: DataFrame) -> DataFrame:
-        matched = households.match_households(cities, batch, rules)
-        return categories.tally_answers(matched.by_city(), "geoid")
-
-    def finish(totals: DataFrame) -> DataFrame:
-        return categories.value_shares(totals, households.categories_of(feed.columns))
-
-    tally = Tally(workspace["household_counts"], ["geoid", *categories.TALLY_KEYS])
-    return _counting_job(feed, tally, count, finish)
+    matched = households.match_households(cities, feed, rules)
+    return _counting_job(
+        categories.notable_answers(matched, "geoid"),
+        Tally(workspace["household_counts"], ["geoid", *categories.TALLY_KEYS]),
+        lambda batch: categories.count_answers(batch, matched.categories),
+        lambda totals: categories.value_shares(materialize(totals), matched.categories),
+    )
 
 
 def price_growth(feed: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES) -> StreamJob:
