@@ -57,10 +57,10 @@ def read_aliases(spark: SparkSession, path: Paths) -> DataFrame:
     return _read_named(spark, path, "city_aliases", multiline=True)
 
 
-def read_sales_export(spark: SparkSession, path: Paths, multiline: bool = False) -> DataFrame:
+def read_sales_export(spark: SparkSession, path: Paths, multiline: bool = True) -> DataFrame:
     """A sales export, with or without ids. Undecodable bytes are dropped and their rows kept.
 
-    A large export is read in parallel, unless ``multiline`` says that its fields hold line breaks.
+    If no field holds a line break, turn ``multiline`` off and large files are read in parallel.
     """
     return _read_named(spark, path, "home_sales", multiline, optional=("sale_id",))
 
