@@ -26,6 +26,8 @@ from platmark.runtime import materialize
 Nodes = Mapping[int, Sequence[int]]
 
 _BINS = 64
+# Small nodes differ in size, so each core gets several tasks to even them out.
+_WAVES = 16
 _BIN_TOTALS = "tree long, node long, feature long, bin long, weight double, total double"
 
 
@@ -53,7 +55,7 @@ class Growth:
             grown, small = self._split_large_nodes(examples, grown)
             groups = [([tree], node) for tree, nodes in small.items() for node in nodes]
             routed = _route_to_groups(examples, grown, small)
-            tasks = max(1, len(groups))
+            tasks = max(1, min(len(groups), _WAVES * tasks))
         return _graft_all(grown, self._finish_small_nodes(routed, groups, tasks))
 
     def _split_large_nodes(

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from platmark.functions.columns import pack
 from platmark.models.forest import DEFAULT_FOREST, ForestSettings
 
+# A task has a fixed cost per tree node, and MLlib caches a weight per tree for each of its rows.
+_MIN_TASK_ROWS = 8_000
+_MAX_TASK_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class ShallowForest:
@@ -43,8 +47,8 @@ def fit_shallow_forest(
 ) -> ShallowForest:
     """Learn ``label`` from all rows of ``table``, which must be complete, with bootstrap trees."""
     examples = _vectors(table, features, [label])
-    lowest, mean, highest = table.agg(F.min(label), F.avg(label), F.max(label)).first()
-    if mean is None:
+    rows, *labels = table.agg(F.count("*"), F.min(label), F.avg(label), F.max(label)).first()
+    if not rows:
         return ShallowForest(tuple(features))
     learner = RandomForestRegressor(
         numTrees=settings.trees,
@@ -53,8 +57,15 @@ def fit_shallow_forest(
         maxDepth=depth,
     )
     # On few rows a bootstrap sample can be empty. Its tree says 0, which centring makes the mean.
-    centred = examples.select("features", (F.col(label) - mean).alias("label"))
-    return ShallowForest(tuple(features), learner.fit(centred), (lowest, mean, highest))
+    centred = examples.select("features", (F.col(label) - labels[1]).alias("label"))
+    return ShallowForest(tuple(features), learner.fit(_arrange(centred, rows)), tuple(labels))
+
+
+def _arrange(examples: DataFrame, rows: int) -> DataFrame:
+    """Even partitions in a fixed order, since MLlib draws a row's weights by its position."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS)
+    return examples.repartition(tasks).sortWithinPartitions("label", F.xxhash64("features"))
 
 
 def _vectors(table: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -63,6 +63,7 @@ def value_counts(tally: DataFrame, categories: Sequence[Attribute], *by: str) ->
     every_slot = F.sequence(F.lit(0), F.lit(len(categories) - 1))
     # Nobody left a required attribute blank, so the largest count is the group's size.
     sized = groups.withColumn("total", F.array_max("slots.answered"))
+    # The union lists the answered slots first, so zipping pairs all the others with null.
     slots = F.arrays_zip(F.array_union("slots.slot", every_slot), "slots.answered")
     defaults = sized.select(*by, "total", F.inline(slots).alias("slot", "answered")).select(
         *by,

@@ -79,6 +79,7 @@ def household_profile(households: Households, max_levels: int = MAX_LEVELS) -> P
             f"more than {max_levels} category values: raise max_levels, or use the long form that "
             "categories.value_shares gives"
         )
+    # The merge hints keep Spark from broadcasting arrays whose length it cannot estimate.
     cities = _tallied_levels(tally, levels).join(household_means(households).hint("merge"), "geoid")
     shares = _shares(households.categories, levels).alias("shares")
     return Profile(cities.select("geoid", *NUMERIC_ATTRIBUTES, shares), levels)
@@ -101,6 +102,7 @@ def _tallied_levels(tally: DataFrame, levels: Sequence[Level]) -> DataFrame:
     """Per city, an array ``tallied`` with its count of each level, or null if it has none."""
     numbered = [(*level, position) for position, level in enumerate(levels)]
     positions = small_table(tally.sparkSession, numbered, "attribute string, value string, at int")
+    # The union lists the found positions first, so zipping pairs all the others with null.
     every_position = F.array_union("found.at", int_array(range(len(levels))))
     in_order = F.sort_array(F.arrays_zip(every_position, F.col("found.households").alias("count")))
     return (

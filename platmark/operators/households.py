@@ -90,7 +90,7 @@ def household_records(cities: DataFrame, raw: DataFrame, rules: Rules = DEFAULT_
     for slot, item in enumerate(households.categories):
         answer = f"coalesce(get(answers, {slot}), {sql_literal(item.default)})"
         columns[item.name] = f"{answer} AS {sql_name(item.name)}"
-    # Rows of a city are kept together, for readers that want a few cities. Spark splits a big one.
+    # A city's rows are kept together, so its counts add up within a task. Spark splits a big city.
     by_city = households.rows(households.categories).hint("rebalance", "geoid")
     records = by_city.selectExpr(*CITY_COLUMNS, "household_id", *columns.values())
 

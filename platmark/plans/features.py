@@ -66,11 +66,19 @@ def store_sales_target(
     return workspace["sales_target"].replace(sales.enough_sales(counts, rules), totals)
 
 
+def store_city_supply(
+    sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store ``city_supply``, so that no later job has to scan parcels or permits."""
+    return workspace["city_supply"].replace(market.city_supply(sources, rules))
+
+
 def store_market_features(
     sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store ``market_features``."""
-    return workspace["market_features"].replace(market.market_features(sources, rules))
+    """Store ``city_supply`` and ``market_features``."""
+    supply = store_city_supply(sources, workspace, rules)
+    return workspace["market_features"].replace(market.with_demand(supply, sources, rules))
 
 
 def store_training_table(
@@ -92,7 +100,7 @@ def build_training_table(
     sources.check(*TRAINING_TABLES)
     supply, target, _ = together(
         sources.spark,
-        lambda: workspace["city_supply"].replace(market.city_supply(sources, rules)),
+        lambda: store_city_supply(sources, workspace, rules),
         lambda: store_sales_target(sources, workspace, rules),
         lambda: quarantine_sales(sources, workspace, rules),
     )

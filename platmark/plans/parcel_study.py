@@ -17,7 +17,7 @@ from platmark.models.linear import fit_linear
 from platmark.models.shallow_forest import fit_shallow_forest
 from platmark.operators.splits import TRAIN, stable_side
 from platmark.rules import DEFAULT_RULES, Rules
-from platmark.runtime import small_table, spread
+from platmark.runtime import small_table
 
 VALUE = "totalmarketvalue"
 VALUE_FEATURES = ("assessedlandvalue", "assessedimprovementvalue", "taxamount", "lotsizesquarefeet")
@@ -47,10 +47,11 @@ def value_forest(
     depth: int = 6,
 ) -> DataFrame:
     """Actual against predicted value for every complete parcel, from a forest on the train side."""
-    rows = spread(_complete(parcels, features))
+    rows = _complete(parcels, features)
     side = stable_side("parcel_id", rules)
     forest = fit_shallow_forest(rows.where(side == TRAIN), features, VALUE, depth, settings)
-    return predictions(forest, rows, "parcel_id", VALUE, side)
+    # Scoring a row costs far more than moving it, so the rows are evened out first.
+    return predictions(forest, rows.hint("rebalance"), "parcel_id", VALUE, side)
 
 
 def _complete(parcels: DataFrame, features: Sequence[str]) -> DataFrame:

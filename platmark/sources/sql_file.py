@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -27,9 +28,10 @@ def run_sql_file(
     """
     statement = Path(path).read_text(encoding="utf-8-sig")
     arguments = {name: _as_argument(value) for name, value in (parameters or {}).items()}
-    for name, table in (tables or {}).items():
-        arguments[name] = table if isinstance(table, str) else _as_view(name, table)
-    return lowercase_columns(spark.sql(statement, args=arguments))
+    with ExitStack() as views:
+        for name, table in (tables or {}).items():
+            arguments[name] = table if isinstance(table, str) else views.enter_context(_view(table))
+        return lowercase_columns(spark.sql(statement, args=arguments))
 
 
 def _as_argument(value: Any) -> Any:
@@ -38,7 +40,13 @@ def _as_argument(value: Any) -> Any:
     return F.lit(list(value)) if isinstance(value, list | tuple) else value
 
 
-def _as_view(name: str, table: DataFrame) -> str:
-    view = f"{name}_{uuid.uuid4().hex}"
-    table.createTempView(view)
-    return view
+@contextmanager
+def _view(table: DataFrame) -> Iterator[str]:
+    """A name for the table that lasts until Spark has resolved the statement."""
+    name = f"input_{uuid.uuid4().hex}"
+    # Dropping a view also uncaches its plan, so the view gets a plan of its own.
+    table.where("true").createTempView(name)
+    try:
+        yield name
+    finally:
+        table.sparkSession.catalog.dropTempView(name)

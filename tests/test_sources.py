@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from platmark import Rules, Sources
 from platmark.operators.market import market_features
 from platmark.plans.feature_sql import city_features
-from platmark.runtime import small_table
+from platmark.runtime import cached, small_table
 from platmark.sources import csv_files
 from platmark.sources.schemas import SCHEMAS, SchemaError, conform
 from platmark.sources.sql_file import run_sql_file
@@ -65,6 +65,15 @@ def test_sql_file_binds_values_and_lowers_names(spark, file):
     assert_same(result, [(date(2020, 1, 2), "'; DROP")])
 
 
+def test_sql_file_leaves_no_view_behind_and_keeps_a_cached_table(spark, file):
+    views, statement = spark.catalog.listTables(), file(b"SELECT sum(id) FROM IDENTIFIER(:t)")
+    with cached(spark.range(3)) as rows:
+        result = run_sql_file(spark, statement, tables={"t": rows})
+        assert rows.storageLevel.useMemory
+    assert spark.catalog.listTables() == views
+    assert_same(result, [(3,)])
+
+
 def test_sql_file_and_operators_agree_under_other_rules(spark, spoilt_dir):
     rules = Rules(
         states=("OR", "NV"), county_overrides={}, parcel_name_repairs={}, zones=("R1", "A"),
