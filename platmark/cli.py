@@ -6,7 +6,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,7 @@ from platmark.streaming.jobs import FEEDS, landing_job
 
 _INPUT_HELP = "folder with a <table>.parquet for each input table"
 _OUTPUT_HELP = "folder of stored tables"
+_RULES_HELP = "TOML file with the rules that differ from the defaults"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,9 +47,9 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--output", required=True, help=_OUTPUT_HELP)
     for table in ("sales", "aliases", "presence"):
         study.add_argument(f"--{table}-csv", help=f"CSV file to use in place of the {table} table")
-    study.add_argument("--sales-from", type=date.fromisoformat, default=DEFAULT_RULES.sales_from)
-    study.add_argument("--min-sales", type=int, default=DEFAULT_RULES.min_sales)
-    study.add_argument("--home-city", default=DEFAULT_RULES.home_city)
+    study.add_argument("--rules", type=Path, help=_RULES_HELP)
+    study.add_argument("--sales-from", type=date.fromisoformat, help="earliest closing date")
+    study.add_argument("--min-sales", type=int, help="fewest sales of a modelled city")
     study.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
     study.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     study.add_argument("--edition", default="", help="name of the inputs; a new one rebuilds all")
@@ -66,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     stream.add_argument("--input", required=True, help=_INPUT_HELP)
     stream.add_argument("--output", required=True, help=_OUTPUT_HELP)
+    stream.add_argument("--rules", type=Path, help=_RULES_HELP)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
 
     show = commands.add_parser("show", help="print the first rows and the report of a stored table")
@@ -80,6 +84,10 @@ def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
+def _rules(options: argparse.Namespace) -> Rules:
+    return Rules.from_toml(options.rules.read_text("utf-8")) if options.rules else DEFAULT_RULES
+
+
 def _study(options: argparse.Namespace) -> None:
     spark = _session()
     if options.input:
@@ -92,9 +100,8 @@ def _study(options: argparse.Namespace) -> None:
         "presence": (csv_files.read_presence, options.presence_csv),
     }
     loaded = {name: read(spark, path) for name, (read, path) in files.items() if path}
-    rules = Rules(
-        sales_from=options.sales_from, min_sales=options.min_sales, home_city=options.home_city
-    )
+    flags = {"sales_from": options.sales_from, "min_sales": options.min_sales}
+    rules = replace(_rules(options), **{name: to for name, to in flags.items() if to is not None})
     run_study(
         sources.replacing(**loaded),
         options.output,
@@ -119,7 +126,7 @@ def _query(options: argparse.Namespace) -> None:
 def _stream(options: argparse.Namespace) -> None:
     spark = _session()
     sources, workspace = Sources.from_folder(spark, options.input), Workspace(spark, options.output)
-    job = landing_job(options.name, options.landing, sources, workspace)
+    job = landing_job(options.name, options.landing, sources, workspace, _rules(options))
     if options.every:
         job.start(options.every).awaitTermination()
     else:

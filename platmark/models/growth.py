@@ -68,13 +68,14 @@ class Growth:
         while large:
             cuts = self._best_cuts(self._bin_totals(examples, grown, large, edges)).collect()
             branches, large = defaultdict(dict), defaultdict(list)
+            # Grafting appends the children of the cut nodes in order, which gives their numbers.
             next_node = [len(tree) for tree in grown]
             for tree, node, mean, cut in sorted(cuts):
                 if cut is None:
                     branches[tree][node] = trees.leaves(mean)
                     continue
-                fork = branches[tree][node] = trees.leaves(mean, *cut.means)
-                fork[0] = (cut.feature, 1, edges[cut.feature][cut.bin], mean)
+                threshold = edges[cut.feature][cut.bin]
+                branches[tree][node] = trees.stump(cut.feature, threshold, mean, *cut.means)
                 for weight in cut.weights:
                     if weight >= 2 * self.min_leaf:
                         (large if weight > self.task_rows else small)[tree].append(next_node[tree])
@@ -144,8 +145,7 @@ class Growth:
             for tree in members:
                 weights = trees.bootstrap_weights(draws, tree)
                 if weights.any():
-                    order = np.argsort(trees.scramble(feature_draws, tree), kind="stable")
-                    slots = order[np.sort(np.unique(patterns[order], return_index=True)[1])]
+                    slots = trees.search_order(feature_draws, patterns, tree)
                     branch = trees.grow(features, ranks, labels, weights, slots, min_leaf)
                     finished.append({"tree": tree, "node": node, "branch": branch.tobytes()})
             schema = pa.schema({"tree": pa.int64(), "node": pa.int64(), "branch": pa.binary()})

@@ -14,7 +14,7 @@ from platmark.functions.columns import pack
 from platmark.models.forest import DEFAULT_FOREST, ForestSettings
 
 # A task has a fixed cost per tree node, and MLlib caches a weight per tree for each of its rows.
-_MIN_TASK_ROWS = 8_000
+_MIN_TASK_ROWS = 500
 _MAX_TASK_ROWS = 250_000
 
 

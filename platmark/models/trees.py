@@ -47,6 +47,13 @@ def leaves(*values: float) -> np.ndarray:
     return nodes
 
 
+def stump(feature: int, threshold: float, value: float, left: float, right: float) -> np.ndarray:
+    """A tree of a single split, from the values of its root and its two leaves."""
+    nodes = leaves(value, left, right)
+    nodes[0] = (feature, 1, threshold, value)
+    return nodes
+
+
 def graft(tree: np.ndarray, branches: Mapping[int, np.ndarray]) -> np.ndarray:
     """The tree with some of its leaves replaced by whole trees."""
     parts, size = [tree.copy()], len(tree)
@@ -113,6 +120,13 @@ def split_patterns(ranks: np.ndarray) -> np.ndarray:
     return np.array([numbers.setdefault(pattern, len(numbers)) for pattern in patterns])
 
 
+def search_order(feature_draws: np.ndarray, patterns: np.ndarray, tree: int) -> np.ndarray:
+    """The features in a tree's own random order, keeping only the first of each pattern."""
+    order = np.argsort(scramble(feature_draws, tree), kind="stable")
+    _, firsts = np.unique(patterns[order], return_index=True)
+    return order[np.sort(firsts)]
+
+
 def grow(
     features: np.ndarray,
     ranks: np.ndarray,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from platmark.functions.columns import to_long
 from platmark.operators.splits import stable_side
-from platmark.plans import features, study
+from platmark.plans import comparison, features, study
 from platmark.plans.dataset import Dataset
 from platmark.queries.inputs import base_dataset, built_workspace, read_tables
 from platmark.runtime import scratch_path, together
@@ -72,12 +72,12 @@ def parcel_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out scores of the linear model and the forest, side by side."""
-    return study.compare_models(Dataset.load(built_workspace(spark, data_dir, enriched=True)))
+    return comparison.compare_models(Dataset.load(built_workspace(spark, data_dir, enriched=True)))
 
 
 def exam_optimism(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better each model scores when it is refitted on the very cities that test it."""
-    return study.exam_optimism(Dataset.load(built_workspace(spark, data_dir, enriched=True)))
+    return comparison.exam_optimism(Dataset.load(built_workspace(spark, data_dir, enriched=True)))
 
 
 def market_study_run(spark: SparkSession, data_dir: str) -> DataFrame:

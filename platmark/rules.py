@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -77,6 +78,19 @@ class Rules:
     test_share: float = 0.15
     seed: int = 100
 
+    @classmethod
+    def from_toml(cls, text: str) -> Rules:
+        """The defaults with the given fields changed. County overrides go by state, then city."""
+        given = tomllib.loads(text)
+        changes = {name: tuple(v) if isinstance(v, list) else v for name, v in given.items()}
+        if "county_overrides" in given:
+            changes["county_overrides"] = {
+                (city.lower(), state): county
+                for state, counties in given["county_overrides"].items()
+                for city, county in counties.items()
+            }
+        return cls(**changes)
+
 
 DEFAULT_RULES = Rules()
 

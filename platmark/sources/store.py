@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 Report = Mapping[str, Any] | Observation | None
 
+MAX_PARTS = 32
+
 
 @dataclass(frozen=True)
 class Version:
@@ -71,6 +73,12 @@ class StoredTable:
         """Where the current rows are, for any other Parquet or CSV reader."""
         return [f"{self.path}/{part}" for part in self._current().parts.values()]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or unfinished writes, which may go while no job is running."""
+        in_use = {part.split("/")[0] for part in self._current().parts.values()}
+        unused = (name for name in self._folder.names("data-*") if name not in in_use)
+        return [f"{self.path}/{name}" for name in unused]
+
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes do not affect the result."""
         version = self._current()
@@ -90,9 +98,19 @@ class StoredTable:
         self._write(rows, report, keep=False, format=format)
         return self.read()
 
-    def append(self, rows: DataFrame, report: Report = None) -> None:
-        """Add ``rows`` to the table."""
-        self._write(rows, report, keep=True)
+    def append(
+        self,
+        rows: DataFrame,
+        report: Report = None,
+        max_parts: int = MAX_PARTS,
+        compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Add ``rows``. At ``max_parts`` folders, the table is rewritten through ``compact``."""
+        stored = self.latest()
+        if stored and len(stored.parts) >= max_parts:
+            self.replace(compact(self.read().unionByName(rows)), report)
+        else:
+            self._write(rows, report, keep=True)
 
     def replace_partitions(
         self, rows: DataFrame, partition: Column, report: Report = None, keep_others: bool = True

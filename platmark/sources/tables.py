@@ -16,26 +16,37 @@ STUDY_TABLES = (*TRAINING_TABLES, "households")
 
 
 class Sources:
-    """Input tables by name, as in ``sources["parcels"]``, checked against their schemas."""
+    """Input tables by name, as in ``sources["parcels"]``, checked against their schemas.
 
-    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame]):
+    ``origin`` says where they come from, so that a study can tell other inputs from its own.
+    """
+
+    def __init__(self, spark: SparkSession, load: Callable[[str], DataFrame], origin: str = ""):
         self.spark = spark
+        self.origin = origin
         self._load = load
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """Tables stored as ``<folder>/<name>.parquet``, each a file or a folder of files."""
-        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+        folder = str(folder).rstrip("/")
+        return cls(spark, lambda name: spark.read.parquet(f"{folder}/{name}.parquet"), folder)
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str | None = None) -> Sources:
         """Tables or views of ``schema`` or ``catalog.schema``, by default the current one."""
-        return cls(spark, lambda name: spark.table(f"{namespace}.{name}" if namespace else name))
+        prefix = f"{namespace}." if namespace else ""
+        return cls(spark, lambda name: spark.table(prefix + name), prefix)
 
     def replacing(self, **tables: DataFrame) -> Sources:
         """These sources with some tables taken from elsewhere, such as a CSV file."""
-        return Sources(self.spark, lambda name: tables[name] if name in tables else self[name])
+        files = (f" {name}={sorted(tables[name].inputFiles())}" for name in sorted(tables))
+
+        def load(name: str) -> DataFrame:
+            return tables[name] if name in tables else self[name]
+
+        return Sources(self.spark, load, self.origin + "".join(files))
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:

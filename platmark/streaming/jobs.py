@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platmark.operators import categories, households, permits, prices, sales
 from platmark.operators.aliases import PLACE
@@ -33,6 +34,8 @@ FEEDS = {
     "household_shares": "households",
 }
 
+_SALTS = 64
+
 
 def landing_job(
     name: str,
@@ -107,8 +110,14 @@ def price_growth(feed: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_R
 
     Spark keeps as state only the distinct prices of the two study dates.
     """
+    # A stream removes repeats only after its shuffle, so a report sent very often is salted first.
+    thinned = (
+        feed.where(F.col("reportdate").isin(rules.price_past, rules.price_now))
+        .withColumn("salt", F.spark_partition_id() % _SALTS)
+        .dropDuplicates(["geoid_sk", "reportdate", "median_price", "salt"])
+    )
     folder = workspace["price_growth"].path
-    growth = prices.price_growth(feed, rules)
+    growth = prices.price_growth(thinned, rules)
     writer = checkpointed(growth, folder).format("parquet").option("path", f"{folder}/rows")
     return StreamJob(
         writer, lambda: workspace.spark.read.schema(growth.schema).parquet(f"{folder}/rows")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platmark.sources.store import StoredTable
+from platmark.sources.store import MAX_PARTS, StoredTable
 
 
 @dataclass(frozen=True)
@@ -21,17 +21,13 @@ class Tally:
 
     table: StoredTable
     keys: Sequence[str]
-    max_parts: int = 32
+    max_parts: int = MAX_PARTS
 
     def add(self, counts: DataFrame, batch: int) -> None:
         """Add a batch's counts, unless a run that was stopped has added them already."""
         stored = self.table.latest()
-        if stored and stored.report["batch"] >= batch:
-            return
-        if stored and len(stored.parts) >= self.max_parts:
-            self.table.replace(self._total(self.table.read().union(counts)), {"batch": batch})
-        else:
-            self.table.append(counts, {"batch": batch})
+        if stored is None or stored.report["batch"] < batch:
+            self.table.append(counts, {"batch": batch}, self.max_parts, self._total)
 
     def read(self) -> DataFrame:
         """One row per key, with its counts over all batches."""

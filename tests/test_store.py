@@ -57,9 +57,10 @@ def test_names_and_values_survive(spark, workspace, format):
 
 
 def test_append_adds_rows_of_the_same_columns(spark, workspace):
-    for _ in range(2):
-        workspace["t"].append(spark.range(1))
-    assert_same(workspace["t"].read(), [(0,), (0,)])
+    for _ in range(4):
+        workspace["t"].append(spark.range(1), max_parts=2)
+    assert_same(workspace["t"].read(), [(0,)] * 4)
+    assert len(workspace["t"].folders()) == 2
     with pytest.raises(ValueError, match="holds"):
         workspace["t"].append(spark.range(1).toDF("other"))
 
@@ -75,6 +76,8 @@ def test_only_touched_partitions_are_rewritten(spark, workspace):
     assert len(before & set(table.folders())) == 2
     assert table.read().count() == 22
     assert_same(table.read([1, 9]), [(15,), (16,)])
+    (unused,) = table.unused_folders()
+    assert not any(folder.startswith(unused) for folder in table.folders())
 
 
 def test_reports_are_kept_with_the_table(spark, workspace):

@@ -1,5 +1,6 @@
 """The staged study, the command line, and every query on tables without rows."""
 
+from datetime import date
 from pathlib import Path
 
 import pandas as pd
@@ -67,14 +68,15 @@ def test_a_study_that_fails_midway_resumes(spark, built, spoilt_dir, workspace,
         assert staged.report == direct.report
 
 
-def test_other_rules_or_a_new_edition_rebuild_a_stage(spark, small_dir, workspace):
-    def reused(**options):
-        sources = Sources.from_folder(spark, small_dir)
+def test_other_rules_or_inputs_rebuild_a_stage(spark, small_dir, empty_dir, workspace):
+    def reused(folder=small_dir, **options):
+        sources = Sources.from_folder(spark, folder)
         return run_study(sources, workspace.path, stop_after=STAGES[0], **options).first().reused
 
     stricter = Rules(min_sales=30)
     assert [reused(), reused(), reused(rules=stricter)] == [False, True, False]
     assert not reused(rules=stricter, edition="next")
+    assert not reused(empty_dir, rules=stricter, edition="next")
 
 
 def test_a_bad_input_stops_the_study_before_any_write(spark, small_dir, workspace):
@@ -105,6 +107,26 @@ def test_command_line_runs_a_study_on_a_sales_export(spark, small_dir, tmp_path,
     assert "aliased_sales: " in capsys.readouterr().out
 
 
+def test_rules_file_changes_only_what_it_names():
+    text = 'states = ["NV"]\nprice_now = 2024-01-31\ncounty_overrides.NV."Oak Hill" = "Ash"'
+    overrides = {("oak hill", "NV"): "Ash"}
+    expected = Rules(states=("NV",), price_now=date(2024, 1, 31), county_overrides=overrides)
+    assert Rules.from_toml(text) == expected
+    with pytest.raises(TypeError, match="minimum"):
+        Rules.from_toml("minimum = 3")
+
+
+def test_command_line_catches_a_stream_up(spark, small_dir, tmp_path, workspace):
+    landing, rules = str(tmp_path / "landing"), tmp_path / "rules.toml"
+    spark.read.parquet(f"{small_dir}/permits.parquet").write.parquet(landing)
+    rules.write_text("permits_from = 2000-01-01\npermits_to = 2100-01-01")
+    places = ["--landing", landing, "--input", small_dir, "--output", workspace.path]
+    cli.main(["stream", "permit_profile", *places, "--rules", str(rules)])
+    dated = f"SELECT count(permitdate) FROM ({cross_checks.statement('new_home_permits')})"
+    counted = workspace["permit_counts"].read().select(F.sum("totalpermits"))
+    assert_same(counted, duckdb_result(small_dir, dated))
+
+
 def test_command_line_lists_and_stores_queries(spark, small_dir, workspace, capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
