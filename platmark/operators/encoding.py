@@ -76,8 +76,8 @@ def household_profile(households: Households, max_levels: int = MAX_LEVELS) -> P
     levels = _levels(tally, households.categories, max_levels)
     if levels is None:
         raise ValueError(
-            f"more than {max_levels} category values: raise max_levels, or use the long form that "
-            "categories.value_shares gives"
+            f"more than {max_levels} category values cannot each be a column; the vocabulary shows "
+            "which attribute holds free text, and the long form of the shares has no such limit"
         )
     # The merge hints keep Spark from broadcasting arrays whose length it cannot estimate.
     cities = _tallied_levels(tally, levels).join(household_means(households).hint("merge"), "geoid")

@@ -10,12 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platmark.operators import corrections, prices
-from platmark.operators.joins import splittable
+from platmark.operators.joins import join_null_safe, splittable
 from platmark.operators.sales import sales_target
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import materialize, together
 from platmark.sources import deliveries
-from platmark.sources.store import Workspace
+from platmark.sources.store import StoredTable, Workspace
 
 # Runs of consecutive sale ids share a partition, because a delivery mostly holds recent sales.
 _IDS_PER_RUN = 2**20
@@ -85,11 +85,8 @@ def upsert_prices(load: DataFrame, workspace: Workspace) -> None:
             reports = reports.unionByName(table.read(_touched(reports, partition)))
         table.replace_partitions(prices.current_prices(reports), partition)
 
-    def quarantine() -> None:
-        rejected, rows = workspace["rejected_prices"], prices.unusable_reports(load)
-        rejected.append(rows.exceptAll(rejected.read()) if rejected.latest() else rows)
-
-    together(workspace.spark, merge, quarantine)
+    unusable = prices.unusable_reports(load)
+    together(workspace.spark, merge, lambda: _add_new_rows(workspace["rejected_prices"], unusable))
 
 
 def stored_prices(workspace: Workspace) -> DataFrame:
@@ -106,8 +103,12 @@ def _touched(rows: DataFrame, partition: Column) -> list[int]:
 
 
 def _quarantine_records(parsed: DataFrame, workspace: Workspace) -> None:
-    table, rows = workspace["rejected_sales"], deliveries.rejected_records(parsed)
+    _add_new_rows(workspace["rejected_sales"], deliveries.rejected_records(parsed))
+
+
+def _add_new_rows(table: StoredTable, rows: DataFrame) -> None:
+    """Append the rows that no earlier run has stored, so that a replay adds nothing."""
     if table.latest():
-        seen = splittable(table.read().select("file_id").distinct())
-        rows = rows.join(seen, "file_id", "left_anti")
+        seen = splittable(table.read().distinct())
+        rows = join_null_safe(rows, seen, rows.columns, "left_anti")
     table.append(rows)
