@@ -31,30 +31,33 @@ def aggregate_with_medians(
     Nulls are skipped, and an even count gives the mean of the two middle values. A counting job
     runs at once to find the crowded groups, whose values are then sorted across the cluster.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded = sizes.where(F.col("_rows") > max_group_rows).select(*keys)
+    summaries = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *others)
+    crowded = summaries.where(F.col("_rows") > max_group_rows).drop("_rows")
     found = crowded.take(max_listed_groups + 1)
     if not found:
         return _within_tasks(rows, keys, measures, others)
     if len(found) > max_listed_groups:
-        return _across_tasks(rows, keys, measures, others)
-    listed = F.broadcast(small_table(rows.sparkSession, found, crowded.schema))
+        medians = _across_tasks(rows, keys, measures)
+        return join_null_safe(summaries.drop("_rows"), medians, keys, "left")
+
+    large = small_table(rows.sparkSession, found, crowded.schema)
+    listed = F.broadcast(large.select(*keys))
+    medians = _across_tasks(join_null_safe(rows, listed, keys, "left_semi"), keys, measures)
     small = _within_tasks(join_null_safe(rows, listed, keys, "left_anti"), keys, measures, others)
-    large = _across_tasks(join_null_safe(rows, listed, keys, "left_semi"), keys, measures, others)
-    return small.unionByName(large)
+    return small.unionByName(join_null_safe(large, medians, keys, "left"))
 
 
 def _within_tasks(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str], others: Sequence[Column]
 ) -> DataFrame:
+    """All aggregates of groups that each fit a task."""
     # A partial median holds all its values, in a costlier form than the rows that they came in.
     grouped = rows.repartition(*keys).groupBy(*keys)
     return grouped.agg(*others, *(F.median(name).alias(name) for name in measures))
 
 
-def _across_tasks(
-    rows: DataFrame, keys: Sequence[str], measures: Sequence[str], others: Sequence[Column]
-) -> DataFrame:
+def _across_tasks(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The medians of groups of any size, for those that have a value."""
     values = (
         rows.select(*keys, F.posexplode(F.array(*measures)).alias("_measure", "_value"))
         .where(F.col("_value").isNotNull())
@@ -62,10 +65,9 @@ def _across_tasks(
         .agg(F.count("*").alias("_copies"))
     )
     middle = halfway_rows(values, [*keys, "_measure"], ["_value"], F.col("_copies"))
-    medians = middle.groupBy(*keys).agg(
+    return middle.groupBy(*keys).agg(
         *(
             F.median(F.when(F.col("_measure") == position, F.col("_value"))).alias(name)
             for position, name in enumerate(measures)
         )
     )
-    return join_null_safe(rows.groupBy(*keys).agg(*others), medians, keys, "left")
