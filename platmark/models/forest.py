@@ -50,6 +50,11 @@ class Forest:
     seed: int
     members: Mapping[int, np.ndarray]
 
+    def used_features(self) -> set[str]:
+        """The features that some tree splits on."""
+        slots = {slot for tree in self.members.values() for slot in np.unique(tree["feature"])}
+        return {self.features[slot] for slot in slots - {trees.LEAF}}
+
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``, the mean over the trees."""
         return self.score(table, keep).select(*keep, "predicted")

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platmark.functions.statistics import r2
-from platmark.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest, oob_r2
-from platmark.models.importance import REPEATS, Ranked, permutation_importance
+from platmark.models.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest, oob_r2
+from platmark.models.importance import REPEATS, Ranked, permutation_importance, rank_features
 from platmark.runtime import together
 
 log = logging.getLogger(__name__)
@@ -40,29 +40,26 @@ def eliminate_features(
     selection. Trials are run on demand; take only the first few to cap the effort.
     """
     while True:
-        trial = _try_features(train, features, key, label, settings, repeats)
-        helpful = {entry.feature for entry in trial.ranking if entry.importance > 0}
+        forest = fit_forest(train, features, key, label, settings)
+        trial = _assess(forest, train, label, repeats)
+        helpful = {name: score for name, score, _ in trial.ranking if score > 0}
         log.info("%d of %d features help; OOB R2 %s", len(helpful), len(features), trial.oob_r2)
         yield trial
         if len(helpful) in (0, len(features)):
             return
+        if forest.used_features() <= helpful.keys():
+            # No tree splits on a dropped feature, so fitting again would grow the same trees.
+            yield replace(trial, ranking=rank_features(helpful))
+            return
         features = [name for name in features if name in helpful]
 
 
-def _try_features(
-    train: DataFrame,
-    features: Sequence[str],
-    key: str,
-    label: str,
-    settings: ForestSettings,
-    repeats: int,
-) -> Trial:
-    forest = fit_forest(train, features, key, label, settings)
+def _assess(forest: Forest, train: DataFrame, label: str, repeats: int) -> Trial:
     actual = F.col(label)
     fit = forest.score(train, [label]).agg(r2(actual, F.col("predicted")), oob_r2(actual))
     ranking, scores = together(
         train.sparkSession,
-        lambda: permutation_importance(forest, train, key, label, settings.seed, repeats),
+        lambda: permutation_importance(forest, train, forest.key, label, forest.seed, repeats),
         fit.first,
     )
     return Trial(ranking, *scores)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -18,14 +19,22 @@ _MIN_TASK_ROWS = 500
 _MAX_TASK_ROWS = 250_000
 
 
+class LabelRange(NamedTuple):
+    """Where the training labels lie."""
+
+    lowest: float
+    mean: float
+    highest: float
+
+
 @dataclass(frozen=True)
 class ShallowForest:
     """A fitted forest. Without training rows there is no MLlib model and predictions are null."""
 
     features: tuple[str, ...]
     model: RandomForestRegressionModel | None = None
-    # The lowest, mean and highest training label. The trees predict the distance from the mean.
-    labels: tuple[float, float, float] | None = None
+    # The trees predict the distance from the mean of these.
+    labels: LabelRange | None = None
 
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``, the mean over the trees."""
@@ -47,9 +56,10 @@ def fit_shallow_forest(
 ) -> ShallowForest:
     """Learn ``label`` from all rows of ``table``, which must be complete, with bootstrap trees."""
     examples = _vectors(table, features, [label])
-    rows, *labels = table.agg(F.count("*"), F.min(label), F.avg(label), F.max(label)).first()
+    rows, *figures = table.agg(F.count("*"), F.min(label), F.avg(label), F.max(label)).first()
     if not rows:
         return ShallowForest(tuple(features))
+    labels = LabelRange(*figures)
     learner = RandomForestRegressor(
         numTrees=settings.trees,
         seed=settings.seed,
@@ -57,8 +67,8 @@ def fit_shallow_forest(
         maxDepth=depth,
     )
     # On few rows a bootstrap sample can be empty. Its tree says 0, which centring makes the mean.
-    centred = examples.select("features", (F.col(label) - labels[1]).alias("label"))
-    return ShallowForest(tuple(features), learner.fit(_arrange(centred, rows)), tuple(labels))
+    centred = examples.select("features", (F.col(label) - labels.mean).alias("label"))
+    return ShallowForest(tuple(features), learner.fit(_arrange(centred, rows)), labels)
 
 
 def _arrange(examples: DataFrame, rows: int) -> DataFrame:

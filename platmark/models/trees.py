@@ -163,11 +163,9 @@ def grow(
         level["feature"][parents] = slots[best]
         level["left"][parents] = size + 2 * np.arange(len(parents))
         values = features[rows, level["feature"][node]]
-        ordered = values[np.lexsort((values, node))]
-        below, above = ordered[cuts], ordered[cuts + 1]
-        halfway = below / 2 + above / 2
-        level["threshold"][parents] = np.where(halfway < above, halfway, below)
+        level["threshold"][parents] = _thresholds(values[np.lexsort((values, node))], cuts)
 
+        # The rows of the nodes that were split go on, grouped by their place in the next level.
         moving = np.flatnonzero(level["feature"][node] != LEAF)
         child = level["left"][node] + (values > level["threshold"][node]) - size
         moving = moving[np.argsort(child[moving], kind="stable")]
@@ -175,13 +173,21 @@ def grow(
     return np.concatenate(levels)
 
 
+def _thresholds(ordered: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Halfway from the value at each cut to the next one, unless no double lies between them."""
+    below, above = ordered[cuts], ordered[cuts + 1]
+    halfway = below / 2 + above / 2
+    return np.where(halfway < above, halfway, below)
+
+
 def _best_cuts(
     keys: np.ndarray, sums: np.ndarray, rows: np.ndarray, node: np.ndarray, min_leaf: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each node that a split improves: the place of its last left row, and the feature.
 
     ``rows`` are grouped by ``node``. Sorting them by node and value keeps each node in its place,
-    so one running total per feature scores every cut of every node.
+    so one running total per feature scores every cut of every node. A node's residuals sum to 0,
+    and a cut's gain is proportional to their squared sum on the left over both sides' weights.
     """
     starts, ends = np.searchsorted(node, node), np.searchsorted(node, node, side="right")
     weight_before = np.concatenate([[0], sums.imag[rows].cumsum()])
@@ -197,6 +203,7 @@ def _best_cuts(
         running = sums.take(order & (MAX_BLOCK_ROWS - 1)).cumsum(axis=1)
         left, right = running.imag - low, high - running.imag
         gain = np.divide(running.real**2, left * right, out=gains[first : first + step])
+        # There is no cut between equal values.
         order >>= _BITS
         gain[:, :-1] *= order[:, :-1] != order[:, 1:]
         if min_leaf > 1:

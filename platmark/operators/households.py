@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ class Households:
         """The households in the output of ``household_records``."""
         return cls(records, categories_of(set(records.columns) - set(CITY_COLUMNS)))
 
+    def only(self, names: Collection[str]) -> Households:
+        """The same households with the named categories, and the required ones that count them."""
+        kept = (item for item in self.categories if item.name in names or item.default is None)
+        return replace(self, categories=tuple(kept))
+
     def rows(self, categories: Sequence[Attribute] = ()) -> DataFrame:
         """The city columns, ``household_id``, the numeric attributes, ``complete`` and ``answers``.
 

@@ -53,13 +53,11 @@ def city_supply(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
 def market_features(sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every variant of every city. A profile that lacks the city leaves its columns null."""
     sources.check(*MARKET_TABLES)
-    return with_demand(city_supply(sources, rules), sources, rules)
-
-
-def with_demand(supply: DataFrame, sources: Sources, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """``city_supply`` rows with each combination of the city's price and census rows."""
-    prices = price_growth(sources["home_prices"], rules)
-    return supply.join(prices, "geoid", "left").join(_census(sources, rules), "geoid", "left")
+    return (
+        city_supply(sources, rules)
+        .join(price_growth(sources["home_prices"], rules), "geoid", "left")
+        .join(_census(sources, rules), "geoid", "left")
+    )
 
 
 def summarize(features: DataFrame) -> DataFrame:

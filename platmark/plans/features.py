@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -66,19 +68,11 @@ def store_sales_target(
     return workspace["sales_target"].replace(sales.enough_sales(counts, rules), totals)
 
 
-def store_city_supply(
-    sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """Store ``city_supply``, so that no later job has to scan parcels or permits."""
-    return workspace["city_supply"].replace(market.city_supply(sources, rules))
-
-
 def store_market_features(
     sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Store ``city_supply`` and ``market_features``."""
-    supply = store_city_supply(sources, workspace, rules)
-    return workspace["market_features"].replace(market.with_demand(supply, sources, rules))
+    """Store ``market_features``."""
+    return workspace["market_features"].replace(market.market_features(sources, rules))
 
 
 def store_training_table(
@@ -91,20 +85,27 @@ def store_training_table(
 
 
 def build_training_table(
-    sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
+    sources: Sources,
+    workspace: Workspace,
+    rules: Rules = DEFAULT_RULES,
+    supply: DataFrame | None = None,
 ) -> DataFrame:
-    """Store ``training_table`` straight from the sources, and quarantine unreadable sales.
+    """Store ``sales_target`` and ``training_table`` from the sources; quarantine unreadable sales.
 
-    ``city_supply`` and ``sales_target`` are stored on the way.
+    A caller that has the ``city_supply`` already can pass it, and saves the largest scans.
     """
     sources.check(*TRAINING_TABLES)
-    supply, target, _ = together(
+
+    def summarize() -> DataFrame:
+        rows = market.city_supply(sources, rules) if supply is None else supply
+        return market.market_summary(rows, sources, rules)
+
+    summary, target, _ = together(
         sources.spark,
-        lambda: store_city_supply(sources, workspace, rules),
+        summarize,
         lambda: store_sales_target(sources, workspace, rules),
         lambda: quarantine_sales(sources, workspace, rules),
     )
-    summary = market.market_summary(supply, sources, rules)
     return _store_training_rows(summary, target, sources, workspace, rules)
 
 
@@ -128,16 +129,23 @@ def store_enriched_table(workspace: Workspace) -> DataFrame:
 
 
 def build_enriched_table(
-    sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
+    sources: Sources,
+    workspace: Workspace,
+    rules: Rules = DEFAULT_RULES,
+    attributes: Collection[str] | None = None,
 ) -> DataFrame:
-    """Store ``training_table`` and ``enriched_table`` without writing out the households."""
+    """Store ``training_table`` and ``enriched_table`` without writing out the households.
+
+    For a model that needs the shares of a few ``attributes``, most other columns are never read.
+    """
     sources.check(*STUDY_TABLES)
 
     def profile_households() -> list:
         cities = city_dimension(sources["geo"], rules)
         households = match_households(cities, sources["households"], rules)
+        wanted = households if attributes is None else households.only(attributes)
         counts = households.rows().agg(*completeness_figures(F.col("complete")))
-        return together(sources.spark, lambda: household_profile(households), counts.first)
+        return together(sources.spark, lambda: household_profile(wanted), counts.first)
 
     (profile, counts), base = together(
         sources.spark, profile_households, lambda: build_training_table(sources, workspace, rules)

@@ -20,7 +20,6 @@ from platmark.operators.training import KEY, LABEL, unlabelled_markets
 from platmark.plans.dataset import Dataset
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import materialize, small_table
-from platmark.sources.store import Workspace
 from platmark.sources.tables import Sources
 
 # Chosen by hand: land supply, competition, demand, buying power, and two of local reputation.
@@ -115,16 +114,18 @@ def models_by_state(
 
 
 def rank_new_markets(
-    model: LinearModel, sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES
+    model: LinearModel,
+    supply: DataFrame,
+    target: DataFrame,
+    sources: Sources,
+    rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Predicted sales, ranked within each state, of the cities that have no sales label.
+    """Predicted sales, ranked within each state, of the ``city_supply`` cities not in ``target``.
 
-    A city needs only the model's features. ``city_supply`` and ``sales_target`` are read from the
-    workspace, so the parcels, permits and sales are not scanned again.
+    A city needs only the model's features, whatever else it lacks.
     """
     needed = [name for name in model.features if name in MARKET_FEATURES]
-    summary = market_summary(workspace["city_supply"].read(), sources, rules, needed)
-    target = workspace["sales_target"].read()
+    summary = market_summary(supply, sources, rules, needed)
     candidates = unlabelled_markets(summary, target, sources["presence"], model.features, rules)
     scored = model.predict(candidates, [KEY, "city", "state"]).dropna(subset="predicted")
     return with_rank(materialize(scored), "predicted", ["state"])

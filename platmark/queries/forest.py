@@ -11,7 +11,7 @@ from platmark.queries.inputs import base_dataset, enriched_dataset, read_tables
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted sales for every enriched city, on the standing feature list."""
-    data = enriched_dataset(spark, data_dir)
+    data = enriched_dataset(spark, data_dir, forest_study.FOREST_ATTRIBUTES)
     return data.predictions(forest_study.fit_sales(data))
 
 
@@ -22,13 +22,13 @@ def forest_final_exam(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forest_oob_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training city predicted only by the trees that never saw it."""
-    data = enriched_dataset(spark, data_dir)
+    data = enriched_dataset(spark, data_dir, forest_study.FOREST_ATTRIBUTES)
     return forest_study.out_of_bag(data, forest_study.fit_sales(data))
 
 
 def forest_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's features, ranked by how much shuffling each one hurts its fit."""
-    data = enriched_dataset(spark, data_dir)
+    data = enriched_dataset(spark, data_dir, forest_study.FOREST_ATTRIBUTES)
     ranking = data.importances(forest_study.fit_sales(data))
     return ranking.withColumn("unhelpful", F.col("importance") <= 0)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platmark.operators.cities import city_dimension
@@ -24,11 +26,18 @@ def cities_and(spark: SparkSession, data_dir: str, *names: str) -> list[DataFram
     return [city_dimension(geo), *others]
 
 
-def built_workspace(spark: SparkSession, data_dir: str, enriched: bool = False) -> Workspace:
+def built_workspace(
+    spark: SparkSession,
+    data_dir: str,
+    enriched: bool = False,
+    attributes: Collection[str] | None = None,
+) -> Workspace:
     """A scratch workspace that holds the training table and, if asked, the enriched table."""
-    workspace = Workspace.scratch(spark)
-    build = build_enriched_table if enriched else build_training_table
-    build(Sources.from_folder(spark, data_dir), workspace)
+    sources, workspace = Sources.from_folder(spark, data_dir), Workspace.scratch(spark)
+    if enriched:
+        build_enriched_table(sources, workspace, attributes=attributes)
+    else:
+        build_training_table(sources, workspace)
     return workspace
 
 
@@ -37,6 +46,9 @@ def base_dataset(spark: SparkSession, data_dir: str) -> Dataset:
     return Dataset.load(built_workspace(spark, data_dir))
 
 
-def enriched_dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    """The enriched table under the training table's split."""
-    return Dataset.load(built_workspace(spark, data_dir, enriched=True)).enriched()
+def enriched_dataset(
+    spark: SparkSession, data_dir: str, attributes: Collection[str] | None = None
+) -> Dataset:
+    """The enriched table, with the shares of ``attributes`` or of all, under the same split."""
+    workspace = built_workspace(spark, data_dir, enriched=True, attributes=attributes)
+    return Dataset.load(workspace).enriched()

@@ -5,9 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platmark.models.evaluation import with_actual_range
+from platmark.operators.market import city_supply
 from platmark.plans import linear_study, parcel_study
+from platmark.plans.dataset import Dataset
+from platmark.plans.features import build_training_table
 from platmark.queries.inputs import base_dataset, cities_and, read_tables
-from platmark.sources.tables import Sources
+from platmark.runtime import materialize
+from platmark.sources.store import Workspace
+from platmark.sources.tables import TRAINING_TABLES, Sources
 
 
 def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +55,12 @@ def linear_models_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities without a sales label, ranked within their state by predicted sales."""
-    data, sources = base_dataset(spark, data_dir), Sources.from_folder(spark, data_dir)
-    return linear_study.rank_new_markets(linear_study.fit_sales(data), sources, data.workspace)
+    sources, workspace = Sources.from_folder(spark, data_dir), Workspace.scratch(spark)
+    sources.check(*TRAINING_TABLES)
+    supply = materialize(city_supply(sources))
+    build_training_table(sources, workspace, supply=supply)
+    model = linear_study.fit_sales(Dataset.load(workspace))
+    return linear_study.rank_new_markets(model, supply, workspace["sales_target"].read(), sources)
 
 
 def parcel_value_regression(spark: SparkSession, data_dir: str) -> DataFrame:

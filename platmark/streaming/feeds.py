@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from platmark.runtime import configured
 from platmark.sources.schemas import Schema, ddl
 
 FILES_PER_BATCH = 1_000
@@ -25,16 +26,23 @@ def read_feed(
 class StreamJob:
     """A job that picks up where its last run ended. ``read`` gives its result so far."""
 
+    spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
+    # Session settings for this job alone; a query takes a copy of the session as it starts.
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
-        self.writer.trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, looking for new files at the given interval."""
-        return self.writer.trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
+
+    def _start(self, **trigger: str | bool) -> StreamingQuery:
+        with configured(self.spark, self.settings):
+            return self.writer.trigger(**trigger).start()
 
 
 def checkpointed(feed: DataFrame, table_path: str) -> DataStreamWriter:

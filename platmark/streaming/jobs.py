@@ -105,10 +105,16 @@ def household_shares(
     )
 
 
-def price_growth(feed: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES) -> StreamJob:
-    """Append to ``price_growth`` as soon as a place has a new pair of prices.
+def price_growth(
+    feed: DataFrame,
+    workspace: Workspace,
+    rules: Rules = DEFAULT_RULES,
+    state_partitions: int | None = None,
+) -> StreamJob:
+    """Append to the Parquet folder ``price_growth/rows`` whenever a place has a new pair of prices.
 
-    Spark keeps as state only the distinct prices of the two study dates.
+    Spark keeps as state only the distinct prices of the two study dates. Every batch commits each
+    of its partitions, so there is one per core unless the first run asks for another number.
     """
     # A stream removes repeats only after its shuffle, so a report sent very often is salted first.
     thinned = (
@@ -116,11 +122,14 @@ def price_growth(feed: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_R
         .withColumn("salt", F.spark_partition_id() % _SALTS)
         .dropDuplicates(["geoid_sk", "reportdate", "median_price", "salt"])
     )
-    folder = workspace["price_growth"].path
+    spark, folder = workspace.spark, workspace["price_growth"].path
     growth = prices.price_growth(thinned, rules)
-    writer = checkpointed(growth, folder).format("parquet").option("path", f"{folder}/rows")
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
     return StreamJob(
-        writer, lambda: workspace.spark.read.schema(growth.schema).parquet(f"{folder}/rows")
+        spark,
+        checkpointed(growth, folder).format("parquet").option("path", f"{folder}/rows"),
+        lambda: spark.read.schema(growth.schema).parquet(f"{folder}/rows"),
+        {"spark.sql.shuffle.partitions": str(partitions)},
     )
 
 
@@ -132,7 +141,7 @@ def sales_upsert(feed: DataFrame, export: DataFrame, workspace: Workspace) -> St
     writer = checkpointed(feed, table.path).foreachBatch(
         lambda files, _: upkeep.merge_deliveries(files, workspace)
     )
-    return StreamJob(writer, lambda: upkeep.stored_sales(workspace))
+    return StreamJob(feed.sparkSession, writer, lambda: upkeep.stored_sales(workspace))
 
 
 def _counting_job(feed: DataFrame, tally: Tally, count: Transform, finish: Transform) -> StreamJob:
@@ -144,4 +153,4 @@ def _counting_job(feed: DataFrame, tally: Tally, count: Transform, finish: Trans
     writer = checkpointed(feed, tally.table.path).foreachBatch(
         lambda batch, number: tally.add(count(batch), number)
     )
-    return StreamJob(writer, read)
+    return StreamJob(feed.sparkSession, writer, read)

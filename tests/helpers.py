@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -76,19 +76,6 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]):
-    """Change session settings for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 def _order(row: tuple) -> tuple:
     exact = [str(cell) for cell in row if not isinstance(cell, float)]
     return exact, [f"{cell + 0:.6g}" if isinstance(cell, float) else "" for cell in row]

@@ -7,13 +7,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platmark.models import trees
+from platmark import Sources, Workspace
+from platmark.functions.columns import pack
+from platmark.models import selection, trees
 from platmark.models.classifier import fit_classifier
 from platmark.models.forest import ForestSettings, fit_forest
-from platmark.models.importance import permutation_importance, with_donors
+from platmark.models.importance import permutation_importance, rank_features, with_donors
 from platmark.models.selection import eliminate_features
 from platmark.plans import forest_study
 from platmark.plans.dataset import Dataset
+from platmark.plans.features import build_enriched_table
 from platmark.queries import forest as queries
 from platmark.queries import linear, training
 from tests import brute_force
@@ -114,13 +117,24 @@ def test_elimination_keeps_what_helps(spark):
     first, last = eliminate_features(rows, FEATURES, "geoid", "y", FEW_TREES, repeats=3)
     assert [entry.feature for entry in first.ranking] == FEATURES
     assert first.ranking[-1].importance == 0
-    assert_same(last.ranking, first.ranking[:-1])
+    (refitted,) = eliminate_features(rows, FEATURES[:-1], "geoid", "y", FEW_TREES, repeats=3)
+    assert_same(last.ranking, refitted.ranking)
+    assert (last.train_r2, last.oob_r2) == pytest.approx((refitted.train_r2, refitted.oob_r2))
 
     forest = fit_forest(rows, FEATURES, "geoid", "y", FEW_TREES)
     unseen = permutation_importance(forest, planted(spark, 300, seed=5), "geoid", "y", seed=1)
     assert abs({entry.feature: entry.importance for entry in unseen}["noise"]) < 0.005
 
 
+def test_elimination_refits_after_dropping_a_feature_in_use(spark, monkeypatch):
+    def without_noise(forest, *_):
+        return rank_features({name: float(name != "noise") for name in forest.features})
+
+    monkeypatch.setattr(selection, "permutation_importance", without_noise)
+    first, last = eliminate_features(planted(spark, 100), FEATURES, "geoid", "y", FEW_TREES)
+    assert len(last.ranking) == 3 and last.oob_r2 != first.oob_r2
+
+
 def test_elimination_stops_when_nothing_helps(spark):
     (only,) = eliminate_features(planted(spark, 30), ["signal"], "geoid", "flat", FEW_TREES)
     assert (only.ranking, only.train_r2, only.oob_r2) == ([("signal", 0, 1)], None, None)
@@ -145,6 +159,15 @@ def test_an_attribute_without_shares_is_an_error(built, data_dir):
         forest_study.fit_sales(Dataset.load(built(data_dir)))
 
 
+def test_profiling_only_the_standing_attributes_gives_the_same_features(spark, built, spoilt_dir):
+    sources, narrow = Sources.from_folder(spark, spoilt_dir), Workspace.scratch(spark)
+    build_enriched_table(sources, narrow, attributes=forest_study.FOREST_ATTRIBUTES)
+    few, every = (Dataset.load(workspace).enriched() for workspace in (narrow, built(spoilt_dir)))
+    names = forest_study.standing_features(every)
+    assert forest_study.standing_features(few) == names and len(few.features) < 100
+    assert_same(pack(few.table, names, ["geoid"]), pack(every.table, names, ["geoid"]))
+
+
 def test_predictions_exam_and_comparison_agree(spark, data_dir):
     scored = queries.forest_predictions(spark, data_dir).toPandas()
     train, test = scored[scored.split == "train"], scored[scored.split == "test"]

@@ -10,9 +10,9 @@ import regex
 from pyspark.sql import functions as F
 
 from platmark.functions import columns, numbers, statistics, text
-from platmark.runtime import small_table
+from platmark.runtime import configured, small_table
 from tests import helpers
-from tests.helpers import assert_same, configured
+from tests.helpers import assert_same
 
 
 def evaluate(spark, function, types, cases):

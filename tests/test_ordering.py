@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from platmark.operators.medians import aggregate_with_medians
 from platmark.operators.ordering import with_preceding, with_rank
-from platmark.runtime import small_table
-from tests.helpers import assert_same, configured
+from platmark.runtime import configured, small_table
+from tests.helpers import assert_same
 
 
 @pytest.fixture(autouse=True)

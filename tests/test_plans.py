@@ -8,7 +8,8 @@ from platmark.operators import aliases, categories, cities, corrections, househo
 from platmark.operators.joins import measured
 from platmark.queries import market, sales
 from platmark.queries.inputs import cities_and
-from tests.helpers import configured, physical_plan, places, table
+from platmark.runtime import configured
+from tests.helpers import physical_plan, places, table
 
 # The proportions of a large cluster: no lookup fits a broadcast, and a hot key overfills a task.
 NO_ROOM = {
