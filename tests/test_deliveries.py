@@ -4,6 +4,7 @@ import csv
 import io
 import random
 import re
+from itertools import product
 
 from platmark.sources import deliveries
 from tests.helpers import assert_same, physical_plan, table
@@ -87,6 +88,16 @@ def test_audit_covers_empty_and_repeated_files(spark):
     assert_same(audit, expected)
 
 
+def test_bad_encoding_means_what_it_means_to_python(spark):
+    leads, tails = (0x41, 0x80, 0xC0, 0xC2, 0xE0, 0xED, 0xEF, 0xF0, 0xF4, 0xF5), (0x80, 0x90, 0xBD)
+    endings = [ending for length in range(4) for ending in product(tails, repeat=length)]
+    contents = [bytes([lead, *ending]) for lead in leads for ending in endings]
+    contents.append("\N{REPLACEMENT CHARACTER}".encode())
+    expected = enumerate(raw.decode(errors="ignore").encode() != raw for raw in contents)
+    audit = deliveries.audit_deliveries(files(spark, *contents))
+    assert_same(audit.select("file_id", "bad_encoding"), expected)
+
+
 def test_each_record_is_parsed_once(spark, small_dir):
     parsed = deliveries.parse_deliveries(spark.read.parquet(f"{small_dir}/sale_files.parquet"))
     plan = physical_plan(good(parsed))

@@ -1,5 +1,6 @@
 """Each streaming job against its batch result, across batches, restarts and a replayed batch."""
 
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,9 +9,11 @@ import pytest
 from platmark import Sources
 from platmark.queries import cross_checks
 from platmark.runtime import small_table
-from platmark.streaming.jobs import FEEDS, landing_job
+from platmark.sources.schemas import SCHEMAS
+from platmark.streaming.feeds import read_feed
+from platmark.streaming.jobs import FEEDS, landing_job, price_growth
 from platmark.streaming.tally import Tally
-from tests.helpers import assert_same, duckdb_result
+from tests.helpers import assert_same, duckdb_result, table
 
 FILES = 3
 
@@ -73,6 +76,23 @@ def test_a_running_stream_picks_up_new_files(spark, small_dir, workspace, landin
     assert_same(job.read(), duckdb_result(small_dir, cross_checks.statement("sales_target")))
 
 
+def test_growth_is_emitted_once_both_dates_are_in_and_never_again(spark, workspace, landing):
+    def emitted_after(name, year, price):
+        report = {"geoid_sk": "geoId/01", "reportdate": date(year, 7, 31), "median_price": price}
+        table(spark, "home_prices", report).write.parquet(f"{landing}/{name}")
+        feed = read_feed(spark, str(landing), SCHEMAS["home_prices"])
+        job = price_growth(feed, workspace, state_partitions=2)
+        job.catch_up()
+        return job.read().select("pricepast", "pricenow")
+
+    assert_same(emitted_after("present", 2025, 3), [])
+    assert_same(emitted_after("past", 2019, 0.0), [(0.0, 3.0)])
+    assert_same(emitted_after("repeat", 2019, -0.0), [(0.0, 3.0)])
+    assert_same(emitted_after("revision", 2019, 2), [(0.0, 3.0), (2.0, 3.0)])
+    assert len(list(Path(workspace.path).glob("price_growth/checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_tally_adds_each_batch_once_and_stays_compact(spark, workspace):
     tally = Tally(workspace["counts"], ["key"], max_parts=2)
     for batch in (0, 1, 1, 2, 2, 3):
