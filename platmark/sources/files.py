@@ -32,10 +32,15 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small file that readers see whole or not at all."""
-        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
-        with closing(self._fs.create(draft, False)) as stream:
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        with closing(self._fs.create(self._child(draft), False)) as stream:
             stream.write(text.encode())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file its final name, which no other file may have."""
+        target = self._child(new_name)
+        if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise FileExistsError(f"another writer has published {target}")
 
     def _child(self, name: str):
