@@ -33,7 +33,8 @@ def measured(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFra
     it may broadcast a side that is hundreds of times larger than it seems; and it shuffles a whole
     fact table to meet a catalog table that merely lacks statistics.
     """
-    size = lookup.select(F.sum(F.octet_length(F.to_csv(F.struct("*"))))).first()[0] or 0
+    # The constant is there because Spark fails on a line that holds nothing but one null.
+    size = lookup.select(F.sum(F.octet_length(F.to_csv(F.struct("*", F.lit(0)))))).first()[0] or 0
     return F.broadcast(lookup) if size <= max_bytes else splittable(lookup).hint("merge")
 
 

@@ -50,6 +50,11 @@ def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.fixture(scope="session")
 def spoilt_dir(small_dir, tmp_path_factory):
     """The small tables with nulls, repeats, a hot city and awkward values added."""
@@ -85,7 +90,7 @@ def built(spark):
 def shared_builds(built, monkeypatch):
     """Let queries start from the shared feature tables, instead of each building its own."""
     for module in (inputs, training):
-        monkeypatch.setattr(module, "built_workspace", lambda _, folder, **__: built(folder))
+        monkeypatch.setattr(module, "built_workspace", lambda _, folder, *__, **___: built(folder))
 
 
 @pytest.fixture(scope="session")
