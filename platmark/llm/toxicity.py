@@ -29,7 +29,7 @@ from platmark.llm.ragged import Ragged
 from platmark.llm.texts import block_udf, positions, split_words
 from platmark.runtime import cached, small_table
 
-STEM_BYTES = 4
+STEM_BYTES = (4, 5, 6, 7, 8)
 STEM_MARK = b"*"
 LISTED_RISK = 0.7
 THREAT_RISK = 0.8
@@ -50,17 +50,18 @@ _CLAUSE = pa.struct({"kind": pa.string(), "clause": pa.string(), "weight": pa.fl
 class LexiconSettings:
     """How insults are learnt.
 
-    ``max_examples`` bounds the labelled sample. A candidate term is a word or stem that is in at
-    least ``min_support`` toxic examples and mostly in toxic ones. The fit collects the
-    ``max_terms`` best supported, and of those at most ``terms_per_example`` for each toxic example.
-    ``doubt`` counts as that many clean examples with the term.
+    ``max_examples`` bounds the labelled sample. A candidate term is a word of ``min_support`` toxic
+    examples, or a stem of ``min_stem_words`` words of toxic examples, that clean ones seldom have.
+    The fit collects the ``max_terms`` best supported, and of those at most ``terms_per_example``
+    for each toxic example. ``doubt`` counts as that many clean examples with the term.
     """
 
     max_examples: int = 20_000
     min_support: int = 2
+    min_stem_words: int = 4
     min_precision: float = 0.7
     max_terms: int = 20_000
-    terms_per_example: int = 64
+    terms_per_example: int = 128
     doubt: float = 2.0
     min_risk: float = 0.1
     steps: int = 300
@@ -128,13 +129,13 @@ def fit_toxicity(
     Without examples the model knows the listed words only.
     """
     examples = labelled_examples(docs, labels, label_col, settings.max_examples, id_col, text_col)
-    terms = block_udf(_terms, "array<binary>")(F.make_valid_utf8("text"))
+    words = block_udf(_distinct_words, "array<binary>")(F.make_valid_utf8("text"))
     with cached(examples):
-        uses = examples.select("doc_id", "label", F.explode_outer(terms).alias("term"))
+        uses = examples.select("doc_id", "label", F.explode_outer(words).alias("word"))
         candidates = _candidates(uses, settings)
         ranks = small_table(docs.sparkSession, enumerate(candidates.term), "rank int, term binary")
         best = F.slice(F.sort_array(F.collect_list("rank")), 1, settings.terms_per_example)
-        toxic = uses.where("label = 1").join(F.broadcast(ranks), "term")
+        toxic = _with_terms(uses.where("label = 1")).join(F.broadcast(ranks), "term")
         causes = toxic.groupBy("doc_id").agg(best.alias("ranks")).toArrow().sort_by("doc_id")
     risks = _noisy_or(candidates, causes["ranks"].combine_chunks(), settings)
     kept = (risks >= settings.min_risk) | candidates.listed.to_numpy()
@@ -176,38 +177,48 @@ def _tokens(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return folded.cast(pa.binary()), words
 
 
-def _forms(words: pa.Array) -> tuple[pa.Array, pa.Array]:
-    """The words, and the marked stem of each that is longer than its stem."""
-    stems = pc.binary_replace_slice(words, STEM_BYTES, 2**31, STEM_MARK)
-    return words, pc.if_else(pc.greater(pc.binary_length(words), STEM_BYTES), stems, None)
+def _forms(words: pa.Array) -> Iterator[pa.Array]:
+    """The words, then their marked stems of each length; null where a word is no longer."""
+    yield words
+    for length in STEM_BYTES:
+        stems = pc.binary_replace_slice(words, length, 2**31, STEM_MARK)
+        yield pc.if_else(pc.greater(pc.binary_length(words), length), stems, None)
 
 
-def _terms(texts: pa.Array) -> pa.Array:
-    """The distinct words and stems of each text."""
-    distinct, words = _tokens(texts)
-    terms = pa.concat_arrays(_forms(distinct)).dictionary_encode()
-    numbers = terms.indices.fill_null(-1).to_numpy().reshape(2, -1)[:, words.values]
-    cells, _ = np.unique((words.owners() << 32 | numbers)[numbers >= 0], return_counts=True)
+def _with_terms(words: DataFrame) -> DataFrame:
+    """Each row once for each ``term`` among the ``_forms`` of its ``word``."""
+    stems = (
+        F.when(F.octet_length("word") > n, F.concat(F.substring("word", 1, n), F.lit(STEM_MARK)))
+        for n in STEM_BYTES
+    )
+    return words.withColumn("term", F.explode(F.array("word", *stems))).dropna(subset="term")
+
+
+def _distinct_words(texts: pa.Array) -> pa.Array:
+    spellings, words = _tokens(texts)
+    folded = spellings.dictionary_encode()
+    cells = words.owners() << 32 | folded.indices.to_numpy()[words.values]
+    cells, _ = np.unique(cells, return_counts=True)
     offsets = np.searchsorted(cells >> 32, np.arange(len(words) + 1))
-    return Ragged(cells & (2**32 - 1), offsets).to_lists(terms.dictionary)
+    return Ragged(cells & (2**32 - 1), offsets).to_lists(folded.dictionary)
 
 
 def _candidates(uses: DataFrame, settings: LexiconSettings) -> pd.DataFrame:
-    """The terms worth fitting, best supported first, with their toxic and total examples."""
-    counts = uses.groupBy("term").agg(
-        F.count_if(F.col("label") == 1).alias("toxic"),
-        F.count("*").alias("total"),
+    """The terms worth fitting, best supported first, with their ``toxic`` and ``total`` uses."""
+    words = uses.groupBy("word").agg(
+        F.count_if(F.col("label") == 1).alias("bad"), F.count("*").alias("all")
+    )
+    terms = _with_terms(words).groupBy("term").agg(
+        F.sum("bad").alias("toxic"),
+        F.sum("all").alias("total"),
+        F.count_if(F.col("bad") > 0).alias("words"),
         F.col("term").isin(_listed_insults()).alias("listed"),
     )
+    # A stem of too few words would only widen one insult to its innocent neighbours.
+    general = ~F.endswith("term", F.lit(STEM_MARK)) | (F.col("words") >= settings.min_stem_words)
     needed = F.greatest(F.lit(settings.min_support), settings.min_precision * F.col("total"))
-    telling = counts.where(F.col("listed") | (~F.col("listed") & (F.col("toxic") >= needed)))
-    found = telling.orderBy(F.desc("toxic"), "term").limit(settings.max_terms).toArrow().to_pandas()
-
-    # A stem must cover more than any one word, or it would only widen that word to its neighbours.
-    is_stem = np.array([term.endswith(STEM_MARK) for term in found.term], bool)
-    heads = np.array([term[:STEM_BYTES] for term in found.term], object)
-    best_word = found.toxic.mask(is_stem, 0).groupby(heads).transform("max")
-    return found[~is_stem | (found.toxic > best_word)].reset_index(drop=True)
+    telling = terms.where(F.col("listed") | (general & (F.col("toxic") >= needed)))
+    return telling.orderBy(F.desc("toxic"), "term").limit(settings.max_terms).toArrow().to_pandas()
 
 
 def _noisy_or(terms: pd.DataFrame, causes: pa.ListArray, settings: LexiconSettings) -> np.ndarray:
