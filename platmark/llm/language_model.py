@@ -75,6 +75,7 @@ class Lexicon:
     counts: np.ndarray
     ids: np.ndarray
     frequencies: np.ndarray
+    smoothed_total: float
 
     @classmethod
     def of(cls, counts: WordCounts, settings: LanguageSettings) -> Lexicon:
@@ -84,8 +85,9 @@ class Lexicon:
         ids = np.full(len(seen), RARE, _ID_TYPE)
         ids[0], ids[1 : modelled + 1] = END, np.arange(modelled) + 2
         own = seen[: modelled + 1] + SMOOTHING
-        frequencies = np.insert(own, RARE, counts.smoothed_total - own.sum())
-        return cls(counts.common["token"].combine_chunks(), seen, ids, frequencies)
+        frequencies = np.insert(own, RARE, max(counts.smoothed_total - own.sum(), SMOOTHING))
+        tokens = counts.common["token"].combine_chunks()
+        return cls(tokens, seen, ids, frequencies, counts.smoothed_total)
 
     def class_starts(self, classes: int) -> np.ndarray:
         """Classes of equal root frequency: frequent words get small ones, which are cheap."""
@@ -244,7 +246,7 @@ def _score_block(
     columns = {
         "n_tokens": entries.lengths(),
         "n_known": total(np.minimum(lexicon.counts, 1)),
-        "base": total(np.log10(smoothed / lexicon.frequencies.sum())),
+        "base": total(np.log10(smoothed / lexicon.smoothed_total)),
         "score": predicted / math.log(10) + total(np.log10(share)),
         "uncommon": pa.concat_arrays(uncommon),
     }
