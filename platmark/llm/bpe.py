@@ -24,9 +24,8 @@ ID_TYPE = "<u4"
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
     """Add each whole text's ``ids`` and ``n_tokens``. No string is taken for a special token."""
-    to_ids = block_udf(partial(_encode, vocabulary), "binary")
-    encoded = docs.withColumn("ids", to_ids(text_col))
-    return encoded.withColumn("n_tokens", F.expr("octet_length(ids) div 4"))
+    to_ids = block_udf(partial(encode_block, vocabulary), "binary")
+    return _with_count(docs.withColumn("ids", to_ids(text_col)))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") -> DataFrame:
@@ -34,11 +33,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "ids") ->
 
     The result is binary because a run of tokens may end inside a character.
     """
+    return encoded.withColumn("decoded", block_udf(partial(_decode, vocabulary), "binary")(ids_col))
+
 
-    def spell(ids: pa.Array) -> pa.Array:
-        return vocabulary.spell(Ragged.of(ids, ID_TYPE)).to_binary()
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker for each task instead of two."""
 
-    return encoded.withColumn("decoded", block_udf(spell, "binary")(ids_col))
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode_block(vocabulary, texts)
+        return pa.StructArray.from_arrays([ids, _decode(vocabulary, ids)], ["ids", "decoded"])
+
+    both = block_udf(there_and_back, "ids binary, decoded binary")(text_col)
+    return _with_count(docs.withColumns({"ids": both.ids, "decoded": both.decoded}))
 
 
 def prefix_tables(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text") -> DataFrame:
@@ -82,6 +88,20 @@ def table_ids(tables: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return tables.withColumn("ids", block_udf(read_back, "binary")("last_tokens"))
 
 
+def encode_block(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    """Within a task: the ids of each of some texts. A piece that recurs is worked out once."""
+    numbered, last = _tabulate_pieces(vocabulary, texts)
+    return numbered.expand(vocabulary.read_back(last)).to_binary()
+
+
+def _decode(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
+    return vocabulary.spell(Ragged.of(ids, ID_TYPE)).to_binary()
+
+
+def _with_count(encoded: DataFrame) -> DataFrame:
+    return encoded.withColumn("n_tokens", F.expr("octet_length(ids) div 4"))
+
+
 def _tabulate_pieces(vocabulary: Vocabulary, texts: pa.Array) -> tuple[Ragged, Ragged]:
     """Each text as the numbers of its pieces, and the prefix table of each distinct piece."""
     text = Ragged.of(texts)
@@ -91,11 +111,6 @@ def _tabulate_pieces(vocabulary: Vocabulary, texts: pa.Array) -> tuple[Ragged, R
     return numbered, vocabulary.last_tokens(Ragged.of(pieces.dictionary))
 
 
-def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    numbered, last = _tabulate_pieces(vocabulary, texts)
-    return numbered.expand(vocabulary.read_back(last)).to_binary()
-
-
 def _edit(
     vocabulary: Vocabulary,
     table: bytes | None,

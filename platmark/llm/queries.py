@@ -36,6 +36,26 @@ TRAINING_MIX = mixing.Targets(
     domains={"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.15}, sources={"src0": 0.05}
 )
 
+# What ``warc_round_trip`` returns, stated for DuckDB.
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (SELECT page_id, coalesce(html, '') AS body FROM pages),
+ranked AS (
+    SELECT
+        *,
+        strlen(body) >= 1000 AND row_number() OVER newest_first > 1 AS repeats,
+        first_value(page_id) OVER newest_first AS newest
+    FROM payloads
+    WINDOW newest_first AS (PARTITION BY body ORDER BY page_id DESC NULLS LAST)
+)
+SELECT
+    page_id,
+    strlen(body) AS payload_bytes,
+    sha1(body) AS payload_digest,
+    CASE WHEN repeats THEN 'revisit' ELSE 'response' END AS record_type,
+    CASE WHEN repeats THEN newest END AS refers_to
+FROM ranked
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the corpus."""
@@ -64,9 +84,7 @@ def domain_model(spark: SparkSession, data_dir: str) -> domains.DomainModel:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of what they decode to."""
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), Vocabulary.load()).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
