@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,39 +14,33 @@ import platmark.models
 cloudpickle.register_pickle_by_value(platmark.models)
 
 
-class Block(NamedTuple):
-    """Some examples: each row's seeded key hash, its label and its features."""
-
-    draws: np.ndarray
-    labels: np.ndarray
-    features: np.ndarray
-
-    @classmethod
-    def of(cls, rows: pa.Table) -> Block:
-        """The block of ``(draw, label, features)`` rows."""
-        labels = _finite(rows["label"].to_numpy())
-        return cls(rows["draw"].to_numpy(), labels, matrix(rows["features"]))
-
-
 def matrix(lists: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
     """A column of equally long lists as a matrix with one row for each."""
     whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
-    return _finite(whole.flatten().to_numpy(zero_copy_only=False)).reshape(len(whole), -1)
+    values = whole.flatten().to_numpy(zero_copy_only=False)
+    if not np.isfinite(values).all():
+        raise ValueError("a forest needs finite numbers; drop or fill incomplete rows first")
+    return values.reshape(len(whole), -1)
 
 
-def blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[Block]:
-    """A partition's batches, gathered into blocks of about ``rows`` rows."""
-    gathered: list[pa.RecordBatch] = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= rows:
-            yield Block.of(pa.Table.from_batches(gathered))
-            gathered = []
-    if gathered:
-        yield Block.of(pa.Table.from_batches(gathered))
+def example_type(features: int) -> np.dtype:
+    """A binned example: its seeded key hash, its label in steps, and one byte per feature."""
+    return np.dtype([("draw", "<i8"), ("label", "<u4"), ("bins", "u1", (features,))])
 
 
-def _finite(values: np.ndarray) -> np.ndarray:
-    if not np.isfinite(values).all():
-        raise ValueError("a forest needs finite numbers; drop or fill incomplete rows first")
-    return values
+def unpacked(column: Iterable[pa.Scalar], dtype: np.dtype) -> np.ndarray:
+    """The records in some binary values, end to end."""
+    return np.frombuffer(b"".join(value.as_buffer() for value in column), dtype)
+
+
+def blocks(batches: Iterable[pa.RecordBatch], dtype: np.dtype, rows: int) -> Iterator[np.ndarray]:
+    """A partition's packed ``examples``, gathered into blocks of about ``rows`` rows."""
+    gathered, size = [], 0
+    for value in (value for batch in batches for value in batch["examples"]):
+        gathered.append(value)
+        size += value.as_buffer().size
+        if size >= rows * dtype.itemsize:
+            yield unpacked(gathered, dtype)
+            gathered, size = [], 0
+    if gathered:
+        yield unpacked(gathered, dtype)

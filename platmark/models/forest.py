@@ -2,8 +2,8 @@
 
 MLlib's forest does not reveal its bootstrap samples, so it cannot be scored out of bag. Here a
 row's weight in a tree follows from its key (Oza and Russell's Poisson bootstrap, 2001), and
-``growth`` builds the trees. The number of leaves is bounded whatever the size of the data, so the
-forest can travel to the rows and scoring needs no shuffle.
+``growth`` builds the trees. One depth limit bounds the forest whatever the size of the data, so it
+can be broadcast to the rows and scoring needs no shuffle.
 """
 
 from __future__ import annotations
@@ -11,32 +11,43 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platmark.functions.columns import pack
 from platmark.functions.statistics import r2
 from platmark.models import trees
+from platmark.models.binning import fit_grid
 from platmark.models.blocks import matrix
-from platmark.models.growth import Growth
+from platmark.models.cuts import CutRule
+from platmark.models.growth import grow
+
+# One in how many features is eligible at a split.
+SPLIT_FEATURES = {"all": 1, "third": 3}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """How a forest is grown. Every feature is eligible at every split."""
+    """How a forest is grown. Nothing here, and nothing in a tree's rules, follows the row count."""
 
     trees: int = 200
     seed: int = 100
-    # Trees are unpruned up to this many rows; beyond, a leaf holds at least rows / max_leaves of
-    # them. At 48 bytes a leaf, 200 trees never take much more than 40 MB.
-    max_leaves: int = 4_096
-    # The most feature values that one task holds at a time: 128 MB of doubles.
+    # The most splits from root to leaf. At 28 bytes a node, 200 such trees never exceed 46 MB.
+    max_depth: int = 12
+    split_features: str = "all"
+    # The most feature values that one task holds at a time. This changes the plan, not the trees.
     task_cells: int = 2**24
 
+    def __post_init__(self):
+        if not 1 <= self.max_depth < 30 or self.split_features not in SPLIT_FEATURES:
+            raise ValueError(f"a forest needs a depth of 1 to 29, and one of {[*SPLIT_FEATURES]}")
+
 
 DEFAULT_FOREST = ForestSettings()
 
@@ -55,6 +66,15 @@ class Forest:
         slots = {slot for tree in self.members.values() for slot in np.unique(tree["feature"])}
         return {self.features[slot] for slot in slots - {trees.LEAF}}
 
+    def pruned(self, depth: int) -> Forest:
+        """The forest that the same rows and seed give under a lower depth limit."""
+        members = {number: trees.pruned(tree, depth) for number, tree in self.members.items()}
+        return replace(self, members=members)
+
+    @cached_property
+    def _shipped(self) -> Broadcast:
+        return SparkSession.active().sparkContext.broadcast(dict(self.members))
+
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``, the mean over the trees."""
         return self.score(table, keep).select(*keep, "predicted")
@@ -64,13 +84,13 @@ class Forest:
 
         ``oob_trees`` counts the trees whose sample lacks the row; ``oob_predicted`` is their mean.
         """
-        members = self.members
+        shipped = self._shipped
 
         def add_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 draws, features = batch["draw"].to_numpy(), matrix(batch["features"])
                 total, oob_total, oob_trees = np.zeros((3, len(batch)))
-                for number, tree in members.items():
+                for number, tree in shipped.value.items():
                     predicted = tree["value"][trees.route(tree, features)]
                     unseen = trees.bootstrap_weights(draws, number) == 0
                     total += predicted
@@ -86,7 +106,7 @@ class Forest:
             .mapInArrow(add_totals, packed.select(*keep, *totals).schema)
             .select(
                 *keep,
-                F.try_divide("total", F.lit(len(members))).alias("predicted"),
+                F.try_divide("total", F.lit(len(self.members))).alias("predicted"),
                 F.col("oob_trees").cast("int"),
                 F.try_divide("oob_total", "oob_trees").alias("oob_predicted"),
             )
@@ -94,19 +114,19 @@ class Forest:
 
     def swap_losses(self, pairs: DataFrame) -> DataFrame:
         """The rise in squared error per feature when it takes the donor's value."""
-        members = self.members
+        shipped = self._shipped
 
         def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 own = matrix(batch["features"])
                 both = np.stack([own, matrix(batch["donor"])], axis=2)
                 total, moved = np.zeros(len(own)), np.zeros(own.size)
-                for tree in members.values():
+                for tree in shipped.value.values():
                     predicted, cells, effects = trees.swap_effects(tree, both)
                     total += predicted
                     moved[cells] += effects
-                error = total / len(members) - batch["label"].to_numpy()
-                change = moved.reshape(own.shape) / len(members)
+                error = total / len(shipped.value) - batch["label"].to_numpy()
+                change = moved.reshape(own.shape) / len(shipped.value)
                 loss = (change * (2 * error[:, None] + change)).sum(axis=0)
                 yield pa.record_batch({"slot": np.arange(len(loss)), "loss": loss})
 
@@ -123,23 +143,23 @@ def fit_forest(
 ) -> Forest:
     """Learn ``label`` from complete rows with a unique ``key``. A missing feature is an error.
 
-    Randomness follows from keys and feature names, so the order of neither matters, and dropping
-    a feature that no tree uses leaves the forest as it was.
+    Randomness follows from keys and feature names, so the order of neither matters. While all
+    features are eligible, dropping one that no tree uses leaves the forest as it was.
     """
+    if not features:
+        raise ValueError("a forest needs at least one feature")
     examples = pack(table, features, [key, label]).select(
         _draw(key, settings.seed).alias("draw"),
         F.col(label).cast("double").alias("label"),
         "features",
     )
-    rows = table.count()
-    growth = Growth(
-        tree_count=settings.trees,
-        feature_draws=[zlib.crc32(f"{settings.seed}:{name}".encode()) for name in features],
-        min_leaf=max(1, math.ceil(rows / settings.max_leaves)),
-        task_rows=min(settings.task_cells // len(features), trees.MAX_BLOCK_ROWS),
+    rule = CutRule(
+        np.array([zlib.crc32(f"{settings.seed}:{name}".encode()) for name in features]),
+        math.ceil(len(features) / SPLIT_FEATURES[settings.split_features]),
+        settings.max_depth,
     )
-    grown = enumerate(growth.grow(examples, rows))
-    members = {number: tree for number, tree in grown if not math.isnan(tree["value"][0])}
+    grid, task_rows = fit_grid(examples), max(settings.task_cells // len(features), 1)
+    members = grow(examples, grid, rule, settings.trees, task_rows) if grid else {}
     return Forest(tuple(features), key, settings.seed, members)
 
 

@@ -1,231 +1,146 @@
 """Growing all the trees of a forest together on Spark, after PLANET (Panda et al., VLDB 2009).
 
-A node with more rows than a task may hold is split where its rows lie: each partition totals them
-per value bin, and Spark adds the totals up and picks the best cut. One pass does this for a whole
-level of every tree. Once nodes are small, their rows are shuffled to one group each and the
-branches below are finished there with exact cuts.
+The roots, and every node with more rows than a task may hold, are cut where the rows lie: each
+partition totals its rows by bin, and Spark adds the totals up. One pass does this for a whole level
+of every tree. The sampled rows of a smaller node are then shuffled to a group of their own, a byte
+per feature, and its branch is finished there. Both ways apply the same ``CutRule`` to the same
+bins, so where one hands over to the other changes no tree.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platmark.models import trees
-from platmark.models.blocks import Block, blocks, matrix
-from platmark.runtime import materialize
-
-# Node numbers by tree number.
-Nodes = Mapping[int, Sequence[int]]
-
-_BINS = 64
-# Small nodes differ in size, so each core gets several tasks to even them out.
-_WAVES = 16
-_BIN_TOTALS = "tree long, node long, feature long, bin long, weight double, total double"
-
-
-@dataclass(frozen=True)
-class Growth:
-    """The limits under which one forest is grown from ``(draw, label, features)`` examples."""
-
-    tree_count: int
-    # A seeded hash per feature, from which each tree takes its own order for breaking ties.
-    feature_draws: Sequence[int]
-    min_leaf: int
-    task_rows: int
-
-    def grow(self, examples: DataFrame, rows: int) -> list[np.ndarray]:
-        """The trees in order. One whose bootstrap sample is empty is a single NaN leaf."""
-        grown = [trees.leaves(math.nan)] * self.tree_count
-        tasks = examples.sparkSession.sparkContext.defaultParallelism
-        if rows <= self.task_rows:
-            # The roots are already small, and they have the same rows, so trees share groups.
-            tasks = min(tasks, self.tree_count)
-            groups = [(range(first, self.tree_count, tasks), 0) for first in range(tasks)]
-            routed = examples.withColumn("groups", F.sequence(F.lit(0), F.lit(tasks - 1)))
-        else:
-            examples = materialize(examples.hint("rebalance"))
-            grown, small = self._split_large_nodes(examples, grown)
-            groups = [([tree], node) for tree, nodes in small.items() for node in nodes]
-            routed = _route_to_groups(examples, grown, small)
-            tasks = max(1, min(len(groups), _WAVES * tasks))
-        return _graft_all(grown, self._finish_small_nodes(routed, groups, tasks))
-
-    def _split_large_nodes(
-        self, examples: DataFrame, grown: list[np.ndarray]
-    ) -> tuple[list[np.ndarray], Nodes]:
-        """Split level by level until every leaf is final or small, and list the small ones."""
-        edges = _bin_edges(examples)
-        large: Nodes = {tree: [0] for tree in range(self.tree_count)}
-        small = defaultdict(list)
+from platmark.models.binning import BINS, Grid
+from platmark.models.blocks import blocks, example_type, unpacked
+from platmark.models.cuts import GROWN, CutRule
+from platmark.runtime import cached
+
+# By tree number: the places of some of its leaves, or the nodes that it has so far.
+ByTree = Mapping[int, np.ndarray]
+# What each partition sends for a leaf, and what makes new nodes of all that was sent for it.
+Exchange = tuple[Callable, Callable]
+
+_PARTS = "tree int, place int, part binary"
+_MIN_PARTITIONS = 2
+
+
+def grow(examples: DataFrame, grid: Grid, rule: CutRule, count: int, task_rows: int) -> ByTree:
+    """``count`` trees from ``(draw, label, features)``, less those whose sample is empty."""
+    example = example_type(len(grid.edges))
+    partitions = max(math.ceil(grid.rows / task_rows), _MIN_PARTITIONS)
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, count * grid.rows // task_rows)
+    grown = dict.fromkeys(range(count), np.array([(1, trees.LEAF, 0, 0, 0)], GROWN))
+
+    def extend(leaves: ByTree, exchange: Exchange) -> ByTree:
+        """One pass and one shuffle, with a group for each leaf. Returns the nodes that it adds."""
+        send, receive = exchange
+        routes = {tree: linked(grown[tree], grown[tree]["bin"]) for tree in leaves}
+        parts = binned.mapInArrow(partial(_parts, send, example, task_rows, routes, leaves), _PARTS)
+        dealt = parts.withColumn("task", (F.col("tree") + F.col("place") % tasks * count) % tasks)
+        groups = dealt.repartitionById(tasks, "task").groupBy("task", "tree", "place")
+        found = defaultdict(list)
+        for tree, nodes in groups.applyInArrow(receive, "tree int, nodes binary").collect():
+            found[tree].append(np.frombuffer(nodes, GROWN))
+        new = {tree: np.concatenate(branches) for tree, branches in found.items()}
+        for tree, nodes in new.items():
+            both = np.concatenate([nodes, grown[tree]])
+            grown[tree] = both[np.unique(both["place"], return_index=True)[1]]
+        return new
+
+    spread = examples.repartition(partitions, "draw")
+    with cached(spread.mapInArrow(grid.place, "examples binary")) as binned:
+        large, small = dict.fromkeys(range(count), np.array([1])), defaultdict(list)
         while large:
-            cuts = self._best_cuts(self._bin_totals(examples, grown, large, edges)).collect()
-            branches, large = defaultdict(dict), defaultdict(list)
-            # Grafting appends the children of the cut nodes in order, which gives their numbers.
-            next_node = [len(tree) for tree in grown]
-            for tree, node, mean, cut in sorted(cuts):
-                if cut is None:
-                    branches[tree][node] = trees.leaves(mean)
-                    continue
-                threshold = edges[cut.feature][cut.bin]
-                branches[tree][node] = trees.stump(cut.feature, threshold, mean, *cut.means)
-                for weight in cut.weights:
-                    if weight >= 2 * self.min_leaf:
-                        (large if weight > self.task_rows else small)[tree].append(next_node[tree])
-                    next_node[tree] += 1
-            grown = _graft_all(grown, branches)
-        return grown, small
-
-    def _bin_totals(
-        self, examples: DataFrame, grown: list[np.ndarray], large: Nodes, edges: list[np.ndarray]
-    ) -> DataFrame:
-        """The sample weight and weighted label total of each large node, feature and bin."""
-        task_rows = self.task_rows
-
-        def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for draws, labels, features in blocks(batches, task_rows):
-                bins = [cuts.searchsorted(values) for cuts, values in zip(edges, features.T)]
-                for tree, nodes in large.items():
-                    weights = trees.bootstrap_weights(draws, tree)
-                    reached = trees.route(grown[tree], features)
-                    rows = np.flatnonzero(np.isin(reached, nodes) & (weights > 0))
-                    binned = (column[rows] for column in bins)
-                    yield _total_bins(tree, reached[rows], binned, weights[rows], labels[rows])
-
-        return (
-            examples.mapInArrow(total, _BIN_TOTALS)
-            .groupBy("tree", "node", "feature", "bin")
-            .agg(F.sum("weight").alias("weight"), F.sum("total").alias("total"))
+            cut, parents, large = extend(large, _cutting(rule)), large, {}
+            for tree, nodes in cut.items():
+                nodes = nodes[rule.may_split(nodes["place"]) & (nodes["place"] > parents[tree][-1])]
+                crowded = nodes["weight"] > task_rows
+                small[tree].extend(nodes["place"][~crowded])
+                if crowded.any():
+                    large[tree] = np.sort(nodes["place"][crowded])
+        leaves = {tree: np.sort(places) for tree, places in small.items() if places}
+        extend(leaves, _finishing(rule, example))
+
+    return {
+        tree: linked(
+            nodes,
+            grid.edges[nodes["feature"], nodes["bin"]],
+            grid.labels(nodes["total"] / nodes["weight"]),
         )
+        for tree, nodes in grown.items()
+        if nodes["weight"][0]
+    }
+
+
+def linked(nodes: np.ndarray, thresholds: np.ndarray, values: np.ndarray | int = 0) -> np.ndarray:
+    """Nodes in the order of their places, as a tree that rows can be routed through."""
+    tree, inner = np.zeros(len(nodes), trees.NODE), nodes["feature"] != trees.LEAF
+    tree["place"], tree["feature"], tree["value"] = nodes["place"], nodes["feature"], values
+    tree["left"][inner] = nodes["place"].searchsorted(2 * nodes["place"][inner])
+    tree["threshold"][inner] = thresholds[inner]
+    return tree
+
+
+def _parts(
+    send: Callable[[np.ndarray, np.ndarray], bytes],
+    example: np.dtype,
+    task_rows: int,
+    routes: ByTree,
+    leaves: ByTree,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """What ``send`` makes of the sampled rows, and their weights, that reach each of the leaves."""
+    for block in blocks(batches, example, task_rows):
+        bins = np.ascontiguousarray(block["bins"])
+        for tree, places in leaves.items():
+            weights = trees.bootstrap_weights(block["draw"], tree)
+            reached = routes[tree]["place"][trees.route(routes[tree], bins)]
+            rows = np.flatnonzero(np.isin(reached, places) & (weights > 0))
+            rows = rows[np.argsort(reached[rows], kind="stable")]
+            present, starts = np.unique(reached[rows], return_index=True)
+            sent = [send(block.take(own), weights[own]) for own in np.split(rows, starts)[1:]]
+            columns = [np.full_like(present, tree), present, pa.array(sent, pa.binary())]
+            yield pa.record_batch(columns, names=["tree", "place", "part"])
+
+
+def _cutting(rule: CutRule) -> Exchange:
+    """Send totals by feature and bin, and cut each node once from their sum."""
+
+    def send(examples: np.ndarray, weights: np.ndarray) -> bytes:
+        width = examples["bins"].shape[1]
+        cells = (examples["bins"] + np.arange(width) * BINS).ravel()
+        amounts = (weights * factor for factor in (1.0, examples["label"].astype(float)))
+        return b"".join(np.bincount(cells, each.repeat(width), width * BINS) for each in amounts)
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = 0
+        for batch in batches:
+            totals = sum((np.frombuffer(part.as_buffer()) for part in batch["part"]), totals)
+        tree, place = batch["tree"][0].as_py(), batch["place"][0].as_py()
+        nodes = rule.cut(tree, place, *totals.reshape(2, -1, BINS))
+        yield pa.record_batch({"tree": batch["tree"][:1], "nodes": [nodes.tobytes()]})
 
-    def _best_cuts(self, totals: DataFrame) -> DataFrame:
-        """Per large node, its mean label and the ``cut`` that lowers its squared error most."""
-        all_bins = Window.partitionBy("tree", "node", "feature")
-        lower_bins = all_bins.orderBy("bin")
-        weight, total = F.sum("weight").over(all_bins), F.sum("total").over(all_bins)
-        left, left_total = F.sum("weight").over(lower_bins), F.sum("total").over(lower_bins)
-        right = weight - left
-        left_mean, right_mean = left_total / left, F.try_divide(total - left_total, right)
-        gain = left * right * (left_mean - right_mean) ** 2
-        feature_draws = F.expr(f"array({', '.join(map(str, self.feature_draws))})")
-        cut = F.struct(
-            gain.alias("gain"),
-            F.xxhash64("tree", feature_draws[F.col("feature")]).alias("tie_break"),
-            "feature",
-            "bin",
-            F.array(left, right).alias("weights"),
-            F.array(left_mean, right_mean).alias("means"),
-        )
-        allowed = (gain > 0) & (F.least(left, right) >= self.min_leaf)
-        return (
-            totals.withColumns({"mean": total / weight, "cut": F.when(allowed, cut)})
-            .groupBy("tree", "node")
-            .agg(F.max("mean"), F.max("cut"))
-        )
+    return send, receive
 
-    def _finish_small_nodes(
-        self, routed: DataFrame, groups: Sequence[tuple[Sequence[int], int]], tasks: int
-    ) -> dict[int, dict[int, np.ndarray]]:
-        """The branch below each small node, by tree and node. A group is some trees and a node."""
-        feature_draws, min_leaf = np.array(self.feature_draws), self.min_leaf
-
-        def finish(rows: pa.Table) -> pa.Table:
-            members, node = groups[rows["group"][0].as_py()]
-            draws, labels, features = Block.of(rows.sort_by("draw"))
-            ranks = trees.value_ranks(features)
-            patterns = trees.split_patterns(ranks)
-            finished = []
-            for tree in members:
-                weights = trees.bootstrap_weights(draws, tree)
-                if weights.any():
-                    slots = trees.search_order(feature_draws, patterns, tree)
-                    branch = trees.grow(features, ranks, labels, weights, slots, min_leaf)
-                    finished.append({"tree": tree, "node": node, "branch": branch.tobytes()})
-            schema = pa.schema({"tree": pa.int64(), "node": pa.int64(), "branch": pa.binary()})
-            return pa.Table.from_pylist(finished, schema)
-
-        finished = (
-            routed.select("draw", "label", "features", F.explode("groups").alias("group"))
-            .repartitionById(tasks, "group")
-            .groupBy("group")
-            .applyInArrow(finish, "tree long, node long, branch binary")
-        )
-        branches = defaultdict(dict)
-        for tree, node, branch in finished.collect():
-            branches[tree][node] = np.frombuffer(branch, trees.NODE)
-        return branches
-
-
-def _bin_edges(examples: DataFrame) -> list[np.ndarray]:
-    """Per feature, the upper ends of bins that hold about equally many rows."""
-    fractions = [step / (_BINS - 1) for step in range(_BINS - 1)]
-    quantiles = (
-        examples.select(F.posexplode("features").alias("slot", "value"))
-        .groupBy("slot")
-        .agg(F.percentile_approx("value", fractions, 1_000))
-    )
-    return [np.unique(cuts) for _, cuts in sorted(quantiles.collect())]
-
-
-def _total_bins(
-    tree: int,
-    nodes: np.ndarray,
-    bins: Iterable[np.ndarray],
-    weights: np.ndarray,
-    labels: np.ndarray,
-) -> pa.RecordBatch:
-    """One tree's rows of a block, reduced to the bins that they fill."""
-    present, place = np.unique(nodes, return_inverse=True)
-    first_cell, weighted_labels = place * _BINS, weights * labels
-    pieces = []
-    for feature, column in enumerate(bins):
-        cells = first_cell + column
-        weight, total = np.bincount(cells, weights), np.bincount(cells, weighted_labels)
-        filled = np.flatnonzero(weight)
-        pieces.append((np.full(len(filled), feature), filled, weight[filled], total[filled]))
-    feature, cell, weight, total = map(np.concatenate, zip(*pieces))
-    return pa.record_batch(
-        {
-            "tree": np.full(len(cell), tree),
-            "node": present[cell // _BINS],
-            "feature": feature,
-            "bin": cell % _BINS,
-            "weight": weight.astype(float),
-            "total": total.astype(float),
-        }
-    )
-
-
-def _route_to_groups(examples: DataFrame, grown: list[np.ndarray], small: Nodes) -> DataFrame:
-    """Add ``groups``: the small nodes, numbered in order, whose samples hold the row."""
-    group_of, count = {}, 0
-    for tree, nodes in small.items():
-        group_of[tree] = np.full(len(grown[tree]), -1, np.int32)
-        group_of[tree][nodes] = range(count, count + len(nodes))
-        count += len(nodes)
-
-    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            draws, features = batch["draw"].to_numpy(), matrix(batch["features"])
-            found = np.full((len(batch), len(grown)), -1, np.int32)
-            for tree, lookup in group_of.items():
-                sampled = trees.bootstrap_weights(draws, tree) > 0
-                found[sampled, tree] = lookup[trees.route(grown[tree], features)[sampled]]
-            offsets = np.concatenate([[0], (found >= 0).sum(axis=1).cumsum()])
-            groups = pa.ListArray.from_arrays(offsets, found[found >= 0])
-            yield batch.append_column("groups", groups)
-
-    return examples.mapInArrow(route, f"{examples.schema.toDDL()}, groups array<int>")
-
-
-def _graft_all(
-    grown: list[np.ndarray], branches: Mapping[int, Mapping[int, np.ndarray]]
-) -> list[np.ndarray]:
-    return [trees.graft(tree, branches.get(number, {})) for number, tree in enumerate(grown)]
+
+def _finishing(rule: CutRule, example: np.dtype) -> Exchange:
+    """Send the rows themselves, and grow each node's whole branch from them."""
+
+    def receive(parts: pa.Table) -> pa.Table:
+        tree, place = parts["tree"][0].as_py(), parts["place"][0].as_py()
+        examples = unpacked(parts["part"], example)
+        nodes = rule.finish(tree, place, examples, trees.bootstrap_weights(examples["draw"], tree))
+        return pa.table({"tree": parts["tree"][:1], "nodes": [nodes.tobytes()]})
+
+    return (lambda examples, _: examples.tobytes()), receive

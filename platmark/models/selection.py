@@ -47,7 +47,7 @@ def eliminate_features(
         yield trial
         if len(helpful) in (0, len(features)):
             return
-        if forest.used_features() <= helpful.keys():
+        if settings.split_features == "all" and forest.used_features() <= helpful.keys():
             # No tree splits on a dropped feature, so fitting again would grow the same trees.
             yield replace(trial, ranking=rank_features(helpful))
             return

@@ -17,6 +17,7 @@ from platmark.models.forest import DEFAULT_FOREST, ForestSettings
 # A task has a fixed cost per tree node, and MLlib caches a weight per tree for each of its rows.
 _MIN_TASK_ROWS = 500
 _MAX_TASK_ROWS = 250_000
+_USUAL_TASKS = 8
 
 
 class LabelRange(NamedTuple):
@@ -67,15 +68,16 @@ def fit_shallow_forest(
         maxDepth=depth,
     )
     # On few rows a bootstrap sample can be empty. Its tree says 0, which centring makes the mean.
-    centred = examples.select("features", (F.col(label) - labels.mean).alias("label"))
-    return ShallowForest(tuple(features), learner.fit(_arrange(centred, rows)), labels)
+    arranged = _arrange(examples.toDF("label", "features"), rows)
+    centred = arranged.withColumn("label", F.col("label") - labels.mean)
+    return ShallowForest(tuple(features), learner.fit(centred), labels)
 
 
 def _arrange(examples: DataFrame, rows: int) -> DataFrame:
-    """Even partitions in a fixed order, since MLlib draws a row's weights by its position."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS)
-    return examples.repartition(tasks).sortWithinPartitions("label", F.xxhash64("features"))
+    """Partitions and an order that follow from the rows alone: MLlib draws weights by position."""
+    tasks = max(1, min(_USUAL_TASKS, rows // _MIN_TASK_ROWS), rows // _MAX_TASK_ROWS)
+    draw = F.xxhash64("label", "features")
+    return examples.repartition(tasks, draw).sortWithinPartitions(draw)
 
 
 def _vectors(table: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:

@@ -1,26 +1,21 @@
-"""What a forest's Spark tasks do with their block of rows: weigh, route and split them.
+"""What a forest's Spark tasks do with their block of rows: weigh them and route them.
 
-A tree is an array of ``NODE`` records with the root first. A row goes to a node's ``left`` child
+A tree is an array of ``NODE`` records, level by level. A row goes to a node's ``left`` child
 if its value is at most the threshold, and otherwise to the node after that one.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 import numpy as np
 
-NODE = np.dtype([("feature", "i4"), ("left", "i4"), ("threshold", "f8"), ("value", "f8")])
+NODE = np.dtype(
+    [("place", "i4"), ("feature", "i4"), ("left", "i4"), ("threshold", "f8"), ("value", "f8")]
+)
 LEAF = -1
 
-# A sort key holds a row's node, the rank of its value and its number, in this many bits each.
-_BITS = 21
-MAX_BLOCK_ROWS = 2**_BITS
-
-# Split search works on about this many values at a time, which fit a processor cache.
-_CACHED_CELLS = 16_384
-
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(16)])
 
 
@@ -40,30 +35,12 @@ def bootstrap_weights(draws: np.ndarray, tree: int) -> np.ndarray:
     return np.searchsorted(_POISSON_CDF, scramble(draws, tree))
 
 
-def leaves(*values: float) -> np.ndarray:
-    """Nodes that predict the given values."""
-    nodes = np.zeros(len(values), NODE)
-    nodes["feature"], nodes["value"] = LEAF, values
-    return nodes
-
-
-def stump(feature: int, threshold: float, value: float, left: float, right: float) -> np.ndarray:
-    """A tree of a single split, from the values of its root and its two leaves."""
-    nodes = leaves(value, left, right)
-    nodes[0] = (feature, 1, threshold, value)
-    return nodes
-
-
-def graft(tree: np.ndarray, branches: Mapping[int, np.ndarray]) -> np.ndarray:
-    """The tree with some of its leaves replaced by whole trees."""
-    parts, size = [tree.copy()], len(tree)
-    for leaf, branch in sorted(branches.items()):
-        moved = branch.copy()
-        moved["left"] += size - 1
-        parts[0][leaf] = moved[0]
-        parts.append(moved[1:])
-        size += len(moved) - 1
-    return np.concatenate(parts)
+def pruned(tree: np.ndarray, depth: int) -> np.ndarray:
+    """The tree that growth would have left under a lower depth limit."""
+    top = tree[tree["place"] < 2 ** (depth + 1)]
+    last = top["place"] >= 2**depth
+    top["feature"][last], top["left"][last], top["threshold"][last] = LEAF, 0, 0
+    return top
 
 
 def route(tree: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -105,116 +82,6 @@ def swap_effects(tree: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.nd
     return predicted, swapped, tree["value"][reached] - predicted[row_of]
 
 
-def value_ranks(features: np.ndarray) -> np.ndarray:
-    """For each feature, the dense rank of every row's value."""
-    return np.stack([np.unique(column, return_inverse=True)[1] for column in features.T])
-
-
-def split_patterns(ranks: np.ndarray) -> np.ndarray:
-    """A number per feature, shared by those that order the rows alike or exactly in reverse.
-
-    Such features, like the two shares of a flag, offer the same splits, so one search serves all.
-    """
-    numbers: dict[bytes, int] = {}
-    patterns = (min(row.tobytes(), (row.max() - row).tobytes()) for row in ranks)
-    return np.array([numbers.setdefault(pattern, len(numbers)) for pattern in patterns])
-
-
-def search_order(feature_draws: np.ndarray, patterns: np.ndarray, tree: int) -> np.ndarray:
-    """The features in a tree's own random order, keeping only the first of each pattern."""
-    order = np.argsort(scramble(feature_draws, tree), kind="stable")
-    _, firsts = np.unique(patterns[order], return_index=True)
-    return order[np.sort(firsts)]
-
-
-def grow(
-    features: np.ndarray,
-    ranks: np.ndarray,
-    labels: np.ndarray,
-    weights: np.ndarray,
-    slots: np.ndarray,
-    min_leaf: int,
-) -> np.ndarray:
-    """The unpruned least-squares tree of the rows with a positive weight, a level at a time.
-
-    ``slots`` are the features to try; of equally good ones, the first wins.
-    """
-    keys = (ranks[slots] << _BITS) | np.arange(len(labels))
-    rows = np.flatnonzero(weights)
-    node = np.zeros(len(rows), int)
-    levels, size = [], 0
-    while len(rows):
-        weight = np.bincount(node, weights[rows])
-        mean = np.bincount(node, weights[rows] * labels[rows]) / weight
-        levels.append(level := leaves(*mean))
-        size += len(level)
-
-        first_label = labels[rows[np.searchsorted(node, node)]]
-        splittable = (np.bincount(node, labels[rows] != first_label) > 0) & (weight >= 2 * min_leaf)
-        rows, node = rows[splittable[node]], node[splittable[node]]
-        if not len(rows):
-            break
-        # One complex number carries a row's weighted residual and its weight through the search.
-        sums = np.zeros(len(labels), complex)
-        sums[rows] = weights[rows] * (labels[rows] - mean[node] + 1j)
-        cuts, best = _best_cuts(keys, sums, rows, node, min_leaf)
-
-        parents = node[cuts]
-        level["feature"][parents] = slots[best]
-        level["left"][parents] = size + 2 * np.arange(len(parents))
-        values = features[rows, level["feature"][node]]
-        level["threshold"][parents] = _thresholds(values[np.lexsort((values, node))], cuts)
-
-        # The rows of the nodes that were split go on, grouped by their place in the next level.
-        moving = np.flatnonzero(level["feature"][node] != LEAF)
-        child = level["left"][node] + (values > level["threshold"][node]) - size
-        moving = moving[np.argsort(child[moving], kind="stable")]
-        rows, node = rows[moving], child[moving].astype(int)
-    return np.concatenate(levels)
-
-
-def _thresholds(ordered: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Halfway from the value at each cut to the next one, unless no double lies between them."""
-    below, above = ordered[cuts], ordered[cuts + 1]
-    halfway = below / 2 + above / 2
-    return np.where(halfway < above, halfway, below)
-
-
-def _best_cuts(
-    keys: np.ndarray, sums: np.ndarray, rows: np.ndarray, node: np.ndarray, min_leaf: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each node that a split improves: the place of its last left row, and the feature.
-
-    ``rows`` are grouped by ``node``. Sorting them by node and value keeps each node in its place,
-    so one running total per feature scores every cut of every node. A node's residuals sum to 0,
-    and a cut's gain is proportional to their squared sum on the left over both sides' weights.
-    """
-    starts, ends = np.searchsorted(node, node), np.searchsorted(node, node, side="right")
-    weight_before = np.concatenate([[0], sums.imag[rows].cumsum()])
-    is_last = ends == np.arange(1, len(rows) + 1)
-    low, high = weight_before[starts], np.where(is_last, np.inf, weight_before[ends])
-
-    gains = np.empty((len(keys), len(rows)))
-    step = max(1, _CACHED_CELLS // len(rows))
-    for first in range(0, len(keys), step):
-        order = keys[first : first + step].take(rows, axis=1)
-        order |= node << (2 * _BITS)
-        order.sort()
-        running = sums.take(order & (MAX_BLOCK_ROWS - 1)).cumsum(axis=1)
-        left, right = running.imag - low, high - running.imag
-        gain = np.divide(running.real**2, left * right, out=gains[first : first + step])
-        # There is no cut between equal values.
-        order >>= _BITS
-        gain[:, :-1] *= order[:, :-1] != order[:, 1:]
-        if min_leaf > 1:
-            gain *= np.minimum(left, right) >= min_leaf
-
-    top = gains.max(axis=0)
-    cuts = np.lexsort((top, node))[is_last]
-    cuts = cuts[top[cuts] > 0]
-    return cuts, gains[:, cuts].argmax(axis=0)
-
-
 def _descend(tree: np.ndarray, starts: np.ndarray, value: Callable[..., np.ndarray]) -> np.ndarray:
     """Follow paths from ``starts`` to their leaves, asking ``value(paths, nodes, features)``."""
     feature, left = tree["feature"].astype(np.intp), tree["left"].astype(np.intp)

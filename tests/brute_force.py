@@ -54,17 +54,16 @@ def vif(features, slot: int, centered: bool) -> float | None:
     return float(1 / residual) if residual > 1e-10 else math.inf
 
 
-def tree_predictions(features, labels, weights, min_leaf: int) -> np.ndarray:
+def tree_predictions(features, labels, weights, depth: int) -> np.ndarray:
     """Each row's leaf mean in a tree that tries every cut of every feature, node by node."""
 
     def error(rows):
         return weights[rows] @ (labels[rows] - np.average(labels[rows], weights=weights[rows])) ** 2
 
     cuts = [column <= value for column in features.T for value in np.unique(column)[:-1]]
-    allowed = [left for left in cuts if min(weights[left].sum(), weights[~left].sum()) >= min_leaf]
     result = np.full(len(labels), np.average(labels, weights=weights))
-    if allowed and np.ptp(labels) > 0:
-        best = min(allowed, key=lambda left: error(left) + error(~left))
+    if cuts and depth and np.ptp(labels) > 0:
+        best = min(cuts, key=lambda left: error(left) + error(~left))
         for side in (best, ~best):
-            result[side] = tree_predictions(features[side], labels[side], weights[side], min_leaf)
+            result[side] = tree_predictions(features[side], labels[side], weights[side], depth - 1)
     return result

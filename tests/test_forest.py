@@ -1,5 +1,6 @@
 """Forests on planted signal, and the forest queries on the sample tables."""
 
+import math
 from collections import Counter
 from dataclasses import replace
 
@@ -7,16 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platmark import Sources, Workspace
+from platmark import Rules, Sources, Workspace
 from platmark.functions.columns import pack
-from platmark.models import selection, trees
+from platmark.models import selection, storage
+from platmark.models.binning import fit_grid
 from platmark.models.classifier import fit_classifier
 from platmark.models.forest import ForestSettings, fit_forest
 from platmark.models.importance import permutation_importance, rank_features, with_donors
+from platmark.models.linear import fit_linear
 from platmark.models.selection import eliminate_features
+from platmark.models.shallow_forest import fit_shallow_forest
 from platmark.plans import forest_study
 from platmark.plans.dataset import Dataset
-from platmark.plans.features import build_enriched_table
+from platmark.plans.features import PARTLY_ENRICHED, build_enriched_table
 from platmark.queries import forest as queries
 from platmark.queries import linear, training
 from tests import brute_force
@@ -58,22 +62,54 @@ def test_a_label_never_reaches_its_own_out_of_bag_prediction(spark, settings):
     assert scored.oob_trees > 0 and abs(scored.oob_predicted) < 10 and scored.predicted > 1e5
 
 
-def test_nodes_too_large_for_a_task_are_split_as_well_as_small_ones(spark):
-    rows = planted(spark, 3_000).repartition(4)
-    exact = fit_forest(rows, FEATURES, "geoid", "y", FEW_TREES)
-    binned = fit_forest(rows, FEATURES, "geoid", "y", replace(FEW_TREES, task_cells=4 * 800))
-    assert held_out_r2(spark, binned) == pytest.approx(held_out_r2(spark, exact), abs=0.003)
-    for number, tree in exact.members.items():
-        assert binned.members[number][0]["value"] == pytest.approx(tree[0]["value"])
-        assert len(binned.members[number]) == len(tree)
+def test_neither_task_size_nor_partitioning_changes_a_tree(spark):
+    rows, settings = planted(spark, 3_000), replace(FEW_TREES, split_features="third")
+    whole = fit_forest(rows.coalesce(1), FEATURES, "geoid", "y", settings)
+    split = fit_forest(
+        rows.repartition(7), FEATURES, "geoid", "y", replace(settings, task_cells=2_400)
+    )
+    assert [tree.tobytes() for tree in split.members.values()] == [
+        tree.tobytes() for tree in whole.members.values()
+    ]
 
 
-@pytest.mark.parametrize("task_cells", [40, 40_000])
-def test_the_model_does_not_grow_with_the_rows(spark, task_cells):
-    settings = replace(FEW_TREES, max_leaves=16, task_cells=task_cells)
-    forest = fit_forest(planted(spark, 3_000), FEATURES, "geoid", "y", settings)
-    assert all(8 <= sum(tree["feature"] == trees.LEAF) <= 17 for tree in forest.members.values())
-    assert held_out_r2(spark, forest) > 0.85
+def test_only_the_depth_limits_a_tree_whatever_the_row_count(spark):
+    rows, sizes = planted(spark, 20_000), []
+    for count in (4_096, 4_097, 20_000):
+        some = rows.where(F.col("geoid") < f"{count:07d}")
+        grown = fit_forest(some, FEATURES, "geoid", "y", FEW_TREES).members.values()
+        assert {
+            int(tree["place"].max()).bit_length() - 1 for tree in grown
+        } == {FEW_TREES.max_depth}
+        sizes.append(np.mean([len(tree) for tree in grown]))
+    assert sizes[0] == pytest.approx(sizes[1], rel=0.03) and sizes[2] > sizes[1]
+
+
+@pytest.mark.parametrize("low", [1.0, math.nextafter(1, 2), -1e-300, 1.7e308])
+def test_neighbouring_doubles_get_bins_of_their_own(spark, low):
+    values = [low] * 999 + [math.nextafter(low, math.inf)]
+    grid = fit_grid(numbers(spark, x=values).selectExpr("0D AS label", "array(x, -x) AS features"))
+    assert list(grid.edges[0].searchsorted(values[-2:])) == [0, 1]
+    assert list(grid.edges[1].searchsorted(-np.array(values[-2:]))) == [1, 0]
+
+
+def test_the_shallow_forest_does_not_depend_on_partitioning(spark):
+    rows = planted(spark, 1_500)
+    one, four = (
+        fit_shallow_forest(rows.repartition(n), FEATURES, "y", 3, FEW_TREES) for n in (1, 4)
+    )
+    assert_same(one.predict(rows, ["geoid"]), four.predict(rows, ["geoid"]))
+
+
+def test_a_saved_model_predicts_as_before(spark, workspace):
+    rows = planted(spark, 100)
+    forest = fit_forest(rows, FEATURES, "geoid", "y", FEW_TREES)
+    line = fit_linear(rows, FEATURES, "y")
+    storage.save_forest(forest, workspace["forest"])
+    storage.save_linear(line, workspace["line"])
+    loaded = storage.load_forest(workspace["forest"])
+    assert_same(loaded.score(rows, ["geoid"]), forest.score(rows, ["geoid"]), 0)
+    assert storage.load_linear(workspace["line"]) == line
 
 
 def test_more_identical_rows_than_a_task_holds_become_one_leaf(spark):
@@ -159,10 +195,21 @@ def test_an_attribute_without_shares_is_an_error(built, data_dir):
         forest_study.fit_sales(Dataset.load(built(data_dir)))
 
 
+def test_a_share_that_no_city_has_is_an_error(built, data_dir):
+    with pytest.raises(ValueError, match="no column named 'gardening_MAYBE'"):
+        forest_study.fit_sales(Dataset.load(built(data_dir)).enriched(), ["gardening_MAYBE"])
+
+
+def test_the_seed_of_the_rules_reaches_the_forest(built, data_dir):
+    assert Dataset.load(built(data_dir), Rules(seed=7)).forest_settings.seed == 7
+
+
 def test_profiling_only_the_standing_attributes_gives_the_same_features(spark, built, spoilt_dir):
     sources, narrow = Sources.from_folder(spark, spoilt_dir), Workspace.scratch(spark)
     build_enriched_table(sources, narrow, attributes=forest_study.FOREST_ATTRIBUTES)
-    few, every = (Dataset.load(workspace).enriched() for workspace in (narrow, built(spoilt_dir)))
+    assert narrow["enriched_table"].latest() is None
+    few = Dataset.load(narrow).enriched(PARTLY_ENRICHED)
+    every = Dataset.load(built(spoilt_dir)).enriched()
     names = forest_study.standing_features(every)
     assert forest_study.standing_features(few) == names and len(few.features) < 100
     assert_same(pack(few.table, names, ["geoid"]), pack(every.table, names, ["geoid"]))

@@ -6,46 +6,69 @@ import numpy as np
 import pytest
 
 from platmark.models import trees
+from platmark.models.binning import BINS
+from platmark.models.blocks import example_type
+from platmark.models.cuts import CutRule
+from platmark.models.growth import linked
 from tests import brute_force
 
 
 def sample(seed, rows=60):
-    """Features with ties, a constant and a mirrored pair; a noisy label; bootstrap weights."""
+    """Bins with ties, a constant and a mirrored pair; a noisy label; bootstrap weights."""
     chance = np.random.default_rng(seed)
-    smooth, coarse = chance.normal(size=rows), chance.integers(4, size=rows)
-    features = np.column_stack([smooth, coarse, 1 - coarse, np.ones(rows), chance.random(rows)])
-    return features, smooth * coarse + chance.normal(size=rows), chance.poisson(1, rows)
+    (smooth, noise), coarse = chance.integers(BINS, size=(2, rows)), chance.integers(4, size=rows)
+    features = np.column_stack([smooth, coarse, 3 - coarse, np.ones(rows, int), noise])
+    return features, 10_000 * smooth * coarse + chance.integers(10**6, size=rows), chance.poisson(1, rows)
 
 
-def grow(features, labels, weights, min_leaf=1):
-    slots = np.arange(features.shape[1])
-    return trees.grow(features, trees.value_ranks(features), labels, weights, slots, min_leaf)
+def rule(features, depth=29, eligible=None):
+    return CutRule(np.arange(features.shape[1]), eligible or features.shape[1], depth)
+
+
+def grow(features, labels, weights, **options):
+    examples = np.zeros(len(labels), example_type(features.shape[1]))
+    examples["bins"], examples["label"] = features, labels
+    nodes = rule(features, **options).finish(0, 1, examples[weights > 0], weights[weights > 0])
+    return linked(nodes, nodes["bin"], nodes["total"] / nodes["weight"])
 
 
 def predict(tree, features):
     return tree["value"][trees.route(tree, features)]
 
 
-@pytest.mark.parametrize("min_leaf", [1, 4, 9, 100])
+@pytest.mark.parametrize("depth", [1, 2, 4, 29])
 @pytest.mark.parametrize("seed", range(8))
-def test_trees_equal_those_of_exhaustive_search(seed, min_leaf):
+def test_trees_equal_those_of_exhaustive_search(seed, depth):
     features, labels, weights = sample(seed)
     seen = weights > 0
-    expected = brute_force.tree_predictions(features[seen], labels[seen], weights[seen], min_leaf)
-    tree = grow(features, labels, weights, min_leaf)
+    expected = brute_force.tree_predictions(features[seen], labels[seen], weights[seen], depth)
+    tree = grow(features, labels, weights, depth=depth)
     assert predict(tree, features[seen]) == pytest.approx(expected)
+    assert list(trees.pruned(grow(features, labels, weights), depth)) == list(tree)
+
+
+@pytest.mark.parametrize("eligible", [2, 5])
+@pytest.mark.parametrize("seed", range(8))
+def test_bin_totals_give_the_cut_that_the_rows_give(seed, eligible):
+    features, labels, weights = sample(seed, rows=12)
+    sums = (
+        [np.bincount(column, w, BINS) for column in features.T] for w in (weights, weights * labels)
+    )
+    nodes = rule(features, eligible=eligible).cut(0, 1, *map(np.array, sums))
+    expected = grow(features, labels, weights, depth=1, eligible=eligible)
+    assert list(linked(nodes, nodes["bin"], nodes["total"] / nodes["weight"])) == list(expected)
 
 
 def test_equal_labels_or_equal_features_are_not_split():
     features, labels, weights = sample(0)
-    assert len(grow(features, np.full(60, 0.1), weights)) == 1
-    assert len(grow(np.ones((60, 2)), labels, weights)) == 1
+    assert len(grow(features, np.full(60, 7), weights)) == 1
+    assert len(grow(np.ones((60, 2), int), labels, weights)) == 1
 
 
-@pytest.mark.parametrize("low", [1.0, math.nextafter(1, 2), 5e-324, -5e-324, 1.7e308])
-def test_neighbouring_doubles_are_told_apart(low):
-    features, labels = np.array([[low], [math.nextafter(low, math.inf)]]), np.array([0.0, 1.0])
-    assert list(predict(grow(features, labels, np.ones(2, int)), features)) == [0, 1]
+def test_a_feature_that_is_not_eligible_is_passed_over():
+    features, _, weights = sample(0, rows=500)
+    free, bound = (grow(features, features[:, 0], weights, eligible=n)["feature"] for n in (5, 2))
+    assert set(free[:15]) == {0} and 0.25 < np.mean(bound[bound != trees.LEAF] == 0) < 0.65
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -59,19 +82,6 @@ def test_swap_effects_equal_predicting_every_swap(seed):
         assert predicted + changes[:, slot] == pytest.approx(predict(tree, swapped))
 
 
-def test_a_grafted_branch_takes_over_its_leaf():
-    features, labels, weights = sample(1)
-    trunk, branch = grow(features, labels, weights, 20), grow(features, -labels, weights)
-    reached = trees.route(trunk, features)
-    whole = trees.graft(trunk, {reached[0]: branch})
-    expected = np.where(reached == reached[0], predict(branch, features), predict(trunk, features))
-    assert list(predict(whole, features)) == list(expected)
-
-
-def test_mirrored_features_share_a_pattern():
-    assert list(trees.split_patterns(trees.value_ranks(sample(0)[0]))) == [0, 1, 1, 2, 3]
-
-
 def test_bootstrap_weights_are_independent_poisson_counts():
     first, second = (trees.bootstrap_weights(np.arange(200_000), tree) for tree in (0, 1))
     figures = first.mean(), first.var(), np.mean(first == 0), np.corrcoef(first, second)[0, 1]
