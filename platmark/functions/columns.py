@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 
 from platmark.functions.text import sql_literal, sql_name
 
+# The column in which a table may keep any number of further features, as a map by name.
+SHARES = "shares"
+
+_CELLS = "array<struct<at: int, own: double, share: double>>"
+
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
@@ -49,16 +54,29 @@ def unambiguous(names: Iterable[str]) -> list[str]:
 def pack(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns, and the named features in one array of doubles called ``features``.
 
-    Names match exactly, and a missing one is an error.
+    Names match exactly. A feature that is no column is looked up in the table's ``SHARES``, where a
+    row that lacks it has 0; without such a map it is an error.
     """
     slots = {name: f"c{position}" for position, name in enumerate(table.columns)}
-    missing = [name for name in (*keep, *features) if name not in slots]
+    sparse = [name for name in features if name not in slots]
+    missing = [name for name in keep if name not in slots] + ([] if SHARES in slots else sparse)
     if missing:
         raise ValueError(f"the table has no column named {', '.join(map(repr, missing))}")
-    return table.toDF(*slots.values()).selectExpr(
-        *(f"{slots[name]} AS {sql_name(name)}" for name in keep),
-        f"CAST(array({', '.join(slots[name] for name in features)}) AS array<double>) AS features",
-    )
+    values = ", ".join(slots.get(name, "0") for name in features)
+    packed = F.expr(f"CAST(array({values}) AS array<double>)")
+    if sparse:
+        # Spark searches a map from its start for each key, but zips two maps in one pass.
+        wanted = F.map_from_arrays(
+            text_array(features),
+            F.arrays_zip(int_array(range(len(features))).alias("at"), packed.alias("own")),
+        )
+        cells = F.map_zip_with(
+            wanted, slots[SHARES], lambda _, x, share: F.struct(x.at, x.own, share)
+        )
+        ordered = F.slice(F.sort_array(F.map_values(cells)), -len(features), len(features))
+        packed = F.transform(ordered.cast(_CELLS), lambda cell: F.coalesce(cell.share, cell.own))
+    kept = (F.col(slots[name]).alias(name) for name in keep)
+    return table.toDF(*slots.values()).select(*kept, packed.alias("features"))
 
 
 def to_long(table: DataFrame, key: str = "geoid") -> DataFrame:

@@ -23,13 +23,13 @@ TALLY_KEYS = ("slot", "attribute", "value")
 _COLUMNS_PER_SCAN = 42
 
 
-def notable_answers(households: Households, *keep: str) -> DataFrame:
-    """The ``keep`` columns, ``slot`` and ``value`` of each answer that is not the default.
+def notable_answers(households: Households) -> DataFrame:
+    """The households' ``key``, and the ``slot`` and ``value`` of each answer but the defaults.
 
     Spark compiles a scan of up to a hundred columns into one tight loop, and copies a wider row
     field by field through every operator. So the categories are read a few dozen at a time.
     """
-    categories, value = households.categories, F.col("value")
+    categories, keep, value = households.categories, households.key, F.col("value")
     slices = (
         households.complete(categories[first : first + _COLUMNS_PER_SCAN])
         .select(*keep, F.posexplode_outer("answers").alias("offset", "value"))
@@ -40,15 +40,21 @@ def notable_answers(households: Households, *keep: str) -> DataFrame:
     return reduce(DataFrame.union, slices).where(notable)
 
 
-def count_answers(answers: DataFrame, categories: Sequence[Attribute]) -> DataFrame:
-    """``notable_answers`` counted as ``households``, with the name of their ``attribute``."""
+def count_answers(answers: DataFrame, households: Households) -> DataFrame:
+    """``notable_answers`` counted as ``households``. Only the counts are joined to the cities."""
     counts = answers.groupBy(answers.columns).agg(F.count("*").alias("households"))
-    return counts.withColumn("attribute", slot_name(categories))
+    return households.locate(counts).withColumn("attribute", slot_name(households.categories))
 
 
-def tally_answers(households: Households, *by: str) -> DataFrame:
-    """The tally of complete households per ``by`` columns and ``TALLY_KEYS``."""
-    return count_answers(notable_answers(households, *by), households.categories)
+def tally_answers(households: Households) -> DataFrame:
+    """The tally of complete households per ``geoid`` and ``TALLY_KEYS``."""
+    return count_answers(notable_answers(households), households)
+
+
+def overall_counts(tally: DataFrame, categories: Sequence[Attribute]) -> DataFrame:
+    """``value_counts`` of all cities together."""
+    pooled = tally.groupBy(*TALLY_KEYS).agg(F.sum("households").alias("households"))
+    return value_counts(pooled, categories)
 
 
 def value_counts(tally: DataFrame, categories: Sequence[Attribute], *by: str) -> DataFrame:

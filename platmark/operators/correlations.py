@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.feature import MinMaxScaler
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Correlation
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import pack, text_array
+from platmark.functions.columns import pack
 from platmark.functions.numbers import finite, is_finite
-from platmark.functions.statistics import correlation
-from platmark.runtime import cached, small_table
+from platmark.functions.statistics import correlation, varies
+from platmark.operators.feature_table import FeatureTable
+from platmark.operators.joins import measured
+from platmark.operators.training import KEY, LABEL
+from platmark.runtime import materialize, small_table
 
 
 def pairwise_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -39,31 +41,52 @@ def pairwise_correlations(table: DataFrame, features: Sequence[str]) -> DataFram
     return matrix.drop("slot", "step").fillna(0, subset=["n"])
 
 
-def feature_correlations(table: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The upper triangle for hundreds of complete columns; null where either is constant."""
-    names = sorted(features)
-    matrix = _correlation_matrix(table, names)
-    rows = small_table(
-        table.sparkSession,
-        [(slot, name, matrix[slot, slot + 1 :]) for slot, name in enumerate(names)],
-        "slot int, feature_a string, later array<double>",
-    )
-    corr = finite(F.col("corr"))
-    return rows.select("slot", "feature_a", F.posexplode("later").alias("step", "corr")).select(
-        "feature_a",
-        text_array(names)[F.col("slot") + F.col("step") + 1].alias("feature_b"),
-        corr.alias("corr"),
-        F.abs(corr).alias("abs_corr"),
+def feature_correlations(
+    table: FeatureTable, tile_features: int = 256, tile_rows: int = 8_192
+) -> DataFrame:
+    """Every two features of a complete table, however many it has; null where one is constant.
+
+    A correlation is the inner product of two standardised columns. The table is cut into tiles of
+    about ``tile_rows`` by ``tile_features``, tiles of the same rows are multiplied two by two, and
+    Spark adds the products up. No task holds more than two tiles, and nothing is collected.
+    """
+    value = F.col("value")
+    cells = table.cells().where(F.col("feature") != LABEL)
+    length = F.when(varies(value), F.sqrt(F.var_pop(value) * F.count("*")))
+    spreads = cells.groupBy("feature").agg(F.avg(value).alias("mean"), length.alias("length"))
+    spreads = materialize(table.names().join(spreads, "feature", "left"))
+    bands = max(math.ceil(spreads.count() / tile_features), 1)
+    stripes = max(math.ceil(table.rows.count() / tile_rows), 1)
+
+    standard = F.coalesce(F.try_divide(value - F.col("mean"), "length"), F.lit(math.nan))
+    pieces = (
+        cells.join(measured(spreads), "feature")
+        .groupBy("feature", F.pmod(F.xxhash64(KEY), F.lit(stripes)).alias("stripe"))
+        .agg(F.sort_array(F.collect_list(F.struct(KEY, standard.alias("z")))).z.alias("z"))
     )
+    if table.rows.isEmpty():
+        pieces = spreads.selectExpr("feature", "0 AS stripe", "array(double('nan')) AS z")
 
+    def multiply(tiles):
+        tiles = tiles.sort_by("feature")
+        z, band = np.stack(tiles["z"].to_numpy()), tiles["band"].to_numpy()
+        first, second = np.triu_indices(len(tiles), 1)
+        # A pair within one band belongs to the tile in which that band meets itself.
+        wanted = (band[first] != band[second]) | (tiles["low"][0] == tiles["high"][0])
+        first, second = first[wanted], second[wanted]
+        names = {
+            "feature_a": tiles["feature"].take(first), "feature_b": tiles["feature"].take(second)
+        }
+        return pa.table(names | {"product": (z @ z.T)[first, second]})
 
-def _correlation_matrix(table: DataFrame, features: Sequence[str]) -> np.ndarray:
-    packed = pack(table, features).select(array_to_vector(F.col("features")).alias("raw"))
-    with cached(packed) as vectors:
-        if vectors.count() < 2:
-            return np.full((len(features), len(features)), np.nan)
-        # MLlib takes a tiny variance for none at all, so the columns are stretched to one range.
-        scaler = MinMaxScaler(inputCol="raw", outputCol="scaled").fit(vectors)
-        matrix = Correlation.corr(scaler.transform(vectors), "scaled").first()[0].toArray()
-    varying = scaler.originalMin.toArray() < scaler.originalMax.toArray()
-    return np.where(np.outer(varying, varying), matrix.clip(-1, 1), np.nan)
+    meetings = (
+        pieces.withColumn("band", F.pmod(F.xxhash64("feature"), F.lit(bands)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
+        .groupBy("stripe", "low", "high")
+    )
+    products = meetings.applyInArrow(multiply, "feature_a string, feature_b string, product double")
+    total = finite(F.sum("product"))
+    corr = F.when(F.abs(total) > 1, F.sign(total)).otherwise(total)
+    pairs = products.groupBy("feature_a", "feature_b")
+    return pairs.agg(corr.alias("corr"), F.abs(corr).alias("abs_corr"))

@@ -1,4 +1,4 @@
-"""Household categories as numbers: the vocabulary, indicators and one wide row per city."""
+"""Household categories as numbers: the vocabulary, indicators and one row of shares per city."""
 
 from __future__ import annotations
 
@@ -7,19 +7,19 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import int_array
-from platmark.functions.text import sql_name
-from platmark.operators.categories import slot_default, slot_name, tally_answers, value_counts
-from platmark.operators.households import Households, household_means
+from platmark.functions.columns import SHARES, int_array, text_array
+from platmark.operators.categories import overall_counts, slot_default, slot_name, tally_answers
+from platmark.operators.feature_table import FeatureTable
+from platmark.operators.households import Households, household_totals, overall_completeness
 from platmark.operators.joins import measured
 from platmark.operators.ordering import with_preceding
-from platmark.runtime import materialize, small_table
+from platmark.runtime import materialize, together
 from platmark.sources.household_layout import NUMERIC_ATTRIBUTES, Attribute
 
-# The most category values that are written into a query plan, as columns or as constants.
+# The most category values that are written into a query plan as constants; more are joined.
 MAX_LEVELS = 4_000
 
 # An attribute and one of its values.
@@ -28,29 +28,19 @@ Level = tuple[str, str]
 
 @dataclass(frozen=True)
 class Profile:
-    """Per city, the numeric means and an array ``shares`` with an entry for each of ``levels``."""
+    """Each city's means and shares, and how many households were dropped as incomplete."""
 
-    rows: DataFrame
-    levels: Sequence[Level]
-
-    def wide(self, beside: DataFrame | None = None) -> DataFrame:
-        """A column ``<attribute>_<value>`` per share, for the cities that ``beside`` has too."""
-        rows = self.rows if beside is None else beside.hint("merge").join(self.rows, "geoid")
-        # Planning hundreds of columns is slow, and Spark plans again after each stage of a query.
-        rows = materialize(rows)
-        others = [name for name in rows.columns if name != "shares"]
-        shares = (f"get(shares, {position})" for position in range(len(self.levels)))
-        unpacked = rows.selectExpr(*map(sql_name, others), *shares)
-        return unpacked.toDF(*others, *map("_".join, self.levels))
+    table: FeatureTable
+    completeness: dict[str, float]
 
 
 def vocabulary(households: Households) -> DataFrame:
     """Every attribute and value of complete households, with its indicator's name and position."""
-    counts = value_counts(materialize(tally_answers(households)), households.categories)
+    counts = materialize(overall_counts(tally_answers(households), households.categories))
     return with_preceding(counts, [], ["attribute", "value"], F.lit(1)).select(
         "attribute",
         "value",
-        F.concat_ws("_", "attribute", "value").alias("feature"),
+        _feature_name(),
         F.col("preceding").cast("int").alias("position"),
         "households",
     )
@@ -61,28 +51,49 @@ def one_hot(households: Households, max_levels: int = MAX_LEVELS) -> DataFrame:
 
     A small vocabulary is applied without a shuffle; a larger one is joined.
     """
-    categories, keep = households.categories, ["geoid", "household_id", *NUMERIC_ATTRIBUTES]
+    categories, keep = households.categories, [*households.key, "household_id", *NUMERIC_ATTRIBUTES]
     levels = _levels(tally_answers(households), categories, max_levels)
     if levels is None:
         positions = _joined_positions(households).hint("merge")
-        return households.complete().select(*keep).join(positions, ["geoid", "household_id"])
-    ones = _positions(categories, levels).alias("ones")
-    return households.complete(categories).select(*keep, ones)
+        rows = households.complete().select(*keep).join(
+            positions, [*households.key, "household_id"]
+        )
+    else:
+        ones = _positions(categories, levels).alias("ones")
+        rows = households.complete(categories).select(*keep, ones)
+    return households.locate(rows)
 
 
-def household_profile(households: Households, max_levels: int = MAX_LEVELS) -> Profile:
-    """The means and shares of each city that has a complete household."""
-    tally = materialize(tally_answers(households, "geoid"))
-    levels = _levels(tally, households.categories, max_levels)
-    if levels is None:
-        raise ValueError(
-            f"more than {max_levels} category values cannot each be a column; the vocabulary shows "
-            "which attribute holds free text, and the long form of the shares has no such limit"
+def household_profile(households: Households) -> Profile:
+    """The means and shares of each city with a complete household, however many values occur."""
+
+    def total_up() -> tuple[DataFrame, dict[str, float]]:
+        totals = materialize(household_totals(households))
+        return totals, overall_completeness(totals)
+
+    tally, (totals, completeness) = together(
+        households.cleaned.sparkSession, lambda: materialize(tally_answers(households)), total_up
+    )
+    answered = F.sum("households").over(Window.partitionBy("geoid", "slot"))
+    cities = (
+        tally.repartition("geoid")
+        .withColumn("answered", answered)
+        .groupBy("geoid")
+        .agg(
+            F.collect_list(F.struct(_feature_name(), "households")).alias("tallied"),
+            F.map_from_entries(F.collect_set(F.struct("slot", "answered"))).alias("answered"),
         )
-    # The merge hints keep Spark from broadcasting arrays whose length it cannot estimate.
-    cities = _tallied_levels(tally, levels).join(household_means(households).hint("merge"), "geoid")
-    shares = _shares(households.categories, levels).alias("shares")
-    return Profile(cities.select("geoid", *NUMERIC_ATTRIBUTES, shares), levels)
+    )
+    # The merge hint keeps Spark from broadcasting arrays whose length it cannot estimate.
+    rows = cities.join(totals.hint("merge"), "geoid").select(
+        "geoid", *NUMERIC_ATTRIBUTES, _shares(households.categories).alias(SHARES)
+    )
+    names = overall_counts(tally, households.categories).select("attribute", _feature_name())
+    return Profile(FeatureTable(rows, names), completeness)
+
+
+def _feature_name() -> Column:
+    return F.concat_ws("_", "attribute", "value").alias("feature")
 
 
 def _levels(tally: DataFrame, categories: Sequence[Attribute], limit: int) -> list[Level] | None:
@@ -98,34 +109,19 @@ def _levels(tally: DataFrame, categories: Sequence[Attribute], limit: int) -> li
     return sorted([row[:2] for row in found] + [(item.name, item.default) for item in left_blank])
 
 
-def _tallied_levels(tally: DataFrame, levels: Sequence[Level]) -> DataFrame:
-    """Per city, an array ``tallied`` with its count of each level, or null if it has none."""
-    numbered = [(*level, position) for position, level in enumerate(levels)]
-    positions = small_table(tally.sparkSession, numbered, "attribute string, value string, at int")
-    # The union lists the found positions first, so zipping pairs all the others with null.
-    every_position = F.array_union("found.at", int_array(range(len(levels))))
-    in_order = F.sort_array(F.arrays_zip(every_position, F.col("found.households").alias("count")))
-    return (
-        tally.join(F.broadcast(positions), ["attribute", "value"])
-        .repartition("geoid")
-        .groupBy("geoid")
-        .agg(F.collect_list(F.struct("at", "households")).alias("found"))
-        .select("geoid", in_order["count"].alias("tallied"))
+def _shares(categories: Sequence[Attribute]) -> Column:
+    """A city's shares: a default has the ``complete`` households that the tally leaves over."""
+    defaults = F.map_from_arrays(
+        int_array(range(len(categories))), text_array(f"{c.name}_{c.default}" for c in categories)
     )
 
+    def left_over(_: Column, feature: Column, answered: Column) -> Column:
+        households = F.col("complete") - F.coalesce(answered, F.lit(0))
+        return F.struct(feature.alias("feature"), households.alias("households"))
 
-def _shares(categories: Sequence[Attribute], levels: Sequence[Level]) -> Column:
-    """A city's shares: a default has the ``households`` that its attribute's tally leaves."""
-    names, defaults = [name for name, _ in levels], {(c.name, c.default) for c in categories}
-    starts = int_array(names.index(level[0]) + 1 if level in defaults else None for level in levels)
-    lengths = int_array(map(names.count, names))
-
-    def share(count: Column, position: Column) -> Column:
-        siblings = F.array_compact(F.slice("tallied", starts[position], lengths[position]))
-        rest = F.aggregate(siblings, F.col("households"), lambda left, taken: left - taken)
-        return F.coalesce(count, rest, F.lit(0)) / F.col("households")
-
-    return F.transform("tallied", share)
+    blanks = F.map_values(F.map_zip_with(defaults, "answered", left_over))
+    counts = F.concat("tallied", F.filter(blanks, lambda blank: blank.households > 0))
+    return F.transform_values(F.map_from_entries(counts), lambda _, n: n / F.col("complete"))
 
 
 def _positions(categories: Sequence[Attribute], levels: Sequence[Level]) -> Column:
@@ -146,9 +142,9 @@ def _joined_positions(households: Households) -> DataFrame:
     value = F.coalesce("value", slot_default(households.categories))
     return (
         households.complete(households.categories)
-        .select("geoid", "household_id", cells)
+        .select(*households.key, "household_id", cells)
         .withColumns({"attribute": slot_name(households.categories), "value": value})
         .join(measured(vocabulary(households)), ["attribute", "value"])
-        .groupBy("geoid", "household_id")
+        .groupBy(*households.key, "household_id")
         .agg(F.sort_array(F.collect_list("position")).alias("ones"))
     )

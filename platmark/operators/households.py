@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platmark.functions.columns import all_present
 from platmark.functions.numbers import safe_ratio, whole
+from platmark.functions.statistics import total
 from platmark.functions.text import sql_literal, sql_name
 from platmark.operators.cities import CITY_COLUMNS, NAME_KEY, city_names, match_name
 from platmark.operators.joins import measured
@@ -41,26 +42,36 @@ class Households:
         kept = (item for item in self.categories if item.name in names or item.default is None)
         return replace(self, categories=tuple(kept))
 
+    @property
+    def key(self) -> list[str]:
+        """The columns by which households are counted before any city is looked up."""
+        return ["geoid"] if self.places is None else NAME_KEY
+
     def rows(self, categories: Sequence[Attribute] = ()) -> DataFrame:
-        """The city columns, ``household_id``, the numeric attributes, ``complete`` and ``answers``.
+        """The ``key``, ``household_id``, the numeric attributes, ``complete`` and ``answers``.
 
         ``answers`` holds the household's value of each of ``categories``, where null stands for
         the default. Packing them at once spares later operators a row of hundreds of columns.
         """
         answers = f"array({', '.join(sql_name(item.name) for item in categories)})"
-        packed = self.cleaned.select(
-            *(CITY_COLUMNS if self.places is None else NAME_KEY),
+        return self.cleaned.select(
+            *self.key,
             "household_id",
             *NUMERIC_ATTRIBUTES,
             is_complete().alias("complete"),
             F.expr(answers).alias("answers"),
         )
-        return packed if self.places is None else packed.join(self.places, NAME_KEY)
 
     def complete(self, categories: Sequence[Attribute] = ()) -> DataFrame:
         """The rows that profiles use. An incomplete one is dropped even from what it does have."""
         return self.rows(categories).where("complete")
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Rows with the ``key``, once under the ``geoid`` of each city that it names."""
+        if self.places is None:
+            return rows
+        return rows.join(self.places, NAME_KEY).select("geoid", *rows.drop(*NAME_KEY).columns)
+
 
 def is_complete() -> Column:
     """Whether a cleaned household has every attribute. Only those without a default can lack."""
@@ -95,9 +106,8 @@ def household_records(cities: DataFrame, raw: DataFrame, rules: Rules = DEFAULT_
     for slot, item in enumerate(households.categories):
         answer = f"coalesce(get(answers, {slot}), {sql_literal(item.default)})"
         columns[item.name] = f"{answer} AS {sql_name(item.name)}"
-    # A city's rows are kept together, so its counts add up within a task. Spark splits a big city.
-    by_city = households.rows(households.categories).hint("rebalance", "geoid")
-    records = by_city.selectExpr(*CITY_COLUMNS, "household_id", *columns.values())
+    located = households.rows(households.categories).join(households.places, NAME_KEY)
+    records = located.selectExpr(*CITY_COLUMNS, "household_id", *columns.values())
 
     # As an outer join, this would put all households of a large city into one task.
     names = raw.select(match_name(rules.household_name_repairs), "state").distinct()
@@ -113,16 +123,31 @@ def completeness_figures(complete: Column) -> list[Column]:
     return [households.alias("households"), kept.alias("complete"), dropped.alias("share_dropped")]
 
 
+def household_totals(households: Households) -> DataFrame:
+    """Per city, the ``completeness_figures`` and the complete households' means, in one pass."""
+    complete = F.col("complete")
+    means = [F.avg(F.when(complete, F.col(name))).alias(name) for name in NUMERIC_ATTRIBUTES]
+    totals = households.rows().groupBy(households.key).agg(*completeness_figures(complete), *means)
+    return households.locate(totals)
+
+
+def overall_completeness(totals: DataFrame) -> dict[str, float]:
+    """The ``completeness_figures`` of all cities together, from their ``household_totals``."""
+    households, kept = totals.agg(total("households"), total("complete")).first()
+    dropped = (households - kept) / households if households else 0.0
+    return {"households": households, "complete": kept, "share_dropped": dropped}
+
+
 def household_completeness(cities: DataFrame, households: Households) -> DataFrame:
     """For every city, how many households its profile loses to missing attributes."""
-    counts = households.rows().groupBy("geoid").agg(*completeness_figures(F.col("complete")))
+    counts = household_totals(households).drop(*NUMERIC_ATTRIBUTES)
     return cities.select("geoid").join(counts, "geoid", "left").fillna(0)
 
 
 def household_means(households: Households) -> DataFrame:
     """Per city, the number of complete households and the mean of each numeric attribute."""
-    means = [F.avg(name).alias(name) for name in NUMERIC_ATTRIBUTES]
-    return households.complete().groupBy("geoid").agg(F.count("*").alias("households"), *means)
+    profiled = household_totals(households).where("complete > 0")
+    return profiled.selectExpr("geoid", "complete AS households", *NUMERIC_ATTRIBUTES)
 
 
 def _profiled(cities: DataFrame, rules: Rules) -> DataFrame:

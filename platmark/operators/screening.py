@@ -1,7 +1,8 @@
 """One feature at a time against the label: trend lines, their errors, and skewness.
 
 These are the numbers behind a scatter plot per feature. All features are handled in one pass by
-stacking them into points; what is joined back or broadcast has one row per feature.
+stacking them into points. What is joined back has one row per feature, and is broadcast only if
+the features were listed by name or it is measured to be small.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 from platmark.functions.columns import pack, text_array
 from platmark.functions.numbers import is_finite
 from platmark.functions.statistics import correlation, mean_absolute_error, sample_skewness, varies
-from platmark.runtime import small_table
+from platmark.operators.feature_table import FeatureTable
+from platmark.operators.joins import measured
+from platmark.runtime import materialize, small_table
 
 
 def skewness(table: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -41,24 +44,30 @@ def screen_features(table: DataFrame, features: Sequence[str], label: str) -> Da
 
     Each feature uses the rows where it and the label are finite. A constant one has no line.
     """
+    return _per_feature(_scores(_with_lines(_points(table, features, label)), "slot"), features)
+
+
+def screen_table(table: FeatureTable, label: str) -> DataFrame:
+    """``screen_features`` for every feature of a table, without listing them anywhere."""
+    points = table.cells(keep=[label]).selectExpr("feature", "value AS x", f"{label} AS y")
+    lines = measured(materialize(_lines(points, "feature")))
+    scores = _scores(_fitted(points.join(lines, "feature")), "feature")
+    return table.names().join(scores, "feature", "left").fillna(0, subset=["n"])
+
+
+def _scores(fitted: DataFrame, by: str) -> DataFrame:
     x, y = F.col("x"), F.col("y")
-    mae = mean_absolute_error(y, F.col("fitted"))
-    corr = correlation(x, y)
-    scores = (
-        _with_lines(_points(table, features, label))
-        .groupBy("slot")
-        .agg(
-            _count(),
-            F.first("slope").alias("slope"),
-            F.first("intercept").alias("intercept"),
-            (corr * corr).alias("r2"),
-            mae.alias("mae"),
-            F.try_divide(mae, F.sum(y)).alias("mae_over_total"),
-            corr.alias("corr"),
-            _skewness(),
-        )
+    mae, corr = mean_absolute_error(y, F.col("fitted")), correlation(x, y)
+    return fitted.groupBy(by).agg(
+        _count(),
+        F.first("slope").alias("slope"),
+        F.first("intercept").alias("intercept"),
+        (corr * corr).alias("r2"),
+        mae.alias("mae"),
+        F.try_divide(mae, F.sum(y)).alias("mae_over_total"),
+        corr.alias("corr"),
+        _skewness(),
     )
-    return _per_feature(scores, features)
 
 
 def _count() -> Column:
@@ -78,14 +87,20 @@ def _points(table: DataFrame, features: Sequence[str], label: str, *keep: str) -
     return stacked.where(is_finite(F.col("x")) & is_finite(F.col("y")))
 
 
-def _with_lines(points: DataFrame) -> DataFrame:
+def _lines(points: DataFrame, by: str) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     slope = F.when(varies(x), F.when(varies(y), F.regr_slope(y, x)).otherwise(0.0))
-    lines = points.groupBy("slot").agg(
+    return points.groupBy(by).agg(
         slope.alias("slope"), (F.avg(y) - slope * F.avg(x)).alias("intercept")
     )
-    fitted = F.col("intercept") + F.col("slope") * x
-    return points.join(F.broadcast(lines), "slot").withColumn("fitted", fitted)
+
+
+def _fitted(points: DataFrame) -> DataFrame:
+    return points.withColumn("fitted", F.col("intercept") + F.col("slope") * F.col("x"))
+
+
+def _with_lines(points: DataFrame) -> DataFrame:
+    return _fitted(points.join(F.broadcast(_lines(points, "slot")), "slot"))
 
 
 def _per_feature(figures: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -11,7 +11,8 @@ from platmark.functions.numbers import safe_ratio
 from platmark.functions.statistics import total
 from platmark.operators import aliases, market, sales, training
 from platmark.operators.cities import city_dimension
-from platmark.operators.encoding import household_profile
+from platmark.operators.encoding import Profile, household_profile
+from platmark.operators.feature_table import FeatureTable
 from platmark.operators.households import (
     Households,
     completeness_figures,
@@ -23,9 +24,13 @@ from platmark.operators.splits import held_out_size
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import small_table, together
 from platmark.sources.csv_files import read_feature_csv
-from platmark.sources.store import StoredTable, Workspace
+from platmark.sources.store import Workspace
 from platmark.sources.tables import STUDY_TABLES, TRAINING_TABLES, Sources
 
+ENRICHED, PARTLY_ENRICHED = "enriched_table", "partly_enriched_table"
+
+_VOCABULARY = "vocabulary_version"
+
 
 def quarantine_sales(sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_RULES) -> None:
     """Store the sales whose closing date is unreadable as ``unreadable_sales``, unchanged.
@@ -120,12 +125,22 @@ def store_household_records(
     return workspace["household_records"].replace(records.observe(counts, *figures), counts)
 
 
-def store_enriched_table(workspace: Workspace) -> DataFrame:
+def store_enriched_table(workspace: Workspace) -> FeatureTable:
     """Store ``enriched_table`` from the stored ``training_table`` and ``household_records``."""
-    records = workspace["household_records"]
-    profile = household_profile(Households.from_records(records.read()))
-    enriched = profile.wide(beside=load_features(workspace))
-    return workspace["enriched_table"].replace(enriched, records.report)
+    profile = household_profile(Households.from_records(workspace["household_records"].read()))
+    return _store_enriched_rows(profile, load_features(workspace), workspace, ENRICHED)
+
+
+def profile_households(
+    sources: Sources, rules: Rules = DEFAULT_RULES, attributes: Collection[str] | None = None
+) -> Profile:
+    """Each city's household means and its shares of ``attributes``, by default of all.
+
+    For a model that needs only a few attributes, most other columns are never read.
+    """
+    cities = city_dimension(sources["geo"], rules)
+    households = match_households(cities, sources["households"], rules)
+    return household_profile(households if attributes is None else households.only(attributes))
 
 
 def build_enriched_table(
@@ -133,37 +148,39 @@ def build_enriched_table(
     workspace: Workspace,
     rules: Rules = DEFAULT_RULES,
     attributes: Collection[str] | None = None,
-) -> DataFrame:
+) -> FeatureTable:
     """Store ``training_table`` and ``enriched_table`` without writing out the households.
 
-    For a model that needs the shares of a few ``attributes``, most other columns are never read.
+    A table with the shares of only some ``attributes`` is stored as ``PARTLY_ENRICHED`` instead.
     """
     sources.check(*STUDY_TABLES)
+    profile, base = together(
+        sources.spark,
+        lambda: profile_households(sources, rules, attributes),
+        lambda: build_training_table(sources, workspace, rules),
+    )
+    name = ENRICHED if attributes is None else PARTLY_ENRICHED
+    return _store_enriched_rows(profile, base, workspace, name)
 
-    def profile_households() -> list:
-        cities = city_dimension(sources["geo"], rules)
-        households = match_households(cities, sources["households"], rules)
-        wanted = households if attributes is None else households.only(attributes)
-        counts = households.rows().agg(*completeness_figures(F.col("complete")))
-        return together(sources.spark, lambda: household_profile(wanted), counts.first)
 
-    (profile, counts), base = together(
-        sources.spark, profile_households, lambda: build_training_table(sources, workspace, rules)
-    )
-    return workspace["enriched_table"].replace(profile.wide(beside=base), counts.asDict())
+def load_table(workspace: Workspace, name: str) -> FeatureTable:
+    """A stored feature table, whether it is held as Parquet or as CSV."""
+    table = workspace[name]
+    if table.format == "csv":
+        return FeatureTable(read_feature_csv(workspace.spark, table.folders(), training.KEY))
+    version = table.report.get(_VOCABULARY)
+    shares = None if version is None else workspace[f"{name}_vocabulary"].read(number=version)
+    return FeatureTable(table.read(), shares)
 
 
 def load_features(workspace: Workspace, enriched: bool = False) -> DataFrame:
-    """The stored training or enriched table, whether it is held as Parquet or as CSV."""
-    table = _feature_table(workspace, enriched)
-    if table.format == "csv":
-        return read_feature_csv(workspace.spark, table.folders(), training.KEY)
-    return table.read()
+    """The stored training or enriched table, with a column for every feature."""
+    return load_table(workspace, _table_name(enriched)).wide()
 
 
 def export_features(workspace: Workspace, exports: Workspace, enriched: bool = False) -> None:
     """Copy the training or enriched table to ``exports`` as CSV, replacing an older copy."""
-    _feature_table(exports, enriched).replace(load_features(workspace, enriched), format="csv")
+    exports[_table_name(enriched)].replace(load_features(workspace, enriched), format="csv")
 
 
 def preview(workspace: Workspace, rows: int = 50, enriched: bool = False) -> DataFrame:
@@ -185,8 +202,19 @@ def row_audit(workspace: Workspace, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return audit.withColumn("share_dropped", safe_ratio(before - after, before))
 
 
-def _feature_table(workspace: Workspace, enriched: bool) -> StoredTable:
-    return workspace["enriched_table" if enriched else "training_table"]
+def _table_name(enriched: bool) -> str:
+    return ENRICHED if enriched else "training_table"
+
+
+def _store_enriched_rows(
+    profile: Profile, base: DataFrame, workspace: Workspace, name: str
+) -> FeatureTable:
+    """The rows come last and name their vocabulary's version, so the two always belong together."""
+    vocabulary = workspace[f"{name}_vocabulary"]
+    vocabulary.replace(profile.table.vocabulary)
+    report = profile.completeness | {_VOCABULARY: vocabulary.latest().number}
+    workspace[name].replace(base.hint("merge").join(profile.table.rows, training.KEY), report)
+    return load_table(workspace, name)
 
 
 def _store_training_rows(

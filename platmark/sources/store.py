@@ -8,6 +8,7 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import logging
 import uuid
@@ -57,7 +58,7 @@ class StoredTable:
     def latest(self) -> Version | None:
         """The last finished version, or None if no write has finished."""
         name = self._folder.last_name("version-*.json")
-        return Version(**json.loads(self._folder.read_text(name))) if name else None
+        return self._version(name) if name else None
 
     @property
     def report(self) -> dict[str, Any]:
@@ -79,9 +80,12 @@ class StoredTable:
         unused = (name for name in self._folder.names("data-*") if name not in in_use)
         return [f"{self.path}/{name}" for name in unused]
 
-    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes do not affect the result."""
-        version = self._current()
+    def read(self, partitions: Iterable[int] | None = None, number: int | None = None) -> DataFrame:
+        """The current rows, or those of some partitions or of the version with that ``number``.
+
+        Later writes do not affect the result.
+        """
+        version = self._current() if number is None else self._version(_file_name(number))
         wanted = version.parts if partitions is None else [f"part={key}" for key in partitions]
         paths = [f"{self.path}/{version.parts[key]}" for key in wanted if key in version.parts]
         schema = StructType.fromJson(version.schema)
@@ -118,6 +122,9 @@ class StoredTable:
         """Rewrite the partitions, numbered by an integer expression, that ``rows`` fall in."""
         self._write(rows, report, keep=keep_others, partition=partition)
 
+    def _version(self, name: str) -> Version:
+        return Version(**json.loads(self._folder.read_text(name)))
+
     def _current(self) -> Version:
         version = self.latest()
         if version is None:
@@ -147,7 +154,7 @@ class StoredTable:
         schema = stored.schema.jsonValue()
         version = Version(number, format, rows.columns, schema, parts, figures, self._stamp)
         text = json.dumps(asdict(version), default=str)
-        self._folder.publish_text(f"version-{number:08d}.json", text)
+        self._folder.publish_text(_file_name(number), text)
         log.info("stored %s %s", self.path, json.dumps(figures, default=str) if figures else "")
 
     def _save(
@@ -167,6 +174,15 @@ class StoredTable:
         return {folder: folder}
 
 
+def stamp_of(*inputs: object) -> str:
+    """A short name for everything that an output depends on, to tell whether it can be reused."""
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()
+
+
+def _file_name(version: int) -> str:
+    return f"version-{version:08d}.json"
+
+
 @dataclass(frozen=True)
 class Workspace:
     """An output folder with one stored table per name, as in ``workspace["training_table"]``.

@@ -44,6 +44,7 @@ def landing_job(
     workspace: Workspace,
     rules: Rules = DEFAULT_RULES,
     files_per_batch: int = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> StreamJob:
     """The named job, fed by the files that arrive in ``landing`` and with lookups from sources."""
     table = FEEDS[name]
@@ -54,7 +55,7 @@ def landing_job(
     if name == "sales_upsert":
         return sales_upsert(feed, sources["home_sales"], workspace)
     if name == "price_growth":
-        return price_growth(feed, workspace, rules)
+        return price_growth(feed, workspace, rules, state_partitions)
     cities = city_dimension(sources["geo"], rules)
     if name == "permit_profile":
         return permit_profile(feed, cities, sources["large_builders"], workspace, rules)
@@ -98,9 +99,9 @@ def household_shares(
     """Keep ``household_counts`` in long form, where a new category value is just a new row."""
     matched = households.match_households(cities, feed, rules)
     return _counting_job(
-        categories.notable_answers(matched, "geoid"),
+        categories.notable_answers(matched),
         Tally(workspace["household_counts"], ["geoid", *categories.TALLY_KEYS]),
-        lambda batch: categories.count_answers(batch, matched.categories),
+        lambda batch: categories.count_answers(batch, matched),
         lambda totals: categories.value_shares(materialize(totals), matched.categories),
     )
 

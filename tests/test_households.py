@@ -59,7 +59,7 @@ def test_written_and_blank_defaults_are_one_value(spark):
     others = [{"gardening": "TRUE", "city": "Oak"}, {"gardening": "gone", "homevalue": None}]
     raw = people(spark, *rows, *others)
     matched = households.match_households(places(spark, "Elm", "Oak"), raw)
-    shares = categories.value_shares(categories.tally_answers(matched, "geoid"), matched.categories)
+    shares = categories.value_shares(categories.tally_answers(matched), matched.categories)
     elm = [("1", "FALSE", 2, 0.5), ("1", "TRUE", 1, 0.25), ("1", "", 1, 0.25)]
     expected = [*elm, ("2", "TRUE", 1, 1.0)]
     assert_same(shares.where("attribute = 'gardening'").drop("attribute"), expected)
@@ -68,7 +68,7 @@ def test_written_and_blank_defaults_are_one_value(spark):
 def test_a_default_that_nobody_has_is_no_column(spark):
     raw = people(spark, {"gardening": "TRUE"})
     matched = households.match_households(places(spark, "Elm"), raw)
-    profile = encoding.household_profile(matched).wide().first().asDict()
+    profile = encoding.household_profile(matched).table.wide().first().asDict()
     assert {name: share for name, share in profile.items() if "gardening" in name} == {
         "gardening_TRUE": 1.0
     }
@@ -79,7 +79,9 @@ def test_profile_is_the_mean_of_dense_indicators(spark, spoilt_dir, spoilt):
     complete = records.drop("household_id").toPandas().dropna().set_index("geoid")
     expected = pd.get_dummies(complete).groupby(level="geoid").mean().stack()
     cells = [(geoid, feature, value) for (geoid, feature), value in expected.items()]
-    assert_same(to_long(encoding.household_profile(spoilt).wide()), cells)
+    profile = encoding.household_profile(spoilt).table
+    assert_same(to_long(profile.wide()), cells)
+    assert_same(profile.cells(), cells)
 
 
 def test_wide_query_can_be_written_despite_names_that_differ_in_case(spark, spoilt_dir, tmp_path):
@@ -92,6 +94,20 @@ def test_a_large_vocabulary_is_joined_with_the_same_result(spoilt):
     assert_same(encoding.one_hot(spoilt, max_levels=10), encoding.one_hot(spoilt))
 
 
-def test_a_large_vocabulary_is_refused_as_columns_and_never_cut(spoilt):
-    with pytest.raises(ValueError, match="more than 10 category values"):
-        encoding.household_profile(spoilt, max_levels=10)
+def test_completeness_vocabulary_and_indicators_by_hand(spark):
+    raw = people(spark, {"gardening": "TRUE"}, {}, {"networth": None}, {"city": "Nowhere"})
+    cities = places(spark, "Elm", "elm", "Oak")
+    matched = households.match_households(cities, raw)
+    completeness = [("1", 3, 2, 1 / 3), ("2", 3, 2, 1 / 3), ("3", 0, 0, 0.0)]
+    assert_same(households.household_completeness(cities, matched), completeness)
+
+    # Every other category has one value, so the two of gardening push the later ones on by one.
+    names = [item.name for item in matched.categories]
+    at, count = names.index("gardening"), len(names)
+    gardening = encoding.vocabulary(matched).where("attribute = 'gardening'").drop("attribute")
+    assert_same(
+        gardening, [("FALSE", "gardening_FALSE", at, 2), ("TRUE", "gardening_TRUE", at + 1, 2)]
+    )
+    ones = [[n for n in range(count + 1) if n != unset] for unset in (at, at + 1)]
+    expected = [(geoid, number, ones[number]) for geoid in "12" for number in (0, 1)]
+    assert_same(encoding.one_hot(matched).select("geoid", "household_id", "ones"), expected)

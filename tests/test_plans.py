@@ -1,6 +1,7 @@
 """What keeps the jobs efficient on large tables: pruned scans and balanced joins."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
@@ -63,12 +64,37 @@ def test_sales_are_read_once_for_their_counts(spark, small_dir):
 
 def test_every_household_scan_is_narrow_enough_to_compile(spark, small_dir):
     matched = households.match_households(*cities_and(spark, small_dir, "households"))
-    scans = read_columns(physical_plan(categories.tally_answers(matched, "geoid")))
+    scans = read_columns(physical_plan(categories.tally_answers(matched)))
     assert max(map(len, scans)) <= int(spark.conf.get("spark.sql.codegen.maxFields"))
     assert {item.source for item in matched.categories} <= set().union(*scans)
     assert max(map(len, read_columns(physical_plan(households.household_means(matched))))) < 20
 
 
+@pytest.mark.parametrize("count", [categories.tally_answers, households.household_totals])
+def test_households_are_counted_before_they_meet_a_large_city_list(spark, small_dir, count):
+    listed, raw = cities_and(spark, small_dir, "households")
+    too_large = measured(cities.city_names(listed), max_bytes=0)
+    plan = physical_plan(count(replace(households.match_households(listed, raw), places=too_large)))
+    steps = re.findall(r"- (\w+)", plan.split("\n\n")[0])
+    assert [step for step in steps if step.endswith("Join")] == ["SortMergeJoin"]
+    # Only counts and the city list itself are shuffled.
+    shuffled = [below for step, below in zip(steps, steps[1:]) if step == "Exchange"]
+    assert set(shuffled[:-1]) == {"HashAggregate"}
+
+
+def test_the_sql_file_pushes_its_lists_down_and_reads_parcels_twice(spark, small_dir):
+    result = market.sql_file_run(spark, small_dir)
+    result.collect()
+    plan = physical_plan(result)
+    executed = re.findall(r"Scan parquet +\((\d+)\)", plan.split("== Initial Plan ==")[0])
+    scans = [re.search(rf"^\({n}\) Scan.*?\n\n", plan, re.M | re.S)[0] for n in executed]
+    lots = [scan for scan in scans if "stateorprovince" in scan]
+    assert len(lots) == 2
+    assert all(
+        "In(stateorprovince" in scan and "In(standardizedlandusecode" in scan for scan in lots
+    )
+
+
 @pytest.mark.parametrize(("limit", "join"), [(10_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_a_measured_lookup_is_broadcast_only_if_small(spark, limit, join):
     assert join in physical_plan(spark.range(10).join(measured(spark.range(100), limit), "id"))

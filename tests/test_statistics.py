@@ -10,6 +10,7 @@ from platmark.models.moments import moments
 from platmark.operators import correlations, screening
 from platmark.operators.training import CITY_FEATURES
 from platmark.queries import screening as queries
+from platmark.operators.feature_table import FeatureTable
 from tests import brute_force
 from tests.helpers import assert_same, numbers
 
@@ -48,11 +49,26 @@ def test_wide_correlations_do_not_depend_on_units(spark):
         ("Flat", "tiny", None, None),
         ("far", "tiny", -0.788811, 0.788811),
     ]
-    assert_same(correlations.feature_correlations(rows, ["tiny", "far", "Flat"]), expected, 1e-6)
-    lone = correlations.feature_correlations(rows.limit(1), ["tiny", "far"])
+    assert_same(correlations.feature_correlations(FeatureTable(rows)), expected, 1e-6)
+    lone = correlations.feature_correlations(FeatureTable(rows.drop("Flat").limit(1)))
     assert_same(lone, [("far", "tiny", None, None)])
 
 
+def test_tiles_add_up_to_the_whole_correlation_matrix(spark):
+    values, names = np.random.default_rng(0).normal(size=(9, 40)), "abcdefghi"
+    table = FeatureTable(numbers(spark, **dict(zip(names, values))))
+    pairs = correlations.feature_correlations(table, tile_features=2, tile_rows=7).drop("abs_corr")
+    matrix = np.corrcoef(values)
+    assert_same(pairs, [(names[i], names[j], matrix[i, j]) for j in range(9) for i in range(j)])
+
+
+def test_trend_points_by_hand(spark):
+    rows = numbers(spark, x=[0, 1, 2], flat=[5, 5, 5], y=[1, 1, 4])
+    points = screening.trend_points(rows, ["x", "flat"], "y", "geoid").drop("geoid")
+    sloped = [("x", x, y, 1.5, 0.5, 0.5 + 1.5 * x) for x, y in [(0.0, 1.0), (1.0, 1.0), (2.0, 4.0)]]
+    assert_same(points, [*sloped, *(("flat", 5.0, y, None, None, None) for y in (1.0, 1.0, 4.0))])
+
+
 def test_inflation_gives_known_values_in_any_unit(spark):
     summary = moments(numbers(spark, a=np.multiply(X1, 1e-9), b=np.multiply(X2, 1e9)), ["a", "b"])
     assert variance_inflation(summary) == pytest.approx({"a": 5.577495, "b": 5.577495})
