@@ -16,19 +16,30 @@ def undelivered(sales: DataFrame) -> DataFrame:
     )
 
 
+def newest_records(records: DataFrame) -> DataFrame:
+    """For each delivered sale, the distinct records of the newest file that has it."""
+    newest = F.max(F.struct("delivered_at", "file_id"))["file_id"]
+    winners = splittable(records.groupBy("sale_id").agg(newest.alias("file_id")))
+    return records.distinct().join(winners, ["sale_id", "file_id"]).select(records.columns)
+
+
+def delivered_sales(stored: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of just the sales that ``records`` mention: as stored, and as they now stand.
+
+    Stored rows remember their file and compete with the new records, so files may be merged in any
+    order and any number of times.
+    """
+    before = stored.join(_ids(records), "sale_id", "left_semi")
+    return before, newest_records(before.where(F.col("file_id").isNotNull()).unionByName(records))
+
+
 def merge_sales(stored: DataFrame, records: DataFrame) -> DataFrame:
     """The sales table after a delivery: the newest file that has a sale supplies all its rows.
 
-    Stored rows remember their file and compete with the new records, so files may be merged in any
-    order and any number of times. Sales that no file mentions stay as they are, repeats included.
+    Sales that no file mentions stay as they are, repeats included.
     """
-    exported = F.col("file_id").isNull()
-    delivered = stored.where(~exported).unionByName(records)
-    newest = F.max(F.struct("delivered_at", "file_id"))["file_id"]
-    winners = splittable(delivered.groupBy("sale_id").agg(newest.alias("file_id")))
-    current = delivered.distinct().join(winners, ["sale_id", "file_id"])
-    untouched = stored.where(exported).join(winners, "sale_id", "left_anti")
-    return untouched.unionByName(current)
+    untouched = stored.join(_ids(records), "sale_id", "left_anti")
+    return untouched.unionByName(delivered_sales(stored, records)[1])
 
 
 def target_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -49,3 +60,7 @@ def apply_target_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
         *PLACE, F.col("sales_after").alias("sales")
     )
     return target.join(changes, PLACE, "left_anti").unionByName(upserts)
+
+
+def _ids(records: DataFrame) -> DataFrame:
+    return splittable(records.select("sale_id").distinct())

@@ -48,17 +48,23 @@ def sales_counts(
 
     Sales are counted per spelling first, so the lookup is joined to counts and not to records.
     """
-    keys = [*PLACE, "year"] if yearly else PLACE
-    spellings = (
-        judge_sales(sales.where(all_present(PLACE)), rules)
-        .where("valid")
-        .withColumn("year", F.year("closed_on"))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("sales"))
-    )
+    return aliased_counts(spelling_counts(sales, rules, yearly), aliases)
+
+
+def spelling_counts(
+    sales: DataFrame, rules: Rules = DEFAULT_RULES, yearly: bool = False
+) -> DataFrame:
+    """Valid ``sales`` per city as it is spelt and state, and year if asked."""
+    valid = judge_sales(sales.where(all_present(PLACE)), rules).where("valid")
+    keys = [*PLACE, F.year("closed_on").alias("year")] if yearly else PLACE
+    return valid.groupBy(*keys).agg(F.count("*").alias("sales"))
+
+
+def aliased_counts(spellings: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Any number of ``spelling_counts``, added up under the cities that they count towards."""
     return (
         apply_aliases(spellings, aliases)
-        .groupBy(*keys)
+        .groupBy(spellings.drop("sales").columns)
         .agg(F.sum("sales").alias("sales"), total("sales", "aliased").alias("aliased_sales"))
     )
 

@@ -1,7 +1,9 @@
 """The jobs that keep stored sales, counts and prices current as new files and loads arrive.
 
-The sales and price tables are partitioned, and a merge reads and rewrites only the partitions that
-it touches. It takes effect in one step, so a merge that is stopped leaves the old table readable.
+Corrections reach back to sales of any age, so they are not written into the large table ``sales``.
+They are added to the small ``sales_deliveries``, which takes precedence when the two are read.
+Prices are partitioned by year, and a load rewrites only the years that it touches. Every merge
+takes effect in one step, so one that is stopped leaves the old table readable.
 """
 
 from __future__ import annotations
@@ -11,15 +13,11 @@ from pyspark.sql import functions as F
 
 from platmark.operators import corrections, prices
 from platmark.operators.joins import join_null_safe, splittable
-from platmark.operators.sales import sales_target
+from platmark.operators.sales import aliased_counts, enough_sales, spelling_counts
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import materialize, together
 from platmark.sources import deliveries
-from platmark.sources.store import StoredTable, Workspace
-
-# Runs of consecutive sale ids share a partition, because a delivery mostly holds recent sales.
-_IDS_PER_RUN = 2**20
-_SALES_PARTITIONS = 1_024
+from platmark.sources.store import StoredTable, Workspace, stamp_of
 
 
 def ingest_deliveries(files: DataFrame, workspace: Workspace) -> DataFrame:
@@ -34,38 +32,53 @@ def ingest_deliveries(files: DataFrame, workspace: Workspace) -> DataFrame:
 
 
 def start_sales_table(sales: DataFrame, workspace: Workspace) -> None:
-    """Make a sales export the whole content of the stored table ``sales``."""
-    rows = corrections.undelivered(sales)
-    workspace["sales"].replace_partitions(rows, _sales_partition(), keep_others=False)
+    """Make a sales export the whole content of the stored sales."""
+    _start_over(corrections.undelivered(sales), workspace)
 
 
 def merge_deliveries(files: DataFrame, workspace: Workspace) -> None:
-    """Merge delivered files into ``sales`` and add their broken records to ``rejected_sales``.
+    """Merge delivered files into the stored sales; broken records go to ``rejected_sales``.
 
-    Merging a file again, or after a newer one, changes nothing.
+    Only the files are read and only their records are written. Merging a file again, or after a
+    newer one, changes nothing.
     """
     parsed = materialize(deliveries.parse_deliveries(files))
-    records = deliveries.good_records(parsed)
-    table, partition = workspace["sales"], _sales_partition()
+    records = deliveries.good_records(parsed).select(workspace["sales"].read().columns)
+    together(
+        workspace.spark,
+        lambda: workspace["sales_deliveries"].append(records, compact=corrections.newest_records),
+        lambda: _quarantine_records(parsed, workspace),
+    )
 
-    def merge() -> None:
-        stored = table.read(_touched(records, partition))
-        table.replace_partitions(corrections.merge_sales(stored, records), partition)
 
-    together(workspace.spark, merge, lambda: _quarantine_records(parsed, workspace))
+def fold_deliveries(workspace: Workspace) -> None:
+    """Rewrite ``sales`` with the deliveries in it. Run this at intervals; it changes no result."""
+    _start_over(corrections.merge_sales(*_sales_and_deliveries(workspace)), workspace)
 
 
 def stored_sales(workspace: Workspace) -> DataFrame:
-    """The current ``sales`` table in the columns of the export."""
-    return workspace["sales"].read().select(*deliveries.SALE_COLUMNS)
+    """The current sales in the columns of the export."""
+    return corrections.merge_sales(
+        *_sales_and_deliveries(workspace)
+    ).select(*deliveries.SALE_COLUMNS)
+
+
+def start_sales_target(
+    aliases: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Store the ``sales_target`` of the stored sales."""
+    return workspace["sales_target"].replace(_current_target(aliases, workspace, rules))
 
 
 def refresh_sales_target(
     aliases: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Bring the stored ``sales_target`` in line with ``sales``; store and return what changed."""
+    """Bring the stored ``sales_target`` in line with the sales; store and return what changed.
+
+    Only delivered sales are counted again: once negatively as they were, and once as they are.
+    """
     table = workspace["sales_target"]
-    before, after = table.read(), sales_target(stored_sales(workspace), aliases, rules)
+    before, after = table.read(), _current_target(aliases, workspace, rules)
     changes = workspace["sales_target_changes"].replace(corrections.target_changes(before, after))
     table.replace(corrections.apply_target_changes(before, changes))
     return changes
@@ -94,8 +107,29 @@ def stored_prices(workspace: Workspace) -> DataFrame:
     return workspace["prices"].read().drop("loaded_at")
 
 
-def _sales_partition() -> Column:
-    return F.expr(f"pmod(sale_id DIV {_IDS_PER_RUN}, {_SALES_PARTITIONS})")
+def _start_over(sales: DataFrame, workspace: Workspace) -> None:
+    stored = workspace["sales"].replace(sales)
+    if workspace["sales_deliveries"].latest():
+        workspace["sales_deliveries"].replace(stored.limit(0))
+
+
+def _sales_and_deliveries(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    sales, delivered = workspace["sales"].read(), workspace["sales_deliveries"]
+    return sales, delivered.read() if delivered.latest() else sales.limit(0)
+
+
+def _current_target(aliases: DataFrame, workspace: Workspace, rules: Rules) -> DataFrame:
+    """``sales`` is counted once for each of its versions and set of rules, without the minimum."""
+    sales, delivered = _sales_and_deliveries(workspace)
+    counts = workspace["sales_by_spelling"]
+    basis = {"sales_version": workspace["sales"].latest().number, "rules": stamp_of(rules)}
+    if not counts.latest() or counts.report != basis:
+        counts.replace(spelling_counts(sales, rules), basis)
+    old, new = (
+        spelling_counts(rows, rules) for rows in corrections.delivered_sales(sales, delivered)
+    )
+    signed = counts.read().union(new).union(old.withColumn("sales", -F.col("sales")))
+    return enough_sales(aliased_counts(signed, aliases).where("sales > 0"), rules)
 
 
 def _touched(rows: DataFrame, partition: Column) -> list[int]:

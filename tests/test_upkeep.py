@@ -5,13 +5,12 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from platmark.operators import corrections
-from platmark.operators.sales import sales_target
+from platmark import Rules, cli
+from platmark.operators.sales import sales_target, spelling_counts
 from platmark.plans import upkeep
+from platmark.sources.deliveries import good_records
 from tests.helpers import assert_same, table
 
-FAR_ID = 10**17
-
 
 def delivery(file_id, day, *records):
     content = "\n".join(["header", *records]).encode()
@@ -45,20 +44,45 @@ def test_the_newest_file_wins_in_any_order(spark, workspace, batches):
     assert_same(workspace["rejected_sales"].read(), [(9, "field count", "broken")])
 
 
-def test_a_merge_leaves_other_partitions_alone(spark, workspace):
-    upkeep.start_sales_table(export(spark, (1, "a"), (FAR_ID, "far"), (None, "no id")), workspace)
-    before = set(workspace["sales"].folders())
+def test_one_correction_neither_rewrites_nor_recounts_the_export(spark, workspace, monkeypatch):
+    aliases, counted = table(spark, "city_aliases"), []
+    upkeep.start_sales_table(export(spark, *enumerate(["Elm"] * 50), (None, "Elm")), workspace)
+    upkeep.start_sales_target(aliases, workspace)
+    before = workspace["sales"].folders()
+
+    def counting(sales, rules):
+        counted.append(sales.count())
+        return spelling_counts(sales, rules)
+
+    monkeypatch.setattr(upkeep, "spelling_counts", counting)
     upkeep.merge_deliveries(table(spark, "sale_files", FILES[1]), workspace)
-    assert len(before & set(workspace["sales"].folders())) == 2
-    assert upkeep.stored_sales(workspace).count() == 3
+    assert_same(upkeep.refresh_sales_target(aliases, workspace), [("Elm", "OR", 51, 50, "changed")])
+    assert workspace["sales"].folders() == before and counted == [1, 1]
+    assert workspace["sales_deliveries"].read().count() == 1
+
+
+def test_folding_changes_nothing_and_an_older_file_still_loses(spark, workspace):
+    aliases, rules = table(spark, "city_aliases"), Rules(min_sales=1)
+    upkeep.start_sales_table(export(spark, (1, "a"), (2, "c")), workspace)
+    upkeep.start_sales_target(aliases, workspace, rules)
+    upkeep.merge_deliveries(table(spark, "sale_files", FILES[2]), workspace)
+    cli.main(["fold", "--output", workspace.path])
+    assert workspace["sales_deliveries"].read().isEmpty()
+    upkeep.merge_deliveries(table(spark, "sale_files", FILES[0]), workspace)
+    expected = [(1, "wins"), (1, None), (2, "c"), (3, "new")]
+    assert_same(upkeep.stored_sales(workspace).select("sale_id", "city"), expected)
+    upkeep.refresh_sales_target(aliases, workspace, rules)
+    assert_same(
+        workspace["sales_target"].read(), [(city, "OR", 1) for city in ("wins", "c", "new")]
+    )
 
 
 def test_a_stopped_merge_leaves_the_old_table(spark, workspace, monkeypatch):
-    def failing(stored, _):
-        return stored.withColumn("city", F.raise_error("stopped").cast("string"))
+    def failing(parsed):
+        return good_records(parsed).withColumn("city", F.raise_error("stopped").cast("string"))
 
     upkeep.start_sales_table(export(spark, (1, "a")), workspace)
-    monkeypatch.setattr(corrections, "merge_sales", failing)
+    monkeypatch.setattr(upkeep.deliveries, "good_records", failing)
     with pytest.raises(Exception, match="stopped"):
         upkeep.merge_deliveries(table(spark, "sale_files", *FILES), workspace)
     assert_same(upkeep.stored_sales(workspace), export(spark, (1, "a")))
