@@ -93,6 +93,11 @@ def zoning_census(parcels: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
+def finite_measures(parcels: DataFrame) -> DataFrame:
+    """The parcels with null in place of a measure that is NaN or infinite."""
+    return parcels.withColumns({name: finite(F.col(name)) for name in PARCEL_MEASURES})
+
+
 def _residential_land(parcels: DataFrame, rules: Rules) -> DataFrame:
     # Local zoning codes trail off into comments; only their start is comparable between counties.
     zone = F.substring(remove(F.col("zoning"), "-"), 1, 2)
@@ -104,9 +109,5 @@ def _residential_land(parcels: DataFrame, rules: Rules) -> DataFrame:
 
 def _residential_lots(parcels: DataFrame, rules: Rules) -> DataFrame:
     zoned_for_homes = F.col("zoning").isNull() | F.col("zone").isin(*rules.zones)
-    measures = {name: finite(F.col(name)) for name in PARCEL_MEASURES}
-    return (
-        _residential_land(parcels, rules)
-        .where(zoned_for_homes & F.col("city").isNotNull())
-        .withColumns({"name": match_name(rules.parcel_name_repairs), **measures})
-    )
+    lots = _residential_land(parcels, rules).where(zoned_for_homes & F.col("city").isNotNull())
+    return finite_measures(lots).withColumn("name", match_name(rules.parcel_name_repairs))

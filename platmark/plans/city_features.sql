@@ -1,5 +1,6 @@
 -- The city feature table in Spark SQL, for analysts who would rather edit a query than Python.
--- Run it with plans.feature_sql.city_features, which binds the tables, code lists and dates.
+-- Run it with plans.feature_sql.city_features, which binds the tables, code lists and dates,
+-- and marks each parcel as a small_lot or not.
 
 WITH Cities AS (
     SELECT
@@ -11,7 +12,7 @@ WITH Cities AS (
         ) AS county,
         state
     FROM IDENTIFIER(:geo)
-    WHERE geolevel = :city_level AND array_contains(:states, state)
+    WHERE geolevel = :city_level AND state IN (:states)
 ),
 
 -- NaN sorts above infinity, so "x < infinity" also rules out NaN.
@@ -28,12 +29,12 @@ Lots AS (
         ) AS measures,
         (assessedimprovementvalue > 0 AND assessedimprovementvalue < double('inf'))
             OR (marketvalueimprovement > 0 AND marketvalueimprovement < double('inf')) AS improved,
-        lotsizesquarefeet <= 10890 AND lotsizesquarefeet > double('-inf') AS small
+        small_lot AS small
     FROM IDENTIFIER(:parcels)
     WHERE city IS NOT NULL
-        AND array_contains(:states, stateorprovince)
-        AND array_contains(:land_uses, standardizedlandusecode)
-        AND (zoning IS NULL OR array_contains(:zones, substring(replace(zoning, '-', ''), 1, 2)))
+        AND stateorprovince IN (:states)
+        AND standardizedlandusecode IN (:land_uses)
+        AND (zoning IS NULL OR substring(replace(zoning, '-', ''), 1, 2) IN (:zones))
 ),
 
 LotCounts AS (
@@ -42,25 +43,14 @@ LotCounts AS (
     GROUP BY name, state
 ),
 
--- median() holds all lots of a city in one task, so the largest cities are kept from it. The limit
--- bounds the broadcast and changes no result: a city beyond it has under 0.001% of the lots.
-Crowded AS (
-    SELECT name, state
-    FROM LotCounts
-    WHERE lots > :max_group_rows
-    ORDER BY lots DESC, name, state
-    LIMIT 100000
-),
-
--- The values of the others are counted in bands about 0.1% wide, and only the one or two bands at
--- the halfway point are sorted.
+-- median() would hold all lots of a city in one task. So values are counted in bands about 0.1% wide,
+-- and only the one or two bands at the halfway point are sorted.
 LotValues AS (
-    SELECT /*+ BROADCAST(Crowded) */
-        name, state, slot, floor(asinh(value) * 1024) AS band, value, count(*) AS copies
-    FROM Lots LEFT SEMI JOIN Crowded USING (name, state)
+    SELECT name, state, slot, nvl(floor(asinh(value) * 1024), 0) AS band, value, count(*) AS copies
+    FROM Lots
     LATERAL VIEW posexplode(measures) AS slot, value
     WHERE value IS NOT NULL
-    GROUP BY name, state, slot, band, value
+    GROUP BY name, state, slot, value
 ),
 
 Bands AS (
@@ -81,7 +71,7 @@ MiddleValues AS (
     WHERE half BETWEEN below AND below + size
 ),
 
-CrowdedMedians AS (
+Medians AS (
     SELECT name, state, slot, median(value) AS value
     FROM MiddleValues
     WHERE half BETWEEN reached - copies AND reached
@@ -89,21 +79,9 @@ CrowdedMedians AS (
 ),
 
 LotMedians AS (
-    SELECT
-        name,
-        state,
-        median(measures[0]) AS AssessedLandValue,
-        median(measures[1]) AS MarketLandValue,
-        median(measures[2]) AS TotalMarketValue,
-        median(measures[3]) AS Tax,
-        median(measures[4]) AS MedLotSize
-    FROM (
-        SELECT /*+ BROADCAST(Crowded), REPARTITION(name, state) */ name, state, measures
-        FROM Lots LEFT ANTI JOIN Crowded USING (name, state)
-    )
-    GROUP BY name, state
-    UNION ALL
-    SELECT * FROM CrowdedMedians PIVOT (max(value) FOR slot IN (0, 1, 2, 3, 4))
+    SELECT * FROM Medians PIVOT (max(value) FOR slot IN (
+        0 AS AssessedLandValue, 1 AS MarketLandValue, 2 AS TotalMarketValue, 3 AS Tax, 4 AS MedLotSize
+    ))
 ),
 
 Land AS (
@@ -119,7 +97,7 @@ NewHomes AS (
         AND permitstatus = :permit_status
         AND class = :permit_class
         AND type = :permit_type
-        AND array_contains(:states, state)
+        AND state IN (:states)
 ),
 
 Competition AS (
@@ -143,7 +121,7 @@ Prices AS (
 Census AS (
     SELECT *, double(population) - population2010 AS newcomers
     FROM IDENTIFIER(:demographics)
-    WHERE geolevel = :city_level AND array_contains(:states, state)
+    WHERE geolevel = :city_level AND state IN (:states)
 )
 
 SELECT

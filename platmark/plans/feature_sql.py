@@ -5,8 +5,9 @@ from __future__ import annotations
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from platmark.operators.medians import MAX_GROUP_ROWS
+from platmark.operators.parcels import finite_measures
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.sources.sql_file import run_sql_file
 from platmark.sources.tables import MARKET_TABLES, Sources
@@ -15,15 +16,9 @@ CITY_FEATURES_SQL = Path(__file__).with_name("city_features.sql")
 
 
 def city_features(
-    sources: Sources,
-    rules: Rules = DEFAULT_RULES,
-    path: str | Path = CITY_FEATURES_SQL,
-    max_group_rows: int = MAX_GROUP_ROWS,
+    sources: Sources, rules: Rules = DEFAULT_RULES, path: str | Path = CITY_FEATURES_SQL
 ) -> DataFrame:
-    """Run the statement over the checked market tables, with the rules as its parameters.
-
-    What makes a lot small is a condition, not a value, so the file states it itself.
-    """
+    """Run the statement over the checked market tables, with the rules as its parameters."""
     sources.check(*MARKET_TABLES)
     parameters = {
         "states": rules.states,
@@ -39,7 +34,8 @@ def city_features(
         "permit_type": rules.permit_type,
         "price_past": rules.price_past,
         "price_now": rules.price_now,
-        "max_group_rows": max_group_rows,
     }
     tables = {name: sources[name] for name in MARKET_TABLES}
+    small_lot = F.expr(rules.small_lot)
+    tables["parcels"] = finite_measures(tables["parcels"]).withColumn("small_lot", small_lot)
     return run_sql_file(sources.spark, path, parameters, tables)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from platmark.functions.columns import lowercase_columns
 
+_IN_LIST = re.compile(r"\bIN\s*\(\s*:(\w+)\s*\)", re.IGNORECASE)
+
 
 def run_sql_file(
     spark: SparkSession,
@@ -22,12 +25,24 @@ def run_sql_file(
 ) -> DataFrame:
     """Run the Spark SQL statement in a file and lower-case the result's column names.
 
-    The statement refers to a parameter as ``:name``; lists arrive as arrays and dicts as maps. It
-    may name tables directly, or as ``IDENTIFIER(:name)`` for an entry of ``tables``, which is a
+    The statement refers to a parameter as ``:name``. Dicts arrive as maps and lists as arrays,
+    except in ``IN (:name)``, which gets a marker per value so that it can be pushed to the scan.
+    It may name tables directly, or as ``IDENTIFIER(:name)`` for an entry of ``tables``, which is a
     plain or qualified table name or a DataFrame. Spark binds the values, so none needs escaping.
     """
-    statement = Path(path).read_text(encoding="utf-8-sig")
-    arguments = {name: _as_argument(value) for name, value in (parameters or {}).items()}
+    parameters = parameters or {}
+    arguments = {name: _as_argument(value) for name, value in parameters.items()}
+
+    def spread(found: re.Match) -> str:
+        values = parameters.get(found[1])
+        if not isinstance(values, list | tuple):
+            return found[0]
+        markers = {f"{found[1]}__{number}": value for number, value in enumerate(values)}
+        arguments.update(markers)
+        listed = ", ".join(f":{name}" for name in markers) or "SELECT NULL WHERE false"
+        return f"IN ({listed})"
+
+    statement = _IN_LIST.sub(spread, Path(path).read_text(encoding="utf-8-sig"))
     with ExitStack() as views:
         for name, table in (tables or {}).items():
             arguments[name] = table if isinstance(table, str) else views.enter_context(_view(table))
