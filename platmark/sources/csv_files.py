@@ -1,23 +1,31 @@
-"""CSV files with standard quoting: the sales export, hand-kept lookups and feature tables."""
+"""CSV files with standard quoting: exports, hand-kept lookups and feature tables.
+
+A loader takes a file, a folder or a list of either, and reads every file by its own header.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from platmark.functions.columns import unambiguous
-from platmark.functions.text import drop_undecodable
-from platmark.sources.schemas import SCHEMAS, SchemaError
-
-Paths = str | list[str]
+from platmark.functions.text import drop_undecodable, sql_name
+from platmark.sources.headers import Header, Paths, files_by_header
+from platmark.sources.household_layout import attributes
+from platmark.sources.schemas import SCHEMAS, Schema, SchemaError
 
 # Quotes are escaped by doubling and spaces are data. Spark's defaults differ on both.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_TYPES = {"string": StringType(), "double": DoubleType()}
+_TYPES = {"string": StringType(), "double": DoubleType(), "bigint": LongType()}
+_USUAL_MAX_COLUMNS = 20_480
+_EXTRACT_KEYS = dict.fromkeys(("geoid", "city", "county", "state"), "string") | {
+    "household_id": "bigint"
+}
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -26,73 +34,117 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: Paths, schema: StructType | str, multiline: bool = True
+    spark: SparkSession, path: Paths, schema: StructType, multiline: bool = True
 ) -> DataFrame:
     """Read by position under a header. Empty fields are null, and a malformed record is an error.
 
     ``multiline`` allows line breaks inside quotes, at the price of one task per file.
     """
     reader = spark.read.options(**DIALECT, header=True, mode="FAILFAST", multiLine=multiline)
-    return reader.schema(schema).csv(path)
-
-
-def read_header(spark: SparkSession, path: Paths) -> list[str]:
-    """The column names exactly as written, which Spark's own header handling would alter."""
-    first = spark.read.options(**DIALECT, multiLine=True).csv(path).first()
-    return [name or "" for name in first or ()]
+    return reader.csv(path, schema, maxColumns=max(2 * len(schema), _USUAL_MAX_COLUMNS))
 
 
 def read_presence(spark: SparkSession, path: Paths) -> DataFrame:
     """The builder presence list. Its header changes with its keeper, so columns go by position."""
-    schema = SCHEMAS["presence"]
-    header = read_header(spark, path)
-    if len(header) != len(schema):
-        raise SchemaError(f"presence: expected {len(schema)} columns, found {header}")
-    rows = read_csv(spark, path, _under_header(header, schema.values())).toDF(*schema)
+    schema, parts = SCHEMAS["presence"], []
+    for header, files in files_by_header(spark, path).items():
+        if len(header) != len(schema):
+            raise SchemaError(f"presence: expected {len(schema)} columns, found {list(header)}")
+        parts.append(read_csv(spark, files, _under_header(header, schema.values())).toDF(*schema))
+    rows = reduce(DataFrame.union, parts)
     return rows.withColumn("builderfootprint", F.nanvl("builderfootprint", F.lit(None)))
 
 
 def read_aliases(spark: SparkSession, path: Paths) -> DataFrame:
     """The lookup of city spellings and satellite towns."""
-    return _read_named(spark, path, "city_aliases", multiline=True)
+    return _read_text(spark, path, "city_aliases", multiline=True)
 
 
 def read_sales_export(spark: SparkSession, path: Paths, multiline: bool = True) -> DataFrame:
     """A sales export, with or without ids. Undecodable bytes are dropped and their rows kept.
 
-    If no field holds a line break, turn ``multiline`` off and large files are read in parallel.
+    An id that is no whole number is null, and its text is in the extra column ``bad_id``. If no
+    field holds a line break, turn ``multiline`` off and large files are read in parallel.
     """
-    return _read_named(spark, path, "home_sales", multiline, optional=("sale_id",))
+    rows = _read_text(spark, path, "home_sales", multiline, optional=("sale_id",))
+    number = F.col("sale_id").try_cast("bigint")
+    return rows.withColumns(
+        {"sale_id": number, "bad_id": F.when(number.isNull(), F.col("sale_id"))}
+    )
 
 
-def read_feature_csv(spark: SparkSession, path: Paths, key: str = "geoid") -> DataFrame:
-    """A feature table: its key as text, so leading zeros survive, and all else as numbers."""
-    header = read_header(spark, path)
-    if key not in header:
-        raise SchemaError(f"feature table: {key} is missing")
-    schema = _under_header(header, ("string" if name == key else "double" for name in header))
-    multiline = any("\n" in name or "\r" in name for name in header)
-    return read_csv(spark, path, schema, multiline).toDF(*header)
+def read_household_extract(
+    spark: SparkSession, path: Paths, interests: Iterable[str] | None = None, multiline: bool = True
+) -> DataFrame:
+    """The ``household_records`` extract. A missing column or a non-numeric amount is an error.
+
+    Every file must have the ``interests``, which by default are all that any file has. Text stays
+    exactly as written, even where it looks like a number or a truth value.
+    """
+    groups = files_by_header(spark, path)
+    if interests is None:
+        interests = dict.fromkeys(_plain(name) for header in groups for name in header)
+    layout = attributes(name for name in interests if name not in _EXTRACT_KEYS)
+    types = {item.name: "string" if item.type == "string" else "bigint" for item in layout}
+    return _read_named(spark, groups, "households", _EXTRACT_KEYS | types, multiline)
 
 
-def _under_header(header: list[str], types: Iterable[str]) -> StructType:
+def read_feature_csv(spark: SparkSession, path: Paths, key: str = "geoid") -> DataFrame:
+    """A feature table: its key as text, so leading zeros survive, and all else as numbers."""
+    groups, parts = files_by_header(spark, path), []
+    first = next(iter(groups))
+    for header, files in groups.items():
+        if key not in header:
+            raise SchemaError(f"feature table: {key} is missing")
+        if sorted(header) != sorted(first):
+            raise SchemaError(f"feature table: only some files have {set(header) ^ set(first)}")
+        schema = _under_header(header, ("string" if name == key else "double" for name in header))
+        rows = read_csv(spark, files, schema, any("\n" in name or "\r" in name for name in header))
+        if header != first:
+            stored = dict(zip(header, schema.names, strict=True))
+            rows = rows.selectExpr(*(sql_name(stored[name]) for name in first))
+        parts.append(rows)
+    return reduce(DataFrame.union, parts).toDF(*first)
+
+
+def _under_header(header: Sequence[str], types: Iterable[str]) -> StructType:
     fields = zip(unambiguous(header), types)
     return StructType([StructField(name, _TYPES[declared]) for name, declared in fields])
 
 
+def _plain(name: str) -> str:
+    """``Closed Date`` stands for ``closed_date``."""
+    return name.strip().lower().replace(" ", "_")
+
+
 def _read_named(
-    spark: SparkSession, path: Paths, table: str, multiline: bool, optional: tuple[str, ...] = ()
+    spark: SparkSession,
+    groups: dict[Header, Paths],
+    table: str,
+    schema: Schema,
+    multiline: bool,
+    optional: Collection[str] = (),
+) -> DataFrame:
+    """Pick the columns of ``schema`` from each group of files by header name."""
+    parts = []
+    for header, files in groups.items():
+        names = list(map(_plain, header))
+        missing = [column for column in schema if column not in (*names, *optional)]
+        if missing:
+            raise SchemaError(f"{table}: {', '.join(missing)} missing from the header {header}")
+        stored = _under_header(header, (schema.get(name, "string") for name in names))
+        rows = read_csv(spark, files, stored, multiline).toDF(*unambiguous(names))
+        columns = (
+            sql_name(c) if c in names else f"CAST(NULL AS {schema[c]}) AS {c}" for c in schema
+        )
+        parts.append(rows.selectExpr(*columns))
+    return reduce(DataFrame.union, parts)
+
+
+def _read_text(
+    spark: SparkSession, path: Paths, table: str, multiline: bool, optional: Collection[str] = ()
 ) -> DataFrame:
-    """Pick a table's columns by header name, where ``Closed Date`` stands for ``closed_date``."""
-    header = read_header(spark, path)
-    names = [name.strip().lower().replace(" ", "_") for name in header]
-    missing = [column for column in SCHEMAS[table] if column not in (*names, *optional)]
-    if missing:
-        raise SchemaError(f"{table}: {', '.join(missing)} missing from the header {header}")
-    text = _under_header(header, ["string"] * len(header))
-    rows = read_csv(spark, path, text, multiline).toDF(*unambiguous(names))
-    columns = []
-    for column, declared in SCHEMAS[table].items():
-        value = drop_undecodable(F.col(column)) if column in names else F.lit("")
-        columns.append(F.nullif(value, F.lit("")).cast(declared).alias(column))
-    return rows.select(*columns)
+    """A table's columns as text without undecodable bytes; what is then empty is null."""
+    text = dict.fromkeys(SCHEMAS[table], "string")
+    rows = _read_named(spark, files_by_header(spark, path), table, text, multiline, optional)
+    return rows.withColumns({c: F.nullif(drop_undecodable(F.col(c)), F.lit("")) for c in text})

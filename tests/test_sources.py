@@ -1,5 +1,6 @@
 """Schemas, CSV files and SQL files."""
 
+import gzip
 from datetime import date
 from decimal import Decimal
 
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 
 from platmark import Rules, Sources
 from platmark.operators.market import market_features
+from platmark.plans import imports
 from platmark.plans.feature_sql import city_features
-from platmark.runtime import cached, small_table
+from platmark.runtime import cached, configured, small_table
 from platmark.sources import csv_files
+from platmark.sources.household_layout import attributes
 from platmark.sources.schemas import SCHEMAS, SchemaError, conform
 from platmark.sources.sql_file import run_sql_file
 from tests.helpers import assert_same, table
@@ -65,6 +68,11 @@ def test_sql_file_binds_values_and_lowers_names(spark, file):
     assert_same(result, [(date(2020, 1, 2), "'; DROP")])
 
 
+def test_sql_file_spreads_a_list_in_an_in_clause(spark, file):
+    statement = file(b"SELECT id, size(:some) FROM range(5) WHERE id in (:some) OR id IN (:none)")
+    assert_same(run_sql_file(spark, statement, {"some": [1, 3], "none": ()}), [(1, 2), (3, 2)])
+
+
 def test_sql_file_leaves_no_view_behind_and_keeps_a_cached_table(spark, file):
     views, statement = spark.catalog.listTables(), file(b"SELECT sum(id) FROM IDENTIFIER(:t)")
     with cached(spark.range(3)) as rows:
@@ -77,10 +85,10 @@ def test_sql_file_leaves_no_view_behind_and_keeps_a_cached_table(spark, file):
 def test_sql_file_and_operators_agree_under_other_rules(spark, spoilt_dir):
     rules = Rules(
         states=("OR", "NV"), county_overrides={}, parcel_name_repairs={}, zones=("R1", "A"),
-        permit_status="Pending", price_past=date(2021, 1, 31),
+        permit_status="Pending", price_past=date(2021, 1, 31), small_lot="lotsizeacres < 1",
     )
     sources = Sources.from_folder(spark, spoilt_dir)
-    assert_same(city_features(sources, rules, max_group_rows=8), market_features(sources, rules))
+    assert_same(city_features(sources, rules), market_features(sources, rules))
 
 
 def test_presence_columns_go_by_position(spark, file):
@@ -100,15 +108,67 @@ def test_presence_needs_a_numeric_footprint(spark, file):
         csv_files.read_presence(spark, file(b"a,b,c,d\nOR,Ash,Elm,yes\n")).collect()
 
 
-def test_sales_export_survives_bad_bytes_and_needs_no_ids(spark, file):
-    # A made-up export with a byte-order mark and two deliberately broken bytes.
-    header = b"\xef\xbb\xbfStatus,Lot,Type,Closed Date,STATE,city\n"
+def test_sales_export_survives_bad_bytes_and_needs_no_ids(workspace, file):
+    # A made-up export with a byte-order mark and three deliberately broken bytes.
+    header = b"\xef\xbb\xbfStatus,Lot,Type,Closed Date,STATE,ci\xffty\n"
     content = header + b"\xff,7,Regular,TBD,OR,Oak\xffton"
-    sales = csv_files.read_sales_export(spark, file(content))
+    sales = imports.import_sales_export(file(content), workspace)
     assert sales.dtypes == list(SCHEMAS["home_sales"].items())
     assert_same(sales, [(None, None, "Regular", "TBD", "Oakton", "OR")])
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path, file):
+    folder = tmp_path / "lookups 1%"
+    folder.mkdir()
+    (folder / "a [1].csv").write_bytes(b"city,state,city_alt\nElm,OR,Oak\n")
+    (folder / "b.csv.gz").write_bytes(gzip.compress(b"state,City,city_alt\nWA,Ash,Fir\n"))
+    (folder / "empty.csv").touch()
+    expected = [("Elm", "OR", "Oak"), ("Ash", "WA", "Fir")]
+    assert_same(csv_files.read_aliases(spark, str(folder)), expected)
+
+    first, second = file(b"geoid,x_a,x_A\n01,1,2\n"), file(b"x_A,x_a,geoid\n4,3,02\n")
+    assert_same(csv_files.read_feature_csv(spark, [first, second]), [("01", 1, 2), ("02", 3, 4)])
+    with pytest.raises(SchemaError, match="only some files have"):
+        csv_files.read_feature_csv(spark, [first, file(b"geoid,x_a\n03,1\n")])
+
+
+def test_an_id_that_is_no_number_is_quarantined(workspace, file):
+    first = file(b"Sale ID,Status,Type,Closed Date,City,State\n1,s,t,,Elm,OR\nn/a,s,t,,Oak,OR\n")
+    second = file(b"Type,Status,Sale ID,Closed Date,City,State\nt,s,,,Ash,OR\n")
+    for _ in range(2):
+        sales = imports.import_sales_export([first, second], workspace)
+    assert_same(sales, [(1, "s", "t", None, "Elm", "OR"), (None, "s", "t", None, "Ash", "OR")])
+    assert_same(workspace["rejected_export_rows"].read().select("bad_id", "city"), [("n/a", "Oak")])
+    assert workspace["sales_export"].latest().number == 1
+
+
+def test_an_export_without_line_breaks_is_read_in_several_tasks(spark, file):
+    export = file(b"Status,Type,Closed Date,City,State\n" + b"s,t,,Elm,OR\n" * 1_000)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        rows = csv_files.read_sales_export(spark, export, multiline=False)
+        tasks = rows.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 3 and sum(count for _, count in tasks) == 1_000
+
+
+def test_household_extract_keeps_text_and_drops_incomplete_rows(workspace, file):
+    def extract(*rows, without=None):
+        names = [name for name in whole if name != without][:: 1 if len(rows) > 1 else -1]
+        lines = [map(str.upper, names), *([(whole | row)[name] for name in names] for row in rows)]
+        return file("\n".join(map(",".join, lines)).encode())
+
+    whole = {"geoid": "007", "city": "", "county": "", "state": "", "household_id": "1"}
+    whole |= {item.name: "1" for item in attributes(["gardening"])}
+    first = extract({"gardening": '" é, ""x"" "'}, {"soho": '""'}, {"networth": ""})
+    rows = imports.import_household_extract([first, extract({"gardening": "NA"})], workspace)
+    ends = rows.selectExpr("geoid", "networth", "categories[0]", "element_at(categories, -1)")
+    assert_same(ends, [("007", 1, "1", ' é, "x" '), ("007", 1, "1", "NA")])
+    assert workspace["complete_households"].report == {"rows_read": 4, "rows_dropped": 2}
+    with pytest.raises(SchemaError, match="gardening missing"):
+        imports.import_household_extract([first, extract({}, without="gardening")], workspace)
+    with pytest.raises(Exception, match="MALFORMED_RECORD_IN_PARSING"):
+        imports.import_household_extract(extract({"networth": "much", "soho": ""}), workspace)
+
+
 def test_alias_file_needs_its_columns(spark, file):
     aliases = csv_files.read_aliases(spark, file(b"city,state,city_alt\r\nElm,OR,\r\nA,ID,B\r\n"))
     assert_same(aliases, [("Elm", "OR", None), ("A", "ID", "B")])
