@@ -12,9 +12,12 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from platmark.models.forest import DEFAULT_FOREST, ForestSettings
+from platmark.models.forest import DEFAULT_FOREST, SPLIT_FEATURES, ForestSettings
+from platmark.plans import imports, scenarios, scoring, upkeep
+from platmark.plans.dataset import Models, stored_list
 from platmark.plans.study import STAGES, run_study
 from platmark.queries.catalog import all_queries
+from platmark.queries.inputs import Setup
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import session_builder
 from platmark.sources import csv_files
@@ -47,10 +50,15 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--output", required=True, help=_OUTPUT_HELP)
     for table in ("sales", "aliases", "presence"):
         study.add_argument(f"--{table}-csv", help=f"CSV file to use in place of the {table} table")
+    study.add_argument(
+        "--single-line",
+        action="store_true",
+        help="no field of the sales CSV holds a line break, so a large file is read in parallel",
+    )
     study.add_argument("--rules", type=Path, help=_RULES_HELP)
     study.add_argument("--sales-from", type=date.fromisoformat, help="earliest closing date")
     study.add_argument("--min-sales", type=int, help="fewest sales of a modelled city")
-    study.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
+    _add_model_options(study)
     study.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
     study.add_argument("--edition", default="", help="name of the inputs; a new one rebuilds all")
 
@@ -59,9 +67,26 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", help="run a ready-made query and store its result")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--input", required=True, help=_INPUT_HELP)
+    query.add_argument("--input", help=_INPUT_HELP)
+    query.add_argument("--study", help="folder of a finished study, whose tables and split to use")
     query.add_argument("--output", required=True, help=_OUTPUT_HELP)
     query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    query.add_argument("--rules", type=Path, help=_RULES_HELP)
+    _add_model_options(query)
+
+    variants = commands.add_parser("scenarios", help="run the linear study under several rules")
+    variants.set_defaults(run=_scenarios)
+    variants.add_argument(
+        "settings", type=Path, help="TOML file with a table of rules per scenario"
+    )
+    variants.add_argument("--input", required=True, help=_INPUT_HELP)
+    variants.add_argument("--output", required=True, help=_OUTPUT_HELP)
+
+    score = commands.add_parser("score", help="score all cities with the models saved in a study")
+    score.set_defaults(run=_score)
+    score.add_argument("--input", required=True, help=_INPUT_HELP)
+    score.add_argument("--output", required=True, help=_OUTPUT_HELP)
+    score.add_argument("--rules", type=Path, help=_RULES_HELP)
 
     stream = commands.add_parser("stream", help="keep a table current from a landing folder")
     stream.set_defaults(run=_stream)
@@ -71,6 +96,15 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help=_OUTPUT_HELP)
     stream.add_argument("--rules", type=Path, help=_RULES_HELP)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    stream.add_argument(
+        "--state-partitions", type=int, help="of price_growth; its first run decides"
+    )
+
+    fold = commands.add_parser(
+        "fold", help="rewrite the stored sales with their deliveries in them"
+    )
+    fold.set_defaults(run=_fold)
+    fold.add_argument("--output", required=True, help=_OUTPUT_HELP)
 
     show = commands.add_parser("show", help="print the first rows and the report of a stored table")
     show.set_defaults(run=_show)
@@ -80,6 +114,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_model_options(command: argparse.ArgumentParser) -> None:
+    for model in ("linear", "forest"):
+        command.add_argument(
+            f"--{model}-features",
+            nargs="+",
+            metavar="NAME",
+            help="features of this model, or @table for a list that the study has stored",
+        )
+    command.add_argument("--trees", type=int, default=DEFAULT_FOREST.trees)
+    command.add_argument("--max-depth", type=int, default=DEFAULT_FOREST.max_depth)
+    command.add_argument("--split-features", choices=SPLIT_FEATURES, default="all")
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
@@ -88,6 +135,18 @@ def _rules(options: argparse.Namespace) -> Rules:
     return Rules.from_toml(options.rules.read_text("utf-8")) if options.rules else DEFAULT_RULES
 
 
+def _models(options: argparse.Namespace, study: str) -> Models:
+    def listed(names: list[str]) -> list[str]:
+        stored = names[0].startswith("@")
+        return stored_list(Workspace(_session(), study), names[0][1:]) if stored else names
+
+    lists = {name: getattr(options, name) for name in ("linear_features", "forest_features")}
+    forest = ForestSettings(
+        options.trees, max_depth=options.max_depth, split_features=options.split_features
+    )
+    return Models(forest=forest, **{name: listed(names) for name, names in lists.items() if names})
+
+
 def _study(options: argparse.Namespace) -> None:
     spark = _session()
     if options.input:
@@ -95,18 +154,22 @@ def _study(options: argparse.Namespace) -> None:
     else:
         sources = Sources.from_catalog(spark, options.namespace)
     files = {
-        "home_sales": (csv_files.read_sales_export, options.sales_csv),
         "city_aliases": (csv_files.read_aliases, options.aliases_csv),
         "presence": (csv_files.read_presence, options.presence_csv),
     }
     loaded = {name: read(spark, path) for name, (read, path) in files.items() if path}
+    if options.sales_csv:
+        workspace = Workspace(spark, options.output)
+        loaded["home_sales"] = imports.import_sales_export(
+            options.sales_csv, workspace, not options.single_line, options.edition
+        )
     flags = {"sales_from": options.sales_from, "min_sales": options.min_sales}
     rules = replace(_rules(options), **{name: to for name, to in flags.items() if to is not None})
     run_study(
         sources.replacing(**loaded),
         options.output,
         rules,
-        ForestSettings(trees=options.trees),
+        _models(options, options.output),
         options.stop_after,
         options.edition,
     ).show(truncate=False)
@@ -118,15 +181,37 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
+    if not (options.input or options.study):
+        raise SystemExit("platmark query: give --input, --study or both")
     spark = _session()
-    result = all_queries()[options.name](spark, options.input)
+    setup = Setup(_rules(options), _models(options, options.study or options.output), options.study)
+    result = all_queries()[options.name](spark, options.input or options.study, setup)
     Workspace(spark, options.output)[options.name].replace(result, format=options.format).show()
 
 
+def _scenarios(options: argparse.Namespace) -> None:
+    spark = _session()
+    sources = Sources.from_folder(spark, options.input)
+    chosen = scenarios.read_scenarios(options.settings)
+    findings = scenarios.run_scenarios(sources, f"{options.output}/scenarios", chosen)
+    Workspace(spark, options.output)["study_scenarios"].replace(findings).show()
+
+
+def _score(options: argparse.Namespace) -> None:
+    spark = _session()
+    sources, workspace = Sources.from_folder(spark, options.input), Workspace(spark, options.output)
+    scoring.score_cities(sources, workspace, _rules(options)).show()
+
+
+def _fold(options: argparse.Namespace) -> None:
+    upkeep.fold_deliveries(Workspace(_session(), options.output))
+
+
 def _stream(options: argparse.Namespace) -> None:
     spark = _session()
     sources, workspace = Sources.from_folder(spark, options.input), Workspace(spark, options.output)
-    job = landing_job(options.name, options.landing, sources, workspace, _rules(options))
+    where = options.name, options.landing, sources, workspace
+    job = landing_job(*where, _rules(options), state_partitions=options.state_partitions)
     if options.every:
         job.start(options.every).awaitTermination()
     else:

@@ -56,8 +56,13 @@ def training_candidates(
 
 def training_rows(candidates: DataFrame) -> DataFrame:
     """The candidates that have a label and every feature, as a geoid and doubles."""
-    numbers = [f"CAST({name} AS DOUBLE) AS {name}" for name in (LABEL, *CITY_FEATURES)]
-    return candidates.where(_is_complete()).selectExpr(KEY, *numbers)
+    return feature_rows(candidates, (LABEL, *CITY_FEATURES))
+
+
+def feature_rows(cities: DataFrame, columns: Sequence[str] = CITY_FEATURES) -> DataFrame:
+    """The cities that have all of ``columns``, as a geoid and doubles."""
+    numbers = [f"CAST({name} AS DOUBLE) AS {name}" for name in columns]
+    return cities.where(all_present((*CITY_COLUMNS, *columns))).selectExpr(KEY, *numbers)
 
 
 def loss_figures() -> list[Column]:

@@ -2,44 +2,56 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platmark.functions.columns import text_array
 from platmark.models.evaluation import exam
-from platmark.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
+from platmark.models.forest import fit_forest
 from platmark.models.linear import fit_linear
 from platmark.operators.splits import TEST, TRAIN
 from platmark.operators.training import KEY, LABEL
-from platmark.plans.dataset import Dataset
-from platmark.plans.forest_study import forest_exam, standing_features
-from platmark.plans.linear_study import LINEAR_FEATURES, linear_exam
+from platmark.plans.dataset import Dataset, stored_list
+from platmark.plans.forest_study import forest_exam, forest_features
+from platmark.plans.linear_study import linear_exam
 from platmark.runtime import together
 
 
-def compare_models(data: Dataset, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+def compare_models(data: Dataset) -> DataFrame:
     """The held-out scores of the linear model and the forest, under the one split of ``data``."""
     linear, forest = together(
         data.workspace.spark,
         lambda: linear_exam(data),
-        lambda: forest_exam(data.enriched(), settings),
+        lambda: forest_exam(data.enriched()),
     )
     return linear.union(forest)
 
 
-def exam_optimism(data: Dataset, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+def compare_selections(data: Dataset) -> DataFrame:
+    """``compare_models`` with each model on the ``features`` that its own selection has stored."""
+    linear = stored_list(data.workspace, "independent_features")
+    forest = stored_list(data.workspace, "selected_features")
+    models = replace(data.models, linear_features=linear, forest_features=forest)
+    listed = F.when(F.col("model") == "linear", text_array(linear)).otherwise(text_array(forest))
+    scores = compare_models(replace(data, models=models))
+    return scores.withColumn("n_features", listed).withColumnRenamed("n_features", "features")
+
+
+def exam_optimism(data: Dataset) -> DataFrame:
     """Both models' scores on the test cities when fitted on the train side and on the test side.
 
     A model refitted on the cities that it is scored on looks far better than it is. The second kind
     of row reproduces such figures, so that they can be set beside the honest ones.
     """
-    enriched = data.enriched()
+    enriched, settings = data.enriched(), data.forest_settings
     fitters = {
-        "linear": (data, partial(fit_linear, features=LINEAR_FEATURES, label=LABEL)),
+        "linear": (data, partial(fit_linear, features=data.models.linear_features, label=LABEL)),
         "forest": (
             enriched,
-            lambda rows: fit_forest(rows, standing_features(enriched), KEY, LABEL, settings),
+            lambda rows: fit_forest(rows, forest_features(enriched), KEY, LABEL, settings),
         ),
     }
 

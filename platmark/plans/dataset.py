@@ -2,19 +2,44 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platmark.models import evaluation, importance
+from platmark.models.forest import DEFAULT_FOREST, ForestSettings
+from platmark.operators.feature_table import FeatureTable
 from platmark.operators.splits import TEST, Split, exact_split
-from platmark.operators.training import KEY, LABEL, feature_names
-from platmark.plans.features import load_features
+from platmark.operators.training import KEY, LABEL
+from platmark.plans.features import ENRICHED, load_features, load_table
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import small_table
 from platmark.sources.store import Workspace
 
+# Chosen by hand: land supply, competition, demand, buying power, and two of local reputation.
+LINEAR_FEATURES = (
+    "percsublot",
+    "percprodbuilder",
+    "popgrowth2010",
+    "medfamincome",
+    "builderfootprint",
+    "homecity",
+)
+
+
+@dataclass(frozen=True)
+class Models:
+    """What the two sales models learn from. Without a list, the forest takes its standing one."""
+
+    linear_features: Sequence[str] = LINEAR_FEATURES
+    forest_features: Sequence[str] | None = None
+    forest: ForestSettings = DEFAULT_FOREST
+
+
+DEFAULT_MODELS = Models()
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -23,27 +48,56 @@ class Dataset:
     workspace: Workspace
     table: DataFrame
     split: Split
+    models: Models = DEFAULT_MODELS
+    vocabulary: DataFrame | None = None
 
     @classmethod
-    def load(cls, workspace: Workspace, rules: Rules = DEFAULT_RULES) -> Dataset:
+    def load(
+        cls, workspace: Workspace, rules: Rules = DEFAULT_RULES, models: Models = DEFAULT_MODELS
+    ) -> Dataset:
         """The stored training table, split before anything is fitted."""
         table = load_features(workspace)
-        return cls(workspace, table, exact_split(table, KEY, rules))
+        return cls(workspace, table, exact_split(table, KEY, rules), models)
+
+    @classmethod
+    def reopen(cls, workspace: Workspace, models: Models = DEFAULT_MODELS) -> Dataset:
+        """The training table of a finished study, under the split that the study stored."""
+        report = workspace["train_test_split"].report
+        if report.pop("table_version") != workspace["training_table"].latest().number:
+            raise ValueError(f"the training table in {workspace.path} is newer than its split")
+        return cls(workspace, load_features(workspace), Split(**report), models)
+
+    def store_split(self) -> DataFrame:
+        """Store each city's side as ``train_test_split``, for later runs to ``reopen``."""
+        version = {"table_version": self.workspace["training_table"].latest().number}
+        sides = self.split.mark(self.table.select(KEY))
+        return self.workspace["train_test_split"].replace(sides, asdict(self.split) | version)
 
-    def enriched(self) -> Dataset:
-        """The stored enriched table, with every city on the side that it has here."""
-        return replace(self, table=load_features(self.workspace, enriched=True))
+    def enriched(self, name: str = ENRICHED) -> Dataset:
+        """A stored enriched table, with every city on the side that it has here."""
+        stored = load_table(self.workspace, name)
+        return replace(self, table=stored.rows, vocabulary=stored.vocabulary)
 
     @property
     def features(self) -> list[str]:
-        """Every column but the key and the label."""
-        return feature_names(self.table)
+        """The names of all features, shares included."""
+        return [*self.train_table.fixed, *self.train_table.share_names()]
 
     @property
     def train(self) -> DataFrame:
         """The rows that a model may learn from."""
         return self.split.train(self.table)
 
+    @property
+    def train_table(self) -> FeatureTable:
+        """Those rows together with the vocabulary of their shares."""
+        return FeatureTable(self.train, self.vocabulary)
+
+    @property
+    def forest_settings(self) -> ForestSettings:
+        """The forest's settings under the study's one seed."""
+        return replace(self.models.forest, seed=self.split.seed)
+
     def predictions(self, model: evaluation.Predictor) -> DataFrame:
         """Actual against predicted sales for every city, with its side."""
         return evaluation.predictions(model, self.table, KEY, LABEL, self.split.side())
@@ -59,3 +113,8 @@ class Dataset:
         """The model's features, ranked by permutation importance on the training cities."""
         ranking = importance.permutation_importance(model, self.train, KEY, LABEL, self.split.seed)
         return small_table(self.workspace.spark, ranking, importance.RANKING_SCHEMA)
+
+
+def stored_list(workspace: Workspace, name: str) -> list[str]:
+    """A feature list that a selection has stored, in order."""
+    return sorted(row.feature for row in workspace[name].read().collect())

@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platmark.functions.statistics import r2
 from platmark.models.classifier import fit_classifier
-from platmark.models.forest import DEFAULT_FOREST, Forest, ForestSettings, fit_forest, oob_r2
+from platmark.models.forest import SPLIT_FEATURES, Forest, ForestSettings, fit_forest, oob_r2
 from platmark.models.importance import RANKING_SCHEMA
 from platmark.models.selection import eliminate_features
 from platmark.operators.sales import with_performer
 from platmark.operators.training import KEY, LABEL
-from platmark.plans.dataset import Dataset
+from platmark.plans.dataset import Dataset, stored_list
 from platmark.rules import DEFAULT_RULES, Rules
-from platmark.runtime import small_table
+from platmark.runtime import small_table, together
 
 # The standing feature list: these columns, and every share of the attributes below.
 FOREST_COLUMNS = (
@@ -47,6 +50,11 @@ FOREST_ATTRIBUTES = (
     "homevaluerange",
 )
 
+_TUNING = (
+    "max_depth int, split_features string, train_r2 double, oob_r2 double, chosen boolean, "
+    "test_mae double, test_r2 double"
+)
+
 
 def standing_features(
     data: Dataset,
@@ -54,26 +62,74 @@ def standing_features(
     attributes: Sequence[str] = FOREST_ATTRIBUTES,
 ) -> list[str]:
     """``columns`` and the share columns that the table has for ``attributes``."""
-    shares = {
-        attribute: [name for name in data.features if name.startswith(f"{attribute}_")]
-        for attribute in attributes
-    }
-    missing = [attribute for attribute, names in shares.items() if not names]
+    shares = data.train_table.share_names(F.col("attribute").isin(*attributes))
+    missing = [name for name in attributes if not any(s.startswith(f"{name}_") for s in shares)]
     if missing and not data.table.isEmpty():
         raise ValueError(f"the table has no shares of {', '.join(missing)}")
-    return [*columns, *(name for names in shares.values() for name in names)]
+    return [*columns, *shares]
+
+
+def forest_features(data: Dataset, features: Sequence[str] | None = None) -> Sequence[str]:
+    """The given list, or the dataset's own, or the standing one. A missing name is an error."""
+    features = data.models.forest_features if features is None else features
+    if features is None:
+        return standing_features(data)
+    data.train_table.require(features)
+    return features
 
 
 def fit_sales(
-    data: Dataset, features: Sequence[str] | None = None, settings: ForestSettings = DEFAULT_FOREST
+    data: Dataset, features: Sequence[str] | None = None, settings: ForestSettings | None = None
 ) -> Forest:
-    """The forest of sales over the training cities, by default on the standing features."""
-    return fit_forest(data.train, features or standing_features(data), KEY, LABEL, settings)
+    """The forest of sales on ``forest_features`` over the training cities."""
+    features = forest_features(data, features)
+    return fit_forest(data.train, features, KEY, LABEL, settings or data.forest_settings)
+
+
+def forest_exam(data: Dataset, features: Sequence[str] | None = None) -> DataFrame:
+    """The forest's scores on the held-out cities."""
+    return data.exam("forest", fit_sales(data, features))
+
 
+def tune(
+    data: Dataset,
+    depths: Sequence[int] = (4, 8, 12),
+    split_features: Sequence[str] = tuple(SPLIT_FEATURES),
+) -> DataFrame:
+    """Every candidate's training and out-of-bag R2, and the exam of the best out of bag alone.
 
-def forest_exam(data: Dataset, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
-    """The held-out scores of the forest on the standing features."""
-    return data.exam("forest", fit_sales(data, settings=settings))
+    A shallower forest is the top of a deeper one, so only the deepest are grown. The table is
+    stored as ``forest_tuning``, and ``tuned_settings`` gives the chosen settings back.
+    """
+    spark, features, actual = data.workspace.spark, forest_features(data), F.col(LABEL)
+
+    def try_out(eligible: str) -> list[tuple]:
+        settings = replace(data.forest_settings, max_depth=max(depths), split_features=eligible)
+        deepest = fit_forest(data.train, features, KEY, LABEL, settings)
+        forests = [deepest.pruned(depth) for depth in depths]
+        scored = (forest.score(data.train, [LABEL]) for forest in forests)
+        fits = (rows.agg(r2(actual, F.col("predicted")), oob_r2(actual)).first for rows in scored)
+        return list(zip(depths, [eligible] * len(depths), together(spark, *fits), forests))
+
+    def preference(candidate: tuple) -> tuple:
+        depth, eligible, (_, out_of_bag_r2), _ = candidate
+        return out_of_bag_r2 is None, -(out_of_bag_r2 or 0), depth, SPLIT_FEATURES[eligible]
+
+    tried = together(spark, *(partial(try_out, eligible) for eligible in split_features))
+    best, *others = sorted((each for some in tried for each in some), key=preference)
+    depth, eligible, fit, forest = best
+    exam = data.exam("forest_tuned", forest).first()
+    rows = [(depth, eligible, *fit, True, exam.mae, exam.r2)]
+    rows += [(*candidate[:2], *candidate[2], False, None, None) for candidate in others]
+    chosen = replace(data.forest_settings, max_depth=depth, split_features=eligible)
+    return data.workspace["forest_tuning"].replace(
+        small_table(spark, rows, _TUNING), asdict(chosen)
+    )
+
+
+def tuned_settings(data: Dataset) -> ForestSettings:
+    """The settings that the last ``tune`` in this workspace chose."""
+    return ForestSettings(**data.workspace["forest_tuning"].report)
 
 
 def out_of_bag(data: Dataset, forest: Forest) -> DataFrame:
@@ -86,13 +142,13 @@ def out_of_bag(data: Dataset, forest: Forest) -> DataFrame:
     return scored.withColumn("oob_r2", scored.select(oob_r2(F.col("actual"))).scalar())
 
 
-def select_features(data: Dataset, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+def select_features(data: Dataset) -> DataFrame:
     """Eliminate from all features on the training cities; return every trial's importances.
 
     The features of the last trial are stored as ``selected_features``.
     """
     spark = data.workspace.spark
-    trials = list(eliminate_features(data.train, data.features, KEY, LABEL, settings))
+    trials = list(eliminate_features(data.train, data.features, KEY, LABEL, data.forest_settings))
     selected = small_table(spark, trials[-1].ranking, RANKING_SCHEMA)
     data.workspace["selected_features"].replace(selected)
     rows = [
@@ -104,17 +160,15 @@ def select_features(data: Dataset, settings: ForestSettings = DEFAULT_FOREST) ->
     return small_table(spark, rows, schema)
 
 
-def selected_exam(data: Dataset, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+def selected_exam(data: Dataset) -> DataFrame:
     """The held-out scores of a forest on the stored ``selected_features``."""
-    selected = sorted(row.feature for row in data.workspace["selected_features"].read().collect())
-    return data.exam("forest_selected", fit_sales(data, selected, settings))
+    selected = stored_list(data.workspace, "selected_features")
+    return data.exam("forest_selected", fit_sales(data, selected))
 
 
-def classify_performers(
-    data: Dataset, rules: Rules = DEFAULT_RULES, settings: ForestSettings = DEFAULT_FOREST
-) -> DataFrame:
+def classify_performers(data: Dataset, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every city's chance of being a strong market, learnt from the training cities' features."""
-    labelled = with_performer(data.table, rules)
+    labelled, settings = with_performer(data.table, rules), data.forest_settings
     classifier = fit_classifier(data.split.train(labelled), data.features, "performer", settings)
     scored = classifier.predict(labelled, [KEY, "performer"])
     return data.split.mark(scored).select(KEY, "split", "performer", "probability", "predicted")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platmark.functions.statistics import adjusted_r2, mean_absolute_error, r2
-from platmark.models.collinearity import variance_inflation
+from platmark.models.collinearity import eliminate_collinear, variance_inflation
 from platmark.models.evaluation import on_side
 from platmark.models.linear import LinearModel, fit_linear, solve
 from platmark.models.moments import moments, moments_by
@@ -22,33 +22,35 @@ from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import materialize, small_table
 from platmark.sources.tables import Sources
 
-# Chosen by hand: land supply, competition, demand, buying power, and two of local reputation.
-LINEAR_FEATURES = (
-    "percsublot",
-    "percprodbuilder",
-    "popgrowth2010",
-    "medfamincome",
-    "builderfootprint",
-    "homecity",
-)
 
-
-def fit_sales(data: Dataset, features: Sequence[str] = LINEAR_FEATURES) -> LinearModel:
-    """The model of sales on ``features`` over the training cities."""
+def fit_sales(data: Dataset, features: Sequence[str] | None = None) -> LinearModel:
+    """The model of sales over the training cities, by default on the dataset's own list."""
+    features = data.models.linear_features if features is None else features
+    data.train_table.require(features)
     return fit_linear(data.train, features, LABEL)
 
 
+def select_features(data: Dataset) -> DataFrame:
+    """Drop the most inflated feature until none is; store the rest as ``independent_features``."""
+    verdicts = eliminate_collinear(moments(data.train, data.features))
+    schema = "feature string, dropped_round int, vif double"
+    rows = small_table(data.workspace.spark, verdicts, schema)
+    data.workspace["independent_features"].replace(rows.where("dropped_round IS NULL").coalesce(1))
+    return rows
+
+
 def coefficient_table(data: Dataset, model: LinearModel) -> DataFrame:
     """The model's intercept and unrounded coefficients as ``(param, value)``."""
     spark = data.workspace.spark
     return small_table(spark, model.parameters().items(), "param string, value double")
 
 
-def linear_report(data: Dataset, features: Sequence[str] = LINEAR_FEATURES) -> DataFrame:
+def linear_report(data: Dataset) -> DataFrame:
     """Rounded coefficients, feature correlations, inflation factors and training fit, in long form.
 
     The features' coefficients are also stored as the CSV table ``linear_params``.
     """
+    features = data.models.linear_features
     summary = moments(data.train, [*features, LABEL])
     model = solve(summary, features, LABEL)
     rounded = coefficient_table(data, model).withColumn("value", F.bround("value", 2))
@@ -73,13 +75,14 @@ def linear_report(data: Dataset, features: Sequence[str] = LINEAR_FEATURES) -> D
     )
 
 
-def linear_exam(data: Dataset, features: Sequence[str] = LINEAR_FEATURES) -> DataFrame:
+def linear_exam(data: Dataset, features: Sequence[str] | None = None) -> DataFrame:
     """The model's scores on the held-out cities."""
     return data.exam("linear", fit_sales(data, features))
 
 
-def try_feature(data: Dataset, extra: str, features: Sequence[str] = LINEAR_FEATURES) -> DataFrame:
+def try_feature(data: Dataset, extra: str) -> DataFrame:
     """The fit on both sides without and with one more feature. One pass fits both models."""
+    features = [name for name in data.models.linear_features if name != extra]
     summary = moments(data.train, [*features, extra, LABEL])
     train, test = on_side(TRAIN), on_side(TEST)
 
@@ -98,10 +101,9 @@ def try_feature(data: Dataset, extra: str, features: Sequence[str] = LINEAR_FEAT
     return scores("base", features).union(scores(f"with_{extra}", [*features, extra]))
 
 
-def models_by_state(
-    data: Dataset, cities: DataFrame, features: Sequence[str] = LINEAR_FEATURES
-) -> DataFrame:
+def models_by_state(data: Dataset, cities: DataFrame) -> DataFrame:
     """The coefficients of a separate model for each state with more cities than parameters."""
+    features = data.models.linear_features
     located = data.train.join(cities.select(KEY, "state"), KEY)
     rows = [
         (state, param, value, summary.rows)
@@ -113,19 +115,23 @@ def models_by_state(
     return small_table(data.workspace.spark, rows, schema)
 
 
-def rank_new_markets(
+def new_markets(
     model: LinearModel,
     supply: DataFrame,
     target: DataFrame,
     sources: Sources,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Predicted sales, ranked within each state, of the ``city_supply`` cities not in ``target``.
+    """Predicted sales of the ``city_supply`` cities not in ``target``.
 
     A city needs only the model's features, whatever else it lacks.
     """
     needed = [name for name in model.features if name in MARKET_FEATURES]
     summary = market_summary(supply, sources, rules, needed)
     candidates = unlabelled_markets(summary, target, sources["presence"], model.features, rules)
-    scored = model.predict(candidates, [KEY, "city", "state"]).dropna(subset="predicted")
+    return model.predict(candidates, [KEY, "city", "state"]).dropna(subset="predicted")
+
+
+def rank_markets(scored: DataFrame) -> DataFrame:
+    """``new_markets`` ranked within each state."""
     return with_rank(materialize(scored), "predicted", ["state"])

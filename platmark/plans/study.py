@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from platmark.models.forest import DEFAULT_FOREST, ForestSettings
 from platmark.plans import features
 from platmark.plans.comparison import compare_models
-from platmark.plans.dataset import Dataset
+from platmark.plans.dataset import DEFAULT_MODELS, Dataset, Models
 from platmark.plans.linear_study import linear_report
 from platmark.rules import DEFAULT_RULES, Rules
 from platmark.runtime import small_table
-from platmark.sources.store import Workspace
+from platmark.sources.store import Workspace, stamp_of
 from platmark.sources.tables import STUDY_TABLES, Sources
 
 log = logging.getLogger(__name__)
@@ -35,20 +33,20 @@ def run_study(
     sources: Sources,
     output: str,
     rules: Rules = DEFAULT_RULES,
-    settings: ForestSettings = DEFAULT_FOREST,
+    models: Models = DEFAULT_MODELS,
     stop_after: str = STAGES[-1],
     edition: str = "",
 ) -> DataFrame:
     """Run the stages into the folder ``output``; return each one's row count and if it was reused.
 
-    A stage is reused if it finished with the same sources, ``edition``, rules and settings. Name a
+    A stage is reused if it finished with the same sources, ``edition``, rules and models. Name a
     new edition, such as the date of the extract, when the sources have changed in place.
     """
     stages = STAGES[: STAGES.index(stop_after) + 1]
     sources.check(*STUDY_TABLES)
-    stamp = hashlib.sha256(repr((sources.origin, edition, rules, settings)).encode()).hexdigest()
+    stamp = stamp_of(sources.origin, edition, rules, models)
     workspace = Workspace(sources.spark, output, stamp)
-    builders = _builders(sources, workspace, rules, settings)
+    builders = _builders(sources, workspace, rules, models)
     outcomes = []
     for stage in stages:
         stored = workspace[stage].latest()
@@ -60,7 +58,7 @@ def run_study(
 
 
 def _builders(
-    sources: Sources, workspace: Workspace, rules: Rules, settings: ForestSettings
+    sources: Sources, workspace: Workspace, rules: Rules, models: Models
 ) -> dict[str, Callable[[], DataFrame]]:
     """Per stage, the job that stores it. Its own table is the last thing that a job writes."""
 
@@ -69,10 +67,11 @@ def _builders(
         return features.store_sales_target(sources, workspace, rules)
 
     def report() -> DataFrame:
-        return workspace["linear_report"].replace(linear_report(Dataset.load(workspace, rules)))
+        rows = linear_report(Dataset.load(workspace, rules, models))
+        return workspace["linear_report"].replace(rows)
 
     def comparison() -> DataFrame:
-        scores = compare_models(Dataset.load(workspace, rules), settings)
+        scores = compare_models(Dataset.load(workspace, rules, models))
         return workspace["compare_models"].replace(scores)
 
     return {
@@ -80,7 +79,7 @@ def _builders(
         "market_features": lambda: features.store_market_features(sources, workspace, rules),
         "training_table": lambda: features.store_training_table(sources, workspace, rules),
         "household_records": lambda: features.store_household_records(sources, workspace, rules),
-        "enriched_table": lambda: features.store_enriched_table(workspace),
+        "enriched_table": lambda: features.store_enriched_table(workspace).rows,
         "linear_report": report,
         "compare_models": comparison,
     }

@@ -1,5 +1,5 @@
 """Ready-made questions, each a function of a session and a folder of input tables.
 
-They use the default rules, and keep whatever they store in a fresh scratch workspace. To change the
-rules or keep the outputs, call the operators and plans that they are made of.
+An optional ``Setup`` brings other rules, other feature lists or a finished study to start from.
+Without one, whatever a query stores goes to a fresh scratch workspace.
 """

@@ -5,11 +5,12 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from platmark.queries import forest, households, linear, market, sales, screening, training
 
-Query = Callable[[SparkSession, str], DataFrame]
+# A function of a session, a folder of input tables and, optionally, a ``Setup``.
+Query = Callable[..., DataFrame]
 
 
 def all_queries() -> dict[str, Query]:

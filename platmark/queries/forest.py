@@ -2,54 +2,74 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platmark.plans import forest_study, parcel_study
-from platmark.queries.inputs import base_dataset, enriched_dataset, read_tables
+from platmark.queries.inputs import (
+    DEFAULTS,
+    Setup,
+    base_dataset,
+    enriched_dataset,
+    model_datasets,
+    read_tables,
+)
 
 
-def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_predictions(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Actual against predicted sales for every enriched city, on the standing feature list."""
-    data = enriched_dataset(spark, data_dir, forest_study.FOREST_ATTRIBUTES)
+    _, data = model_datasets(spark, data_dir, setup)
     return data.predictions(forest_study.fit_sales(data))
 
 
-def forest_final_exam(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_final_exam(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The forest's scores on the held-out cities."""
-    return forest_study.forest_exam(enriched_dataset(spark, data_dir)).drop("n_features")
+    return forest_study.forest_exam(enriched_dataset(spark, data_dir, setup)).drop("n_features")
 
 
-def forest_oob_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_oob_score(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each training city predicted only by the trees that never saw it."""
-    data = enriched_dataset(spark, data_dir, forest_study.FOREST_ATTRIBUTES)
+    _, data = model_datasets(spark, data_dir, setup)
     return forest_study.out_of_bag(data, forest_study.fit_sales(data))
 
 
-def forest_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_permutation_importance(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """The forest's features, ranked by how much shuffling each one hurts its fit."""
-    data = enriched_dataset(spark, data_dir, forest_study.FOREST_ATTRIBUTES)
+    _, data = model_datasets(spark, data_dir, setup)
     ranking = data.importances(forest_study.fit_sales(data))
     return ranking.withColumn("unhelpful", F.col("importance") <= 0)
 
 
-def forest_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_elimination(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """The importances of every forest fitted while dropping the features that do not help."""
-    return forest_study.select_features(enriched_dataset(spark, data_dir))
+    return forest_study.select_features(enriched_dataset(spark, data_dir, setup))
 
 
-def forest_selected_exam(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_selected_exam(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The held-out scores of a forest on the features that elimination keeps."""
-    data = enriched_dataset(spark, data_dir)
+    data = enriched_dataset(spark, data_dir, setup)
     forest_study.select_features(data)
     return forest_study.selected_exam(data)
 
 
-def performer_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_tuning(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """Six forests compared out of bag, with the held-out scores of the best one alone."""
+    return forest_study.tune(enriched_dataset(spark, data_dir, setup))
+
+
+def performer_classifier(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each city's estimated chance of being a strong market."""
-    return forest_study.classify_performers(base_dataset(spark, data_dir))
+    return forest_study.classify_performers(base_dataset(spark, data_dir, setup), setup.rules)
 
 
-def parcel_value_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_value_forest(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The forest at record level: actual against predicted market value for every parcel."""
-    return parcel_study.value_forest(*read_tables(spark, data_dir, "parcels"))
+    (parcels,) = read_tables(spark, data_dir, "parcels")
+    settings = replace(setup.models.forest, seed=setup.rules.seed)
+    return parcel_study.value_forest(parcels, rules=setup.rules, settings=settings)

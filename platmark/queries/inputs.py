@@ -1,18 +1,42 @@
-"""What queries start from: raw tables, or feature tables built afresh from them."""
+"""What queries start from: raw tables, feature tables built afresh, or a finished study."""
 
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from platmark.operators.cities import city_dimension
-from platmark.plans.dataset import Dataset
-from platmark.plans.features import build_enriched_table, build_training_table
+from platmark.plans.dataset import DEFAULT_MODELS, Dataset, Models
+from platmark.plans.features import (
+    ENRICHED,
+    PARTLY_ENRICHED,
+    build_enriched_table,
+    build_training_table,
+)
+from platmark.plans.forest_study import FOREST_ATTRIBUTES
+from platmark.rules import DEFAULT_RULES, Rules
 from platmark.sources.store import Workspace
 from platmark.sources.tables import Sources
 
 
+@dataclass(frozen=True)
+class Setup:
+    """What a caller may change about a query.
+
+    With the folder of a finished ``study``, a query about features or models rebuilds nothing: it
+    takes that study's tables and split, and stores its own outputs beside them.
+    """
+
+    rules: Rules = DEFAULT_RULES
+    models: Models = DEFAULT_MODELS
+    study: str | None = None
+
+
+DEFAULTS = Setup()
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named tables, checked against their schemas."""
     sources = Sources.from_folder(spark, data_dir)
@@ -20,35 +44,55 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [sources[name] for name in names]
 
 
-def cities_and(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+def cities_and(
+    spark: SparkSession, data_dir: str, *names: str, setup: Setup = DEFAULTS
+) -> list[DataFrame]:
     """The study's cities, followed by the named tables."""
     geo, *others = read_tables(spark, data_dir, "geo", *names)
-    return [city_dimension(geo), *others]
+    return [city_dimension(geo, setup.rules), *others]
 
 
 def built_workspace(
     spark: SparkSession,
     data_dir: str,
+    setup: Setup = DEFAULTS,
     enriched: bool = False,
     attributes: Collection[str] | None = None,
 ) -> Workspace:
-    """A scratch workspace that holds the training table and, if asked, the enriched table."""
+    """A workspace that holds the training table and, if asked, an enriched table."""
+    if setup.study:
+        return Workspace(spark, setup.study)
     sources, workspace = Sources.from_folder(spark, data_dir), Workspace.scratch(spark)
     if enriched:
-        build_enriched_table(sources, workspace, attributes=attributes)
+        build_enriched_table(sources, workspace, setup.rules, attributes)
     else:
-        build_training_table(sources, workspace)
+        build_training_table(sources, workspace, setup.rules)
     return workspace
 
 
-def base_dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    """The training table and its split."""
-    return Dataset.load(built_workspace(spark, data_dir))
+def base_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    setup: Setup = DEFAULTS,
+    enriched: bool = False,
+    attributes: Collection[str] | None = None,
+) -> Dataset:
+    """The training table of ``built_workspace``, and its split."""
+    workspace = built_workspace(spark, data_dir, setup, enriched, attributes)
+    if setup.study:
+        return Dataset.reopen(workspace, setup.models)
+    return Dataset.load(workspace, setup.rules, setup.models)
+
 
+def enriched_dataset(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> Dataset:
+    """The enriched table, under the same split."""
+    return base_dataset(spark, data_dir, setup, enriched=True).enriched()
 
-def enriched_dataset(
-    spark: SparkSession, data_dir: str, attributes: Collection[str] | None = None
-) -> Dataset:
-    """The enriched table, with the shares of ``attributes`` or of all, under the same split."""
-    workspace = built_workspace(spark, data_dir, enriched=True, attributes=attributes)
-    return Dataset.load(workspace).enriched()
+
+def model_datasets(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> tuple[Dataset, Dataset]:
+    """The training table, and an enriched one with at least the shares that the forest needs."""
+    needed = FOREST_ATTRIBUTES if setup.models.forest_features is None else None
+    base = base_dataset(spark, data_dir, setup, enriched=True, attributes=needed)
+    return base, base.enriched(ENRICHED if base.workspace[ENRICHED].latest() else PARTLY_ENRICHED)

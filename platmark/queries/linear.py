@@ -9,60 +9,76 @@ from platmark.operators.market import city_supply
 from platmark.plans import linear_study, parcel_study
 from platmark.plans.dataset import Dataset
 from platmark.plans.features import build_training_table
-from platmark.queries.inputs import base_dataset, cities_and, read_tables
+from platmark.queries.inputs import DEFAULTS, Setup, base_dataset, cities_and, read_tables
 from platmark.runtime import materialize
 from platmark.sources.store import Workspace
 from platmark.sources.tables import TRAINING_TABLES, Sources
 
 
-def linear_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_coefficients(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The model's intercept and coefficients at full precision."""
-    data = base_dataset(spark, data_dir)
+    data = base_dataset(spark, data_dir, setup)
     return linear_study.coefficient_table(data, linear_study.fit_sales(data))
 
 
-def linear_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_report(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The model's rounded coefficients, the collinearity of its features, and its training fit."""
-    return linear_study.linear_report(base_dataset(spark, data_dir))
+    return linear_study.linear_report(base_dataset(spark, data_dir, setup))
 
 
-def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_predictions(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Actual against predicted sales for every city, with the line of perfect prediction."""
-    data = base_dataset(spark, data_dir)
+    data = base_dataset(spark, data_dir, setup)
     return with_actual_range(data.predictions(linear_study.fit_sales(data)))
 
 
-def linear_final_exam(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_final_exam(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The model's scores on the held-out cities."""
-    return linear_study.linear_exam(base_dataset(spark, data_dir)).drop("n_features")
+    return linear_study.linear_exam(base_dataset(spark, data_dir, setup)).drop("n_features")
 
 
-def linear_permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_permutation_importance(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """The model's features, ranked by how much shuffling each one hurts its fit."""
-    data = base_dataset(spark, data_dir)
+    data = base_dataset(spark, data_dir, setup)
     return data.importances(linear_study.fit_sales(data))
 
 
-def linear_price_growth_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_price_growth_variant(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """Whether adding price growth improves the model."""
-    return linear_study.try_feature(base_dataset(spark, data_dir), "pricegrowth")
+    return linear_study.try_feature(base_dataset(spark, data_dir, setup), "pricegrowth")
 
 
-def linear_models_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def linear_models_by_state(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """The model fitted for each state on its own, to see where the effects differ."""
-    return linear_study.models_by_state(base_dataset(spark, data_dir), *cities_and(spark, data_dir))
+    (cities,) = cities_and(spark, data_dir, setup=setup)
+    return linear_study.models_by_state(base_dataset(spark, data_dir, setup), cities)
 
 
-def score_new_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_markets(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The cities without a sales label, ranked within their state by predicted sales."""
-    sources, workspace = Sources.from_folder(spark, data_dir), Workspace.scratch(spark)
+    sources, rules = Sources.from_folder(spark, data_dir), setup.rules
     sources.check(*TRAINING_TABLES)
-    supply = materialize(city_supply(sources))
-    build_training_table(sources, workspace, supply=supply)
-    model = linear_study.fit_sales(Dataset.load(workspace))
-    return linear_study.rank_new_markets(model, supply, workspace["sales_target"].read(), sources)
-
-
-def parcel_value_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    supply = materialize(city_supply(sources, rules))
+    if setup.study:
+        data = base_dataset(spark, data_dir, setup)
+    else:
+        workspace = Workspace.scratch(spark)
+        build_training_table(sources, workspace, rules, supply)
+        data = Dataset.load(workspace, rules, setup.models)
+    model, target = linear_study.fit_sales(data), data.workspace["sales_target"].read()
+    return linear_study.rank_markets(
+        linear_study.new_markets(model, supply, target, sources, rules)
+    )
+
+
+def parcel_value_regression(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """The linear fit at record level: each parcel's market value from its assessment."""
     return parcel_study.value_regression(*read_tables(spark, data_dir, "parcels"))

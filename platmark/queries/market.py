@@ -9,18 +9,18 @@ from pyspark.sql import functions as F
 
 from platmark.operators import cities, demographics, market, parcels, permits, prices
 from platmark.plans import feature_sql, upkeep
-from platmark.queries.inputs import cities_and, read_tables
-from platmark.rules import ACRE_RULES, Rules
+from platmark.queries.inputs import DEFAULTS, Setup, cities_and, read_tables
+from platmark.rules import by_the_acre
 from platmark.sources.store import Workspace
 from platmark.sources.tables import Sources
 
 # The study as it stood a year earlier, with price growth over four years.
-PRIOR_YEAR = Rules(
-    permits_from=date(2021, 8, 1),
-    permits_to=date(2024, 8, 1),
-    price_past=date(2020, 7, 31),
-    price_now=date(2024, 7, 31),
-)
+PRIOR_YEAR = {
+    "permits_from": date(2021, 8, 1),
+    "permits_to": date(2024, 8, 1),
+    "price_past": date(2020, 7, 31),
+    "price_now": date(2024, 7, 31),
+}
 
 # Price loads before this instant are history; later ones are merged into it.
 PRICE_HISTORY_END = datetime(2025, 1, 1, tzinfo=UTC)
@@ -29,68 +29,81 @@ PRICE_HISTORY_END = datetime(2025, 1, 1, tzinfo=UTC)
 MEDIAN_ACCURACY = 1_000
 
 
-def city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_dimension(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The study's cities with clean county names."""
-    return cities.city_dimension(*read_tables(spark, data_dir, "geo"))
+    tables = read_tables(spark, data_dir, "geo")
+    return cities.city_dimension(*tables, setup.rules)
 
 
-def city_presence_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_presence_flags(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Where the builder is present, and which city is its home."""
-    flagged = cities.with_presence(*cities_and(spark, data_dir, "presence"))
+    tables = cities_and(spark, data_dir, "presence", setup=setup)
+    flagged = cities.with_presence(*tables, setup.rules)
     return flagged.select("geoid", *cities.PRESENCE_FEATURES)
 
 
-def unmatched_city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_city_names(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The spellings in parcels and households that match no city and may need a repair."""
-    return cities.unmatched_names(*cities_and(spark, data_dir, "parcels", "households"))
+    tables = cities_and(spark, data_dir, "parcels", "households", setup=setup)
+    return cities.unmatched_names(*tables, setup.rules)
 
 
-def residential_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
+def residential_parcels(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The lots that are residential by land use and zoning, each with its city."""
-    return parcels.residential_parcels(*cities_and(spark, data_dir, "parcels"))
+    tables = cities_and(spark, data_dir, "parcels", setup=setup)
+    return parcels.residential_parcels(*tables, setup.rules)
 
 
-def parcel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_profile(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Per city, what a typical residential lot is worth and how many are small or built on."""
-    return parcels.parcel_profile(*cities_and(spark, data_dir, "parcels"))
+    tables = cities_and(spark, data_dir, "parcels", setup=setup)
+    return parcels.parcel_profile(*tables, setup.rules)
 
 
-def parcel_profile_acre_variant(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_profile_acre_variant(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """The lot profile when small means under an acre and two more land uses count."""
-    return parcels.parcel_profile(*cities_and(spark, data_dir, "parcels"), ACRE_RULES)
+    tables = cities_and(spark, data_dir, "parcels", setup=setup)
+    return parcels.parcel_profile(*tables, by_the_acre(setup.rules))
 
 
-def parcel_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_medians_approx(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The lot profile in a single pass, with sketched medians."""
-    return parcels.parcel_profile(*cities_and(spark, data_dir, "parcels"), accuracy=MEDIAN_ACCURACY)
+    tables = cities_and(spark, data_dir, "parcels", setup=setup)
+    return parcels.parcel_profile(*tables, setup.rules, accuracy=MEDIAN_ACCURACY)
 
 
-def zoning_prefix_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def zoning_prefix_census(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The short zoning codes found on residential land, for maintaining the accepted list."""
-    return parcels.zoning_census(*read_tables(spark, data_dir, "parcels"))
+    tables = read_tables(spark, data_dir, "parcels")
+    return parcels.zoning_census(*tables, setup.rules)
 
 
-def permit_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def permit_profile(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Per city, three years of new-home permits and the large builders' share of them."""
-    return permits.permit_profile(*cities_and(spark, data_dir, "permits", "large_builders"))
+    tables = cities_and(spark, data_dir, "permits", "large_builders", setup=setup)
+    return permits.permit_profile(*tables, setup.rules)
 
 
-def builder_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def builder_ranking(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Builders ranked by new-home permits, for maintaining the list of large ones."""
-    return permits.builder_ranking(*cities_and(spark, data_dir, "permits", "large_builders"))
+    tables = cities_and(spark, data_dir, "permits", "large_builders", setup=setup)
+    return permits.builder_ranking(*tables, setup.rules)
 
 
-def price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_growth(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each place's home price on the two study dates, and the growth between them."""
-    return prices.price_growth(*read_tables(spark, data_dir, "home_prices"))
+    tables = read_tables(spark, data_dir, "home_prices")
+    return prices.price_growth(*tables, setup.rules)
 
 
-def price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_conflicts(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The places and dates for which the price feed contradicts itself."""
     return prices.price_conflicts(*read_tables(spark, data_dir, "home_prices"))
 
 
-def price_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_revision_upsert(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """One current price per place and date, after merging recent loads into the stored history."""
     (feed,) = read_tables(spark, data_dir, "home_prices")
     workspace = Workspace.scratch(spark)
@@ -100,16 +113,18 @@ def price_revision_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.stored_prices(workspace)
 
 
-def demographic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def demographic_profile(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each city's vacancy, population growth, household size and income."""
-    return demographics.demographic_profile(*cities_and(spark, data_dir, "demographics"))
+    tables = cities_and(spark, data_dir, "demographics", setup=setup)
+    return demographics.demographic_profile(*tables, setup.rules)
 
 
-def market_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_features(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Every city with its 23 land, permit, price and census features."""
-    return market.market_features(Sources.from_folder(spark, data_dir))
+    return market.market_features(Sources.from_folder(spark, data_dir), setup.rules)
 
 
-def sql_file_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def sql_file_run(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The feature table for the prior year's dates, computed by the SQL file."""
-    return feature_sql.city_features(Sources.from_folder(spark, data_dir), PRIOR_YEAR)
+    rules = setup.rules.changed(PRIOR_YEAR)
+    return feature_sql.city_features(Sources.from_folder(spark, data_dir), rules)

@@ -6,72 +6,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platmark.operators import aliases, permits, sales, training
 from platmark.plans import features, upkeep
-from platmark.queries.inputs import cities_and, read_tables
-from platmark.runtime import materialize, together
+from platmark.queries.inputs import DEFAULTS, Setup, cities_and, read_tables
+from platmark.runtime import materialize
 from platmark.sources import deliveries
 from platmark.sources.store import Workspace
 from platmark.sources.tables import Sources
 
 
-def valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def valid_sales(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each valid sale under its nearby city; bad dates and alias conflicts are set aside."""
     sources = Sources.from_folder(spark, data_dir)
-    features.vet_sales(sources, Workspace.scratch(spark))
-    return sales.valid_sales(sources["home_sales"], sources["city_aliases"])
+    features.vet_sales(sources, Workspace.scratch(spark), setup.rules)
+    return sales.valid_sales(sources["home_sales"], sources["city_aliases"], setup.rules)
 
 
-def sales_target(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_target(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Valid sales per city after aliasing, for the cities with enough to model."""
-    return sales.sales_target(*read_tables(spark, data_dir, "home_sales", "city_aliases"))
+    tables = read_tables(spark, data_dir, "home_sales", "city_aliases")
+    return sales.sales_target(*tables, setup.rules)
 
 
-def sales_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_coverage(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How far the sales reach, and how many survive cleaning or get an alias."""
-    return sales.sales_coverage(*read_tables(spark, data_dir, "home_sales", "city_aliases"))
+    tables = read_tables(spark, data_dir, "home_sales", "city_aliases")
+    return sales.sales_coverage(*tables, setup.rules)
 
 
-def performer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def performer_labels(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each modelled city marked as a strong market or not."""
-    return sales.with_performer(sales_target(spark, data_dir))
+    return sales.with_performer(sales_target(spark, data_dir, setup), setup.rules)
 
 
-def alias_lookup_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def alias_lookup_check(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The alias lookup's repeats, conflicts, chains and dead ends; its usable part is stored."""
-    cities, lookup = cities_and(spark, data_dir, "city_aliases")
+    cities, lookup = cities_and(spark, data_dir, "city_aliases", setup=setup)
     Workspace.scratch(spark)["usable_aliases"].replace(aliases.usable_aliases(lookup))
     return aliases.check_aliases(lookup, cities)
 
 
-def target_feature_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_feature_match(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Which cities have a sales label, which lack one, and which labels find no city."""
-    cities, export, lookup = cities_and(spark, data_dir, "home_sales", "city_aliases")
-    return training.match_target(cities, materialize(sales.sales_target(export, lookup)))
+    cities, export, lookup = cities_and(spark, data_dir, "home_sales", "city_aliases", setup=setup)
+    target = materialize(sales.sales_target(export, lookup, setup.rules))
+    return training.match_target(cities, target)
 
 
-def yearly_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_city_activity(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The builder's sales beside all new-home permits per city and year, to reveal trends."""
     cities, export, lookup, feed, large_builders = cities_and(
-        spark, data_dir, "home_sales", "city_aliases", "permits", "large_builders"
+        spark, data_dir, "home_sales", "city_aliases", "permits", "large_builders", setup=setup
     )
     return training.yearly_activity(
         cities,
-        sales.sales_counts(export, lookup, yearly=True),
-        permits.yearly_permits(cities, feed, large_builders),
+        sales.sales_counts(export, lookup, setup.rules, yearly=True),
+        permits.yearly_permits(cities, feed, large_builders, setup.rules),
     )
 
 
-def sales_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_file_ingest(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The good records of the CSV deliveries, as stored; broken ones are quarantined."""
     (files,) = read_tables(spark, data_dir, "sale_files")
     return upkeep.ingest_deliveries(files, Workspace.scratch(spark)).drop("delivered_at")
 
 
-def sales_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_file_audit(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Per delivery: records loaded and rejected, bad encoding, and whether it came before."""
     return deliveries.audit_deliveries(*read_tables(spark, data_dir, "sale_files"))
 
 
-def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_upsert(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The stored sales table after the delivered sales and corrections are merged into it."""
     export, files = read_tables(spark, data_dir, "home_sales", "sale_files")
     workspace = Workspace.scratch(spark)
@@ -80,14 +83,11 @@ def sales_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.stored_sales(workspace)
 
 
-def sales_target_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_target_refresh(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The cities whose label the deliveries change; the stored target is updated to match."""
     export, files, lookup = read_tables(spark, data_dir, "home_sales", "sale_files", "city_aliases")
     workspace = Workspace.scratch(spark)
-    together(
-        spark,
-        lambda: workspace["sales_target"].replace(sales.sales_target(export, lookup)),
-        lambda: upkeep.start_sales_table(export, workspace),
-    )
+    upkeep.start_sales_table(export, workspace)
+    upkeep.start_sales_target(lookup, workspace, setup.rules)
     upkeep.merge_deliveries(files, workspace)
-    return upkeep.refresh_sales_target(lookup, workspace)
+    return upkeep.refresh_sales_target(lookup, workspace, setup.rules)

@@ -4,64 +4,65 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platmark.models.collinearity import eliminate_collinear, variance_inflation
+from platmark.models.collinearity import variance_inflation
 from platmark.models.moments import moments
 from platmark.operators import correlations, screening
 from platmark.operators.training import KEY, LABEL
-from platmark.plans.linear_study import LINEAR_FEATURES
+from platmark.plans import linear_study
 from platmark.plans.parcel_study import VALUE
-from platmark.queries.inputs import base_dataset, enriched_dataset, read_tables
+from platmark.queries.inputs import DEFAULTS, Setup, base_dataset, enriched_dataset, read_tables
 from platmark.runtime import small_table
 from platmark.sources.schemas import PARCEL_MEASURES
 
 
-def feature_trend_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_trend_lines(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The points and trend line of sales against each feature of the linear model."""
-    return screening.trend_points(base_dataset(spark, data_dir).train, LINEAR_FEATURES, LABEL, KEY)
+    data = base_dataset(spark, data_dir, setup)
+    return screening.trend_points(data.train, data.models.linear_features, LABEL, KEY)
 
 
-def feature_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_skewness(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How lopsided each city feature is."""
-    data = base_dataset(spark, data_dir)
+    data = base_dataset(spark, data_dir, setup)
     return screening.skewness(data.train, data.features, LABEL)
 
 
-def feature_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_screening(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How well a straight line on each enriched feature alone explains sales."""
-    data = enriched_dataset(spark, data_dir)
-    return screening.screen_features(data.train, data.features, LABEL).drop("skewness")
+    data = enriched_dataset(spark, data_dir, setup)
+    return screening.screen_table(data.train_table, LABEL).drop("skewness")
 
 
-def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_correlations(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The correlation of every two enriched features, to find redundant ones."""
-    data = enriched_dataset(spark, data_dir)
-    return correlations.feature_correlations(data.train, data.features)
+    data = enriched_dataset(spark, data_dir, setup)
+    return correlations.feature_correlations(data.train_table)
 
 
-def feature_vif(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_vif(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The variance inflation of each city feature, without and with centring."""
-    data = base_dataset(spark, data_dir)
+    data = base_dataset(spark, data_dir, setup)
     summary = moments(data.train, data.features)
     plain, centered = variance_inflation(summary), variance_inflation(summary, centered=True)
     rows = [(name, plain[name], centered[name]) for name in data.features]
     return small_table(spark, rows, "feature string, vif double, vif_centered double")
 
 
-def vif_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
+def vif_elimination(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Which city features to drop, and in what order, until none is badly inflated."""
-    data = base_dataset(spark, data_dir)
-    verdicts = eliminate_collinear(moments(data.train, data.features))
-    return small_table(spark, verdicts, "feature string, dropped_round int, vif double")
+    return linear_study.select_features(base_dataset(spark, data_dir, setup))
 
 
-def parcel_measure_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_measure_screening(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
     """How well each parcel measure alone explains market value, and how lopsided it is."""
     (parcels,) = read_tables(spark, data_dir, "parcels")
     measures = [name for name in PARCEL_MEASURES if name != VALUE]
     return screening.screen_features(parcels, measures, VALUE).drop("mae_over_total")
 
 
-def parcel_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_correlations(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The correlation matrix of the parcel measures over all records, despite missing values."""
     (parcels,) = read_tables(spark, data_dir, "parcels")
     return correlations.pairwise_correlations(parcels, PARCEL_MEASURES)

@@ -9,44 +9,62 @@ from pyspark.sql import functions as F
 
 from platmark.functions.columns import to_long
 from platmark.operators.splits import stable_side
-from platmark.plans import comparison, features, study
+from platmark.plans import (
+    comparison,
+    features,
+    forest_study,
+    linear_study,
+    scenarios,
+    scoring,
+    study,
+)
 from platmark.plans.dataset import Dataset
-from platmark.queries.inputs import base_dataset, built_workspace, read_tables
+from platmark.queries.inputs import (
+    DEFAULTS,
+    Setup,
+    base_dataset,
+    built_workspace,
+    model_datasets,
+    read_tables,
+)
 from platmark.runtime import scratch_path, together
 from platmark.sources.store import Workspace
 from platmark.sources.tables import STUDY_TABLES, Sources
 
 
-def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_table(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """One complete numeric row per city, labelled with its sales, as stored."""
-    return features.load_features(built_workspace(spark, data_dir))
+    return features.load_features(built_workspace(spark, data_dir, setup))
 
 
-def training_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_preview(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The first 50 cities of the stored training table."""
-    return features.preview(built_workspace(spark, data_dir))
+    return features.preview(built_workspace(spark, data_dir, setup))
 
 
-def training_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_row_audit(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The rows lost to missing values, to de-duplication and to the test side."""
-    return features.row_audit(built_workspace(spark, data_dir))
+    return features.row_audit(built_workspace(spark, data_dir, setup), setup.rules)
 
 
-def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_table(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The stored training table widened with household means and shares, one row per cell."""
+    if setup.study:
+        return features.load_table(Workspace(spark, setup.study), features.ENRICHED).cells()
     sources, workspace = Sources.from_folder(spark, data_dir), Workspace.scratch(spark)
     sources.check(*STUDY_TABLES)
     together(
         spark,
-        lambda: features.store_household_records(sources, workspace),
-        lambda: features.build_training_table(sources, workspace),
+        lambda: features.store_household_records(sources, workspace, setup.rules),
+        lambda: features.build_training_table(sources, workspace, setup.rules),
     )
-    return to_long(features.store_enriched_table(workspace))
+    return features.store_enriched_table(workspace).cells()
 
 
-def feature_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_store_reload(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Both feature tables after being exported as CSV twice and loaded back, one row per cell."""
-    workspace, exports = built_workspace(spark, data_dir, enriched=True), Workspace.scratch(spark)
+    workspace = built_workspace(spark, data_dir, setup, enriched=True)
+    exports = Workspace.scratch(spark)
 
     def reload(store: str, enriched: bool) -> DataFrame:
         for _ in range(2):
@@ -58,30 +76,59 @@ def feature_store_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return base.union(wide)
 
 
-def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each modelled city's side in the repeatable 85/15 split that all models share."""
-    data = base_dataset(spark, data_dir)
+    data = base_dataset(spark, data_dir, setup)
     return data.split.mark(data.table.select("geoid"))
 
 
-def parcel_stable_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def parcel_stable_split(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """Each parcel's side in a split that stays the same as the table grows."""
     (parcels,) = read_tables(spark, data_dir, "parcels")
-    return parcels.select("parcel_id").distinct().withColumn("split", stable_side("parcel_id"))
+    side = stable_side("parcel_id", setup.rules)
+    return parcels.select("parcel_id").distinct().withColumn("split", side)
 
 
-def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_models(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The held-out scores of the linear model and the forest, side by side."""
-    return comparison.compare_models(Dataset.load(built_workspace(spark, data_dir, enriched=True)))
+    return comparison.compare_models(base_dataset(spark, data_dir, setup, enriched=True))
 
 
-def exam_optimism(spark: SparkSession, data_dir: str) -> DataFrame:
+def exam_optimism(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """How much better each model scores when it is refitted on the very cities that test it."""
-    return comparison.exam_optimism(Dataset.load(built_workspace(spark, data_dir, enriched=True)))
+    return comparison.exam_optimism(base_dataset(spark, data_dir, setup, enriched=True))
 
 
-def market_study_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_study_run(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
     """The study in two sittings: up to the training table, then resumed to the model scores."""
     sources, output = Sources.from_folder(spark, data_dir), scratch_path(spark)
-    study.run_study(sources, output, stop_after="training_table")
-    return study.run_study(sources, output)
+    study.run_study(sources, output, setup.rules, setup.models, stop_after="training_table")
+    return study.run_study(sources, output, setup.rules, setup.models)
+
+
+def stored_study_comparison(
+    spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS
+) -> DataFrame:
+    """Both models on the features that their selections chose, from the stored study alone."""
+    data = base_dataset(spark, data_dir, setup, enriched=True)
+    together(
+        spark,
+        data.store_split,
+        lambda: linear_study.select_features(data),
+        lambda: forest_study.select_features(data.enriched()),
+    )
+    return comparison.compare_selections(Dataset.reopen(data.workspace, setup.models))
+
+
+def study_scenarios(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """The linear model's coefficients, exam and new markets under each standard scenario."""
+    chosen = scenarios.read_scenarios(scenarios.STANDARD_SCENARIOS, setup.rules)
+    sources = Sources.from_folder(spark, data_dir)
+    return scenarios.run_scenarios(sources, scratch_path(spark), chosen, setup.models)
+
+
+def saved_model_scoring(spark: SparkSession, data_dir: str, setup: Setup = DEFAULTS) -> DataFrame:
+    """Every city with complete features, scored by both models after they were saved and loaded."""
+    base, enriched = model_datasets(spark, data_dir, setup)
+    scoring.save_models(base, enriched)
+    return scoring.score_cities(Sources.from_folder(spark, data_dir), base.workspace, setup.rules)

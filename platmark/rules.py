@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tomllib
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Any
 
 # Assessor land uses on which a home stands or could be built.
 RESIDENTIAL_LAND_USES = (
@@ -80,8 +81,11 @@ class Rules:
 
     @classmethod
     def from_toml(cls, text: str) -> Rules:
-        """The defaults with the given fields changed. County overrides go by state, then city."""
-        given = tomllib.loads(text)
+        """The defaults with the fields that a TOML text gives changed."""
+        return cls().changed(tomllib.loads(text))
+
+    def changed(self, given: Mapping[str, Any]) -> Rules:
+        """These rules with the fields of a TOML table. County overrides go by state, then city."""
         changes = {name: tuple(v) if isinstance(v, list) else v for name, v in given.items()}
         if "county_overrides" in given:
             changes["county_overrides"] = {
@@ -89,13 +93,13 @@ class Rules:
                 for state, counties in given["county_overrides"].items()
                 for city, county in counties.items()
             }
-        return cls(**changes)
+        return replace(self, **changes)
 
 
 DEFAULT_RULES = Rules()
 
-# The study's alternative view of land supply.
-ACRE_RULES = Rules(
-    land_uses=(*RESIDENTIAL_LAND_USES, "Under Construction", "Vacant Land - Exempt"),
-    small_lot="lotsizeacres < 1",
-)
+
+def by_the_acre(rules: Rules = DEFAULT_RULES) -> Rules:
+    """The study's alternative view of land supply."""
+    land_uses = (*rules.land_uses, "Under Construction", "Vacant Land - Exempt")
+    return replace(rules, land_uses=land_uses, small_lot="lotsizeacres < 1")

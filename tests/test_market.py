@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from platmark import Rules, Sources
 from platmark.operators import cities, demographics, market, parcels, permits, prices
 from platmark.queries import market as queries
-from platmark.rules import ACRE_RULES
+from platmark.rules import by_the_acre
 from tests.helpers import assert_same, places, table
 
 HOME = {
@@ -82,7 +82,7 @@ def test_lot_profile_skips_missing_values(spark):
     elm = places(spark, "Elm")
     expected = [("1", 0.2, 0.2, None, None, None, 2.5, 1, 5, 0.75, 1)]
     assert_same(parcels.parcel_profile(elm, lots), expected)
-    by_acre = parcels.parcel_profile(elm, lots, ACRE_RULES)
+    by_acre = parcels.parcel_profile(elm, lots, by_the_acre())
     assert_same(by_acre.select("totalreslots", "sublot"), [(6, 2)])
 
 

@@ -8,16 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from platmark import Rules, Sources, Workspace, cli
-from platmark.functions.columns import to_long
 from platmark.models.forest import ForestSettings
 from platmark.plans import features
+from platmark.plans.dataset import Models
 from platmark.plans.study import STAGES, run_study
 from platmark.queries import cross_checks
 from platmark.queries.catalog import all_queries
 from platmark.sources.schemas import SchemaError
 from tests.helpers import assert_same, duckdb_result
 
-FEW_TREES = ForestSettings(trees=8)
+FEW_TREES = Models(forest=ForestSettings(trees=8))
 
 # The queries that have rows even when the inputs have none, and how many.
 ROWS_WITHOUT_INPUT = {
@@ -43,6 +43,9 @@ ROWS_WITHOUT_INPUT = {
     "forest_permutation_importance": 15,
     "forest_feature_elimination": 33,
     "forest_selected_exam": 1,
+    "forest_tuning": 6,
+    "stored_study_comparison": 2,
+    "study_scenarios": 3 * 13,
 }
 
 
@@ -53,9 +56,9 @@ def test_a_study_that_fails_midway_resumes(spark, built, spoilt_dir, workspace,
     sources, original = Sources.from_folder(spark, spoilt_dir), features.household_records
     with monkeypatch.context() as patch, pytest.raises(Exception, match="lost"):
         patch.setattr(features, "household_records", failing)
-        run_study(sources, workspace.path, settings=FEW_TREES)
+        run_study(sources, workspace.path, models=FEW_TREES)
 
-    outcome = run_study(sources, workspace.path, settings=FEW_TREES)
+    outcome = run_study(sources, workspace.path, models=FEW_TREES)
     counts = [workspace[stage].read().count() for stage in STAGES]
     assert_same(outcome, zip(STAGES, counts, [True] * 3 + [False] * 4))
     assert counts[-2:] == [51, 2]
@@ -63,9 +66,9 @@ def test_a_study_that_fails_midway_resumes(spark, built, spoilt_dir, workspace,
         expected = duckdb_result(spoilt_dir, cross_checks.statement(stage))
         assert_same(workspace[stage].read(), expected)
     for stage in ("training_table", "enriched_table"):
-        staged, direct = workspace[stage], built(spoilt_dir)[stage]
-        assert_same(to_long(staged.read()), to_long(direct.read()))
-        assert staged.report == direct.report
+        both = workspace, built(spoilt_dir)
+        assert_same(*(features.load_table(place, stage).cells() for place in both))
+        assert both[0][stage].report == both[1][stage].report
 
 
 def test_other_rules_or_inputs_rebuild_a_stage(spark, small_dir, empty_dir, workspace):
@@ -97,7 +100,8 @@ def test_command_line_runs_a_study_on_a_sales_export(spark, small_dir, tmp_path,
     export, output = tmp_path / "sales.csv", str(tmp_path / "output")
     sales = pd.read_parquet(f"{small_dir}/home_sales.parquet").drop(columns="sale_id")
     sales.rename(columns={"closed_date": "Closed Date"}).to_csv(export, index=False)
-    options = ["--sales-csv", str(export), "--min-sales", "20", "--stop-after", "sales_target"]
+    options = ["--sales-csv", str(export), "--single-line", "--min-sales", "20"]
+    options += ["--stop-after", "sales_target"]
     cli.main(["study", "--input", small_dir, "--output", output, *options])
 
     statement = f"FROM ({cross_checks.statement('sales_target')}) WHERE sales >= 20"
