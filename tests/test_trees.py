@@ -18,7 +18,8 @@ def sample(seed, rows=60):
     chance = np.random.default_rng(seed)
     (smooth, noise), coarse = chance.integers(BINS, size=(2, rows)), chance.integers(4, size=rows)
     features = np.column_stack([smooth, coarse, 3 - coarse, np.ones(rows, int), noise])
-    return features, 10_000 * smooth * coarse + chance.integers(10**6, size=rows), chance.poisson(1, rows)
+    labels = 10_000 * smooth * coarse + chance.integers(10**6, size=rows)
+    return features, labels, chance.poisson(1, rows)
 
 
 def rule(features, depth=29, eligible=None):
