@@ -88,5 +88,6 @@ def _memberships(records: DataFrame) -> DataFrame:
 def _of_type(record_type: str) -> Column:
     chosen = F.when(F.col("record.record_type") == record_type, F.col("record"))
     return F.array_sort(
-        F.collect_list(chosen), lambda one, two: F.when(one.record_id < two.record_id, -1).otherwise(1)
+        F.collect_list(chosen),
+        lambda one, two: F.when(one.record_id < two.record_id, -1).otherwise(1),
     )

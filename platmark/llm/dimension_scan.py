@@ -68,7 +68,7 @@ class DimensionScan:
     def _top(
         self, queries: Rotated, floors: np.ndarray, members: Rotated, k: int
     ) -> tuple[np.ndarray, ...]:
-        """Members come in growing chunks, and what one chunk finds raises the floors of the next."""
+        """Members come in growing chunks; what one chunk finds raises the floors of the next."""
         best = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
         start, width = 0, 2 * k
         while start < len(members.ids):

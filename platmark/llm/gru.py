@@ -70,7 +70,9 @@ class Network:
         weights.words[:, -1] = np.log(frequencies)
         return flat
 
-    def log_likelihoods(self, flat: np.ndarray, docs: Ragged, window: int, lanes: int) -> np.ndarray:
+    def log_likelihoods(
+        self, flat: np.ndarray, docs: Ragged, window: int, lanes: int
+    ) -> np.ndarray:
         """The natural log probability of each whole row of ids, which ends with ``END``."""
         weights, lengths, totals = self.views(flat), docs.lengths(), np.zeros(len(docs))
         longest_first = np.argsort(-lengths, kind="stable")
@@ -148,7 +150,7 @@ class Network:
     def _output(
         self, weights: Weights, states: np.ndarray, ids: np.ndarray, slope: np.ndarray | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
-        """Each id's log probability and, when ``slope`` is being filled, the gradient by its state."""
+        """Each id's log probability and, with a ``slope`` to fill, the gradient by its state."""
         order = np.argsort(ids.astype(np.uint16), kind="stable")
         ids, features = ids[order], np.ones((len(ids), self.hidden + 1), states.dtype)
         features[:, :-1] = states.take(order, axis=0)

@@ -48,7 +48,7 @@ def usual_length(vectors: DataFrame) -> tuple[int, int]:
 
 
 def sample(vectors: DataFrame, rows: int, limit: int) -> pa.Table:
-    """At most ``limit`` of the ``rows`` pairs ``(vec_id, vector)``, the same for any partitioning."""
+    """At most ``limit`` of the ``rows`` pairs ``(vec_id, vector)``, chosen by their hashes."""
     draw = F.xxhash64("vec_id", "vector")
     pairs = vectors.select("vec_id", "vector")
 

@@ -79,7 +79,7 @@ class Lexicon:
 
     @classmethod
     def of(cls, counts: WordCounts, settings: LanguageSettings) -> Lexicon:
-        """Ids are ``END``, ``RARE``, then words by count; ``frequencies`` are their smoothed counts."""
+        """Ids are ``END``, ``RARE``, then words by count; ``frequencies`` are smoothed counts."""
         seen = np.append(counts.common["count"].to_numpy(), 0)
         modelled = min(int((seen[1:-1] >= settings.min_count).sum()), settings.modelled_words)
         ids = np.full(len(seen), RARE, _ID_TYPE)
@@ -184,7 +184,10 @@ def score_documents(
 
 
 def _train_shard(
-    network: Network, settings: LanguageSettings, start: np.ndarray, batches: Iterable[pa.RecordBatch]
+    network: Network,
+    settings: LanguageSettings,
+    start: np.ndarray,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """One pass over a shard, a bounded pool at a time. A pool's texts are cut into equal lanes."""
     state, tokens = start.copy(), 0
@@ -216,7 +219,9 @@ def _averaged(trained: DataFrame, before: np.ndarray) -> np.ndarray:
         mean = np.average(states, axis=0, weights=rows["tokens"].to_numpy())
         return pa.table({"part": rows["part"][:1], "state": [mean.astype(np.float32).tobytes()]})
 
-    parts = sorted(trained.groupBy("part").applyInArrow(average, "part long, state binary").collect())
+    parts = sorted(
+        trained.groupBy("part").applyInArrow(average, "part long, state binary").collect()
+    )
     whole = np.frombuffer(b"".join(part.state for part in parts), np.float32)
     return whole.reshape(before.shape) if parts else before
 

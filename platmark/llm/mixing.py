@@ -18,7 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platmark.llm.domains import DomainModel
@@ -117,7 +117,9 @@ def fit_mix(
         move = weighting @ (wanted - expected - momentum * (expected - before))
         descent = replace(descent, steps=(*descent.steps, (momentum, move)))
         expected, before = _total(table, partial(_expected, descent), groups), expected
-        misses = [(wanted - totals) @ weighting @ (wanted - totals) for totals in (expected, before)]
+        misses = [
+            (wanted - totals) @ weighting @ (wanted - totals) for totals in (expected, before)
+        ]
         streak = streak + 1 if misses[0] < misses[1] else 0
         nearest = min(np.abs(expected - other).max() for other in (before, wanted))
         if nearest <= tolerance * wanted[: len(model.domains)].sum():

@@ -35,7 +35,9 @@ from platmark.runtime import materialize, small_table
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
 
-_HITS = pa.schema(dict.fromkeys(["node", "query_id", "vec_id"], pa.int64()) | {"score": pa.float64()})
+_HITS = pa.schema(
+    dict.fromkeys(["node", "query_id", "vec_id"], pa.int64()) | {"score": pa.float64()}
+)
 _FIRST_SHARE = 8
 
 
@@ -55,7 +57,7 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector as a stored row of ``(node, vec_id, vector, list)``, and the centroids."""
+    """Every usable vector, stored as ``(node, vec_id, vector, list)``, and the centroids."""
 
     members: DataFrame
     centroids: np.ndarray
@@ -106,10 +108,14 @@ def search(
     asked = _usable_rows(queries, id_col, vector_col).where(F.size("vector") == dimensions)
     asked = _numbered(asked.withColumn("route", _nearest_lists(index.centroids, count)))
     probes = int(np.searchsorted(recall_by_probes(index, asked, k, settings), settings.recall)) + 1
-    scan = DimensionScan(dimensions, settings.block_width, settings.significance, index.settings.seed)
+    scan = DimensionScan(
+        dimensions, settings.block_width, settings.significance, index.settings.seed
+    )
 
     def visit(travellers: DataFrame, route: Column) -> DataFrame:
-        visits = travellers.select("node", "vec_id", "vector", "floor", F.explode(route).alias("list"))
+        visits = travellers.select(
+            "node", "vec_id", "vector", "floor", F.explode(route).alias("list")
+        )
         compare = partial(_scan_tile, scan, k)
         return compare_in_tiles(visits, index.members, compare, _HITS, index.settings.tile_rows)
 
@@ -121,7 +127,9 @@ def search(
     # A query that has not found k candidates yet goes on through all the lists.
     further = F.when(F.col("floor").isNull(), count).otherwise(probes - near)
     rest = visit(asked.join(floors, "node", "left"), F.slice("route", near + 1, further))
-    return _best(first.drop("rank").unionByName(rest), k).select("query_id", "rank", "vec_id", "score")
+    return _best(
+        first.drop("rank").unionByName(rest), k
+    ).select("query_id", "rank", "vec_id", "score")
 
 
 def recall_by_probes(
@@ -156,7 +164,9 @@ def recall_by_probes(
 
 
 def _usable_rows(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = table.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"))
+    rows = table.select(
+        F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector")
+    )
     return rows.where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
 
 

@@ -147,7 +147,7 @@ def _bounded_buckets(fingerprints: DataFrame, settings: SimHashSettings) -> Data
 
 
 def _deal(members: DataFrame, parts: Column) -> DataFrame:
-    """Each member once for each of the masks ``parts``, keyed by those bits and its earlier ones."""
+    """Each member once for each mask of ``parts``, keyed by those bits and its earlier ones."""
     dealt = members.select("mask", "fingerprint", F.explode(parts).alias("part"))
     return dealt.selectExpr(
         "mask | part AS mask", "fingerprint & (mask | part) AS key", "fingerprint"

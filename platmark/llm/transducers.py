@@ -18,7 +18,9 @@ class Transducer:
     arcs: tuple[tuple[Arc, ...], ...]
 
     @classmethod
-    def build(cls, start: Hashable, symbols: int, arc: Callable[[Hashable, int], Arc]) -> Transducer:
+    def build(
+        cls, start: Hashable, symbols: int, arc: Callable[[Hashable, int], Arc]
+    ) -> Transducer:
         """The table of a rule ``arc(state, symbol)``, over the states it reaches from ``start``."""
         states, numbers, table = [start], {start: 0}, []
         while len(table) < len(states):

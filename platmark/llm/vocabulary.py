@@ -122,7 +122,9 @@ class Vocabulary:
 
     def spell(self, ids: Ragged) -> Ragged:
         """The bytes of each row of ids. An id that is no token is an error."""
-        if len(ids.values) and (ids.values.max() >= self.size or not self.lengths[ids.values].all()):
+        if len(ids.values) and (
+            ids.values.max() >= self.size or not self.lengths[ids.values].all()
+        ):
             raise ValueError("an id is not in the vocabulary")
         return ids.expand(self.spellings)
 

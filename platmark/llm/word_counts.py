@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platmark.functions.statistics import total
 from platmark.llm.ragged import Ragged
 from platmark.llm.texts import blocks, lower_words
 from platmark.runtime import materialize
@@ -52,9 +53,7 @@ def count_tokens(texts: DataFrame, max_common: int) -> WordCounts:
     partial = texts.mapInArrow(_count_partition, "token binary, count long")
     table = materialize(partial.groupBy("token").agg(F.sum("count").alias("count")))
     is_end = F.col("token") == F.lit(END_TOKEN)
-    tokens, ends, distinct = table.select(
-        F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum(F.when(is_end, F.col("count")))), F.count("*")
-    ).first()
+    tokens, ends, distinct = table.agg(total("count"), total("count", is_end), F.count("*")).first()
 
     # The cut is found among the distinct counts, which are few, so no task sorts the words.
     words = table.where(F.octet_length("token").between(1, _LONGEST_COMMON_WORD))

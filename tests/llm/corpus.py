@@ -57,7 +57,9 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def embeddings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """``(vec_id, embedding)`` rows with the clashing columns."""
     listed = [(vec_id, None if vector is None else list(vector)) for vec_id, vector in rows]
-    return with_clashes(small_table(spark, listed, "vec_id long, embedding array<double>").coalesce(2))
+    return with_clashes(
+        small_table(spark, listed, "vec_id long, embedding array<double>").coalesce(2)
+    )
 
 
 def words_of(text: str | None) -> list[bytes]:

@@ -74,12 +74,18 @@ def test_ids_that_are_no_tokens_are_refused(spark, vocabulary, ids):
 
 def test_edited_tables_equal_those_of_the_edited_texts(spark, vocabulary, tokenizer):
     chance, texts = np.random.default_rng(1), random_texts(600)
-    edits = [(a, *map(int, sorted(chance.integers(32, size=2))), b[:4]) for a, b in zip(texts, texts[1:])]
+    edits = [
+        (a, *map(int, sorted(chance.integers(32, size=2))), b[:4]) for a, b in zip(texts, texts[1:])
+    ]
     edited = [text[:start] + insert + text[end:] for text, start, end, insert in edits]
-    edits += [("intern", None, None, "ational"), (None, None, None, None), ("we'l go", -3, None, "l")]
+    edits += [
+        ("intern", None, None, "ational"), (None, None, None, None), ("we'l go", -3, None, "l")
+    ]
     edited += ["international", "", "we'll go"]
     schema = "text string, edit_start int, edit_end int, edit_text string, wanted string"
-    rows = small_table(spark, [(*edit, text) for edit, text in zip(edits, edited)], schema).coalesce(1)
+    rows = small_table(
+        spark, [(*edit, text) for edit, text in zip(edits, edited)], schema
+    ).coalesce(1)
 
     tables = bpe.apply_edits(bpe.prefix_tables(rows, vocabulary), vocabulary)
     afresh = bpe.prefix_tables(rows, vocabulary, "wanted")
@@ -95,7 +101,9 @@ def test_an_edit_recomputes_only_what_is_near_it(spark, vocabulary):
     assert 3 <= middle.recomputed < 12 and appended.recomputed == 3
 
 
-@pytest.mark.parametrize("ranks", [{b"a": 0}, BYTES | {b"abc": 256}, BYTES | {b"abc": 256, b"ab": 257}])
+@pytest.mark.parametrize(
+    "ranks", [{b"a": 0}, BYTES | {b"abc": 256}, BYTES | {b"abc": 256, b"ab": 257}]
+)
 def test_a_vocabulary_that_merges_cannot_build_is_refused(ranks):
     with pytest.raises(ValueError, match="256 bytes|two earlier tokens"):
         Vocabulary(ranks)

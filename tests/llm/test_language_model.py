@@ -33,7 +33,9 @@ def plain_log_likelihood(parameters, ids):
         state = keep * state + (1 - keep) * np.tanh(entering[2] + reset * echo[2])
         group = np.searchsorted(NETWORK.class_starts, token, "right") - 1
         first, stop = NETWORK.class_starts[group : group + 2]
-        for matrix, chosen in ((weights.classes, group), (weights.words[first:stop], token - first)):
+        for matrix, chosen in (
+            (weights.classes, group), (weights.words[first:stop], token - first)
+        ):
             odds = np.exp(matrix @ np.append(state, 1))
             total += math.log(odds[chosen] / odds.sum())
     return total
@@ -74,7 +76,9 @@ def test_odd_rows_are_counted_exactly_and_scored_alike_in_any_layout(odd_docs):
     assert_same(scored.drop_columns("score"), plain_counts(texts, ODD_TEXTS))
     assert all(-math.inf < score < 0 for score in scored["score"].to_pylist())
     assert len(model.counts.common) <= 41
-    assert list(fit_language_model(training.repartition(3), SMALL).parameters) == list(model.parameters)
+    assert list(
+        fit_language_model(training.repartition(3), SMALL).parameters
+    ) == list(model.parameters)
 
 
 def test_the_first_word_has_a_probability_distribution(spark):

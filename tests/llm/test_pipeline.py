@@ -15,7 +15,9 @@ JUNK, TOXIC, COPY, NEAR_COPY = range(10**6, 10**6 + 4)
 
 @pytest.fixture(scope="module")
 def clean(data_dir):
-    docs, labels = (pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    docs, labels = (
+        pd.read_parquet(f"{data_dir}/{name}.parquet") for name in ("documents", "labels")
+    )
     return docs.merge(labels).query("quality == 1 and toxic == 0")
 
 

@@ -10,7 +10,14 @@ import pytest
 from platmark.llm import queries
 from platmark.llm.labelled import labelled_examples
 from platmark.llm.ngrams import hashed_ngrams
-from platmark.llm.quality import QualitySettings, fit_quality, follow, keep_good, leader, score_quality
+from platmark.llm.quality import (
+    QualitySettings,
+    fit_quality,
+    follow,
+    keep_good,
+    leader,
+    score_quality,
+)
 from platmark.runtime import small_table
 from tests.helpers import assert_same
 from tests.llm.corpus import ODD_TEXTS, documents, prose

@@ -35,7 +35,9 @@ def clustered(count, clusters, flips):
     chance = np.random.default_rng(count)
     values = chance.integers(2**64, size=clusters, dtype=np.uint64)[np.arange(count) % clusters]
     for _ in range(flips):
-        values ^= chance.integers(2, size=count, dtype="u8") << chance.integers(64, size=count, dtype="u8")
+        values ^= chance.integers(2, size=count, dtype="u8") << chance.integers(
+            64, size=count, dtype="u8"
+        )
     return values
 
 

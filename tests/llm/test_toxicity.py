@@ -79,12 +79,16 @@ def test_insults_and_their_stems_are_learnt_but_not_their_company(spark):
     marks = [(n, int(n < len(toxic))) for n in range(len(texts))]
     labels = small_table(spark, marks, "doc_id long, toxic int")
     model = fit_toxicity(documents(spark, enumerate(texts)), labels)
-    probes = {"you ZORK": 1, "you grobnikz": 1, "not a zork": 0, bystander: 0, "a jerk of the rope": 0}
+    probes = {
+        "you ZORK": 1, "you grobnikz": 1, "not a zork": 0, bystander: 0, "a jerk of the rope": 0
+    }
     assert scores(spark, model, probes).predicted.to_dict() == probes
 
 
 def test_the_end_of_a_very_long_text_counts(spark):
-    assert list(scores(spark, ToxicityModel(), [f"{prose(1, 400_000)}. You idiot"]).predicted) == [1]
+    assert list(
+        scores(spark, ToxicityModel(), [f"{prose(1, 400_000)}. You idiot"]).predicted
+    ) == [1]
 
 
 def test_odd_rows_are_clean_and_stay(spark, odd_docs, no_docs):

@@ -35,7 +35,9 @@ PAGES = [
 
 
 def pages(spark, rows):
-    return with_clashes(small_table(spark, rows, "page_id long, url string, html string").coalesce(3))
+    return with_clashes(
+        small_table(spark, rows, "page_id long, url string, html string").coalesce(3)
+    )
 
 
 def record(name, kind, *ties, block=b"", length=None):
@@ -70,7 +72,9 @@ def test_every_record_is_a_well_formed_gzip_member(archive):
         header, _, rest = whole.partition(b"\r\n\r\n")
         version, *lines = header.decode("ascii").split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines)
-        assert version == "WARC/1.1" and {"WARC-Record-ID", "WARC-Date", "WARC-Type"} < fields.keys()
+        assert version == "WARC/1.1" and {
+            "WARC-Record-ID", "WARC-Date", "WARC-Type"
+        } < fields.keys()
         assert rest[int(fields["Content-Length"]) :] == b"\r\n\r\n" and "Injected" not in fields
 
 
@@ -83,7 +87,9 @@ def test_odd_pages_come_back_exactly(spark, archive):
     )
     assert_same(restored, [(page_id, (html or "").encode(), 1) for page_id, _, html in PAGES])
     revisits = captures.where("response.record_type = 'revisit'")
-    found = revisits.select("response.payload_bytes", metadata_field("original.metadata", "page-id"))
+    found = revisits.select(
+        "response.payload_bytes", metadata_field("original.metadata", "page-id")
+    )
     assert_same(found, [(0, "3")] * 4)
 
 
