@@ -67,11 +67,12 @@ def _builders(
         return features.store_sales_target(sources, workspace, rules)
 
     def report() -> DataFrame:
-        rows = linear_report(Dataset.load(workspace, rules, models))
-        return workspace["linear_report"].replace(rows)
+        data = Dataset.load(workspace, rules, models)
+        data.store_split()
+        return workspace["linear_report"].replace(linear_report(data))
 
     def comparison() -> DataFrame:
-        scores = compare_models(Dataset.load(workspace, rules, models))
+        scores = compare_models(Dataset.reopen(workspace, models))
         return workspace["compare_models"].replace(scores)
 
     return {
