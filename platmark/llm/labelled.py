@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_SPARE_IDS = 100
+
 
 def in_fold(folds: int, fold: int, id_col: str = "doc_id") -> Column:
     """Whether the CRC-32 of the id, as text, leaves the remainder ``fold``; a null id does not."""
@@ -27,13 +29,19 @@ def labelled_examples(
     """
     key = F.col(id_col).alias("doc_id")
     texts = docs.select(key, F.coalesce(text_col, F.lit("")).alias("text"))
-    agreed = (
-        labels.select(key, F.col(label_col).alias("label"))
+    marks = labels.select(key, F.col(label_col).alias("label")).dropna()
+
+    # Thinning at the scans leaves only about twice the wanted ids to be shuffled and sorted.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(marks.count(), 1)))
+    drawn = draw < 2 * max_examples + _SPARE_IDS
+    chosen = (
+        marks.where(drawn)
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
-        .join(docs.select(key).distinct(), "doc_id", "left_semi")
+        .join(docs.select(key).where(drawn).distinct(), "doc_id", "left_semi")
+        .select("doc_id", "label")
+        .orderBy(draw, "doc_id")
     )
-    chosen = agreed.select("doc_id", "label").orderBy(F.xxhash64("doc_id"), "doc_id")
     examples = texts.join(F.broadcast(chosen.limit(max_examples)), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
