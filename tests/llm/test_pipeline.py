@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 import corpus_pipeline
+from platmark.llm.__main__ import main
 from platmark.llm.queries import read_table
 from platmark.runtime import materialize
 from tests.helpers import assert_same
@@ -55,3 +56,9 @@ def test_an_empty_corpus_passes_through(spark, small_dir, tmp_path):
         read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.collect() == [] and {"doc_id", "ids", "n_tokens"} < set(result.columns)
+
+
+def test_command_line_stores_a_job(spark, small_dir, tmp_path):
+    main(["bpe_round_trip", "--input", small_dir, "--output", f"{tmp_path}/result"])
+    documents_in = read_table(spark, small_dir, "documents").select("doc_id")
+    assert_same(spark.read.parquet(f"{tmp_path}/result").select("doc_id"), documents_in)
