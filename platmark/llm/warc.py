@@ -12,11 +12,12 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from platmark.llm.ragged import pools
 from platmark.llm.texts import BLOCK_BYTES
 from platmark.llm.warc_format import MARK, Record, compose, labelled_digest, parse
-from platmark.operators.joins import measured
+from platmark.operators.joins import measured, splittable
 from platmark.runtime import materialize
 from platmark.sources.files import Folder
 
@@ -53,27 +54,9 @@ def write_warc(
     A null html is empty, a null or empty url is ``NO_URL``, and a null id counts as the smallest.
     Each of several equal rows is a capture of its own. Other columns are ignored.
     """
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
-    numbered = materialize(
-        pages.select(
-            F.monotonically_increasing_id().alias("capture"),
-            "page_id",
-            "url",
-            payload.alias("payload"),
-            F.octet_length(payload).alias("size"),
-            F.sha1(payload).alias("digest"),
-        )
-    )
-    originals = materialize(
-        numbered.where(F.col("size") >= min_revisit_bytes)
-        .groupBy("digest")
-        .agg(F.max(F.struct("page_id", "capture", "url")).alias("top"), F.count("*").alias("n"))
-        .where("n > 1")
-        .selectExpr("digest", "top.capture AS original", "top.url AS original_url")
-    )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     crawl = _Crawl(uuid.uuid4(), date, gzip_level)
-    captures = numbered.join(measured(originals), "digest", "left")
+    captures = _mark_revisits(pages, min_revisit_bytes)
 
     # The text writer passes bytes through but ends each row with a separator. A short gzip member
     # always ends in a zero byte, so each capture leaves that byte for the writer to add.
@@ -96,39 +79,78 @@ def read_warc(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     columns = ("_metadata.file_path", "CAST(value AS binary)")
     fragments = packed.selectExpr(*columns).union(plain.selectExpr(*columns))
     records = fragments.mapInArrow(_parse_files, from_arrow_schema(RECORD_SCHEMA))
-    return records.withColumns(
-        {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    size = F.octet_length("payload").cast("long")
+    return records.withColumns({"payload_bytes": size, "payload_digest": F.sha1("payload")})
+
+
+def _mark_revisits(pages: DataFrame, min_bytes: int) -> DataFrame:
+    """Each page with its payload, whether that is ``shared``, and whether it is only a ``revisit``.
+
+    The shared payloads are found in a first scan that keeps nothing but digests.
+    """
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
+    rows = pages.select("page_id", "url", payload).withColumn("digest", F.sha1("payload"))
+    originals = materialize(
+        rows.where(F.octet_length("payload") >= min_bytes)
+        .groupBy("digest", "page_id", "url")
+        .count()
+        .groupBy("digest")
+        .agg(F.max(F.struct("page_id", "url", "count")).alias("top"), F.sum("count").alias("n"))
+        .where("n > 1")
     )
+    is_top = F.expr("page_id <=> top.page_id AND url <=> top.url")
+    marked = rows.join(measured(originals), "digest", "left").select(
+        *rows.columns,
+        F.col("top.url").alias("original_url"),
+        F.col("top").isNotNull().alias("shared"),
+        (F.col("top").isNotNull() & ~is_top).alias("revisit"),
+        (is_top & (F.col("top.count") > 1)).eqNullSafe(True).alias("tied"),
+    )
+    if originals.where("top.count > 1").isEmpty():
+        return marked
+
+    # Rows that are equal in every column can only be told apart once they are stored with a number.
+    twins = materialize(marked.where("tied").withColumn("twin", F.monotonically_increasing_id()))
+    firsts = splittable(twins.groupBy("digest").agg(F.min("twin").alias("first")))
+    decided = twins.join(firsts, "digest").withColumn("revisit", F.expr("twin != first"))
+    return marked.where("NOT tied").union(decided.select(marked.columns))
 
 
 @dataclass(frozen=True)
 class _Crawl:
-    """One run of the writer. Record ids follow from it, so a repeated task writes the same ones."""
+    """One run of the writer.
+
+    A record's id follows from the run and its row. That of a shared payload follows from the digest
+    instead, so that any task can refer to it.
+    """
 
     name: uuid.UUID
     date: str
     gzip_level: int
 
     def unterminated(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (f"{TaskContext.get().partitionId()}-{number}" for number in count())
         for pool in pools(batches, "payload", BLOCK_BYTES):
-            yield pa.record_batch({"value": [self._capture(page)[:-1] for page in pool.to_pylist()]})
+            captures = map(self._capture, pool.to_pylist(), rows)
+            yield pa.record_batch({"value": [capture[:-1] for capture in captures]})
 
-    def _capture(self, page: dict) -> bytes:
-        uri, response_id = _uri(page["url"]), self._id(page["capture"], "response")
+    def _capture(self, page: dict, row: str) -> bytes:
+        capture = page["digest"] if page["shared"] and not page["revisit"] else row
+        uri = _uri(page["url"])
         host, path = _HOST_AND_PATH.match(uri).groups("")
         request = f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
         response = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
-        response += b"Content-Length: %d\r\n\r\n" % page["size"]
+        response += b"Content-Length: %d\r\n\r\n" % len(page["payload"])
         notes = b"" if page["page_id"] is None else f"page-id: {page['page_id']}\r\n".encode()
 
         answer = {"WARC-Payload-Digest": labelled_digest(bytes.fromhex(page["digest"]))}
-        if page["original"] in (None, page["capture"]):
+        if not page["revisit"]:
             response += page["payload"]
         else:
             answer |= {
                 "WARC-Type": "revisit",
                 "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                "WARC-Refers-To": self._id(page["original"], "response"),
+                "WARC-Refers-To": self._id(page["digest"], "response"),
                 "WARC-Refers-To-Target-URI": _uri(page["original_url"]),
                 "WARC-Refers-To-Date": self.date,
             }
@@ -136,21 +158,21 @@ class _Crawl:
         def record(role: str, content_type: str, fields: dict, block: bytes) -> bytes:
             common = {
                 "WARC-Type": role,
-                "WARC-Record-ID": self._id(page["capture"], role),
+                "WARC-Record-ID": self._id(capture, role),
                 "WARC-Date": self.date,
                 "WARC-Target-URI": uri,
                 "Content-Type": content_type,
             }
             return compose(common | fields, block, self.gzip_level)
 
-        tie = {"WARC-Concurrent-To": response_id}
+        tie = {"WARC-Concurrent-To": self._id(capture, "response")}
         return (
             record("request", "application/http;msgtype=request", tie, request)
             + record("response", "application/http;msgtype=response", answer, response)
             + record("metadata", "application/warc-fields", tie, notes)
         )
 
-    def _id(self, capture: int, role: str) -> str:
+    def _id(self, capture: str, role: str) -> str:
         return f"<{uuid.uuid5(self.name, f'{capture} {role}').urn}>"
 
 
