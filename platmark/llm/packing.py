@@ -20,8 +20,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platmark.llm.bpe import ID_TYPE
+from platmark.llm.bpe import ID_TYPE, encode_block
 from platmark.llm.ragged import Ragged, offsets_of, pools, ramps
+from platmark.llm.texts import BLOCK_BYTES
+from platmark.llm.vocabulary import Vocabulary
 
 SEQUENCE_SCHEMA = (
     "shard int, sequence long, n_tokens int, input_ids binary, position_ids binary, "
@@ -68,13 +70,33 @@ def pack(encoded: DataFrame, layout: Layout, id_col: str = "doc_id") -> DataFram
     return rows.mapInArrow(partial(_pack_partition, layout), SEQUENCE_SCHEMA)
 
 
-def write_packed(
-    encoded: DataFrame, layout: Layout, folder: str, id_col: str = "doc_id"
+def pack_texts(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    layout: Layout,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
-    """Write the sequences of ``pack`` to a new Parquet folder, and return them as stored."""
-    sequences = pack(encoded, layout, id_col)
+    """``bpe.encode`` and then ``pack``, with one Python worker for each task instead of two."""
+
+    def encode_and_pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoded = (
+            pa.record_batch({"doc_id": lot["doc_id"], "ids": encode_block(vocabulary, lot["text"])})
+            for lot in pools(batches, "text", BLOCK_BYTES)
+        )
+        return _pack_partition(layout, encoded)
+
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(encode_and_pack, SEQUENCE_SCHEMA)
+
+
+def write_packed(sequences: DataFrame, folder: str) -> DataFrame:
+    """Write sequences to a new Parquet folder, and return them as stored.
+
+    A trainer reads the files with Arrow and gets its matrices from ``Layout.matrix``.
+    """
     sequences.write.parquet(folder)
-    return encoded.sparkSession.read.schema(sequences.schema).parquet(folder)
+    return sequences.sparkSession.read.schema(sequences.schema).parquet(folder)
 
 
 def unpack(sequences: DataFrame, layout: Layout) -> DataFrame:

@@ -164,9 +164,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as stored training sequences of 2,048 token ids."""
-    vocabulary = Vocabulary.load()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return packing.write_packed(encoded, packing.Layout(vocabulary.size), scratch_path(spark))
+    docs, vocabulary = read_table(spark, data_dir, "documents"), Vocabulary.load()
+    sequences = packing.pack_texts(docs, vocabulary, packing.Layout(end_id=vocabulary.size))
+    return packing.write_packed(sequences, scratch_path(spark))
 
 
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:

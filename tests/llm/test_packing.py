@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from platmark.llm import queries
-from platmark.llm.packing import Layout, best_fit_decreasing, pack, unpack, write_packed
+from platmark.llm import bpe, queries
+from platmark.llm.packing import Layout, best_fit_decreasing, pack, pack_texts, unpack, write_packed
 from platmark.runtime import small_table
 from tests.helpers import assert_same
 from tests.llm.corpus import with_clashes
@@ -31,15 +31,21 @@ def test_the_tree_finds_the_fit_that_a_linear_search_finds(capacity):
         spaces.append((tightest or capacity) - size)
     sequences, starts = best_fit_decreasing(sizes, capacity)
     assert sorted(capacity - np.bincount(sequences, sizes)) == sorted(spaces)
-    cells = Counter((row, at + n) for row, at, size in zip(sequences, starts, sizes) for n in range(size))
+    cells = Counter(
+        (row, at + n) for row, at, size in zip(sequences, starts, sizes) for n in range(size)
+    )
     assert max(cells.values()) == 1 and max(at for _, at in cells) < capacity
 
 
 def test_a_hand_packed_example(spark):
     layout, rows = Layout(end_id=9, length=6), [(1, [1] * 7), (2, [2] * 3), (3, [3] * 2)]
     packed = pack(encoded(spark, rows).coalesce(1), layout).toArrow()
-    assert layout.matrix(packed["input_ids"]).tolist() == [[1] * 6, [2, 2, 2, 9, 1, 9], [3, 3, 9, 9, 9, 9]]
-    assert layout.matrix(packed["position_ids"])[1:].tolist() == [[0, 1, 2, 3, 0, 1], [0, 1, 2, 0, 0, 0]]
+    assert layout.matrix(packed["input_ids"]).tolist() == [
+        [1] * 6, [2, 2, 2, 9, 1, 9], [3, 3, 9, 9, 9, 9]
+    ]
+    assert layout.matrix(packed["position_ids"])[1:].tolist() == [
+        [0, 1, 2, 3, 0, 1], [0, 1, 2, 0, 0, 0]
+    ]
     assert packed["cu_seqlens"].to_pylist() == [[0, 6], [0, 4, 6], [0, 3]]
     assert packed["doc_ids"].to_pylist() == [[1], [2, 1], [3]]
     assert packed["doc_offsets"].to_pylist() == [[0], [0, 6], [0]]
@@ -50,7 +56,7 @@ def test_a_hand_packed_example(spark):
 def test_odd_rows_survive_the_round_trip(spark, tmp_path, layout):
     rows = [(1, None), (2, []), (None, [5]), (3, [1, 2]), (3, [1, 2]), (4, range(900))]
     rows += [(10 + length, range(length)) for length in (6, 7, 8, 9, 15, 16)]
-    stored = write_packed(encoded(spark, rows).coalesce(2), layout, str(tmp_path / "packed"))
+    stored = write_packed(pack(encoded(spark, rows).coalesce(2), layout), str(tmp_path / "packed"))
     expected = []
     for doc_id, ids in rows:
         closed = np.array([*(ids or ()), layout.end_id], layout.dtype)
@@ -60,8 +66,15 @@ def test_odd_rows_survive_the_round_trip(spark, tmp_path, layout):
     assert stored.select("shard", "sequence").distinct().count() == stored.count()
 
 
+def test_packing_odd_texts_equals_encoding_and_then_packing(odd_docs, vocabulary):
+    layout = Layout(vocabulary.size, 64)
+    assert_same(
+        pack_texts(odd_docs, vocabulary, layout), pack(bpe.encode(odd_docs, vocabulary), layout)
+    )
+
+
 def test_no_rows_give_no_sequences(spark, tmp_path):
-    assert write_packed(encoded(spark, []), Layout(9), str(tmp_path / "packed")).collect() == []
+    assert write_packed(pack(encoded(spark, []), Layout(9)), f"{tmp_path}/packed").collect() == []
 
 
 def test_an_id_beyond_the_end_id_is_refused(spark):
