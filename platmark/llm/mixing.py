@@ -125,13 +125,9 @@ def fit_mix(
         if nearest <= tolerance * wanted[: len(model.domains)].sum():
             break
 
-    posteriors = F.slice("members", 1, len(model.domains))
+    posteriors = (F.col("members")[at].alias(name) for at, name in enumerate(model.domains))
     documents = _drawn(table, descent).select(
-        "doc_id",
-        "n_tokens",
-        F.map_from_arrays(F.lit(list(model.domains)), posteriors).alias("posteriors"),
-        "rate",
-        "copies",
+        "doc_id", "n_tokens", F.struct(*posteriors).alias("posteriors"), "rate", "copies"
     )
     return Mix(targets, model, descent, available, wanted, expected, documents)
 
