@@ -13,8 +13,8 @@ from platmark.models import evaluation
 from platmark.models.importance import permutation_importance
 from platmark.models.linear import fit_linear
 from platmark.operators.market import city_supply
-from platmark.plans.dataset import Dataset
-from platmark.plans.linear_study import LINEAR_FEATURES, fit_sales, rank_new_markets
+from platmark.plans.dataset import LINEAR_FEATURES, Dataset
+from platmark.plans.linear_study import fit_sales, new_markets, rank_markets
 from platmark.plans.parcel_study import VALUE, VALUE_FEATURES
 from platmark.queries import cross_checks
 from platmark.queries import linear as queries
@@ -149,7 +149,7 @@ def test_new_markets(spark, data_dir, fitted):
 def test_a_smaller_model_can_score_more_new_markets(spark, built, data_dir):
     data, sources = Dataset.load(built(data_dir)), Sources.from_folder(spark, data_dir)
     model, target = fit_sales(data, ["percprodbuilder"]), data.workspace["sales_target"].read()
-    ranked = rank_new_markets(model, city_supply(sources), target, sources)
+    ranked = rank_markets(new_markets(model, city_supply(sources), target, sources))
     unlabelled = stated(data_dir, "target_feature_match").query("outcome == 'city_only'")
     assert_same(ranked.select("geoid"), zip(unlabelled.geoid))
 
