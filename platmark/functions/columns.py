@@ -16,8 +16,6 @@ from platmark.functions.text import sql_literal, sql_name
 # The column in which a table may keep any number of further features, as a map by name.
 SHARES = "shares"
 
-_CELLS = "array<struct<at: int, own: double, share: double>>"
-
 
 def all_present(names: Iterable[str]) -> Column:
     """Whether none of the named columns is null."""
@@ -70,11 +68,8 @@ def pack(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) ->
             text_array(features),
             F.arrays_zip(int_array(range(len(features))).alias("at"), packed.alias("own")),
         )
-        cells = F.map_zip_with(
-            wanted, slots[SHARES], lambda _, x, share: F.struct(x.at, x.own, share)
-        )
-        ordered = F.slice(F.sort_array(F.map_values(cells)), -len(features), len(features))
-        packed = F.transform(ordered.cast(_CELLS), lambda cell: F.coalesce(cell.share, cell.own))
+        cells = F.map_values(F.map_zip_with(wanted, slots[SHARES], _wanted_cell))
+        packed = F.sort_array(F.array_compact(cells))["value"]
     kept = (F.col(slots[name]).alias(name) for name in keep)
     return table.toDF(*slots.values()).select(*kept, packed.alias("features"))
 
@@ -84,3 +79,8 @@ def to_long(table: DataFrame, key: str = "geoid") -> DataFrame:
     features = [name for name in table.columns if name != key]
     cells = pack(table, features, [key]).select(key, F.posexplode("features").alias("at", "value"))
     return cells.select(key, text_array(features)[F.col("at")].alias("feature"), "value")
+
+
+def _wanted_cell(_: Column, wanted: Column, share: Column) -> Column:
+    value = F.coalesce(share, wanted["own"]).alias("value")
+    return F.when(wanted.isNotNull(), F.struct(wanted["at"], value))

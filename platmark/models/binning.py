@@ -50,11 +50,15 @@ class Grid:
             examples = np.empty(len(batch), example_type(len(self.edges)))
             examples["draw"] = batch["draw"].to_numpy()
             examples["label"] = np.rint((batch["label"].to_numpy() - self.lowest) / self.step)
-            for slot, values in enumerate(matrix(batch["features"]).T):
-                examples["bins"][:, slot] = self.edges[slot].searchsorted(values)
+            examples["bins"] = bin_numbers(self.edges, matrix(batch["features"]))
             yield pa.record_batch({"examples": [examples.tobytes()]})
 
 
+def bin_numbers(edges: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """By row and feature, how many of the feature's ``edges`` the value exceeds."""
+    return np.column_stack([*map(np.searchsorted, edges, features.T)]).astype(np.uint8)
+
+
 def fit_grid(examples: DataFrame) -> Grid | None:
     """Bins of about equally many ``(label, features)`` rows, or None if there are no rows."""
     value = F.col("value")

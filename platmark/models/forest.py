@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 from platmark.functions.columns import pack
 from platmark.functions.statistics import r2
 from platmark.models import trees
-from platmark.models.binning import fit_grid
-from platmark.models.blocks import matrix
+from platmark.models.binning import BINS, bin_numbers, fit_grid
+from platmark.models.blocks import matrix, unpacked
 from platmark.models.cuts import CutRule
 from platmark.models.growth import grow
+from platmark.runtime import cached
 
 # One in how many features is eligible at a split.
 SPLIT_FEATURES = {"all": 1, "third": 3}
@@ -71,10 +72,6 @@ class Forest:
         members = {number: trees.pruned(tree, depth) for number, tree in self.members.items()}
         return replace(self, members=members)
 
-    @cached_property
-    def _shipped(self) -> Broadcast:
-        return SparkSession.active().sparkContext.broadcast(dict(self.members))
-
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``, the mean over the trees."""
         return self.score(table, keep).select(*keep, "predicted")
@@ -112,14 +109,28 @@ class Forest:
             )
         )
 
+    def examples(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``features``: a byte each, the number of thresholds exceeded."""
+        thresholds = self._thresholds()
+
+        def binned(features: pa.Array) -> pa.Array:
+            return pa.array(map(bytes, bin_numbers(thresholds, matrix(features))), pa.binary())
+
+        packed = pack(table, self.features, keep)
+        return packed.withColumn("features", F.arrow_udf(binned, "binary")("features"))
+
     def swap_losses(self, pairs: DataFrame) -> DataFrame:
         """The rise in squared error per feature when it takes the donor's value."""
-        shipped = self._shipped
+        shipped, thresholds = self._shipped, self._thresholds()
+
+        def values(column: pa.Array) -> np.ndarray:
+            bins = unpacked(column, np.uint8).reshape(len(column), -1)
+            return thresholds[np.arange(len(thresholds)), bins]
 
         def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                own = matrix(batch["features"])
-                both = np.stack([own, matrix(batch["donor"])], axis=2)
+                own = values(batch["features"])
+                both = np.stack([own, values(batch["donor"])], axis=2)
                 total, moved = np.zeros(len(own)), np.zeros(own.size)
                 for tree in shipped.value.values():
                     predicted, cells, effects = trees.swap_effects(tree, both)
@@ -133,6 +144,21 @@ class Forest:
         examples = pairs.select("label", "features", "donor")
         return examples.mapInArrow(losses, "slot long, loss double")
 
+    @cached_property
+    def _shipped(self) -> Broadcast:
+        return SparkSession.active().sparkContext.broadcast(dict(self.members))
+
+    def _thresholds(self) -> np.ndarray:
+        """By feature, the values at which some tree splits, in order and padded with infinity."""
+        nodes = np.concatenate([np.zeros(0, trees.NODE), *self.members.values()])
+        used = pa.table({name: nodes[name].copy() for name in ("feature", "threshold")})
+        thresholds = np.full((len(self.features), BINS), np.inf)
+        for row in used.group_by("feature").aggregate([("threshold", "distinct")]).to_pylist():
+            if row["feature"] != trees.LEAF:
+                found = sorted(row["threshold_distinct"])
+                thresholds[row["feature"], : len(found)] = found
+        return thresholds
+
 
 def fit_forest(
     table: DataFrame,
@@ -158,8 +184,9 @@ def fit_forest(
         math.ceil(len(features) / SPLIT_FEATURES[settings.split_features]),
         settings.max_depth,
     )
-    grid, task_rows = fit_grid(examples), max(settings.task_cells // len(features), 1)
-    members = grow(examples, grid, rule, settings.trees, task_rows) if grid else {}
+    with cached(examples):
+        grid, task_rows = fit_grid(examples), max(settings.task_cells // len(features), 1)
+        members = grow(examples, grid, rule, settings.trees, task_rows) if grid else {}
     return Forest(tuple(features), key, settings.seed, members)
 
 

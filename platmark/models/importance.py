@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import pack
 from platmark.functions.statistics import varies
 
 REPEATS = 10
@@ -24,6 +23,9 @@ class Inspectable(Protocol):
 
     features: tuple[str, ...]
 
+    def examples(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and ``features``, as small as the model can still read them."""
+
     def swap_losses(self, pairs: DataFrame) -> DataFrame:
         """From ``(label, features, donor)`` rows, ``(slot, loss)`` rows to be summed per slot.
 
@@ -47,7 +49,7 @@ def permutation_importance(
     rows, variance = table.agg(F.count("*"), spread).first()
     importances = dict.fromkeys(model.features, 0.0)
     if variance:
-        examples = pack(table, model.features, [key, label]).toDF("key", "label", "features")
+        examples = model.examples(table, [key, label]).toDF("key", "label", "features")
         losses = model.swap_losses(with_donors(examples, rows, seed, repeats))
         for slot, loss in losses.groupBy("slot").agg(F.sum("loss")).collect():
             importances[model.features[slot]] = loss / (repeats * rows * variance)

@@ -33,7 +33,11 @@ class LinearModel:
 
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``."""
-        return pack(table, self.features, keep).select(*keep, self._predicted().alias("predicted"))
+        return self.examples(table, keep).select(*keep, self._predicted().alias("predicted"))
+
+    def examples(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the array ``features``."""
+        return pack(table, self.features, keep)
 
     def swap_losses(self, pairs: DataFrame) -> DataFrame:
         """The rise in squared error per feature when it takes the donor's value."""

@@ -56,7 +56,7 @@ def test_models_are_compared_on_their_selections_without_raw_tables(spark, study
     assert_same(workspace["compare_models"].read().drop("n_features"), compared.drop("features"))
 
 
-def test_saved_models_score_cities_without_reading_sales(spark, study, data_dir):
+def test_saved_models_score_cities_without_reading_sales(spark, study, data_dir, small_dir):
     stored, _ = study
     setup = Setup(models=FEW_TREES, study=stored.path)
     scores = training.saved_model_scoring(spark, data_dir, setup)
@@ -70,6 +70,8 @@ def test_saved_models_score_cities_without_reading_sales(spark, study, data_dir)
 
     unsold = Sources.from_folder(spark, data_dir).replacing(home_sales=spark.range(0))
     assert_same(scoring.score_cities(unsold, stored), scores)
+    cli.main(["score", "--input", small_dir, "--output", stored.path])
+    assert 0 < stored["city_scores"].read().dropna().count() < scores.count()
 
 
 def test_command_line_screens_features_under_other_rules(small_dir, tmp_path, workspace):
@@ -102,6 +104,16 @@ def test_each_scenario_equals_a_study_of_its_own(spark, small_dir):
     assert dict(section("recent", "exam")) == pytest.approx(exam)
 
 
+def test_command_line_keeps_each_scenario_apart(spark, small_dir, tmp_path, workspace):
+    settings = tmp_path / "scenarios.toml"
+    settings.write_text("[loose]\nmin_sales = 1\n[strict]\nmin_sales = 20")
+    cli.main(["scenarios", str(settings), "--input", small_dir, "--output", workspace.path])
+    own = (Workspace(spark, f"{workspace.path}/scenarios/{name}") for name in ("loose", "strict"))
+    loose, strict = (place["training_table"].read().agg(F.min("sales")).first()[0] for place in own)
+    assert loose < 6 and strict >= 20
+    assert workspace["study_scenarios"].read().select("scenario").distinct().count() == 2
+
+
 def test_an_attribute_with_thousands_of_values_loses_none(spark, shared_builds, data_dir, tmp_path):
     for name in set(TABLES) - {"households"}:
         (tmp_path / f"{name}.parquet").symlink_to(Path(data_dir, f"{name}.parquet"))

@@ -19,10 +19,11 @@ from platmark.models.linear import fit_linear
 from platmark.models.selection import eliminate_features
 from platmark.models.shallow_forest import fit_shallow_forest
 from platmark.plans import forest_study
-from platmark.plans.dataset import Dataset
+from platmark.plans.dataset import Dataset, Models
 from platmark.plans.features import PARTLY_ENRICHED, build_enriched_table
 from platmark.queries import forest as queries
 from platmark.queries import linear, training
+from platmark.queries.inputs import Setup
 from tests import brute_force
 from tests.helpers import assert_same, numbers
 
@@ -263,6 +264,14 @@ def test_elimination_query_feeds_the_selected_exam(spark, built, data_dir):
     assert exam.mae >= abs(exam.bias) and exam.r2 > 0
 
 
+def test_the_selected_exam_selects_for_itself(spark, small_dir):
+    setup = Setup(models=Models(forest=FEW_TREES))
+    exam = queries.forest_selected_exam(spark, small_dir, setup).first()
+    plain = queries.forest_final_exam(spark, small_dir, setup).first()
+    assert (exam.n_train, exam.n_test) == (plain.n_train, plain.n_test)
+    assert 0 < exam.n_features < 500 and exam.mae >= abs(exam.bias)
+
+
 def test_strong_markets_get_higher_probabilities(spark, data_dir, cities):
     scored = queries.performer_classifier(spark, data_dir).toPandas().merge(cities)
     assert len(scored) == len(cities) and list(scored.performer) == list(scored.sales >= 20)
