@@ -2,7 +2,9 @@
 
 Ids travel as one binary value per row, of little-endian unsigned 32-bit integers. Every operator
 here is a map without a shuffle. It keeps all rows, repeated ones too, and all other columns;
-a column with the name of a result is replaced. A null text or id list counts as empty.
+a column with the name of a result is replaced. A null text or id list counts as empty and has no
+tokens, a text of any length is encoded whole, and of equal merges the leftmost comes first. A table
+without rows gives one without rows.
 """
 
 from __future__ import annotations

@@ -107,7 +107,8 @@ def embedding_groups(
     Rows link if their cosine, in double precision, is at least ``threshold``; so a repeated row
     links with its twin. A component is named after its smallest id, and the rows with that id are
     kept. A null id links like any other but is never kept. A vector links with nothing if it is
-    null or zero, has a null or non-finite component, or is not of the most common length.
+    null or zero, has a null or non-finite component, or is not of the most common length. No rows
+    give no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")

@@ -154,7 +154,8 @@ def score_documents(
 
     ``score`` is the model's log10 probability of the whole text and ``base_score`` that of the
     smoothed unigram counts; ``n_known`` counts the tokens that training saw. An empty or null text
-    is its end token alone. Other columns are ignored.
+    is its end token alone, and the state runs through a text of any length. A null id stays null,
+    other columns are ignored, and no rows give no rows.
 
     Only uncommon words are shuffled to meet their counts, so no frequent word is a hot key.
     """

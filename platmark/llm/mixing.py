@@ -98,7 +98,9 @@ def fit_mix(
     The descent starts from equal rates and moves them no further than it must. It stops when no
     total moves by ``tolerance`` of the mix. Where the targets cannot be met, ``Mix.expected`` is
     the nearest that can. Repeated rows count each time, a null source is one of the others, and
-    an empty or null text has no tokens and the rate of the priors. Other columns are ignored.
+    an empty or null text has no tokens and the rate of the priors. A text of any length is read
+    whole, and equal memberships get equal rates. Other columns are ignored, and no rows give an
+    empty mix.
     """
     table = materialize(_members(docs, model, targets).drop("row"))
     groups = len(model.domains) + len(targets.sources) + 1

@@ -98,7 +98,8 @@ def search(
 
     Scores are exact, in double precision, and ties go to the smaller ``vec_id``. Rows with the
     query's own id are no candidates; if there are fewer than ``k`` others, all are returned. A
-    query that could not be indexed itself has no results.
+    query that could not be indexed itself has no results, nor has any in an empty index. A repeated
+    query row gets its results again.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -64,7 +64,7 @@ def pack(encoded: DataFrame, layout: Layout, id_col: str = "doc_id") -> DataFram
 
     Nothing is lost: an empty or null document is its end token alone, a repeated row is packed
     again, and a null id stays null. Segments of equal length are placed in input order. Other
-    columns are ignored. An id beyond ``end_id`` fails the job.
+    columns are ignored, and no documents give no sequences. An id beyond ``end_id`` fails the job.
     """
     rows = encoded.select(F.col(id_col).cast("long").alias("doc_id"), "ids")
     return rows.mapInArrow(partial(_pack_partition, layout), SEQUENCE_SCHEMA)

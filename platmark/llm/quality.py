@@ -93,7 +93,12 @@ def fit_quality(
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """Add ``score`` and the 0/1 ``predicted`` to every row, replacing columns of those names."""
+    """Add ``score`` and the 0/1 ``predicted`` to every row, replacing columns of those names.
+
+    Only the text counts, and all of it, so repeated rows score alike and nulls elsewhere do not
+    matter. A null or empty text gets the intercept's score, and exactly 0.5 predicts 1. A table
+    without rows gives one without rows.
+    """
     scored = docs.withColumn("score", model.probability(text_col))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

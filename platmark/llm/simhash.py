@@ -61,7 +61,8 @@ def simhash_groups(
     """``(doc_id, fingerprint, component_id)`` for each row, repeated ones too.
 
     The component is named after the smallest id that links can reach, the row's own included; it
-    is null only if all those ids are. Texts without words link like any others.
+    is null only if all those ids are. Texts of any length are read whole, and those without words,
+    null ones too, link like any others. Other columns are ignored, and no rows give no rows.
     """
     rows, winners = _grouped(docs, settings, id_col, text_col)
     named = winners.select("fingerprint", F.col("winner.doc_id").alias("component_id"))
@@ -74,7 +75,11 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One unchanged row of each component: one with the smallest id, a null id coming last."""
+    """One unchanged row of each component of ``simhash_groups``, with all its columns.
+
+    It has the smallest id, a null id coming last. Of rows that share that id the smaller
+    fingerprint wins, and of rows that share both, any one.
+    """
     rows, winners = _grouped(docs, settings, id_col, text_col)
     kept = winners.where("fingerprint = winner.fingerprint").select("winner.*")
     tally = rows.select("doc_id", F.lit(False).alias("won")).union(

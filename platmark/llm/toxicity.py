@@ -145,7 +145,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
     """Add ``clauses``, ``score`` and the 0/1 ``predicted``, replacing columns of those names.
 
-    All rows stay. A text without a match, an empty or null one too, scores ``UNEXPLAINED_RISK``.
+    Only the text counts, and all of it, so repeated rows score alike and nulls elsewhere do not
+    matter. A text without a match, an empty or null one too, scores ``UNEXPLAINED_RISK``; exactly
+    0.5 predicts 1. A table without rows gives one without rows.
     """
     matched = docs.withColumn("clauses", model.clauses(text_col))
     scored = matched.withColumn("score", _probability(F.col("clauses")))

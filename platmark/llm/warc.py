@@ -52,7 +52,9 @@ def write_warc(
     ``min_revisit_bytes``, only one with the largest id is stored; the others are revisits of it.
 
     A null html is empty, a null or empty url is ``NO_URL``, and a null id counts as the smallest.
-    Each of several equal rows is a capture of its own. Other columns are ignored.
+    Each of several equal rows is a capture of its own; on a tie for the largest id, one row with
+    the last url is the response. No page is too long. Other columns are ignored, and no pages give
+    archives without records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     crawl = _Crawl(uuid.uuid4(), date, gzip_level)
