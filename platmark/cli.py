@@ -52,8 +52,10 @@ def _parser() -> argparse.ArgumentParser:
         study.add_argument(f"--{table}-csv", help=f"CSV file to use in place of the {table} table")
     study.add_argument(
         "--single-line",
-        action="store_true",
-        help="no field of the sales CSV holds a line break, so a large file is read in parallel",
+        dest="multiline",
+        action="store_false",
+        default=None,
+        help="no field of the sales CSV holds a line break, so it can be split without looking",
     )
     study.add_argument("--rules", type=Path, help=_RULES_HELP)
     study.add_argument("--sales-from", type=date.fromisoformat, help="earliest closing date")
@@ -161,7 +163,7 @@ def _study(options: argparse.Namespace) -> None:
     if options.sales_csv:
         workspace = Workspace(spark, options.output)
         loaded["home_sales"] = imports.import_sales_export(
-            options.sales_csv, workspace, not options.single_line, options.edition
+            options.sales_csv, workspace, options.multiline, options.edition
         )
     flags = {"sales_from": options.sales_from, "min_sales": options.min_sales}
     rules = replace(_rules(options), **{name: to for name, to in flags.items() if to is not None})

@@ -1,6 +1,8 @@
 """CSV files with standard quoting: exports, hand-kept lookups and feature tables.
 
-A loader takes a file, a folder or a list of either, and reads every file by its own header.
+A loader takes a file, a folder or a list of either, and reads every file by its own header. A large
+export is split among tasks unless some field holds a line break. A parallel look at its lines finds
+that out, and a caller who knows can save it by giving ``multiline``.
 """
 
 from __future__ import annotations
@@ -60,11 +62,10 @@ def read_aliases(spark: SparkSession, path: Paths) -> DataFrame:
     return _read_text(spark, path, "city_aliases", multiline=True)
 
 
-def read_sales_export(spark: SparkSession, path: Paths, multiline: bool = True) -> DataFrame:
+def read_sales_export(spark: SparkSession, path: Paths, multiline: bool | None = None) -> DataFrame:
     """A sales export, with or without ids. Undecodable bytes are dropped and their rows kept.
 
-    An id that is no whole number is null, and its text is in the extra column ``bad_id``. If no
-    field holds a line break, turn ``multiline`` off and large files are read in parallel.
+    An id that is no whole number is null, and its text is in the extra column ``bad_id``.
     """
     rows = _read_text(spark, path, "home_sales", multiline, optional=("sale_id",))
     number = F.col("sale_id").try_cast("bigint")
@@ -74,7 +75,10 @@ def read_sales_export(spark: SparkSession, path: Paths, multiline: bool = True)
 
 
 def read_household_extract(
-    spark: SparkSession, path: Paths, interests: Iterable[str] | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: Paths,
+    interests: Iterable[str] | None = None,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """The ``household_records`` extract. A missing column or a non-numeric amount is an error.
 
@@ -117,12 +121,18 @@ def _plain(name: str) -> str:
     return name.strip().lower().replace(" ", "_")
 
 
+def _has_line_breaks(spark: SparkSession, files: Paths) -> bool:
+    """Whether a quoted field runs on over a line end, which leaves a line with an open quote."""
+    quotes = F.expr("""octet_length(value) - octet_length(replace(value, '"'))""")
+    return spark.read.text(files).where(quotes % 2 == 1).count() > 0
+
+
 def _read_named(
     spark: SparkSession,
     groups: dict[Header, Paths],
     table: str,
     schema: Schema,
-    multiline: bool,
+    multiline: bool | None,
     optional: Collection[str] = (),
 ) -> DataFrame:
     """Pick the columns of ``schema`` from each group of files by header name."""
@@ -133,7 +143,8 @@ def _read_named(
         if missing:
             raise SchemaError(f"{table}: {', '.join(missing)} missing from the header {header}")
         stored = _under_header(header, (schema.get(name, "string") for name in names))
-        rows = read_csv(spark, files, stored, multiline).toDF(*unambiguous(names))
+        whole_files = _has_line_breaks(spark, files) if multiline is None else multiline
+        rows = read_csv(spark, files, stored, whole_files).toDF(*unambiguous(names))
         columns = (
             sql_name(c) if c in names else f"CAST(NULL AS {schema[c]}) AS {c}" for c in schema
         )
@@ -142,7 +153,11 @@ def _read_named(
 
 
 def _read_text(
-    spark: SparkSession, path: Paths, table: str, multiline: bool, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: Paths,
+    table: str,
+    multiline: bool | None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """A table's columns as text without undecodable bytes; what is then empty is null."""
     text = dict.fromkeys(SCHEMAS[table], "string")

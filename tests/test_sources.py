@@ -142,12 +142,13 @@ def test_an_id_that_is_no_number_is_quarantined(workspace, file):
     assert workspace["sales_export"].latest().number == 1
 
 
-def test_an_export_without_line_breaks_is_read_in_several_tasks(spark, file):
-    export = file(b"Status,Type,Closed Date,City,State\n" + b"s,t,,Elm,OR\n" * 1_000)
+@pytest.mark.parametrize(("city", "split"), [(b'"Elm, ""Old"""', True), (b'"Elm\nEnd"', False)])
+def test_an_export_is_split_unless_a_field_holds_a_line_break(spark, file, city, split):
+    export = file(b"Status,Type,Closed Date,City,State\n" + b"s,t,,%s,OR\n" % city * 1_000)
     with configured(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        rows = csv_files.read_sales_export(spark, export, multiline=False)
+        rows = csv_files.read_sales_export(spark, export)
         tasks = rows.groupBy(F.spark_partition_id()).count().collect()
-    assert len(tasks) > 3 and sum(count for _, count in tasks) == 1_000
+    assert (len(tasks) > 1) == split and sum(count for _, count in tasks) == 1_000
 
 
 def test_household_extract_keeps_text_and_drops_incomplete_rows(workspace, file):
