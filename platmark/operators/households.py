@@ -15,6 +15,7 @@ from platmark.functions.text import sql_literal, sql_name
 from platmark.operators.cities import CITY_COLUMNS, NAME_KEY, city_names, match_name
 from platmark.operators.joins import measured
 from platmark.rules import DEFAULT_RULES, Rules
+from platmark.runtime import leaves_cores_idle
 from platmark.sources.household_layout import (
     CORE_ATTRIBUTES,
     NUMERIC_ATTRIBUTES,
@@ -107,6 +108,9 @@ def household_records(cities: DataFrame, raw: DataFrame, rules: Rules = DEFAULT_
         answer = f"coalesce(get(answers, {slot}), {sql_literal(item.default)})"
         columns[item.name] = f"{answer} AS {sql_name(item.name)}"
     located = households.rows(households.categories).join(households.places, NAME_KEY)
+    if leaves_cores_idle(raw):
+        # Writing hundreds of columns costs far more than dealing out a small table does.
+        located = located.repartition(raw.sparkSession.sparkContext.defaultParallelism, "geoid")
     records = located.selectExpr(*CITY_COLUMNS, "household_id", *columns.values())
 
     # As an outer join, this would put all households of a large city into one task.

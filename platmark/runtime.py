@@ -54,6 +54,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def leaves_cores_idle(table: DataFrame) -> bool:
+    """Whether a table is so small that Spark reads it in fewer tasks than there are cores."""
+    return table.select().rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the jobs of a ``with`` block. Lost blocks are recomputed."""
