@@ -64,11 +64,12 @@ def grow(examples: DataFrame, grid: Grid, rule: CutRule, count: int, task_rows:
         while large:
             cut, parents, large = extend(large, _cutting(rule)), large, {}
             for tree, nodes in cut.items():
-                nodes = nodes[rule.may_split(nodes["place"]) & (nodes["place"] > parents[tree][-1])]
-                crowded = nodes["weight"] > task_rows
-                small[tree].extend(nodes["place"][~crowded])
+                children = nodes[nodes["place"] > parents[tree][-1]]
+                growing = children[rule.may_split(children["place"])]
+                crowded = growing["weight"] > task_rows
+                small[tree].extend(growing["place"][~crowded])
                 if crowded.any():
-                    large[tree] = np.sort(nodes["place"][crowded])
+                    large[tree] = np.sort(growing["place"][crowded])
         leaves = {tree: np.sort(places) for tree, places in small.items() if places}
         extend(leaves, _finishing(rule, example))
 

@@ -58,9 +58,8 @@ def fold_deliveries(workspace: Workspace) -> None:
 
 def stored_sales(workspace: Workspace) -> DataFrame:
     """The current sales in the columns of the export."""
-    return corrections.merge_sales(
-        *_sales_and_deliveries(workspace)
-    ).select(*deliveries.SALE_COLUMNS)
+    merged = corrections.merge_sales(*_sales_and_deliveries(workspace))
+    return merged.select(*deliveries.SALE_COLUMNS)
 
 
 def start_sales_target(

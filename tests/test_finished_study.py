@@ -123,9 +123,8 @@ def test_an_attribute_with_thousands_of_values_loses_none(spark, shared_builds,
     pq.write_table(people, tmp_path / "households.parquet")
     folder, setup = str(tmp_path), Setup(models=FEW_TREES)
 
-    names = duckdb_result(
-        folder, cross_checks.statement("household_vocabulary")
-    )["feature"].to_pylist()
+    vocabulary = duckdb_result(folder, cross_checks.statement("household_vocabulary"))
+    names = vocabulary["feature"].to_pylist()
     assert len(names) > 5_000
     assert sorted(households.household_profile_wide(spark, folder).columns[9:]) == sorted(names)
     assert screening.feature_screening(spark, folder).where("n > 0").count() == len(names) + 33

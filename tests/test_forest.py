@@ -79,9 +79,8 @@ def test_only_the_depth_limits_a_tree_whatever_the_row_count(spark):
     for count in (4_096, 4_097, 20_000):
         some = rows.where(F.col("geoid") < f"{count:07d}")
         grown = fit_forest(some, FEATURES, "geoid", "y", FEW_TREES).members.values()
-        assert {
-            int(tree["place"].max()).bit_length() - 1 for tree in grown
-        } == {FEW_TREES.max_depth}
+        depths = {int(tree["place"].max()).bit_length() - 1 for tree in grown}
+        assert depths == {FEW_TREES.max_depth}
         sizes.append(np.mean([len(tree) for tree in grown]))
     assert sizes[0] == pytest.approx(sizes[1], rel=0.03) and sizes[2] > sizes[1]
 
