@@ -128,9 +128,8 @@ def search(
     # A query that has not found k candidates yet goes on through all the lists.
     further = F.when(F.col("floor").isNull(), count).otherwise(probes - near)
     rest = visit(asked.join(floors, "node", "left"), F.slice("route", near + 1, further))
-    return _best(
-        first.drop("rank").unionByName(rest), k
-    ).select("query_id", "rank", "vec_id", "score")
+    best = _best(first.drop("rank").unionByName(rest), k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def recall_by_probes(

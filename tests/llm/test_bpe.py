@@ -83,9 +83,8 @@ def test_edited_tables_equal_those_of_the_edited_texts(spark, vocabulary, tokeni
     ]
     edited += ["international", "", "we'll go"]
     schema = "text string, edit_start int, edit_end int, edit_text string, wanted string"
-    rows = small_table(
-        spark, [(*edit, text) for edit, text in zip(edits, edited)], schema
-    ).coalesce(1)
+    cases = [(*edit, text) for edit, text in zip(edits, edited)]
+    rows = small_table(spark, cases, schema).coalesce(1)
 
     tables = bpe.apply_edits(bpe.prefix_tables(rows, vocabulary), vocabulary)
     afresh = bpe.prefix_tables(rows, vocabulary, "wanted")

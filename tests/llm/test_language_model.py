@@ -76,9 +76,8 @@ def test_odd_rows_are_counted_exactly_and_scored_alike_in_any_layout(odd_docs):
     assert_same(scored.drop_columns("score"), plain_counts(texts, ODD_TEXTS))
     assert all(-math.inf < score < 0 for score in scored["score"].to_pylist())
     assert len(model.counts.common) <= 41
-    assert list(
-        fit_language_model(training.repartition(3), SMALL).parameters
-    ) == list(model.parameters)
+    again = fit_language_model(training.repartition(3), SMALL)
+    assert list(again.parameters) == list(model.parameters)
 
 
 def test_the_first_word_has_a_probability_distribution(spark):

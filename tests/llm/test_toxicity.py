@@ -86,9 +86,8 @@ def test_insults_and_their_stems_are_learnt_but_not_their_company(spark):
 
 
 def test_the_end_of_a_very_long_text_counts(spark):
-    assert list(
-        scores(spark, ToxicityModel(), [f"{prose(1, 400_000)}. You idiot"]).predicted
-    ) == [1]
+    text = f"{prose(1, 400_000)}. You idiot"
+    assert list(scores(spark, ToxicityModel(), [text]).predicted) == [1]
 
 
 def test_odd_rows_are_clean_and_stay(spark, odd_docs, no_docs):

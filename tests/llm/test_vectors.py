@@ -79,9 +79,8 @@ def test_nothing_to_search_or_to_find(spark, rows):
 def test_search_query_reaches_its_recall(spark, large_dir):
     table = pd.read_parquet(f"{large_dir}/embeddings.parquet")
     found = queries.nearest_neighbours(spark, large_dir).toPandas()
-    assert recall(
-        found, table.vec_id.to_numpy(), np.stack(table.embedding).astype(float), 20
-    ) > 0.93
+    vectors = np.stack(table.embedding).astype(float)
+    assert recall(found, table.vec_id.to_numpy(), vectors, 20) > 0.93
 
 
 def plain_groups(ids, vectors, threshold=0.95):

@@ -72,9 +72,8 @@ def test_every_record_is_a_well_formed_gzip_member(archive):
         header, _, rest = whole.partition(b"\r\n\r\n")
         version, *lines = header.decode("ascii").split("\r\n")
         fields = dict(line.split(": ", 1) for line in lines)
-        assert version == "WARC/1.1" and {
-            "WARC-Record-ID", "WARC-Date", "WARC-Type"
-        } < fields.keys()
+        assert version == "WARC/1.1"
+        assert {"WARC-Record-ID", "WARC-Date", "WARC-Type"} < fields.keys()
         assert rest[int(fields["Content-Length"]) :] == b"\r\n\r\n" and "Injected" not in fields
 
 
