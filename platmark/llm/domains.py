@@ -43,18 +43,25 @@ class DomainModel:
 
     def memberships(self, text: Column | str) -> Column:
         """A text's ``n_words`` and its ``posteriors``; those of an empty text are the priors."""
-        return block_udf(self._classify, "n_words long, posteriors array<double>")(text)
 
-    def _classify(self, texts: pa.Array) -> pa.Array:
+        def describe(texts: pa.Array) -> pa.Array:
+            lengths, posteriors = self.classify(texts)
+            listed = Ragged(posteriors.ravel(), np.arange(len(texts) + 1) * len(self.domains))
+            return pa.StructArray.from_arrays(
+                [lengths, listed.to_lists()], ["n_words", "posteriors"]
+            )
+
+        return block_udf(describe, "n_words long, posteriors array<double>")(text)
+
+    def classify(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Within a task: the word counts of some texts, and their posteriors by text and domain."""
         buckets = _word_buckets(self.settings.hash_bits, texts)
         lengths, owners = buckets.lengths(), buckets.owners()
         totals = [np.bincount(owners, row[buckets.values], len(texts)) for row in self.log_ratios]
         trust = np.minimum(self.settings.evidence_words / np.maximum(lengths, 1), 1)
         scores = (np.array(totals) * trust).T + self.log_priors
         odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-        posteriors = (odds / odds.sum(axis=1, keepdims=True)).ravel()
-        listed = Ragged(posteriors, np.arange(len(texts) + 1) * len(self.domains)).to_lists()
-        return pa.StructArray.from_arrays([lengths, listed], ["n_words", "posteriors"])
+        return lengths, odds / odds.sum(axis=1, keepdims=True)
 
 
 def fit_domains(

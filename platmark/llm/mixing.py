@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platmark.llm.domains import DomainModel
+from platmark.llm.texts import blocks
 from platmark.runtime import materialize
 
 _RIDGE = 1e-3
@@ -102,7 +103,7 @@ def fit_mix(
     whole, and equal memberships get equal rates. Other columns are ignored, and no rows give an
     empty mix.
     """
-    table = materialize(_members(docs, model, targets).drop("row"))
+    table = materialize(_members(docs, model, targets))
     groups = len(model.domains) + len(targets.sources) + 1
     overlap = _total(table, lambda tokens, members: (members.T * tokens) @ members, groups**2)
     overlap = overlap.reshape(groups, groups)
@@ -140,24 +141,43 @@ def resample(docs: DataFrame, mix: Mix) -> DataFrame:
     A rate of 2.3 gives two copies, and a third for 30% of the documents. The draw is a hash of the
     seed, the id and the text, so it is the same on every run.
     """
-    drawn = _drawn(_members(docs, mix.model, mix.targets), mix.descent)
+    model, descent = mix.model, mix.descent
+
+    # Classifying and rating share one function, since each further one takes a worker of its own.
+    def rates(texts: pa.Array, sources: pa.Array) -> pa.Array:
+        posteriors = np.vstack([model.classify(block)[1] for block in blocks(texts)])
+        return pa.array(descent.rates(np.hstack([posteriors, _matrix(sources)])))
+
+    rate = F.arrow_udf(rates, "double")("text", _source_members(mix.targets))
+    drawn = docs.select(F.struct("*"), _copies(rate, _draw(mix.targets))).toDF("row", "copies")
     return drawn.select(F.inline(F.array_repeat("row", "copies")))
 
 
 def _members(docs: DataFrame, model: DomainModel, targets: Targets) -> DataFrame:
-    """Each row with its tokens, its membership of every group, and a uniform draw."""
-    named = [F.col("source").eqNullSafe(source).cast("double") for source in targets.sources]
+    """Each row's id, its tokens, its membership of every group, and its draw."""
     classified = model.memberships("text")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(targets.seed), "doc_id", "text"), 11) / 2.0**53
     return docs.select(
-        F.struct("*").alias("row"),
         "doc_id",
         classified.n_words.alias("n_tokens"),
-        F.concat(classified.posteriors, F.array(*named, F.lit(1.0) - sum(named))).alias("members"),
-        draw.alias("draw"),
+        F.concat(classified.posteriors, _source_members(targets)).alias("members"),
+        _draw(targets).alias("draw"),
     )
 
 
+def _source_members(targets: Targets) -> Column:
+    named = [F.col("source").eqNullSafe(source).cast("double") for source in targets.sources]
+    return F.array(*named, F.lit(1.0) - sum(named))
+
+
+def _draw(targets: Targets) -> Column:
+    """A number below 1 that is uniform over the documents."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(targets.seed), "doc_id", "text"), 11) / 2.0**53
+
+
+def _copies(rate: Column, draw: Column) -> Column:
+    return F.floor(rate + draw).cast("int")
+
+
 def _drawn(table: DataFrame, descent: Descent) -> DataFrame:
     """Add each row's ``rate`` and its whole number of ``copies``."""
 
@@ -165,7 +185,7 @@ def _drawn(table: DataFrame, descent: Descent) -> DataFrame:
         return pa.array(descent.rates(_matrix(members)))
 
     rated = table.withColumn("rate", F.arrow_udf(rates, "double")("members"))
-    return rated.withColumn("copies", F.floor(F.col("rate") + F.col("draw")).cast("int"))
+    return rated.withColumn("copies", _copies(F.col("rate"), F.col("draw")))
 
 
 def _wanted(targets: Targets, model: DomainModel, available: np.ndarray) -> np.ndarray:

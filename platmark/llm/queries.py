@@ -23,6 +23,7 @@ from platmark.llm import (
     warc,
 )
 from platmark.llm.labelled import in_fold
+from platmark.llm.texts import use_small_batches
 from platmark.llm.vocabulary import Vocabulary
 from platmark.runtime import scratch_path
 
@@ -58,7 +59,8 @@ FROM ranked
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the corpus."""
+    """One table of the corpus, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

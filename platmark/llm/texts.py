@@ -9,18 +9,28 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from platmark.llm.ragged import Ragged, spans
 
 BLOCK_BYTES = 2 * 2**20
 HASH_SEED = 42
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # A word is a run of bytes of one kind other than 0. Here only ASCII white space parts words.
 BETWEEN_SPACES = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks a few blocks at a time, unless the session names a size of its own.
+
+    By default it sends up to 64 MB, of which an executor keeps several copies outside its heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 4 * BLOCK_BYTES)
+
+
 def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[pa.Array]:
     """Slices of whole texts with at most ``limit`` bytes; a longer text stands alone."""
     return (texts[span] for span in spans(Ragged.of(texts).offsets, limit))
