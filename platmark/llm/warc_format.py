@@ -14,10 +14,21 @@ GAP = b"\r\n\r\n"
 
 _GZIP = 31
 _FOLD = re.compile(r"\r\n[ \t]+")
+_HTTP_GAP = re.compile(rb"\n\r?\n")
+_CHUNKED = re.compile(rb"(?i)\ntransfer-encoding:[^\n]*\bchunked\b")
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+
+# The hash functions that crawlers name in digest headers, and the ways they write the value.
+_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
+_NOTATIONS = (base64.b32encode, base64.b16encode, base64.b64encode)
 
 
 class Record(NamedTuple):
-    """A parsed record. The payload of an HTTP message is its body; of anything else, the block."""
+    """A parsed record.
+
+    The payload of an HTTP message is its body, put together again if it was sent in chunks; that
+    of anything else is the block.
+    """
 
     record_id: str | None = None
     record_type: str | None = None
@@ -50,7 +61,8 @@ def parse(fragments: Iterable[bytes]) -> Iterator[Record]:
     """The records of one file that was cut at every ``MARK``.
 
     The mark may also occur inside a record, so fragments are joined again until the declared
-    length is reached. What is no sound record comes out with an ``error``, and parsing goes on.
+    length is reached. What is no sound record, or does not match its block digest, comes out with
+    an ``error``, and parsing goes on.
     """
     fragments = iter(fragments)
     if (preamble := next(fragments, b"")).strip():
@@ -78,11 +90,42 @@ def _fields(header: str) -> list[tuple[str, str]]:
     return [(name.strip().lower(), value.strip()) for name, _, value in lines]
 
 
+def _contradicts(label: str, block: bytes) -> bool:
+    """Whether a labelled digest is that of other bytes. One of an unknown kind says nothing."""
+    algorithm, _, stated = label.lower().rstrip("=").partition(":")
+    if (algorithm := algorithm.replace("-", "")) not in _ALGORITHMS:
+        return False
+    digest = hashlib.new(algorithm, block).digest()
+    return stated.encode() not in (write(digest).lower().rstrip(b"=") for write in _NOTATIONS)
+
+
+def _http_message(block: bytes) -> tuple[str, bytes]:
+    """The head and the body. Some servers end their lines with a line feed alone."""
+    head, body, *_ = *_HTTP_GAP.split(block, 1), b""
+    body = _unchunked(body) if _CHUNKED.search(head) else body
+    return head.removesuffix(b"\r").decode(errors="replace"), body
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The chunks joined. A body that is not in whole chunks, despite its header, stays as it is."""
+    chunks, at = [], 0
+    while line := _CHUNK_SIZE.match(body, at):
+        end = line.end() + int(line[1], 16)
+        if end == line.end():
+            return b"".join(chunks)
+        if body[end : end + 2] != b"\r\n":
+            break
+        chunks.append(body[line.end() : end])
+        at = end + 2
+    return body
+
+
 def _record(header: str, fields: list[tuple[str, str]], block: bytes, error: str | None) -> Record:
     named, http = dict(fields), None
+    if not error and _contradicts(named.get("warc-block-digest", ""), block):
+        error = "wrong digest"
     if named.get("content-type", "").lower().startswith("application/http"):
-        head, _, block = block.partition(GAP)
-        http = head.decode(errors="replace")
+        http, block = _http_message(block)
     return Record(
         named.get("warc-record-id"),
         named.get("warc-type"),

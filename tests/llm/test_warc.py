@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from platmark.llm import queries
 from platmark.llm.captures import assemble_captures, metadata_field, resolve_revisits
 from platmark.llm.warc import read_warc, write_warc
-from platmark.llm.warc_format import MARK, parse
+from platmark.llm.warc_format import MARK, labelled_digest, parse
 from platmark.runtime import small_table
 from tests.helpers import assert_same
 from tests.llm.corpus import prose, with_clashes
 
 # A page that imitates the records around it.
 IMPOSTOR = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\x00 é WARC/1."
+CHUNKED = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n"
 PAGES = [
     (1, "https://a.example/x?y=1#z", "é" * 500),
     (2, "https://a.example/WARC/1.0 ü\r\nInjected: 1", "é" * 500),
@@ -40,8 +41,9 @@ def pages(spark, rows):
     )
 
 
-def record(name, kind, *ties, block=b"", length=None):
+def record(name, kind, *ties, block=b"", length=None, field=None):
     header = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Record-ID:\r\n <{name}>\r\n"
+    header += f"{field}\r\n" if field else ""
     header += "".join(f"WARC-Concurrent-To: <{tie}>\r\n" for tie in ties)
     return f"{header}Content-Length: {length or len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
@@ -126,6 +128,40 @@ def test_damage_is_reported_and_the_next_record_is_read():
     ]
 
 
+@pytest.mark.parametrize(
+    ("label", "error"),
+    [
+        (labelled_digest(hashlib.sha1(b"sound").digest()), "wrong digest"),
+        (f"SHA-256:{hashlib.sha256(b'sound').hexdigest()}", "wrong digest"),
+        ("unheard-of:1234", None),
+    ],
+)
+def test_a_changed_byte_is_caught_by_the_block_digest(label, error):
+    # The second block is deliberately corrupted.
+    field = f"WARC-Block-Digest: {label}"
+    parts = [record("a", "resource", block=block, field=field) for block in (b"sound", b"sOund")]
+    assert [each.error for each in parse(b"".join(parts).split(MARK))] == [None, error]
+
+
+@pytest.mark.parametrize(
+    ("message", "payload"),
+    [
+        (CHUNKED + b"3;x=y\r\n<p>\r\nA\r\n0\r\n\r\n.</p>\r\n0\r\n\r\n", b"<p>0\r\n\r\n.</p>"),
+        (CHUNKED + b"0\r\nTrailer: 1\r\n\r\n", b""),
+        (CHUNKED + b"<p>joined by the crawler</p>", b"<p>joined by the crawler</p>"),
+        (CHUNKED + b"ffffffffffffffffff\r\ncut", b"ffffffffffffffffff\r\ncut"),
+        (b"HTTP/1.1 200 OK\r\n\r\n1\r\na\r\n0\r\n\r\n", b"1\r\na\r\n0\r\n\r\n"),
+        (b"HTTP/1.0 200 OK\nServer: old\n\n\n<p>\r\n\r\n</p>", b"\n<p>\r\n\r\n</p>"),
+        (b"HTTP/1.1 204 No Content", b""),
+    ],
+)
+def test_the_payload_is_the_body_however_it_was_sent(message, payload):
+    stored = record("a", "response", block=message, field="Content-Type: application/http")
+    (found,) = parse(stored.split(MARK))
+    assert (found.payload, found.error) == (payload, None)
+    assert found.http_headers.startswith("HTTP/1.") and not found.http_headers.endswith("\r")
+
+
 @pytest.mark.parametrize("rows", [PAGES, []], ids=["odd", "empty"])
 def test_query_matches_its_statement_on_odd_pages(spark, tmp_path, rows):
     pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
