@@ -3,13 +3,14 @@
 Vectors are dealt to inverted lists by direction. Queries travel to the lists that they probe, so
 neither side is broadcast. The nearest lists are scanned first; the k-th best score found there
 goes along to the others, where it lets the scan (``dimension_scan``) abandon most candidates
-early. How many lists to probe is measured against brute force on a sample of the queries.
+early. How many lists to probe is measured against brute force on a sample of the queries. Ties
+among copies of a vector are settled beforehand, so a large group is scanned like a small one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -25,12 +26,14 @@ from platmark.llm.inverted_lists import (
     k_means,
     lots,
     matrix,
+    nearest,
     sample,
     squared_distances,
     usable,
     usual_length,
 )
 from platmark.llm.ragged import Ragged
+from platmark.operators.joins import measured
 from platmark.runtime import materialize, small_table
 
 RESULT_SCHEMA = "query_id long, rank int, vec_id long, score double"
@@ -82,7 +85,7 @@ def build_index(
     rows = rows.where(F.size("vector") == dimensions)
     units, _ = directions(matrix(sample(rows, count, settings.sample_rows)["vector"]))
     centroids = k_means(units, settings.lists_for(count), points_each=128)
-    members = rows.withColumn("list", _nearest_lists(centroids, 1)[0])
+    members = rows.withColumn("list", _home_list(centroids))
     return VectorIndex(_numbered(members), centroids, settings)
 
 
@@ -106,9 +109,12 @@ def search(
     if not len(index.centroids):
         return small_table(queries.sparkSession, [], RESULT_SCHEMA)
     count, dimensions = index.centroids.shape
-    asked = _usable_rows(queries, id_col, vector_col).where(F.size("vector") == dimensions)
-    asked = _numbered(asked.withColumn("route", _nearest_lists(index.centroids, count)))
-    probes = int(np.searchsorted(recall_by_probes(index, asked, k, settings), settings.recall)) + 1
+    index = replace(index, members=contenders(index.members, k))
+    asked = _usable_rows(queries, id_col, vector_col)
+    asked = materialize(asked.where(F.size("vector") == dimensions))
+    recalls = recall_by_probes(index, asked, k, settings)
+    probes = min(int(np.searchsorted(recalls, settings.recall)) + 1, count)
+    asked = _numbered(asked.withColumn("route", _nearest_lists(index.centroids, probes)))
     scan = DimensionScan(
         dimensions, settings.block_width, settings.significance, index.settings.seed
     )
@@ -121,17 +127,37 @@ def search(
         return compare_in_tiles(visits, index.members, compare, _HITS, index.settings.tile_rows)
 
     near = -(-probes // _FIRST_SHARE)
-    first = visit(asked.withColumn("floor", F.lit(None).cast("double")), F.slice("route", 1, near))
+    nearby, further = F.slice("route", 1, near), F.slice("route", near + 1, probes - near)
+    first = visit(asked.withColumn("floor", F.lit(None).cast("double")), nearby)
     first = materialize(_best(first, k))
     floors = first.where(F.col("rank") == k).selectExpr("node", "score AS floor")
 
     # A query that has not found k candidates yet goes on through all the lists.
-    further = F.when(F.col("floor").isNull(), count).otherwise(probes - near)
-    rest = visit(asked.join(floors, "node", "left"), F.slice("route", near + 1, further))
+    all_others = F.array_except(F.sequence(F.lit(0), F.lit(count - 1)), nearby)
+    onward = F.when(F.col("floor").isNull(), all_others).otherwise(further)
+    rest = visit(asked.join(floors, "node", "left"), onward)
     best = _best(first.drop("rank").unionByName(rest), k)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def contenders(members: DataFrame, k: int) -> DataFrame:
+    """The members of an index, less those copies of a vector that can be in no query's best ``k``.
+
+    Copies tie, and ties go to the smaller id. No id can fill more than ``k`` places, and a query
+    passes over one id only, its own. So the first ``2 k`` copies give the same results as all.
+    """
+    marked = members.withColumn("mark", F.xxhash64("vector"))
+    crowded = marked.groupBy("mark").count().where(F.col("count") > 2 * k)
+    crowded = materialize(crowded.select("mark"))
+    if crowded.isEmpty():
+        return members
+    lookup = measured(crowded)
+    copies = _leading(marked.join(lookup, "mark", "left_semi"), ["vector", "vec_id"], ["node"], k)
+    copies = _leading(copies.drop("rank"), ["vector"], ["vec_id", "node"], 2 * k)
+    others = marked.join(lookup, "mark", "left_anti").select(members.columns)
+    return others.union(materialize(copies.select(members.columns)))
+
+
 def recall_by_probes(
     index: VectorIndex, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
 ) -> np.ndarray:
@@ -149,8 +175,9 @@ def recall_by_probes(
             batch = batch.sort_by("vec_id")
             theirs, scores = batch["vec_id"].to_numpy(), vectors @ matrix(batch["vector"]).T
             scores[ids[:, None] == theirs] = -np.inf
-            columns = np.argsort(-scores, axis=1, kind="stable")[:, :k].ravel()
-            rows = np.repeat(np.arange(len(ids)), min(k, len(batch)))
+            kth = np.partition(scores, -min(k, len(batch)), axis=1)[:, [-min(k, len(batch))]]
+            tied = scores == kth
+            rows, columns = np.nonzero((scores > kth) | (tied & (tied.cumsum(axis=1) <= k)))
             found = {"vec_id": theirs[columns], "list": batch["list"].take(columns)}
             yield pa.record_batch(found | {"node": rows, "score": scores[rows, columns]})
 
@@ -181,11 +208,19 @@ def _routes(centroids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return np.argsort(distances, axis=1, kind="stable").astype(np.int32)
 
 
+def _home_list(centroids: np.ndarray) -> Column:
+    def home(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lot in lots(batches, len(centroids)):
+            yield pa.array(nearest(directions(matrix(lot))[0], centroids), pa.int32())
+
+    return F.arrow_udf(home, "int")("vector")
+
+
 def _nearest_lists(centroids: np.ndarray, count: int) -> Column:
     def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lot in lots(batches, len(centroids)):
-            nearest = _routes(centroids, matrix(lot))[:, :count]
-            yield Ragged(nearest.ravel(), np.arange(len(lot) + 1) * count).to_lists()
+            lists = _routes(centroids, matrix(lot))[:, :count]
+            yield Ragged(lists.ravel(), np.arange(len(lot) + 1) * count).to_lists()
 
     return F.arrow_udf(route, "array<int>")("vector")
 
@@ -200,6 +235,11 @@ def _scan_tile(scan: DimensionScan, k: int, probes: pa.Table, members: pa.Table)
 
 
 def _best(hits: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` best hits. Spark applies the limit before the shuffle as well."""
-    order = Window.partitionBy("node").orderBy(F.desc("score"), "vec_id")
-    return hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    """Each query's ``k`` best hits."""
+    return _leading(hits, ["node"], [F.desc("score"), "vec_id"], k)
+
+
+def _leading(rows: DataFrame, keys: list[str], order: list[Column | str], count: int) -> DataFrame:
+    """The first rows of each group, with their ``rank``. Spark cuts before the shuffle as well."""
+    rank = F.row_number().over(Window.partitionBy(keys).orderBy(order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= count)

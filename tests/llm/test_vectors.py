@@ -10,7 +10,7 @@ from platmark.llm import queries
 from platmark.llm.dimension_scan import DimensionScan
 from platmark.llm.embedding_dedup import embedding_groups
 from platmark.llm.inverted_lists import ListSettings
-from platmark.llm.neighbours import build_index, search
+from platmark.llm.neighbours import SearchSettings, build_index, contenders, search
 from tests.helpers import assert_same
 from tests.llm.corpus import embeddings, smallest_reachable
 
@@ -69,6 +69,25 @@ def test_ties_among_many_copies_go_to_the_smallest_ids(spark):
     assert_same(found.select("rank", "vec_id"), [(1, 0), (2, 2), (3, 3)])
 
 
+def test_a_group_of_copies_is_scanned_like_a_few_rows(spark):
+    ids = [0] * 50 + [1, 1, *range(2, 350)]
+    table = embeddings(spark, [*((vec_id, [0.6, 0.8]) for vec_id in ids), (900, [1.0, 0.0])])
+    index = build_index(table, SMALL_TILES)
+    assert index.members.count() == len(ids) + 1
+    scanned = contenders(index.members, 3).select("vec_id")
+    assert_same(scanned, [(0,), (0,), (0,), (1,), (1,), (2,), (900,)])
+    found = search(index, table.where("vec_id IN (0, 349)").distinct(), 3)
+    expected = [(0, 1, 1), (0, 2, 1), (0, 3, 2), (349, 1, 0), (349, 2, 0), (349, 3, 0)]
+    assert_same(found.select("query_id", "rank", "vec_id"), expected)
+
+
+def test_a_query_short_of_candidates_goes_beyond_its_route(spark):
+    vectors = scattered(400, 0.7, dimensions=8)
+    table, hasty = embeddings(spark, enumerate(vectors)), SearchSettings(recall=0.01)
+    found = search(build_index(table), table.where("vec_id % 20 = 0"), 300, hasty).toPandas()
+    assert recall(found, np.arange(400), vectors, 300) == 1
+
+
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0])], [(1, [1.0])]])
 def test_nothing_to_search_or_to_find(spark, rows):
     table = embeddings(spark, rows)
