@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from platmark.llm.ragged import pools
+from platmark.llm.raw_files import write_zero_ended
 from platmark.llm.texts import BLOCK_BYTES
 from platmark.llm.warc_format import MARK, Record, compose, labelled_digest, parse
 from platmark.operators.joins import measured, splittable
 from platmark.runtime import materialize
-from platmark.sources.files import Folder
 
 RECORD_SCHEMA = pa.schema(
     dict.fromkeys(("file", *Record._fields), pa.string())
@@ -60,13 +60,8 @@ def write_warc(
     crawl = _Crawl(uuid.uuid4(), date, gzip_level)
     captures = _mark_revisits(pages, min_revisit_bytes)
 
-    # The text writer passes bytes through but ends each row with a separator. A short gzip member
-    # always ends in a zero byte, so each capture leaves that byte for the writer to add.
-    rows = captures.mapInArrow(crawl.unterminated, "value binary")
-    rows.select(F.col("value").cast("string")).write.text(folder, "none", lineSep="\0")
-    written = Folder(pages.sparkSession, folder)
-    for name in written.names("part-*.txt"):
-        written.rename(name, f"{name.removesuffix('.txt')}.warc.gz")
+    # A gzip member ends with its length, so the last byte of a short metadata record is zero.
+    write_zero_ended(captures.mapInArrow(crawl.unterminated, "value binary"), folder, ".warc.gz")
 
 
 def read_warc(spark: SparkSession, paths: str | list[str]) -> DataFrame:
