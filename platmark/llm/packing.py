@@ -93,7 +93,8 @@ def pack_texts(
 def write_packed(sequences: DataFrame, folder: str) -> DataFrame:
     """Write sequences to a new Parquet folder, and return them as stored.
 
-    A trainer reads the files with Arrow and gets its matrices from ``Layout.matrix``.
+    A trainer reads the files with Arrow and gets its matrices from ``Layout.matrix``. For one that
+    maps plain files into memory, see ``token_files``.
     """
     sequences.write.parquet(folder)
     return sequences.sparkSession.read.schema(sequences.schema).parquet(folder)
