@@ -8,36 +8,59 @@ a null id is a document like any other, and an empty table gives an empty table.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platmark.llm import bpe, mixing, quality, queries, simhash, toxicity
 from platmark.llm.vocabulary import Vocabulary
-from platmark.runtime import materialize
+from platmark.runtime import scratch_path, session_builder
+from platmark.sources.store import Workspace, stamp_of
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects; equal rows share their fate."""
+    """Drop the documents that the quality classifier rejects, judging each text as a whole.
+
+    Equal texts share their fate, that of null and empty ones follows from the model's intercept,
+    and a score of exactly 0.5 stays.
+    """
     return quality.keep_good(docs, queries.quality_model(spark, sf_dir))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with abusive clauses; equal rows share their fate."""
+    """Drop the documents with abusive clauses, however far into the text.
+
+    Equal texts share their fate, null and empty ones stay, and a score of exactly 0.5 goes.
+    """
     return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group within three bits of SimHash."""
+    """Keep one row, with the smallest id, of each group within three bits of SimHash.
+
+    A null id comes last, one of several repeated rows stays, and all texts without words are one
+    group.
+    """
     return simhash.drop_near_duplicates(docs, simhash.SimHashSettings(shingle_words=3, radius=3))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, so that domains and sources get their target weights."""
+    """Leave out or repeat documents, so that domains and sources get their target weights.
+
+    A repeated row counts and is drawn each time, a null source is one of the unnamed ones, and a
+    text without words is drawn at the rate of the domains' priors.
+    """
     mix = mixing.fit_mix(docs, queries.domain_model(spark, sf_dir), queries.TRAINING_MIX)
     return mixing.resample(docs, mix)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ``ids``, which ``bpe.decode`` turns back into the text."""
+    """Replace each text by its token ``ids``, which ``bpe.decode`` turns back into the text.
+
+    Every row stays, a null or empty text has no ids, and columns that are already named ``ids`` or
+    ``n_tokens`` are replaced.
+    """
     return bpe.encode(docs, Vocabulary.load()).drop("text")
 
 
@@ -50,9 +73,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each hands its result on as Parquet in shared storage."""
+def run(
+    spark: SparkSession, sf_dir: str, output: str | None = None, edition: str = ""
+) -> DataFrame:
+    """Apply all stages to ``documents``. Each hands its result on as Parquet in shared storage.
+
+    The stages are stored by name in the workspace ``output``, by default a new one in the
+    checkpoint folder. A later run with the same corpus and ``edition`` skips those that finished.
+    Name a new edition when the corpus has changed in place, or the settings of a stage have.
+    """
+    stamp = stamp_of(sf_dir, edition, [name for name, _ in STAGES])
+    workspace = Workspace(spark, output or scratch_path(spark), stamp)
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        table = workspace[name]
+        stored = table.latest()
+        finished = stored is not None and stored.stamp == stamp
+        docs = table.read() if finished else table.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline into a folder, and print each stage's row count and where its rows are."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("--input", required=True, help="folder with the corpus's Parquet tables")
+    parser.add_argument("--output", required=True, help="folder in which the stages are stored")
+    parser.add_argument("--edition", default="", help="a new name builds all stages again")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
+    run(spark, options.input, options.output, options.edition)
+    for name, _ in STAGES:
+        table = Workspace(spark, options.output)[name]
+        print(name, table.read().count(), *table.folders())
+
+
+if __name__ == "__main__":
+    main()
