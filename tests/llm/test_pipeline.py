@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage, on the sample corpus with planted cases."""
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -51,6 +53,48 @@ def test_each_stage_removes_what_it_should(spark, data_dir, clean, tokenizer):
     assert_same(encoded, [(np.array(each, "<u4").tobytes(),) for each in lists])
 
 
+def test_every_stage_takes_odd_rows(spark, small_dir, odd_docs):
+    given = Counter(odd_docs.collect())
+    kept = {
+        name: Counter(stage(spark, odd_docs, small_dir).collect())
+        for name, stage in corpus_pipeline.STAGES[:-1]
+    }
+    assert all(copies == given[row] for row, copies in kept["quality"].items())
+    assert len({row in kept["quality"] for row in given if not row.text}) == 1
+    assert kept["toxicity"] == given
+    assert kept["near_duplicates"] < given
+    distinct = Counter(row.doc_id for row in kept["near_duplicates"].elements())
+    assert distinct == Counter([1, 4, 5, 7, 7, None, -8, 9, 10])
+    assert kept["mixing"] and all(n <= 4 * given[row] for row, n in kept["mixing"].items())
+
+    encoded = corpus_pipeline.encode(spark, odd_docs, small_dir)
+    has_tokens = [(doc_id, bool(text)) for doc_id, text in ODD_TEXTS]
+    assert_same(encoded.selectExpr("doc_id", "n_tokens > 0"), has_tokens)
+
+
+def test_a_second_run_goes_on_where_the_first_stopped(
+    spark, small_dir, tmp_path, monkeypatch, capsys
+):
+    calls = []
+
+    def first(spark, docs, sf_dir):
+        calls.append("first")
+        return docs.limit(3)
+
+    def second(spark, docs, sf_dir):
+        calls.append("second")
+        return docs.selectExpr("string(raise_error('stopped'))") if len(calls) == 2 else docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    arguments = ["--input", small_dir, "--output", str(tmp_path)]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert calls == ["first", "second", "second"] and "second 3 " in capsys.readouterr().out
+    corpus_pipeline.main([*arguments, "--edition", "later"])
+    assert calls[3:] == ["first", "second"]
+
+
 def test_an_empty_corpus_passes_through(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         read_table(spark, small_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
