@@ -6,6 +6,7 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -62,14 +63,18 @@ def parse(fragments: Iterable[bytes]) -> Iterator[Record]:
 
     The mark may also occur inside a record, so fragments are joined again until the declared
     length is reached. What is no sound record, or does not match its block digest, comes out with
-    an ``error``, and parsing goes on.
+    an ``error``. Parsing goes on at the next mark, so a wrong length costs no other record.
     """
-    fragments = iter(fragments)
+    fragments, put_back = iter(fragments), deque()
+
+    def take() -> bytes | None:
+        return put_back.popleft() if put_back else next(fragments, None)
+
     if (preamble := next(fragments, b"")).strip():
         yield Record(payload=preamble, error="no version line")
-    for fragment in fragments:
+    for fragment in iter(take, None):
         data = bytearray(MARK + fragment)
-        while GAP not in data and (more := next(fragments, None)) is not None:
+        while GAP not in data and (more := take()) is not None:
             data += MARK + more
         header = bytes(data[: data.find(GAP)] if GAP in data else data)
         text = header.decode(errors="replace")
@@ -79,10 +84,15 @@ def parse(fragments: Iterable[bytes]) -> Iterator[Record]:
             yield _record(text, fields, bytes(data[start:]), "no content length")
             continue
         end = start + int(length)
-        while len(data) < end and (more := next(fragments, None)) is not None:
+        while len(data) < end and (more := take()) is not None:
             data += MARK + more
-        error = "truncated" if len(data) < end else "wrong length" if data[end:].strip() else None
-        yield _record(text, fields, bytes(data[start : None if error else end]), error)
+        if len(data) >= end and not data[end:].strip():
+            yield _record(text, fields, bytes(data[start:end]), None)
+            continue
+        block, *following = bytes(data[start:]).split(MARK)
+        put_back.extendleft(reversed(following))
+        error = "truncated" if start + len(block) < end else "wrong length"
+        yield _record(text, fields, block, error)
 
 
 def _fields(header: str) -> list[tuple[str, str]]:

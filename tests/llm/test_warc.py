@@ -128,6 +128,15 @@ def test_damage_is_reported_and_the_next_record_is_read():
     ]
 
 
+@pytest.mark.parametrize("length", [20, 120, 10**12])
+def test_a_record_cut_short_does_not_swallow_those_after_it(length):
+    # The first record is deliberately cut.
+    parts = [record("cut", "resource", block=b"abc", length=length)]
+    parts += [record(name, "resource", block=MARK + b"0") for name in "abc"]
+    found = [(each.payload, each.error) for each in parse(b"".join(parts).split(MARK))]
+    assert found == [(b"abc\r\n\r\n", "truncated"), *[(MARK + b"0", None)] * 3]
+
+
 @pytest.mark.parametrize(
     ("label", "error"),
     [
