@@ -20,9 +20,10 @@ from tests.spoiling import write_spoilt_copy
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session that gives a failed task a second attempt, as a cluster would."""
     session = (
         session_builder()
-        .master("local[*]")
+        .master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.showConsoleProgress", "false")
