@@ -11,11 +11,13 @@ from functools import reduce
 
 from platmark.llm.transducers import Arc, Transducer
 
-SYMBOLS = 15
-WORD, INSULT, BOOSTER, HARM, INTENT, TARGET, POINTER, NEGATOR, REPORT = range(9)
-PAUSE, STOP, LINE, QUOTE, ABUSE, MENACE = range(9, SYMBOLS)
+SYMBOLS = 17
+WORD, INSULT, BOOSTER, HARM, FINAL_HARM, INTENT, TARGET, OBJECT, POINTER = range(9)
+NEGATOR, REPORT, PAUSE, STOP, LINE, QUOTE, ABUSE, MENACE = range(9, SYMBOLS)
 BOUNDARIES = frozenset({PAUSE, STOP, LINE, QUOTE})
 MATCHES = frozenset({ABUSE, MENACE})
+# Without a word in one of these roles, no path through the grammar writes a match.
+TRIGGERS = (INSULT, HARM, FINAL_HARM)
 
 # The words that play each role, in English, German, French and Spanish. More insults are learnt.
 ROLE_WORDS = {
@@ -24,10 +26,12 @@ ROLE_WORDS = {
     "estúpido gilipollas idiota imbécil",
     BOOSTER: "absolute complete damn damned filthy fucking such total utter verdammter espèce "
     "maldito",
-    HARM: "beat burn choke destroy hurt kill murder punch shoot stab strangle töte erschieße "
-    "frapper tuer matar mataré",
-    INTENT: "going gonna i'll shall we'll will werde vais voy",
+    HARM: "beat burn choke destroy hurt kill murder punch shoot stab strangle töte erschieße",
+    FINAL_HARM: "erschießen erstechen töten umbringen verprügeln frapper poignarder tuer "
+    "apuñalar matar mataré",
+    INTENT: "going gonna i'll shall we'll will werde werden allons vais vamos voy",
     TARGET: "her him them you your yourself dich dir euch toi vous usted",
+    OBJECT: "te",
     POINTER: "he he's she she's they they're you're bist seid tu êtes eres tú",
     NEGATOR: "ain't aren't can't cannot didn't doesn't don't isn't never no nobody not wasn't "
     "weren't won't wouldn't kein keine nicht nie niemals jamais pas nunca",
@@ -54,34 +58,49 @@ def insult(boosted: bool, symbol: int) -> Arc:
     return symbol == BOOSTER, symbol, 1.0
 
 
-def threat(state: tuple[int, float], symbol: int) -> Arc:
-    """A word of harm and then a target is a match; a weak one unless intent came shortly before."""
-    reach, pending = state
+def threat(state: tuple[int, int, float], symbol: int) -> Arc:
+    """A word of harm with a target is a match; a weak one unless intent came shortly before.
+
+    The target follows the verb. That of a ``FINAL_HARM`` may come first, as it does in German,
+    French and Spanish, so a target between intent and verb is passed on as an ``OBJECT``.
+    """
+    intent, victim, pending = state
+    weight = 1.0 if intent else WITHOUT_INTENT
     if symbol == TARGET and pending:
-        return (0, 0.0), MENACE, pending
-    if symbol == HARM:
-        return (0, 1.0 if reach else WITHOUT_INTENT), symbol, 1.0
-    if symbol == INTENT:
-        return (REACH, 0.0), symbol, 1.0
-    return (0 if symbol in BOUNDARIES else max(reach - 1, 0), 0.0), symbol, 1.0
+        return (0, 0, 0.0), MENACE, pending
+    if symbol == FINAL_HARM and victim:
+        return (0, 0, 0.0), MENACE, weight
+    if symbol in (HARM, FINAL_HARM):
+        return (0, 0, weight), symbol, 1.0
+    if symbol in BOUNDARIES:
+        return (0, 0, 0.0), symbol, 1.0
+    output = OBJECT if symbol == TARGET and intent else symbol
+    intent = REACH if symbol == INTENT else max(intent - 1, 0)
+    victim = REACH if symbol in (TARGET, OBJECT) else max(victim - 1, 0)
+    return (intent, victim, 0.0), output, 1.0
 
 
 def target(aimed: bool, symbol: int) -> Arc:
     """A clause weighs more if it points at a person anywhere."""
     if symbol in BOUNDARIES:
         return False, symbol, TARGETED if aimed else 1.0
-    return aimed or symbol in (TARGET, POINTER, MENACE), symbol, 1.0
+    return aimed or symbol in (TARGET, OBJECT, POINTER, MENACE), symbol, 1.0
 
 
-def negation(reach: int, symbol: int) -> Arc:
-    """A negator discounts the matches among the next few plain words of its clause."""
+def negation(state: tuple[int, bool], symbol: int) -> Arc:
+    """A negator discounts the matches among the next few plain words of its clause.
+
+    Turning to a person ends its reach, except for the threat of which that person is the object.
+    """
+    reach, addressed = state
     if symbol in MATCHES:
-        return reach, symbol, NEGATED if reach else 1.0
+        return state, symbol, NEGATED if reach and (symbol == MENACE or not addressed) else 1.0
     if symbol == NEGATOR:
-        return REACH, symbol, 1.0
-    if symbol in BOUNDARIES or symbol in (TARGET, POINTER):
-        return 0, symbol, 1.0
-    return max(reach - (symbol == WORD), 0), symbol, 1.0
+        return (REACH, False), symbol, 1.0
+    reach -= symbol == WORD
+    if reach <= 0 or symbol in BOUNDARIES or symbol in (TARGET, POINTER):
+        return (0, False), symbol, 1.0
+    return (reach, addressed or symbol == OBJECT), symbol, 1.0
 
 
 def reported_speech(state: tuple[bool, bool], symbol: int) -> Arc:
@@ -103,9 +122,9 @@ def stages() -> list[Transducer]:
     """The five transducers, in the order in which they apply."""
     return [
         Transducer.build(False, SYMBOLS, insult),
-        Transducer.build((0, 0.0), SYMBOLS, threat),
+        Transducer.build((0, 0, 0.0), SYMBOLS, threat),
         Transducer.build(False, SYMBOLS, target),
-        Transducer.build(0, SYMBOLS, negation),
+        Transducer.build((0, False), SYMBOLS, negation),
         Transducer.build((False, False), SYMBOLS, reported_speech),
     ]
 

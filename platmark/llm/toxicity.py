@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platmark.llm import abuse_grammar
-from platmark.llm.abuse_grammar import ABUSE, BOUNDARIES, HARM, INSULT, LINE, MENACE, WORD
+from platmark.llm.abuse_grammar import ABUSE, BOUNDARIES, INSULT, LINE, MENACE, TRIGGERS, WORD
 from platmark.llm.labelled import labelled_examples
 from platmark.llm.ragged import Ragged
 from platmark.llm.texts import block_udf, positions, split_words
@@ -94,8 +94,7 @@ class ToxicityModel:
         roles = self._roles[positions(distinct, self._role_words)]
         roles[(roles == WORD) & (hazards > 0)] = INSULT
 
-        # Without an insult or a word of harm, no path through the grammar writes a match.
-        suspect = words.where(((roles == INSULT) | (roles == HARM))[words.values]).lengths()
+        suspect = words.where(np.isin(roles, TRIGGERS)[words.values]).lengths()
         found: list[list[tuple]] = [[] for _ in range(len(words))]
         for row in np.flatnonzero(suspect):
             for kind, span, weight in self._match(roles[words[row]], hazards[words[row]]):

@@ -28,6 +28,10 @@ ABUSIVE = [
     "He said nothing. You moron.",
     'She wrote "hello\nyou idiot',
     "Du bist ein Trottel.",
+    "Ich werde dich umbringen.",
+    "Je vais te tuer.",
+    "Te voy a matar.",
+    "I will not help you idiot",
 ]
 HARMLESS = [
     "You are not an idiot.",
@@ -38,6 +42,12 @@ HARMLESS = [
     'He said "you are an idiot. A total moron" and left.',
     "She told the court, “I will kill you”.",
     "The idiom is stupendous.",
+    "I will help you kill the process.",
+    "Ich werde dich nicht töten.",
+    "Je ne vais pas vous frapper.",
+    "Je vais tuer le temps.",
+    "No te voy a matar.",
+    "Il a dit « je vais te tuer ».",
 ]
 
 
