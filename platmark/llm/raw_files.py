@@ -1,15 +1,29 @@
-"""Files of raw bytes, written by Spark so that a lost task leaves no half-written one behind."""
+"""Files of raw bytes, read and written by Spark, so a lost task leaves no half-written one."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from platmark.sources.files import Folder
 
 _RENAMES_AT_ONCE = 32
+_LARGER_THAN_ANY_FILE = 2**38
+
+
+def unsplit_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that gives each file to one task, for formats that must be read from the start.
+
+    A scan is split by the settings of the session that opened it, so this one has its own.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf.set(key, _LARGER_THAN_ANY_FILE)
+    return session.read
 
 
 def write_zero_ended(rows: DataFrame, folder: str, suffix: str) -> None:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from platmark.llm.ragged import pools
-from platmark.llm.raw_files import write_zero_ended
+from platmark.llm.raw_files import unsplit_reader, write_zero_ended
 from platmark.llm.texts import BLOCK_BYTES
 from platmark.llm.warc_format import MARK, Record, compose, labelled_digest, parse
 from platmark.operators.joins import measured, splittable
@@ -67,12 +67,12 @@ def write_warc(
 def read_warc(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Every record of the ``.warc.gz`` and ``.warc`` files at ``paths``, as ``RECORD_SCHEMA``.
 
-    A file is one task. A compressed file is streamed, whatever its size; a plain one is read
-    whole. A damaged record is a row with an ``error``. ``payload_bytes`` and the hexadecimal
-    ``payload_digest`` are computed from the bytes that were read, not copied from the headers.
+    A file is one task, which streams it whatever its size. A damaged record is a row with an
+    ``error``. ``payload_bytes`` and the hexadecimal ``payload_digest`` are computed from the bytes
+    that were read, not copied from the headers.
     """
     packed = spark.read.text(paths, lineSep=MARK.decode(), pathGlobFilter="*.warc.gz")
-    plain = spark.read.text(paths, wholetext=True, pathGlobFilter="*.warc")
+    plain = unsplit_reader(spark).text(paths, lineSep=MARK.decode(), pathGlobFilter="*.warc")
     columns = ("_metadata.file_path", "CAST(value AS binary)")
     fragments = packed.selectExpr(*columns).union(plain.selectExpr(*columns))
     records = fragments.mapInArrow(_parse_files, from_arrow_schema(RECORD_SCHEMA))

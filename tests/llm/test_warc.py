@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from platmark.llm import queries
 from platmark.llm.captures import assemble_captures, metadata_field, resolve_revisits
 from platmark.llm.warc import read_warc, write_warc
-from platmark.llm.warc_format import MARK, labelled_digest, parse
-from platmark.runtime import small_table
+from platmark.llm.warc_format import MARK, compose, labelled_digest, parse
+from platmark.runtime import configured, small_table
 from tests.helpers import assert_same
 from tests.llm.corpus import prose, with_clashes
 
@@ -181,3 +181,15 @@ def test_query_matches_its_statement_on_odd_pages(spark, tmp_path, rows):
 
 def test_query_matches_its_statement(spark, small_dir):
     assert_same(queries.warc_round_trip(spark, small_dir), stated(f"{small_dir}/pages.parquet"))
+
+
+def test_a_plain_archive_is_streamed_by_one_task_however_small_the_splits(spark, tmp_path):
+    blocks = [b"%d quotes WARC/1.1\r\n\r\n" % number * 50 for number in range(40)]
+    members = b"".join(compose({"WARC-Type": "resource"}, block, 1) for block in blocks)
+    for name in ("one.warc", "two.warc"):
+        (tmp_path / name).write_bytes(gzip.decompress(members))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        records = read_warc(spark, str(tmp_path))
+        assert records.rdd.getNumPartitions() == 2
+        assert_same(records.select("payload", "error"), [(block, None) for block in blocks * 2])
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "4k"
