@@ -28,11 +28,25 @@ Level = tuple[str, str]
 
 @dataclass(frozen=True)
 class Profile:
-    """Each city's means and shares, and how many households were dropped as incomplete."""
+    """Each city's means and answer counts, and how many households were dropped as incomplete."""
 
-    table: FeatureTable
+    cities: DataFrame
+    names: DataFrame
+    categories: tuple[Attribute, ...]
     completeness: dict[str, float]
 
+    @property
+    def table(self) -> FeatureTable:
+        """The means and shares of every city."""
+        return FeatureTable(self._features(self.cities, ["geoid"]), self.names)
+
+    def enrich(self, base: DataFrame) -> DataFrame:
+        """The cities of ``base`` with their means and shares. No others' shares are worked out."""
+        return self._features(self.cities.join(base.hint("merge"), "geoid"), base.columns)
+
+    def _features(self, cities: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return cities.select(*keep, *NUMERIC_ATTRIBUTES, _shares(self.categories).alias(SHARES))
+
 
 def vocabulary(households: Households) -> DataFrame:
     """Every attribute and value of complete households, with its indicator's name and position."""
@@ -85,11 +99,9 @@ def household_profile(households: Households) -> Profile:
         )
     )
     # The merge hint keeps Spark from broadcasting arrays whose length it cannot estimate.
-    rows = cities.join(totals.hint("merge"), "geoid").select(
-        "geoid", *NUMERIC_ATTRIBUTES, _shares(households.categories).alias(SHARES)
-    )
+    cities = cities.join(totals.hint("merge"), "geoid")
     names = overall_counts(tally, households.categories).select("attribute", _feature_name())
-    return Profile(FeatureTable(rows, names), completeness)
+    return Profile(cities, names, households.categories, completeness)
 
 
 def _feature_name() -> Column:

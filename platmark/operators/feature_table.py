@@ -77,7 +77,8 @@ class FeatureTable:
         pages = self.vocabulary.groupBy(page_of(F.col("feature")).alias("page")).agg(zeros)
         visits = self.rows.withColumn("page", F.explode(F.expr(f"sequence(0L, {count - 1}L)")))
         on_page = F.map_filter(SHARES, lambda name, _: page_of(name) == F.col("page"))
-        met = visits.select(*keep, "page", on_page.alias(SHARES)).join(measured(pages), "page")
+        brought = on_page.alias(SHARES) if count > 1 else SHARES
+        met = visits.select(*keep, "page", brought).join(measured(pages), "page")
         filled = F.map_zip_with("zeros", SHARES, lambda _, zero, share: F.coalesce(share, zero))
         return fixed.union(met.select(*keep, F.explode_outer(filled)))
 

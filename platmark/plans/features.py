@@ -22,7 +22,7 @@ from platmark.operators.households import (
 )
 from platmark.operators.splits import held_out_size
 from platmark.rules import DEFAULT_RULES, Rules
-from platmark.runtime import small_table, together
+from platmark.runtime import alongside, small_table, together
 from platmark.sources.csv_files import read_feature_csv
 from platmark.sources.store import Workspace
 from platmark.sources.tables import STUDY_TABLES, TRAINING_TABLES, Sources
@@ -209,11 +209,15 @@ def _table_name(enriched: bool) -> str:
 def _store_enriched_rows(
     profile: Profile, base: DataFrame, workspace: Workspace, name: str
 ) -> FeatureTable:
-    """The rows come last and name their vocabulary's version, so the two always belong together."""
-    vocabulary = workspace[f"{name}_vocabulary"]
-    vocabulary.replace(profile.table.vocabulary)
-    report = profile.completeness | {_VOCABULARY: vocabulary.latest().number}
-    workspace[name].replace(base.hint("merge").join(profile.table.rows, training.KEY), report)
+    """The rows take effect last and name their vocabulary's version, so the two always agree."""
+
+    def store_vocabulary() -> dict[str, float]:
+        vocabulary = workspace[f"{name}_vocabulary"]
+        vocabulary.replace(profile.names)
+        return profile.completeness | {_VOCABULARY: vocabulary.latest().number}
+
+    with alongside(workspace.spark, store_vocabulary) as report:
+        workspace[name].replace(profile.enrich(base), report)
     return load_table(workspace, name)
 
 

@@ -49,7 +49,7 @@ def score_cities(sources: Sources, workspace: Workspace, rules: Rules = DEFAULT_
     cities, profile = together(
         sources.spark, complete_cities, lambda: profile_households(sources, rules, used)
     )
-    enriched = cities.hint("merge").join(profile.table.rows, KEY)
+    enriched = profile.enrich(cities)
     by_line = linear.predict(cities, [KEY]).toDF(KEY, "linear_predicted")
     by_forest = forest.predict(enriched, [KEY]).toDF(KEY, "forest_predicted")
     return workspace["city_scores"].replace(by_line.join(by_forest, KEY, "left"))

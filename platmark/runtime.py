@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
@@ -90,6 +90,13 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+@contextmanager
+def alongside(spark: SparkSession, job: Callable[[], Any]) -> Iterator[Future]:
+    """Run a Spark job beside those of a ``with`` block, which waits for it at its end."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(job))
+
+
 def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent Spark jobs side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

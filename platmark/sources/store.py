@@ -13,6 +13,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -26,7 +27,8 @@ from platmark.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-Report = Mapping[str, Any] | Observation | None
+# Figures that are observed, or that another job delivers, are awaited before a write takes effect.
+Report = Mapping[str, Any] | Observation | Future | None
 
 MAX_PARTS = 32
 
@@ -150,6 +152,7 @@ class StoredTable:
         # A CSV header, unlike a Parquet schema, can hold the names as they are.
         parts = kept | self._save(rows if format == "csv" else stored, folder, format, partition)
 
+        report = report.result() if isinstance(report, Future) else report
         figures = dict(report.get if isinstance(report, Observation) else report or {})
         schema = stored.schema.jsonValue()
         version = Version(number, format, rows.columns, schema, parts, figures, self._stamp)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from platmark.runtime import materialize, scratch_path, small_table, together
+from platmark.runtime import alongside, materialize, scratch_path, small_table, together
 from platmark.sources.files import Folder
 from tests.helpers import assert_same
 
@@ -109,3 +109,11 @@ def test_jobs_run_together_keep_their_order_and_errors(spark):
     assert together(spark, spark.range(3).count, lambda: "quick") == [3, "quick"]
     with pytest.raises(Exception, match="stopped"):
         together(spark, spark.range(3).count, failing_rows(spark).collect)
+
+
+def test_a_write_takes_effect_only_if_the_job_behind_its_report_succeeds(spark, workspace):
+    with alongside(spark, lambda: {"rows": 2}) as report:
+        workspace["numbers"].replace(spark.range(2), report)
+    with alongside(spark, lambda: 1 / 0) as report, pytest.raises(ZeroDivisionError):
+        workspace["numbers"].replace(spark.range(5), report)
+    assert workspace["numbers"].report == {"rows": 2} and workspace["numbers"].read().count() == 2
