@@ -12,8 +12,9 @@ a word earns weight only for toxic documents that no other word explains.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from platmark.llm.abuse_grammar import ABUSE, BOUNDARIES, INSULT, LINE, MENACE,
 from platmark.llm.labelled import labelled_examples
 from platmark.llm.ragged import Ragged
 from platmark.llm.texts import block_udf, positions, split_words
-from platmark.runtime import cached, small_table
+from platmark.runtime import cached, materialize, small_table
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 STEM_MARK = b"*"
@@ -52,19 +53,19 @@ class LexiconSettings:
 
     ``max_examples`` bounds the labelled sample. A candidate term is a word of ``min_support`` toxic
     examples, or a stem of ``min_stem_words`` words of toxic examples, that clean ones seldom have.
-    The fit collects the ``max_terms`` best supported, and of those at most ``terms_per_example``
-    for each toxic example. ``doubt`` counts as that many clean examples with the term.
+    ``doubt`` counts as that many clean examples with the term. Every candidate of every toxic
+    example is fitted: in memory up to ``local_uses`` such pairs, and beyond that by one Spark
+    aggregate for each step, with the same result.
     """
 
     max_examples: int = 20_000
     min_support: int = 2
     min_stem_words: int = 4
     min_precision: float = 0.7
-    max_terms: int = 20_000
-    terms_per_example: int = 128
     doubt: float = 2.0
     min_risk: float = 0.1
     steps: int = 300
+    local_uses: int = 2**22
 
 
 class ToxicityModel:
@@ -125,18 +126,24 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn the insults behind the 0/1 label from the texts of ``labelled_examples``.
 
-    Without examples the model knows the listed words only.
+    Examples with the same label and the same set of words are copies, and count once. Without
+    examples the model knows the listed words only.
     """
     examples = labelled_examples(docs, labels, label_col, settings.max_examples, id_col, text_col)
     words = block_udf(_distinct_words, "array<binary>")(F.make_valid_utf8("text"))
-    with cached(examples):
-        uses = examples.select("doc_id", "label", F.explode_outer(words).alias("word"))
+    worded = examples.select("doc_id", "label", F.sort_array(words).alias("words"))
+    distinct = worded.groupBy("label", "words").agg(F.min("doc_id").alias("doc_id"))
+    with cached(distinct):
+        uses = distinct.select("doc_id", "label", F.explode_outer("words").alias("word"))
         candidates = _candidates(uses, settings)
         ranks = small_table(docs.sparkSession, enumerate(candidates.term), "rank int, term binary")
-        best = F.slice(F.sort_array(F.collect_list("rank")), 1, settings.terms_per_example)
         toxic = _with_terms(uses.where("label = 1")).join(F.broadcast(ranks), "term")
-        causes = toxic.groupBy("doc_id").agg(best.alias("ranks")).toArrow().sort_by("doc_id")
-    risks = _noisy_or(candidates, causes["ranks"].combine_chunks(), settings)
+        causes = toxic.groupBy("doc_id").agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+        if candidates.toxic.sum() <= settings.local_uses:
+            blame = partial(_blame, causes.toArrow().sort_by("doc_id")["ranks"].combine_chunks())
+        else:
+            blame = partial(_total_blame, materialize(causes.select("ranks")))
+    risks = _noisy_or(candidates, blame, settings)
     kept = (risks >= settings.min_risk) | candidates.listed.to_numpy()
     return ToxicityModel(dict(zip(candidates.term[kept], risks[kept].tolist(), strict=True)))
 
@@ -219,17 +226,37 @@ def _candidates(uses: DataFrame, settings: LexiconSettings) -> pd.DataFrame:
     general = ~F.endswith("term", F.lit(STEM_MARK)) | (F.col("words") >= settings.min_stem_words)
     needed = F.greatest(F.lit(settings.min_support), settings.min_precision * F.col("total"))
     telling = terms.where(F.col("listed") | (general & (F.col("toxic") >= needed)))
-    return telling.orderBy(F.desc("toxic"), "term").limit(settings.max_terms).toArrow().to_pandas()
+    return telling.orderBy(F.desc("toxic"), "term").toArrow().to_pandas()
 
 
-def _noisy_or(terms: pd.DataFrame, causes: pa.ListArray, settings: LexiconSettings) -> np.ndarray:
+def _noisy_or(
+    terms: pd.DataFrame, blame: Callable[[np.ndarray], np.ndarray], settings: LexiconSettings
+) -> np.ndarray:
     """Each term's risk, by expectation maximisation over the terms of each toxic example."""
-    used, example = causes.flatten().to_numpy(), pc.list_parent_indices(causes).to_numpy()
     prior = settings.doubt * LISTED_RISK * terms.listed.to_numpy(float)
     seen = terms.total.to_numpy() + settings.doubt
     risks = (terms.toxic.to_numpy() + prior) / seen
     for _ in range(settings.steps):
-        spared = np.exp(np.bincount(example, np.log1p(-risks[used]), len(causes)))
-        blame = risks[used] / (1 - (1 - UNEXPLAINED_RISK) * spared)[example]
-        risks = (np.bincount(used, blame, len(terms)) + prior) / seen
+        risks = (blame(risks) + prior) / seen
     return risks
+
+
+def _blame(causes: pa.ListArray, risks: np.ndarray) -> np.ndarray:
+    """For each term, how many of these toxic examples it is expected to have made so."""
+    used, example = causes.flatten().to_numpy(), pc.list_parent_indices(causes).to_numpy()
+    spared = np.exp(np.bincount(example, np.log1p(-risks[used]), len(causes)))
+    shares = risks[used] / (1 - (1 - UNEXPLAINED_RISK) * spared)[example]
+    return np.bincount(used, shares, len(risks))
+
+
+def _total_blame(causes: DataFrame, risks: np.ndarray) -> np.ndarray:
+    """``_blame`` over a table of ``ranks``, of which only one total per term is collected."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        subtotal = sum((_blame(batch["ranks"], risks) for batch in batches), np.zeros(len(risks)))
+        blamed = np.flatnonzero(subtotal)
+        yield pa.record_batch({"rank": blamed, "blame": subtotal[blamed]})
+
+    subtotals = causes.mapInArrow(add_up, "rank long, blame double")
+    totals = subtotals.groupBy("rank").agg(F.sum("blame").alias("blame")).toArrow()
+    return np.bincount(totals["rank"].to_numpy(), totals["blame"].to_numpy(), len(risks))

@@ -10,6 +10,7 @@ import pytest
 from platmark.llm import abuse_grammar, queries
 from platmark.llm.toxicity import (
     UNEXPLAINED_RISK,
+    LexiconSettings,
     ToxicityModel,
     drop_toxic,
     fit_toxicity,
@@ -95,6 +96,44 @@ def test_insults_and_their_stems_are_learnt_but_not_their_company(spark):
     assert scores(spark, model, probes).predicted.to_dict() == probes
 
 
+def fitted(spark, toxic, clean, settings=LexiconSettings()):
+    texts = [*toxic, *clean]
+    marks = [(n, int(n < len(toxic))) for n in range(len(texts))]
+    labels = small_table(spark, marks, "doc_id long, toxic int")
+    return fit_toxicity(documents(spark, enumerate(texts)), labels, settings)
+
+
+def filler(numbers):
+    """Made-up harmless words, too short to have stems."""
+    return " ".join(f"{number:04x}" for number in numbers)
+
+
+def test_a_long_toxic_text_on_a_third_of_the_rows_counts_once(spark):
+    copied = f"{filler(range(400))} zork"
+    toxic = [f"{filler(range(n, n + 200))} blarg" for n in range(10)]
+    toxic += [f"{prose(n, 30)} zork" for n in range(10)]
+    clean = [f"{prose(n, 30)} {filler(range(n % 20, 300, 20))}" for n in range(180)]
+    model = fitted(spark, [*toxic, *[copied, copied.upper()] * 50], clean)
+    probes = {"you blarg": 1, "you zork": 1, toxic[0]: 1, copied: 1, filler(range(400)): 0}
+    assert list(scores(spark, model, probes).predicted) == list(probes.values())
+    assert model.risks == pytest.approx(fitted(spark, [*toxic, copied], clean).risks)
+
+
+def test_an_insult_is_learnt_behind_any_number_of_better_supported_words(spark):
+    common = filler(range(21_000))
+    toxic = [f"{common} t{n} {'zork' if n < 4 else 'blarg'}" for n in range(8)]
+    model = fitted(spark, toxic, [f"{common} c{n}" for n in range(3)])
+    assert list(scores(spark, model, ["you zork", "you blarg", common]).predicted) == [1, 1, 0]
+
+
+def test_blame_summed_by_spark_gives_the_same_risks(spark):
+    toxic = [f"{prose(n, 30)} grobnik{'abcde'[n % 5]} {filler(range(n % 4))}" for n in range(40)]
+    clean = [prose(n, 30) for n in range(60)]
+    local = fitted(spark, toxic, clean, LexiconSettings(steps=4))
+    spread = fitted(spark, toxic, clean, LexiconSettings(steps=4, local_uses=0))
+    assert b"grobnik*" in local.risks and spread.risks == pytest.approx(local.risks, rel=1e-12)
+
+
 def test_the_end_of_a_very_long_text_counts(spark):
     text = f"{prose(1, 400_000)}. You idiot"
     assert list(scores(spark, ToxicityModel(), [text]).predicted) == [1]
