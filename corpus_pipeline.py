@@ -49,7 +49,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Leave out or repeat documents, so that domains and sources get their target weights.
 
     A repeated row counts and is drawn each time, a null source is one of the unnamed ones, and a
-    text without words is drawn at the rate of the domains' priors.
+    text without words stays once.
     """
     mix = mixing.fit_mix(docs, queries.domain_model(spark, sf_dir), queries.TRAINING_MIX)
     return mixing.resample(docs, mix)

@@ -1,7 +1,7 @@
 """Mixing a corpus to target weights when domain membership is only a probability.
 
 A document with ``t`` tokens, rate ``r`` and posterior ``p`` for a domain is expected to give that
-domain ``r t p`` tokens. Rates between 0 and a maximum are fitted so that those totals meet the
+domain ``r t p`` tokens. Nonnegative rates of any size are fitted so that those totals meet the
 targets, by projected gradient descent on the squared misses. Sources are further groups, in which
 membership happens to be certain. A token is a word between white space.
 
@@ -12,6 +12,7 @@ all rates: tasks replay it, and nothing is written or shuffled between steps.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
@@ -26,6 +27,7 @@ from platmark.llm.texts import blocks
 from platmark.runtime import materialize
 
 _RIDGE = 1e-3
+_NOTABLE_MISS = 1e-3
 
 
 @dataclass(frozen=True)
@@ -34,20 +36,22 @@ class Targets:
 
     ``domains`` gives relative weights. ``sources`` gives the named sources their shares of the
     mix, and all other sources together get the rest. The weight of a group without tokens goes to
-    the others. The mix has ``size`` times the tokens of the corpus, and holds no document more
-    than ``max_rate`` times on average.
+    the others. The mix has ``size`` times the tokens of the corpus. A document is repeated as often
+    as the targets need, unless a ``max_rate`` is given.
     """
 
     domains: Mapping[str, float]
     sources: Mapping[str, float] = field(default_factory=dict)
     size: float = 1.0
-    max_rate: float = 4.0
+    max_rate: float = np.inf
     seed: int = 0
 
     def __post_init__(self):
-        weights = [*self.domains.values(), *self.sources.values(), self.size, self.max_rate]
+        weights = [*self.domains.values(), *self.sources.values(), self.size]
         if not all(0 <= weight < np.inf for weight in weights) or not any(self.domains.values()):
             raise ValueError("weights must be finite and not negative, and some domain needs one")
+        if not self.max_rate >= 0:
+            raise ValueError("the highest rate must not be negative")
         if sum(self.sources.values()) > 1 + 1e-9:
             raise ValueError("the shares of the sources add up to more than 1")
 
@@ -60,13 +64,13 @@ class Descent:
     max_rate: float
     steps: tuple[tuple[float, np.ndarray], ...] = ()
 
-    def rates(self, members: np.ndarray) -> np.ndarray:
-        """The rates of documents with these memberships, one row each."""
+    def rates(self, tokens: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """The rates of documents, one row each. Those without tokens have no reason to move."""
         now = before = np.full(len(members), self.start)
         for momentum, move in self.steps:
             ahead = now + momentum * (now - before)
             now, before = np.clip(ahead + members @ move, 0, self.max_rate), now
-        return now
+        return np.where(tokens > 0, now, self.start)
 
 
 @dataclass(frozen=True)
@@ -98,17 +102,17 @@ def fit_mix(
 
     The descent starts from equal rates and moves them no further than it must. It stops when no
     total moves by ``tolerance`` of the mix. Where the targets cannot be met, ``Mix.expected`` is
-    the nearest that can. Repeated rows count each time, a null source is one of the others, and
-    an empty or null text has no tokens and the rate of the priors. A text of any length is read
-    whole, and equal memberships get equal rates. Other columns are ignored, and no rows give an
-    empty mix.
+    the nearest that can, and a warning gives the figures. Repeated rows count each time, a null
+    source is one of the others, and an empty or null text has no tokens and keeps the starting
+    rate. A text of any length is read whole, and equal memberships get equal rates. Other columns
+    are ignored, and no rows give an empty mix.
     """
     table = materialize(_members(docs, model, targets))
     groups = len(model.domains) + len(targets.sources) + 1
     overlap = _total(table, lambda tokens, members: (members.T * tokens) @ members, groups**2)
     overlap = overlap.reshape(groups, groups)
     available = overlap[:, : len(model.domains)].sum(axis=1)
-    wanted = _wanted(targets, model, available)
+    wanted = _wanted(targets, model, available, _peaks(table, groups))
 
     # Misses are weighted by the inverse overlap of the groups, which makes 1 a safe step length.
     weighting = np.linalg.pinv(overlap + _RIDGE * np.diag(available), hermitian=True)
@@ -128,6 +132,7 @@ def fit_mix(
         if nearest <= tolerance * wanted[: len(model.domains)].sum():
             break
 
+    _warn_of_misses(targets, model, available, expected)
     posteriors = (F.col("members")[at].alias(name) for at, name in enumerate(model.domains))
     documents = _drawn(table, descent).select(
         "doc_id", "n_tokens", F.struct(*posteriors).alias("posteriors"), "rate", "copies"
@@ -145,8 +150,8 @@ def resample(docs: DataFrame, mix: Mix) -> DataFrame:
 
     # Classifying and rating share one function, since each further one takes a worker of its own.
     def rates(texts: pa.Array, sources: pa.Array) -> pa.Array:
-        posteriors = np.vstack([model.classify(block)[1] for block in blocks(texts)])
-        return pa.array(descent.rates(np.hstack([posteriors, _matrix(sources)])))
+        tokens, posteriors = map(np.concatenate, zip(*map(model.classify, blocks(texts))))
+        return pa.array(descent.rates(tokens, np.hstack([posteriors, _matrix(sources)])))
 
     rate = F.arrow_udf(rates, "double")("text", _source_members(mix.targets))
     drawn = docs.select(F.struct("*"), _copies(rate, _draw(mix.targets))).toDF("row", "copies")
@@ -181,29 +186,60 @@ def _copies(rate: Column, draw: Column) -> Column:
 def _drawn(table: DataFrame, descent: Descent) -> DataFrame:
     """Add each row's ``rate`` and its whole number of ``copies``."""
 
-    def rates(members: pa.Array) -> pa.Array:
-        return pa.array(descent.rates(_matrix(members)))
+    def rates(tokens: pa.Array, members: pa.Array) -> pa.Array:
+        return pa.array(descent.rates(tokens.to_numpy(), _matrix(members)))
 
-    rated = table.withColumn("rate", F.arrow_udf(rates, "double")("members"))
+    rated = table.withColumn("rate", F.arrow_udf(rates, "double")("n_tokens", "members"))
     return rated.withColumn("copies", _copies(F.col("rate"), F.col("draw")))
 
 
-def _wanted(targets: Targets, model: DomainModel, available: np.ndarray) -> np.ndarray:
-    """The target tokens of each group. If no weighted group has tokens, their shares stay."""
+def _peaks(table: DataFrame, groups: int) -> np.ndarray:
+    """Each group's highest membership among the documents with tokens."""
+    highest = (F.zeroifnull(F.max(F.col("members")[at])) for at in range(groups))
+    return np.array(table.where("n_tokens > 0").agg(*highest).first())
+
+
+def _shares(targets: Targets, model: DomainModel) -> list[np.ndarray]:
+    """The shares of the mix that are asked for, by domain and by source."""
     unknown = set(targets.domains) - set(model.domains)
     if unknown:
         raise ValueError(f"the model does not know the domains {sorted(unknown)}")
     by_domain = [targets.domains.get(domain, 0.0) for domain in model.domains]
     by_source = [*targets.sources.values(), max(1 - sum(targets.sources.values()), 0.0)]
-    wanted = []
-    for weights, there in zip((by_domain, by_source), np.split(available, [len(by_domain)])):
-        weights = np.where(there > 0, weights, 0.0)
+    return [np.divide(weights, sum(weights)) for weights in (by_domain, by_source)]
+
+
+def _wanted(
+    targets: Targets, model: DomainModel, available: np.ndarray, peaks: np.ndarray
+) -> np.ndarray:
+    """The target tokens of each group. If no weighted group has tokens, their shares stay.
+
+    A domain that the corpus lacks still has traces in the posteriors. If they are all below chance
+    and below its share, no rates could reach that share, and it counts as having no tokens.
+    """
+    wanted, parts = [], (np.split(each, [len(model.domains)]) for each in (available, peaks))
+    for shares, there, peak in zip(_shares(targets, model), *parts):
+        weights = np.where(peak >= np.minimum(shares, 1 / len(shares)), shares, 0.0)
         wanted.append(weights / weights.sum() * there.sum() if weights.any() else there)
     return targets.size * np.concatenate(wanted)
 
 
+def _warn_of_misses(
+    targets: Targets, model: DomainModel, available: np.ndarray, expected: np.ndarray
+) -> None:
+    size = targets.size * available[: len(model.domains)].sum()
+    names = [*model.domains, *targets.sources, "other sources"]
+    missed = [
+        f"{name} gets {got:.0f} tokens for a target of {asked:.0f}"
+        for name, got, asked in zip(names, expected, size * np.concatenate(_shares(targets, model)))
+        if abs(got - asked) > _NOTABLE_MISS * size
+    ]
+    if missed:
+        warnings.warn(f"the mix misses its targets: {'; '.join(missed)}", stacklevel=3)
+
+
 def _expected(descent: Descent, tokens: np.ndarray, members: np.ndarray) -> np.ndarray:
-    return (tokens * descent.rates(members)) @ members
+    return (tokens * descent.rates(tokens, members)) @ members
 
 
 def _total(

@@ -8,7 +8,8 @@ import pytest
 
 import corpus_pipeline
 from platmark.llm.__main__ import main
-from platmark.llm.queries import read_table
+from platmark.llm.mixing import fit_mix
+from platmark.llm.queries import TRAINING_MIX, domain_model, read_table
 from platmark.runtime import materialize
 from tests.helpers import assert_same
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -65,7 +66,11 @@ def test_every_stage_takes_odd_rows(spark, small_dir, odd_docs):
     assert kept["near_duplicates"] < given
     distinct = Counter(row.doc_id for row in kept["near_duplicates"].elements())
     assert distinct == Counter([1, 4, 5, 7, 7, None, -8, 9, 10])
-    assert kept["mixing"] and all(n <= 4 * given[row] for row, n in kept["mixing"].items())
+    mix = fit_mix(odd_docs, domain_model(spark, small_dir), TRAINING_MIX)
+    drawn = Counter(row.doc_id for row in mix.documents.collect() for _ in range(row.copies))
+    assert kept["mixing"] and set(kept["mixing"]) <= set(given)
+    assert Counter(row.doc_id for row in kept["mixing"].elements()) == drawn
+    assert [drawn[wordless] for wordless in (1, 2, 3)] == [1, 1, 1]
 
     encoded = corpus_pipeline.encode(spark, odd_docs, small_dir)
     has_tokens = [(doc_id, bool(text)) for doc_id, text in ODD_TEXTS]
