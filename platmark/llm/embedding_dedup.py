@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from platmark.llm.components import connected_components, local_roots
 from platmark.llm.inverted_lists import (
     ListSettings,
+    by_length,
     compare_in_tiles,
     directions,
     k_means,
@@ -38,7 +39,6 @@ from platmark.llm.inverted_lists import (
     sample,
     squared_distances,
     usable,
-    usual_length,
 )
 from platmark.llm.ragged import Ragged, offsets_of
 from platmark.operators.joins import splittable
@@ -107,20 +107,25 @@ def embedding_groups(
     Rows link if their cosine, in double precision, is at least ``threshold``; so a repeated row
     links with its twin. A component is named after its smallest id, and the rows with that id are
     kept. A null id links like any other but is never kept. A vector links with nothing if it is
-    null or zero, has a null or non-finite component, or is not of the most common length. No rows
-    give no rows.
+    null or zero, or has a null or non-finite component. Any other is compared with the vectors of
+    its own length. No rows give no rows.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
     rows = embeddings.select(F.col(id_col).alias("vec_id"), F.col(vector_col).alias("vector"))
-    sound = rows.where(usable(F.col("vector")))
     distinct = materialize(
-        sound.where(F.size("vector") == usual_length(sound)[0])
+        rows.where(usable(F.col("vector")))
         .groupBy("vector")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    tallies = _tally_links(distinct, threshold, settings, subspace_width)
+    parts = [
+        _tally_links(alike, count, threshold, settings, subspace_width)
+        for _, alike, count in by_length(distinct)
+        if count > 1
+    ]
+    no_links = distinct.selectExpr("node", "node AS root", "copies AS links").limit(0)
+    tallies = reduce(DataFrame.union, parts or [no_links])
     stars = connected_components(tallies.select("node", "root"))
     degrees = tallies.groupBy("node").agg(F.sum("links").alias("links"))
     linked = (
@@ -141,12 +146,9 @@ def embedding_groups(
 
 
 def _tally_links(
-    distinct: DataFrame, threshold: float, settings: ListSettings, subspace_width: int
+    distinct: DataFrame, count: int, threshold: float, settings: ListSettings, subspace_width: int
 ) -> DataFrame:
     """``(node, root, links)``: per tile, a node's root there and the rows it was linked with."""
-    count = distinct.count()
-    if not count:
-        return distinct.selectExpr("node", "node AS root", "copies AS links")
     units, _ = directions(matrix(sample(distinct, count, settings.sample_rows)["vector"]))
     quantiser = Quantiser.fit(units, settings.lists_for(count), subspace_width)
 

@@ -41,10 +41,10 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda component: component != 0), F.lit(False))
 
 
-def usual_length(vectors: DataFrame) -> tuple[int, int]:
-    """The most common length of ``vector``, the shorter on a tie, and how many rows have it."""
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    return tuple(lengths.orderBy(F.desc("count"), "length").first() or (0, 0))
+def by_length(vectors: DataFrame) -> Iterator[tuple[int, DataFrame, int]]:
+    """Each length that ``vector`` has, shortest first, with its rows and their count."""
+    for length, count in sorted(vectors.groupBy(F.size("vector")).count().collect()):
+        yield length, vectors.where(F.size("vector") == length), count
 
 
 def sample(vectors: DataFrame, rows: int, limit: int) -> pa.Table:

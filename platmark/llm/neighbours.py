@@ -9,9 +9,9 @@ among copies of a vector are settled beforehand, so a large group is scanned lik
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from platmark.llm.dimension_scan import DimensionScan
 from platmark.llm.inverted_lists import (
     ListSettings,
+    by_length,
     compare_in_tiles,
     directions,
     k_means,
@@ -30,7 +31,6 @@ from platmark.llm.inverted_lists import (
     sample,
     squared_distances,
     usable,
-    usual_length,
 )
 from platmark.llm.ragged import Ragged
 from platmark.operators.joins import measured
@@ -60,12 +60,19 @@ class SearchSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every usable vector, stored as ``(node, vec_id, vector, list)``, and the centroids."""
+    """Every usable vector, stored as ``(node, vec_id, vector, list)``, and the centroids.
+
+    Each length of vector has centroids and lists of its own.
+    """
 
     members: DataFrame
-    centroids: np.ndarray
+    centroids: Mapping[int, np.ndarray]
     settings: ListSettings
 
+    def part(self, dimensions: int) -> tuple[DataFrame, np.ndarray]:
+        """The members and the centroids of one length."""
+        return self.members.where(F.size("vector") == dimensions), self.centroids[dimensions]
+
 
 def build_index(
     embeddings: DataFrame,
@@ -75,18 +82,18 @@ def build_index(
 ) -> VectorIndex:
     """Index every row, repeated ones too. Other columns are ignored.
 
-    A row takes no part if its id is null, or if its vector is null or zero, has a null or
-    non-finite component, or is not of the table's most common length.
+    A row takes no part if its id is null, or if its vector is null or zero, or has a null or
+    non-finite component.
     """
     rows = _usable_rows(embeddings, id_col, vector_col)
-    dimensions, count = usual_length(rows)
-    if not count:
-        return VectorIndex(rows.withColumn("list", F.lit(0)), np.zeros((0, 0)), settings)
-    rows = rows.where(F.size("vector") == dimensions)
-    units, _ = directions(matrix(sample(rows, count, settings.sample_rows)["vector"]))
-    centroids = k_means(units, settings.lists_for(count), points_each=128)
-    members = rows.withColumn("list", _home_list(centroids))
-    return VectorIndex(_numbered(members), centroids, settings)
+    centroids, parts = {}, []
+    for dimensions, alike, count in by_length(rows):
+        units, _ = directions(matrix(sample(alike, count, settings.sample_rows)["vector"]))
+        centroids[dimensions] = k_means(units, settings.lists_for(count), points_each=128)
+        parts.append(alike.withColumn("list", _home_list(centroids[dimensions])))
+    if not parts:
+        return VectorIndex(rows.withColumn("list", F.lit(0)), centroids, settings)
+    return VectorIndex(_numbered(reduce(DataFrame.union, parts)), centroids, settings)
 
 
 def search(
@@ -99,22 +106,35 @@ def search(
 ) -> DataFrame:
     """For each query row, the ``k`` largest inner products found, as ``RESULT_SCHEMA``.
 
-    Scores are exact, in double precision, and ties go to the smaller ``vec_id``. Rows with the
-    query's own id are no candidates; if there are fewer than ``k`` others, all are returned. A
-    query that could not be indexed itself has no results, nor has any in an empty index. A repeated
-    query row gets its results again.
+    Scores are exact, in double precision, and ties go to the smaller ``vec_id``. The candidates are
+    the vectors of the query's length, less the rows with its own id; if there are fewer than ``k``,
+    all are returned. A query that could not be indexed itself has no results, nor has any in an
+    empty index. A repeated query row gets its results again.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    if not len(index.centroids):
-        return small_table(queries.sparkSession, [], RESULT_SCHEMA)
-    count, dimensions = index.centroids.shape
+    nothing = small_table(queries.sparkSession, [], RESULT_SCHEMA)
+    if not index.centroids:
+        return nothing
     index = replace(index, members=contenders(index.members, k))
-    asked = _usable_rows(queries, id_col, vector_col)
-    asked = materialize(asked.where(F.size("vector") == dimensions))
-    recalls = recall_by_probes(index, asked, k, settings)
+    asked = materialize(_usable_rows(queries, id_col, vector_col))
+    found = [
+        _search_length(index, dimensions, alike, k, settings)
+        for dimensions, alike, _ in by_length(asked)
+        if dimensions in index.centroids
+    ]
+    return reduce(DataFrame.union, found or [nothing])
+
+
+def _search_length(
+    index: VectorIndex, dimensions: int, asked: DataFrame, k: int, settings: SearchSettings
+) -> DataFrame:
+    """``search`` for ``(vec_id, vector)`` queries that all have so many ``dimensions``."""
+    members, centroids = index.part(dimensions)
+    count = len(centroids)
+    recalls = recall_by_probes(index, dimensions, asked, k, settings)
     probes = min(int(np.searchsorted(recalls, settings.recall)) + 1, count)
-    asked = _numbered(asked.withColumn("route", _nearest_lists(index.centroids, probes)))
+    asked = _numbered(asked.withColumn("route", _nearest_lists(centroids, probes)))
     scan = DimensionScan(
         dimensions, settings.block_width, settings.significance, index.settings.seed
     )
@@ -124,7 +144,7 @@ def search(
             "node", "vec_id", "vector", "floor", F.explode(route).alias("list")
         )
         compare = partial(_scan_tile, scan, k)
-        return compare_in_tiles(visits, index.members, compare, _HITS, index.settings.tile_rows)
+        return compare_in_tiles(visits, members, compare, _HITS, index.settings.tile_rows)
 
     near = -(-probes // _FIRST_SHARE)
     nearby, further = F.slice("route", 1, near), F.slice("route", near + 1, probes - near)
@@ -159,15 +179,21 @@ def contenders(members: DataFrame, k: int) -> DataFrame:
 
 
 def recall_by_probes(
-    index: VectorIndex, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()
+    index: VectorIndex,
+    dimensions: int,
+    queries: DataFrame,
+    k: int,
+    settings: SearchSettings = SearchSettings(),
 ) -> np.ndarray:
     """The share of true neighbours in the 1, 2, ... nearest lists of ``(vec_id, vector)`` queries.
 
-    The truth comes from comparing a bounded sample of the queries with every indexed row.
+    The truth comes from comparing a bounded sample of the queries with every indexed row of their
+    length, which is ``dimensions``.
     """
+    members, centroids = index.part(dimensions)
     trial = sample(queries, queries.count(), settings.trial_queries)
     if not trial:
-        return np.ones(len(index.centroids))
+        return np.ones(len(centroids))
     ids, vectors = trial["vec_id"].to_numpy(), matrix(trial["vector"])
 
     def brute_force(batches):
@@ -181,13 +207,13 @@ def recall_by_probes(
             found = {"vec_id": theirs[columns], "list": batch["list"].take(columns)}
             yield pa.record_batch(found | {"node": rows, "score": scores[rows, columns]})
 
-    hits = index.members.mapInArrow(brute_force, "vec_id long, list int, node long, score double")
+    hits = members.mapInArrow(brute_force, "vec_id long, list int, node long, score double")
     truth = _best(hits.where(F.col("score") > -np.inf), k).select("node", "list").toArrow()
     if not truth:
-        return np.ones(len(index.centroids))
-    places = np.argsort(_routes(index.centroids, vectors), axis=1)
+        return np.ones(len(centroids))
+    places = np.argsort(_routes(centroids, vectors), axis=1)
     needed = places[truth["node"].to_numpy(), truth["list"].to_numpy()]
-    return np.cumsum(np.bincount(needed, minlength=len(index.centroids))) / len(needed)
+    return np.cumsum(np.bincount(needed, minlength=len(centroids))) / len(needed)
 
 
 def _usable_rows(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:

@@ -56,6 +56,15 @@ def test_search_with_a_hot_list_and_unequal_lengths(spark):
     assert recall(found, np.arange(1_500), vectors, 10) > 0.93
 
 
+def test_queries_of_each_length_find_their_neighbours(spark):
+    usual, rare = scattered(200, 0.7), scattered(80, 0.7, dimensions=8)
+    table = embeddings(spark, enumerate([*usual, *rare]))
+    asked = table.where("vec_id % 20 = 0").union(embeddings(spark, [(900, [1.0, 2.0])]))
+    found = search(build_index(table), asked, 5).toPandas()
+    assert recall(found[found.query_id < 200], np.arange(200), usual, 5) > 0.93
+    assert recall(found[found.query_id >= 200], np.arange(200, 280), rare, 5) > 0.93
+
+
 def test_search_among_odd_rows(spark):
     rows = [(0, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0]), (4, [-1.0, 0.0])]
     table = embeddings(spark, [*rows, (None, [9.0, 0.0]), *enumerate(UNUSABLE, start=10)])
@@ -124,7 +133,15 @@ def test_groups_among_odd_rows(spark):
     broken = list(enumerate(UNUSABLE * 2, start=10))
     groups = embedding_groups(embeddings(spark, [*rows, (3, [0.0, 1.0]), *broken]))
     linked = [(1, 3, 1, True), (1, 3, 1, True), (2, 3, 1, False), (None, 3, 1, False)]
-    assert_same(groups, [*linked, *((key, 0, key, True) for key, _ in [(3, None), *broken])])
+    longer = [(16, 1, 16, True), (23, 1, 16, False)]
+    alone = [(key, 0, key, True) for key, _ in [(3, None), *broken] if key not in (16, 23)]
+    assert_same(groups, [*linked, *longer, *alone])
+
+
+def test_vectors_of_each_length_are_grouped(spark):
+    usual, rare = scattered(200, 0.26), np.tile(scattered(30, 0.26, dimensions=5), (2, 1))
+    groups = embedding_groups(embeddings(spark, enumerate([*usual, *rare])))
+    assert_same(groups, plain_groups(range(200), usual) + plain_groups(range(200, 260), rare))
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
