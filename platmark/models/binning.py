@@ -44,14 +44,17 @@ class Grid:
         """Steps as values of the label."""
         return np.minimum(self.lowest + steps * self.step, self.highest)
 
-    def place(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each batch of ``(draw, label, features)`` as one value of packed ``examples``."""
+    def place(self, stripes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each batch of ``(draw, label, features)`` as packed ``examples``, by ``stripe``."""
         for batch in batches:
             examples = np.empty(len(batch), example_type(len(self.edges)))
             examples["draw"] = batch["draw"].to_numpy()
             examples["label"] = np.rint((batch["label"].to_numpy() - self.lowest) / self.step)
             examples["bins"] = bin_numbers(self.edges, matrix(batch["features"]))
-            yield pa.record_batch({"examples": [examples.tobytes()]})
+            examples = examples[np.argsort(examples["draw"] % stripes)]
+            present, starts = np.unique(examples["draw"] % stripes, return_index=True)
+            packed = [part.tobytes() for part in np.split(examples, starts)[1:]]
+            yield pa.record_batch({"stripe": present, "examples": pa.array(packed, pa.binary())})
 
 
 def bin_numbers(edges: np.ndarray, features: np.ndarray) -> np.ndarray:

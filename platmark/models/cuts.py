@@ -19,6 +19,10 @@ GROWN = np.dtype(
 
 # The search works on about this many values at a time, which fit a processor cache.
 _CACHED_CELLS = 16_384
+# Sorting this many values takes about as long as the fixed work of cutting one node from totals.
+_NODE_CELLS = 8_192
+# Small nodes are searched together, up to this many values at eight bytes each.
+_SORTED_CELLS = 2**20
 _BIN_BITS = (BINS - 1).bit_length()
 
 
@@ -59,11 +63,45 @@ class CutRule:
     def finish(
         self, tree: int, place: int, examples: np.ndarray, weights: np.ndarray
     ) -> np.ndarray:
-        """A node and all that ``cut`` would grow below it, a level at a time, from its rows."""
+        """A node and all that ``cut`` would grow below it, from its rows, in the order of places.
+
+        Of two children only the smaller is totalled; the other has what that leaves of the parent.
+        """
+        bins, sums = examples["bins"], row_sums(examples, weights)
+        few = BINS + _NODE_CELLS // bins.shape[1]
+        nodes, small, waiting = [], [], [(place, np.arange(len(bins)), None)]
+        while waiting:
+            place, rows, totals = waiting.pop()
+            if len(rows) <= few or not self.may_split(place):
+                small.append((place, rows))
+                continue
+            totals = bin_totals(bins, sums, rows) if totals is None else totals
+            family = self.cut(tree, place, totals.imag, totals.real)
+            if len(family) == 1 or not self.may_split(2 * place):
+                nodes.append(family)
+                continue
+            nodes.append(family[:1])
+            right = bins[rows, family["feature"][0]] > family["bin"][0]
+            side = int(2 * np.count_nonzero(right) < len(rows))
+            fewer, more = rows[right == side], rows[right != side]
+            own = bin_totals(bins, sums, fewer) if len(more) > few else 0
+            waiting += [(2 * place + 1 - side, more, totals - own), (2 * place + side, fewer, own)]
+
+        step = max(1, _SORTED_CELLS // (few * bins.shape[1]))
+        for first in range(0, len(small), step):
+            places, members = zip(*small[first : first + step])
+            rows, sizes = np.concatenate(members), dict(zip(places, map(len, members)))
+            nodes.append(self._sort_out(tree, sizes, examples.take(rows), sums[rows]))
+        nodes = np.frombuffer(b"".join(nodes), GROWN)
+        return nodes[np.argsort(nodes["place"])]
+
+    def _sort_out(
+        self, tree: int, sizes: dict[int, int], examples: np.ndarray, sums: np.ndarray
+    ) -> np.ndarray:
+        """The branches of small nodes, a level at a time. ``sizes`` counts their rows by place."""
         bins, labels = np.ascontiguousarray(examples["bins"].T), examples["label"]
-        # One complex number carries a row's weighted label and its weight through the search.
-        sums = weights * (labels + 1j)
-        rows, node, places = np.arange(len(labels)), np.zeros(len(labels), int), np.array([place])
+        rows, places = np.arange(len(labels)), np.array([*sizes])
+        node = np.arange(len(places)).repeat([*sizes.values()])
         levels = []
         while len(rows):
             levels.append(level := np.zeros(len(places), GROWN))
@@ -101,6 +139,22 @@ class CutRule:
         return np.where(top > 0, np.where(best == top, turns, np.inf).argmin(axis=0), LEAF)
 
 
+def row_sums(examples: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """One complex number carries a row's weighted label and its weight through the search."""
+    return weights * (examples["label"] + 1j)
+
+
+def bin_totals(bins: np.ndarray, sums: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The ``row_sums`` of some rows, added up by feature and bin."""
+    width = bins.shape[1]
+    totals, offsets = np.zeros(width * BINS, complex), np.arange(width) * BINS
+    step = max(1, _CACHED_CELLS // width)
+    for first in range(0, len(rows), step):
+        some = rows[first : first + step]
+        np.add.at(totals, (bins[some] + offsets).ravel(), sums[some].repeat(width))
+    return totals.reshape(width, BINS)
+
+
 def _gains(left, left_total, weight, total):
     """A multiple of the fall in squared error, and 0 where one side would be empty."""
     return (left_total * weight - total * left) ** 2 / np.maximum(left * (weight - left), 1)

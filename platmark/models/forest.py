@@ -32,6 +32,9 @@ from platmark.runtime import cached
 # One in how many features is eligible at a split.
 SPLIT_FEATURES = {"all": 1, "third": 3}
 
+# However few its features, a row needs some hundred bytes of working space in a task.
+_MAX_TASK_ROWS = 2**20
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -42,8 +45,8 @@ class ForestSettings:
     # The most splits from root to leaf. At 28 bytes a node, 200 such trees never exceed 46 MB.
     max_depth: int = 12
     split_features: str = "all"
-    # The most feature values that one task holds at a time. This changes the plan, not the trees.
-    task_cells: int = 2**24
+    # The feature values that one task holds, at a byte each. This changes the plan, not the trees.
+    task_cells: int = 2**27
 
     def __post_init__(self):
         if not 1 <= self.max_depth < 30 or self.split_features not in SPLIT_FEATURES:
@@ -184,8 +187,9 @@ def fit_forest(
         math.ceil(len(features) / SPLIT_FEATURES[settings.split_features]),
         settings.max_depth,
     )
+    task_rows = min(max(settings.task_cells // len(features), 1), _MAX_TASK_ROWS)
     with cached(examples):
-        grid, task_rows = fit_grid(examples), max(settings.task_cells // len(features), 1)
+        grid = fit_grid(examples)
         members = grow(examples, grid, rule, settings.trees, task_rows) if grid else {}
     return Forest(tuple(features), key, settings.seed, members)
 

@@ -1,17 +1,19 @@
 """Growing all the trees of a forest together on Spark, after PLANET (Panda et al., VLDB 2009).
 
 The roots, and every node with more rows than a task may hold, are cut where the rows lie: each
-partition totals its rows by bin, and Spark adds the totals up. One pass does this for a whole level
-of every tree. The sampled rows of a smaller node are then shuffled to a group of their own, a byte
-per feature, and its branch is finished there. Both ways apply the same ``CutRule`` to the same
-bins, so where one hands over to the other changes no tree.
+stripe of the table totals its rows by bin, and Spark adds the totals up. One pass does this for a
+whole level of every tree. Smaller nodes are finished from their rows. Those of different trees
+cover much the same rows, so they are finished in groups, and a row is shuffled once for a group
+instead of once for each tree. Both ways apply the same ``CutRule`` to the same bins, so neither the
+groups nor the point of handing over can change a tree.
 """
 
 from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -21,57 +23,81 @@ from pyspark.sql import functions as F
 
 from platmark.models import trees
 from platmark.models.binning import BINS, Grid
-from platmark.models.blocks import blocks, example_type, unpacked
-from platmark.models.cuts import GROWN, CutRule
+from platmark.models.blocks import example_type, unpacked
+from platmark.models.cuts import GROWN, CutRule, bin_totals, row_sums
 from platmark.runtime import cached
 
 # By tree number: the places of some of its leaves, or the nodes that it has so far.
 ByTree = Mapping[int, np.ndarray]
-# What each partition sends for a leaf, and what makes new nodes of all that was sent for it.
-Exchange = tuple[Callable, Callable]
 
-_PARTS = "tree int, place int, part binary"
-_MIN_PARTITIONS = 2
+_NODES = "tree int, nodes binary"
+_MIN_STRIPES = 2
+# A node is finished once it fills no more of a task than this, which leaves room for its likes.
+_NODE_SHARE = 2 / 3
+# The rows from which the overlap of nodes is judged. Every row still takes part in the fit.
+_PROBES_PER_STRIPE = 512
+_PART_BYTES = 2**20
+
+
+@dataclass
+class Group:
+    """Leaves that one task finishes: their places by tree, their weight, and a bit per probe."""
+
+    leaves: dict[int, list[int]] = field(default_factory=dict)
+    weight: float = 0
+    probes: int = 0
 
 
 def grow(examples: DataFrame, grid: Grid, rule: CutRule, count: int, task_rows: int) -> ByTree:
     """``count`` trees from ``(draw, label, features)``, less those whose sample is empty."""
     example = example_type(len(grid.edges))
-    partitions = max(math.ceil(grid.rows / task_rows), _MIN_PARTITIONS)
+    stripes = max(math.ceil(grid.rows / task_rows), _MIN_STRIPES)
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, count * grid.rows // task_rows)
+    # While there are fewer stripes than cores, each has copies that divide the trees among them.
+    copies = max(cores // stripes, 1)
     grown = dict.fromkeys(range(count), np.array([(1, trees.LEAF, 0, 0, 0)], GROWN))
 
-    def extend(leaves: ByTree, exchange: Exchange) -> ByTree:
-        """One pass and one shuffle, with a group for each leaf. Returns the nodes that it adds."""
-        send, receive = exchange
-        routes = {tree: linked(grown[tree], grown[tree]["bin"]) for tree in leaves}
-        parts = binned.mapInArrow(partial(_parts, send, example, task_rows, routes, leaves), _PARTS)
-        dealt = parts.withColumn("task", (F.col("tree") + F.col("place") % tasks * count) % tasks)
-        groups = dealt.repartitionById(tasks, "task").groupBy("task", "tree", "place")
+    def routes(leaves: ByTree) -> ByTree:
+        return {tree: linked(grown[tree], grown[tree]["bin"]) for tree in leaves}
+
+    def extend(branches: DataFrame) -> ByTree:
+        """Add the nodes of one pass to the trees, and return them."""
         found = defaultdict(list)
-        for tree, nodes in groups.applyInArrow(receive, "tree int, nodes binary").collect():
+        for tree, nodes in branches.collect():
             found[tree].append(np.frombuffer(nodes, GROWN))
-        new = {tree: np.concatenate(branches) for tree, branches in found.items()}
+        new = {tree: np.concatenate(parts) for tree, parts in found.items()}
         for tree, nodes in new.items():
             both = np.concatenate([nodes, grown[tree]])
             grown[tree] = both[np.unique(both["place"], return_index=True)[1]]
         return new
 
-    spread = examples.repartition(partitions, "draw")
-    with cached(spread.mapInArrow(grid.place, "examples binary")) as binned:
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(partial(grid.place, stripes), "stripe long, examples binary")
+
+    spread = (
+        placed(examples)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        .repartitionById(stripes * copies, (F.col("stripe") * copies + F.col("copy")).cast("int"))
+    )
+    with cached(spread) as binned:
         large, small = dict.fromkeys(range(count), np.array([1])), defaultdict(list)
         while large:
-            cut, parents, large = extend(large, _cutting(rule)), large, {}
+            cut = extend(_cut(binned, example, copies, rule, routes(large), large))
+            parents, large = large, {}
             for tree, nodes in cut.items():
                 children = nodes[nodes["place"] > parents[tree][-1]]
                 growing = children[rule.may_split(children["place"])]
-                crowded = growing["weight"] > task_rows
-                small[tree].extend(growing["place"][~crowded])
+                crowded = growing["weight"] > task_rows * _NODE_SHARE
+                small[tree].extend(growing[~crowded])
                 if crowded.any():
                     large[tree] = np.sort(growing["place"][crowded])
-        leaves = {tree: np.sort(places) for tree, places in small.items() if places}
-        extend(leaves, _finishing(rule, example))
+        leaves = {tree: np.array(nodes, GROWN) for tree, nodes in small.items() if nodes}
+        if leaves:
+            every = math.ceil(grid.rows / (stripes * _PROBES_PER_STRIPE))
+            sample = placed(examples.where(F.xxhash64("draw") % every == 0)).toArrow()
+            probes, tops = unpacked(sample["examples"], example), routes(leaves)
+            groups = group_leaves(tops, leaves, probes["bins"], task_rows / every, cores)
+            extend(_finish(binned, example, copies, rule, tops, groups))
 
     return {
         tree: linked(
@@ -93,55 +119,122 @@ def linked(nodes: np.ndarray, thresholds: np.ndarray, values: np.ndarray | int =
     return tree
 
 
-def _parts(
-    send: Callable[[np.ndarray, np.ndarray], bytes],
-    example: np.dtype,
-    task_rows: int,
-    routes: ByTree,
-    leaves: ByTree,
-    batches: Iterable[pa.RecordBatch],
-) -> Iterator[pa.RecordBatch]:
-    """What ``send`` makes of the sampled rows, and their weights, that reach each of the leaves."""
-    for block in blocks(batches, example, task_rows):
-        bins = np.ascontiguousarray(block["bins"])
-        for tree, places in leaves.items():
-            weights = trees.bootstrap_weights(block["draw"], tree)
-            reached = routes[tree]["place"][trees.route(routes[tree], bins)]
-            rows = np.flatnonzero(np.isin(reached, places) & (weights > 0))
-            rows = rows[np.argsort(reached[rows], kind="stable")]
-            present, starts = np.unique(reached[rows], return_index=True)
-            sent = [send(block.take(own), weights[own]) for own in np.split(rows, starts)[1:]]
-            columns = [np.full_like(present, tree), present, pa.array(sent, pa.binary())]
-            yield pa.record_batch(columns, names=["tree", "place", "part"])
-
-
-def _cutting(rule: CutRule) -> Exchange:
+def group_leaves(
+    routes: ByTree, leaves: ByTree, probes: np.ndarray, room: float, tasks: int
+) -> list[Group]:
+    """Put each of the nodes in ``leaves`` with those that share most of its rows; heaviest first.
+
+    A group of several covers at most ``room`` of the ``probes``, and one task's part of the weight.
+    """
+    singles, probes = [], np.ascontiguousarray(probes)
+    for tree, nodes in leaves.items():
+        reached = routes[tree]["place"][trees.route(routes[tree], probes)]
+        for place, weight in nodes[["place", "weight"]].tolist():
+            singles.append((weight, tree, place, int.from_bytes(np.packbits(reached == place))))
+    groups, most = [], sum(weight for weight, *_ in singles) / tasks
+    for weight, tree, place, own in sorted(singles, reverse=True):
+        near = (each for each in groups if each.weight < most and (each.probes & own or not own))
+        fitting = [each for each in near if (each.probes | own).bit_count() <= room]
+        if fitting:
+            group = min(fitting, key=lambda each: (each.probes ^ own).bit_count())
+        else:
+            groups.append(group := Group())
+        group.leaves.setdefault(tree, []).append(place)
+        group.weight += weight
+        group.probes |= own
+    return sorted(groups, key=lambda group: -group.weight)
+
+
+def _stripe(batches: Iterable[pa.RecordBatch], example: np.dtype) -> tuple[int | None, np.ndarray]:
+    """Which copy of its stripe a partition is, if it has any rows, and its examples."""
+    parts = [part for batch in batches for part in zip(batch["copy"], batch["examples"])]
+    return parts[0][0].as_py() if parts else None, unpacked((rows for _, rows in parts), example)
+
+
+def _members(
+    examples: np.ndarray, routes: ByTree, leaves: ByTree
+) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each leaf: its tree and place, its sampled rows, and all rows' weights in that tree."""
+    bins = np.ascontiguousarray(examples["bins"])
+    for tree, places in leaves.items():
+        weights = trees.bootstrap_weights(examples["draw"], tree)
+        reached = routes[tree]["place"][trees.route(routes[tree], bins)] * (weights > 0)
+        for place in places:
+            rows = np.flatnonzero(reached == place)
+            if len(rows):
+                yield tree, int(place), rows, weights
+
+
+def _row(**cells: int | bytes) -> pa.RecordBatch:
+    types = {name: pa.binary() if isinstance(v, bytes) else pa.int32() for name, v in cells.items()}
+    return pa.RecordBatch.from_pylist([cells], pa.schema(types))
+
+
+def _cut(
+    binned: DataFrame, example: np.dtype, copies: int, rule: CutRule, routes: ByTree, leaves: ByTree
+) -> DataFrame:
     """Send totals by feature and bin, and cut each node once from their sum."""
 
-    def send(examples: np.ndarray, weights: np.ndarray) -> bytes:
-        width = examples["bins"].shape[1]
-        cells = (examples["bins"] + np.arange(width) * BINS).ravel()
-        amounts = (weights * factor for factor in (1.0, examples["label"].astype(float)))
-        return b"".join(np.bincount(cells, each.repeat(width), width * BINS) for each in amounts)
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copy, examples = _stripe(batches, example)
+        own = {tree: places for tree, places in leaves.items() if tree % copies == copy}
+        for tree, place, rows, weights in _members(examples, routes, own):
+            totals = bin_totals(examples["bins"], row_sums(examples, weights), rows)
+            # Most bytes of these whole numbers are 0, and compress well when laid side by side.
+            digits = totals.view(float).astype("<i8").view(np.uint8).reshape(-1, 8).T
+            yield _row(tree=tree, place=place, part=digits.tobytes())
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = 0
         for batch in batches:
-            totals = sum((np.frombuffer(part.as_buffer()) for part in batch["part"]), totals)
+            for part in batch["part"]:
+                digits = np.frombuffer(part.as_buffer(), np.uint8).reshape(8, -1)
+                totals = totals + digits.T.copy().view("<i8")
+        totals = totals.astype(float).reshape(-1, BINS, 2)
         tree, place = batch["tree"][0].as_py(), batch["place"][0].as_py()
-        nodes = rule.cut(tree, place, *totals.reshape(2, -1, BINS))
-        yield pa.record_batch({"tree": batch["tree"][:1], "nodes": [nodes.tobytes()]})
-
-    return send, receive
+        yield _row(tree=tree, nodes=rule.cut(tree, place, totals[..., 1], totals[..., 0]).tobytes())
 
+    tasks = binned.sparkSession.sparkContext.defaultParallelism
+    parts = binned.mapInArrow(send, "tree int, place int, part binary")
+    dealt = parts.withColumn("task", (F.col("tree") + F.col("place")) % tasks)
+    groups = dealt.repartitionById(tasks, "task").groupBy("task", "tree", "place")
+    return groups.applyInArrow(receive, _NODES)
 
-def _finishing(rule: CutRule, example: np.dtype) -> Exchange:
-    """Send the rows themselves, and grow each node's whole branch from them."""
 
-    def receive(parts: pa.Table) -> pa.Table:
-        tree, place = parts["tree"][0].as_py(), parts["place"][0].as_py()
-        examples = unpacked(parts["part"], example)
-        nodes = rule.finish(tree, place, examples, trees.bootstrap_weights(examples["draw"], tree))
-        return pa.table({"tree": parts["tree"][:1], "nodes": [nodes.tobytes()]})
+def _finish(
+    binned: DataFrame,
+    example: np.dtype,
+    copies: int,
+    rule: CutRule,
+    routes: ByTree,
+    groups: Sequence[Group],
+) -> DataFrame:
+    """Send each group the rows that any of its leaves has, and grow whole branches from them."""
+    leaves, step = [group.leaves for group in groups], max(_PART_BYTES // example.itemsize, 1)
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copy, examples = _stripe(batches, example)
+        homes, wanted = defaultdict(dict), defaultdict(lambda: np.zeros(len(examples), bool))
+        for group in (group for group in range(len(leaves)) if group % copies == copy):
+            for tree, places in leaves[group].items():
+                homes[tree] |= dict.fromkeys(places, group)
+        for tree, place, rows, _ in _members(examples, routes, homes):
+            wanted[homes[tree][place]][rows] = True
+        for group, marks in wanted.items():
+            rows = np.flatnonzero(marks)
+            for first in range(0, len(rows), step):
+                yield _row(group=group, part=examples.take(rows[first : first + step]).tobytes())
 
-    return (lambda examples, _: examples.tobytes()), receive
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packed = bytearray()
+        for batch in batches:
+            for part in batch["part"]:
+                packed += part.as_buffer()
+        examples, own = np.frombuffer(packed, example), leaves[batch["group"][0].as_py()]
+        for tree, place, rows, weights in _members(examples, routes, own):
+            nodes = rule.finish(tree, place, examples.take(rows), weights[rows])
+            yield _row(tree=tree, nodes=nodes.tobytes())
+
+    parts = binned.mapInArrow(send, "group int, part binary")
+    dealt = parts.repartitionById(len(leaves), "group")
+    return dealt.groupBy("group").applyInArrow(receive, _NODES)

@@ -12,6 +12,7 @@ from platmark import Rules, Sources, Workspace
 from platmark.functions.columns import pack
 from platmark.models import selection, storage
 from platmark.models.binning import fit_grid
+from platmark.models.blocks import example_type
 from platmark.models.classifier import fit_classifier
 from platmark.models.forest import ForestSettings, fit_forest
 from platmark.models.importance import permutation_importance, rank_features, with_donors
@@ -25,6 +26,7 @@ from platmark.queries import forest as queries
 from platmark.queries import linear, training
 from platmark.queries.inputs import Setup
 from tests import brute_force
+from tests.effort import shuffled
 from tests.helpers import assert_same, numbers
 
 pytestmark = pytest.mark.usefixtures("shared_builds")
@@ -74,6 +76,13 @@ def test_neither_task_size_nor_partitioning_changes_a_tree(spark):
     ]
 
 
+def test_trees_share_the_rows_that_are_shuffled(spark):
+    rows, settings = planted(spark, 20_000), ForestSettings(max_depth=3)
+    sent = shuffled(spark, lambda: fit_forest(rows, FEATURES, "geoid", "y", settings))
+    copies = sent.bytes / (20_000 * example_type(len(FEATURES)).itemsize)
+    assert 0 < copies < 10 + 2 * spark.sparkContext.defaultParallelism
+
+
 def test_only_the_depth_limits_a_tree_whatever_the_row_count(spark):
     rows, sizes = planted(spark, 20_000), []
     for count in (4_096, 4_097, 20_000):

@@ -1,15 +1,16 @@
 """The task-side tree code, against brute force."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
 
-from platmark.models import trees
+from platmark.models import cuts, trees
 from platmark.models.binning import BINS
 from platmark.models.blocks import example_type
 from platmark.models.cuts import CutRule
-from platmark.models.growth import linked
+from platmark.models.growth import group_leaves, linked
 from tests import brute_force
 
 
@@ -60,6 +61,40 @@ def test_bin_totals_give_the_cut_that_the_rows_give(seed, eligible):
     assert list(linked(nodes, nodes["bin"], nodes["total"] / nodes["weight"])) == list(expected)
 
 
+@pytest.mark.parametrize(("depth", "eligible"), [(2, 5), (9, 2), (29, 5)])
+def test_totalling_large_nodes_gives_the_tree_that_sorting_gives(monkeypatch, depth, eligible):
+    rows = sample(0, rows=20_000)
+    totalled = grow(*rows, depth=depth, eligible=eligible)
+    monkeypatch.setattr(cuts, "_NODE_CELLS", 10**9)
+    assert totalled.tobytes() == grow(*rows, depth=depth, eligible=eligible).tobytes()
+
+
+def test_finishing_a_branch_needs_little_more_memory_than_its_rows():
+    chance = np.random.default_rng(0)
+    examples = np.zeros(40_000, example_type(200))
+    examples["bins"] = chance.integers(BINS, size=(40_000, 200))
+    examples["label"] = chance.integers(10**6, size=40_000)
+    tracemalloc.start()
+    try:
+        rule(examples["bins"], depth=4).finish(0, 1, examples, np.ones(40_000, int))
+        assert tracemalloc.get_traced_memory()[1] < 2 * examples.nbytes
+    finally:
+        tracemalloc.stop()
+
+
+def test_leaves_with_the_same_rows_are_grouped_as_far_as_there_is_room():
+    def stump(feature):
+        sides = [(place, trees.LEAF, 0, 50, 0) for place in (2, 3)]
+        return np.array([(1, feature, 4, 100, 0), *sides], cuts.GROWN)
+
+    stumps, probes = dict(enumerate(map(stump, [0, 1, 0, 1]))), np.array([*np.ndindex(10, 10)])
+    routes = {tree: linked(nodes, nodes["bin"]) for tree, nodes in stumps.items()}
+    leaves = {tree: nodes[1:] for tree, nodes in stumps.items()}
+    groups = group_leaves(routes, leaves, probes, room=60, tasks=1)
+    expected = [[(tree, [place]), (tree + 2, [place])] for tree in (0, 1) for place in (2, 3)]
+    assert sorted(sorted(group.leaves.items()) for group in groups) == expected
+
+
 def test_equal_labels_or_equal_features_are_not_split():
     features, labels, weights = sample(0)
     assert len(grow(features, np.full(60, 7), weights)) == 1
