@@ -126,21 +126,23 @@ class Forest:
         """The rise in squared error per feature when it takes the donor's value."""
         shipped, thresholds = self._shipped, self._thresholds()
 
-        def values(column: pa.Array) -> np.ndarray:
-            bins = unpacked(column, np.uint8).reshape(len(column), -1)
-            return thresholds[np.arange(len(thresholds)), bins]
+        def on_bins(tree: np.ndarray) -> np.ndarray:
+            numbered, lower = tree.copy(), thresholds[tree["feature"]] < tree["threshold"][:, None]
+            numbered["threshold"] = lower.sum(axis=1)
+            return numbered
 
         def losses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            members = [on_bins(tree) for tree in shipped.value.values()]
             for batch in batches:
-                own = values(batch["features"])
-                both = np.stack([own, values(batch["donor"])], axis=2)
-                total, moved = np.zeros(len(own)), np.zeros(own.size)
-                for tree in shipped.value.values():
+                sides = [unpacked(batch[name], np.uint8) for name in ("features", "donor")]
+                both = np.stack(sides, axis=1).reshape(len(batch), -1, 2)
+                total, moved = np.zeros(len(batch)), np.zeros(len(sides[0]))
+                for tree in members:
                     predicted, cells, effects = trees.swap_effects(tree, both)
                     total += predicted
-                    moved[cells] += effects
-                error = total / len(shipped.value) - batch["label"].to_numpy()
-                change = moved.reshape(own.shape) / len(shipped.value)
+                    np.add.at(moved, cells, effects)
+                error = total / len(members) - batch["label"].to_numpy()
+                change = moved.reshape(len(batch), -1) / len(members)
                 loss = (change * (2 * error[:, None] + change)).sum(axis=0)
                 yield pa.record_batch({"slot": np.arange(len(loss)), "loss": loss})
 
