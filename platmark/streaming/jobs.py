@@ -16,7 +16,7 @@ from platmark.operators.aliases import PLACE
 from platmark.operators.cities import city_dimension
 from platmark.plans import upkeep
 from platmark.rules import DEFAULT_RULES, Rules
-from platmark.runtime import materialize, small_table
+from platmark.runtime import small_table
 from platmark.sources.schemas import SCHEMAS, household_schema
 from platmark.sources.store import Workspace
 from platmark.sources.tables import Sources
@@ -96,13 +96,13 @@ def permit_profile(
 def household_shares(
     feed: DataFrame, cities: DataFrame, workspace: Workspace, rules: Rules = DEFAULT_RULES
 ) -> StreamJob:
-    """Keep ``household_counts`` in long form, where a new category value is just a new row."""
+    """Keep ``household_counts`` as lists per city, where a new value is just one more entry."""
     matched = households.match_households(cities, feed, rules)
     return _counting_job(
-        categories.notable_answers(matched),
-        Tally(workspace["household_counts"], ["geoid", *categories.TALLY_KEYS]),
-        lambda batch: categories.count_answers(batch, matched),
-        lambda totals: categories.value_shares(materialize(totals), matched.categories),
+        categories.list_answers(matched),
+        Tally(workspace["household_counts"], ["geoid"], add_up=categories.add_answers),
+        lambda batch: matched.locate(categories.add_answers(batch, matched.key)),
+        lambda totals: categories.value_shares(totals, matched.categories),
     )
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from platmark.sources.store import MAX_PARTS, StoredTable
 
 
+def _column_sums(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in parts.columns if name not in keys]
+    return parts.groupBy(*keys).agg(*sums).select(*parts.columns)
+
+
 @dataclass(frozen=True)
 class Tally:
-    """A stored table of counts by ``keys``; all its other columns are summed.
+    """A stored table of counts by ``keys``. By default, ``add_up`` sums all its other columns.
 
     A batch appends only its own counts, so its cost does not grow with the table. After
     ``max_parts`` batches the parts are added up into one, which keeps reading cheap.
@@ -22,6 +27,7 @@ class Tally:
     table: StoredTable
     keys: Sequence[str]
     max_parts: int = MAX_PARTS
+    add_up: Callable[[DataFrame, Sequence[str]], DataFrame] = _column_sums
 
     def add(self, counts: DataFrame, batch: int) -> None:
         """Add a batch's counts, unless a run that was stopped has added them already."""
@@ -34,5 +40,4 @@ class Tally:
         return self._total(self.table.read())
 
     def _total(self, parts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in parts.columns if name not in self.keys]
-        return parts.groupBy(*self.keys).agg(*sums).select(*parts.columns)
+        return self.add_up(parts, self.keys)
