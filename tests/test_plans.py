@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
@@ -11,6 +12,7 @@ from platmark.queries import market, sales
 from platmark.queries.inputs import cities_and
 from platmark.runtime import configured
 from tests.helpers import physical_plan, places, table
+from tests.test_households import people
 
 # The proportions of a large cluster: no lookup fits a broadcast, and a hot key overfills a task.
 NO_ROOM = {
@@ -82,6 +84,15 @@ def test_households_are_counted_before_they_meet_a_large_city_list(spark, small_
     assert set(shuffled[:-1]) == {"HashAggregate"}
 
 
+def test_households_are_not_sorted_to_meet_a_large_city_list(spark, monkeypatch):
+    monkeypatch.setattr(households, "measured", partial(measured, max_bytes=0))
+    matched = households.match_households(places(spark, "Elm", "Oak"), people(spark, {}, {}))
+    located = matched.locate(matched.rows(matched.categories))
+    assert sorted(row[:2] for row in located.collect()) == [("1", 0), ("1", 1)]
+    plan = physical_plan(located)
+    assert "ShuffledHashJoin Inner BuildRight" in plan and "Sort" not in plan
+
+
 def test_the_sql_file_pushes_its_lists_down_and_reads_parcels_twice(spark, small_dir):
     result = market.sql_file_run(spark, small_dir)
     result.collect()
