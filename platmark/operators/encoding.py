@@ -7,11 +7,19 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platmark.functions.columns import SHARES, int_array, text_array
-from platmark.operators.categories import overall_counts, slot_default, slot_name, tally_answers
+from platmark.operators.categories import (
+    city_answers,
+    every_answer,
+    overall_counts,
+    pooled_tally,
+    slot_default,
+    slot_name,
+    tally_answers,
+)
 from platmark.operators.feature_table import FeatureTable
 from platmark.operators.households import Households, household_totals, overall_completeness
 from platmark.operators.joins import measured
@@ -85,19 +93,12 @@ def household_profile(households: Households) -> Profile:
         totals = materialize(household_totals(households))
         return totals, overall_completeness(totals)
 
-    tally, (totals, completeness) = together(
-        households.cleaned.sparkSession, lambda: materialize(tally_answers(households)), total_up
-    )
-    answered = F.sum("households").over(Window.partitionBy("geoid", "slot"))
-    cities = (
-        tally.repartition("geoid")
-        .withColumn("answered", answered)
-        .groupBy("geoid")
-        .agg(
-            F.collect_list(F.struct(_feature_name(), "households")).alias("tallied"),
-            F.map_from_entries(F.collect_set(F.struct("slot", "answered"))).alias("answered"),
-        )
-    )
+    def count() -> tuple[DataFrame, DataFrame]:
+        lists = materialize(city_answers(households))
+        return lists, materialize(pooled_tally(lists, households.categories))
+
+    spark = households.cleaned.sparkSession
+    (cities, tally), (totals, completeness) = together(spark, count, total_up)
     # The merge hint keeps Spark from broadcasting arrays whose length it cannot estimate.
     cities = cities.join(totals.hint("merge"), "geoid")
     names = overall_counts(tally, households.categories).select("attribute", _feature_name())
@@ -122,18 +123,14 @@ def _levels(tally: DataFrame, categories: Sequence[Attribute], limit: int) -> li
 
 
 def _shares(categories: Sequence[Attribute]) -> Column:
-    """A city's shares: a default has the ``complete`` households that the tally leaves over."""
-    defaults = F.map_from_arrays(
-        int_array(range(len(categories))), text_array(f"{c.name}_{c.default}" for c in categories)
-    )
+    """A city's shares by feature name, from its lists of answers."""
+    names = text_array(item.name for item in categories)
 
-    def left_over(_: Column, feature: Column, answered: Column) -> Column:
-        households = F.col("complete") - F.coalesce(answered, F.lit(0))
-        return F.struct(feature.alias("feature"), households.alias("households"))
+    def share(answer: Column) -> Column:
+        feature = F.concat_ws("_", names[answer["slot"]], answer["value"])
+        return F.struct(feature, answer["households"] / F.col("total"))
 
-    blanks = F.map_values(F.map_zip_with(defaults, "answered", left_over))
-    counts = F.concat("tallied", F.filter(blanks, lambda blank: blank.households > 0))
-    return F.transform_values(F.map_from_entries(counts), lambda _, n: n / F.col("complete"))
+    return F.map_from_entries(F.transform(every_answer(categories), share))
 
 
 def _positions(categories: Sequence[Attribute], levels: Sequence[Level]) -> Column:

@@ -2,9 +2,10 @@
 
 import pytest
 
-from platmark.operators import categories, households
+from platmark.operators import categories, encoding, households
 from platmark.runtime import configured
 from platmark.streaming import jobs
+from tests.effort import shuffled
 from tests.helpers import assert_same, places
 from tests.test_households import people
 
@@ -38,3 +39,9 @@ def test_a_stream_stores_one_row_per_city_and_batch(spark, workspace, tmp_path,
     job.catch_up()
     assert workspace["household_counts"].read().count() == len(TOWNS)
     assert_same(job.read().select("value", "households", "share").distinct(), [("x", 1, 1.0)])
+
+
+def test_the_profile_shuffles_a_few_rows_per_city(spark, talkative):
+    matched = households.match_households(places(spark, *TOWNS), talkative)
+    sent = shuffled(spark, lambda: encoding.household_profile(matched).table.rows.collect())
+    assert 0 < sent.rows < 10 * len(TOWNS)
