@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,16 +63,11 @@ def pack(table: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) ->
     missing = [name for name in keep if name not in slots] + ([] if SHARES in slots else sparse)
     if missing:
         raise ValueError(f"the table has no column named {', '.join(map(repr, missing))}")
-    values = ", ".join(slots.get(name, "0") for name in features)
+    values = ", ".join(slots[name] for name in features if name in slots)
     packed = F.expr(f"CAST(array({values}) AS array<double>)")
     if sparse:
-        # Spark searches a map from its start for each key, but zips two maps in one pass.
-        wanted = F.map_from_arrays(
-            text_array(features),
-            F.arrays_zip(int_array(range(len(features))).alias("at"), packed.alias("own")),
-        )
-        cells = F.map_values(F.map_zip_with(wanted, slots[SHARES], _wanted_cell))
-        packed = F.sort_array(F.array_compact(cells))["value"]
+        own = [position for position, name in enumerate(features) if name in slots]
+        packed = _with_shares(list(features), own, packed, F.col(slots[SHARES]))
     kept = (F.col(slots[name]).alias(name) for name in keep)
     return table.toDF(*slots.values()).select(*kept, packed.alias("features"))
 
@@ -81,6 +79,23 @@ def to_long(table: DataFrame, key: str = "geoid") -> DataFrame:
     return cells.select(key, text_array(features)[F.col("at")].alias("feature"), "value")
 
 
-def _wanted_cell(_: Column, wanted: Column, share: Column) -> Column:
-    value = F.coalesce(share, wanted["own"]).alias("value")
-    return F.when(wanted.isNotNull(), F.struct(wanted["at"], value))
+def _with_shares(features: list[str], own: list[int], values: Column, shares: Column) -> Column:
+    """The ``values`` at the positions ``own``, among the shares that ``features`` name.
+
+    Spark searches a map from its start for each key; here a batch's keys are looked up at once.
+    """
+
+    def spread(values: pa.Array, names: pa.Array, amounts: pa.Array) -> pa.Array:
+        rows, width = len(values), len(features)
+        pool = pa.concat_arrays([pa.array([0.0]), values.flatten(), amounts.flatten()])
+        source = np.zeros((rows, width), np.int32)
+        source[:, own] = 1 + np.arange(rows * len(own)).reshape(rows, len(own))
+        slots = pc.index_in(names.flatten(), pa.array(features, names.type.value_type))
+        found = pc.indices_nonzero(pc.and_(slots.is_valid(), amounts.flatten().is_valid()))
+        owners = names.value_parent_indices().take(found).to_numpy()
+        source[owners, slots.take(found).to_numpy()] = 1 + rows * len(own) + found.to_numpy()
+        starts = pa.array(np.arange(rows + 1) * width, pa.int32())
+        return pa.ListArray.from_arrays(starts, pool.take(source.ravel()), mask=names.is_null())
+
+    amounts = F.map_values(shares).cast("array<double>")
+    return F.arrow_udf(spread, "array<double>")(values, F.map_keys(shares), amounts)
