@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platmark.functions.columns import pack
+from platmark.functions.columns import pack, text_array
 from platmark.functions.numbers import finite, is_finite
 from platmark.functions.statistics import correlation, varies
 from platmark.operators.feature_table import FeatureTable
-from platmark.operators.joins import measured
-from platmark.operators.training import KEY, LABEL
 from platmark.runtime import materialize, small_table
 
 
@@ -46,47 +44,34 @@ def feature_correlations(
 ) -> DataFrame:
     """Every two features of a complete table, however many it has; null where one is constant.
 
-    A correlation is the inner product of two standardised columns. The table is cut into tiles of
-    about ``tile_rows`` by ``tile_features``, tiles of the same rows are multiplied two by two, and
-    Spark adds the products up. No task holds more than two tiles, and nothing is collected.
+    A correlation is the inner product of two standardised columns. Each task cuts its own rows into
+    tiles of ``tile_rows`` by ``tile_features`` and multiplies them two by two, and Spark adds the
+    products up. No cell is shuffled; only each feature's name, mean and length are collected.
     """
-    value = F.col("value")
-    cells = table.cells().where(F.col("feature") != LABEL)
+    spark, names = table.rows.sparkSession, sorted([*table.fixed, *table.share_names()])
+    rows, value = materialize(pack(table.rows, names)), F.col("value")
+    cells = rows.select(F.posexplode("features").alias("slot", "value"))
     length = F.when(varies(value), F.sqrt(F.var_pop(value) * F.count("*")))
-    spreads = cells.groupBy("feature").agg(F.avg(value).alias("mean"), length.alias("length"))
-    spreads = materialize(table.names().join(spreads, "feature", "left"))
-    bands = max(math.ceil(spreads.count() / tile_features), 1)
-    stripes = max(math.ceil(table.rows.count() / tile_rows), 1)
+    spreads = sorted(cells.groupBy("slot").agg(F.avg(value), F.nullifzero(length)).collect())
+    if not spreads:
+        # Without rows every pair is still listed, as it is for one row.
+        rows = small_table(spark, [([0.0] * len(names),)], "features array<double>")
+    _, means, lengths = np.array(spreads or [(None, None, None)], float).T
 
-    standard = F.coalesce(F.try_divide(value - F.col("mean"), "length"), F.lit(math.nan))
-    pieces = (
-        cells.join(measured(spreads), "feature")
-        .groupBy("feature", F.pmod(F.xxhash64(KEY), F.lit(stripes)).alias("stripe"))
-        .agg(F.sort_array(F.collect_list(F.struct(KEY, standard.alias("z")))).z.alias("z"))
-    )
-    if table.rows.isEmpty():
-        pieces = spreads.selectExpr("feature", "0 AS stripe", "array(double('nan')) AS z")
-
-    def multiply(tiles):
-        tiles = tiles.sort_by("feature")
-        z, band = np.stack(tiles["z"].to_numpy()), tiles["band"].to_numpy()
-        first, second = np.triu_indices(len(tiles), 1)
-        # A pair within one band belongs to the tile in which that band meets itself.
-        wanted = (band[first] != band[second]) | (tiles["low"][0] == tiles["high"][0])
-        first, second = first[wanted], second[wanted]
-        names = {
-            "feature_a": tiles["feature"].take(first), "feature_b": tiles["feature"].take(second)
-        }
-        return pa.table(names | {"product": (z @ z.T)[first, second]})
+    def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bands = np.split(np.arange(len(names)), range(tile_features, len(names), tile_features))
+        for batch in batches:
+            for first in range(0, len(batch), tile_rows):
+                lists = batch["features"].slice(first, tile_rows)
+                values = lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+                z = (values - means) / lengths
+                for low, high in combinations_with_replacement(bands, 2):
+                    a, b = np.nonzero(low[:, None] < high)
+                    product = (z[:, low].T @ z[:, high])[a, b]
+                    yield pa.record_batch({"a": low[a], "b": high[b], "product": product})
 
-    meetings = (
-        pieces.withColumn("band", F.pmod(F.xxhash64("feature"), F.lit(bands)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-        .withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
-        .groupBy("stripe", "low", "high")
-    )
-    products = meetings.applyInArrow(multiply, "feature_a string, feature_b string, product double")
     total = finite(F.sum("product"))
     corr = F.when(F.abs(total) > 1, F.sign(total)).otherwise(total)
-    pairs = products.groupBy("feature_a", "feature_b")
-    return pairs.agg(corr.alias("corr"), F.abs(corr).alias("abs_corr"))
+    pairs = rows.mapInArrow(multiply, "a long, b long, product double").groupBy("a", "b")
+    named = (text_array(names)[F.col(side)].alias(f"feature_{side}") for side in "ab")
+    return pairs.agg(corr.alias("corr")).select(*named, "corr", F.abs("corr").alias("abs_corr"))

@@ -12,6 +12,7 @@ from platmark.operators.training import CITY_FEATURES
 from platmark.queries import screening as queries
 from platmark.operators.feature_table import FeatureTable
 from tests import brute_force
+from tests.effort import shuffled
 from tests.helpers import assert_same, numbers
 
 X1, X2 = [1, 2, 3, 4, 5, 6, 7, 12], [10, 12, 11, 15, 13, 18, 16, 17]
@@ -62,6 +63,13 @@ def test_tiles_add_up_to_the_whole_correlation_matrix(spark):
     assert_same(pairs, [(names[i], names[j], matrix[i, j]) for j in range(9) for i in range(j)])
 
 
+def test_wide_correlations_shuffle_no_cells(spark):
+    values = np.random.default_rng(0).normal(size=(9, 20_000))
+    table = FeatureTable(numbers(spark, **dict(zip("abcdefghi", values))).coalesce(2))
+    sent = shuffled(spark, lambda: correlations.feature_correlations(table).collect())
+    assert 0 < sent.bytes < values.size
+
+
 def test_trend_points_by_hand(spark):
     rows = numbers(spark, x=[0, 1, 2], flat=[5, 5, 5], y=[1, 1, 4])
     points = screening.trend_points(rows, ["x", "flat"], "y", "geoid").drop("geoid")
