@@ -58,14 +58,8 @@ class Profile:
 
 def vocabulary(households: Households) -> DataFrame:
     """Every attribute and value of complete households, with its indicator's name and position."""
-    counts = materialize(overall_counts(tally_answers(households), households.categories))
-    return with_preceding(counts, [], ["attribute", "value"], F.lit(1)).select(
-        "attribute",
-        "value",
-        _feature_name(),
-        F.col("preceding").cast("int").alias("position"),
-        "households",
-    )
+    tally = materialize(pooled_tally(city_answers(households), households.categories))
+    return _numbered(tally, households.categories)
 
 
 def one_hot(households: Households, max_levels: int = MAX_LEVELS) -> DataFrame:
@@ -74,7 +68,7 @@ def one_hot(households: Households, max_levels: int = MAX_LEVELS) -> DataFrame:
     A small vocabulary is applied without a shuffle; a larger one is joined.
     """
     categories, keep = households.categories, [*households.key, "household_id", *NUMERIC_ATTRIBUTES]
-    levels = _levels(tally_answers(households), categories, max_levels)
+    levels = _levels(pooled_tally(city_answers(households), categories), categories, max_levels)
     if levels is None:
         positions = _joined_positions(households).hint("merge")
         rows = households.complete().select(*keep).join(
@@ -109,6 +103,17 @@ def _feature_name() -> Column:
     return F.concat_ws("_", "attribute", "value").alias("feature")
 
 
+def _numbered(tally: DataFrame, categories: Sequence[Attribute]) -> DataFrame:
+    counts = materialize(overall_counts(tally, categories))
+    return with_preceding(counts, [], ["attribute", "value"], F.lit(1)).select(
+        "attribute",
+        "value",
+        _feature_name(),
+        F.col("preceding").cast("int").alias("position"),
+        "households",
+    )
+
+
 def _levels(tally: DataFrame, categories: Sequence[Attribute], limit: int) -> list[Level] | None:
     """The levels that occur, in order, or None if more than ``limit`` of them were tallied."""
     found = tally.groupBy("attribute", "value").agg(F.sum("households")).take(limit + 1)
@@ -147,13 +152,15 @@ def _positions(categories: Sequence[Attribute], levels: Sequence[Level]) -> Colu
 
 
 def _joined_positions(households: Households) -> DataFrame:
+    # So many values are counted a row each, which spreads even one city's over all tasks.
+    numbered = _numbered(tally_answers(households), households.categories)
     cells = F.posexplode("answers").alias("slot", "value")
     value = F.coalesce("value", slot_default(households.categories))
     return (
         households.complete(households.categories)
         .select(*households.key, "household_id", cells)
         .withColumns({"attribute": slot_name(households.categories), "value": value})
-        .join(measured(vocabulary(households)), ["attribute", "value"])
+        .join(measured(numbered), ["attribute", "value"])
         .groupBy(*households.key, "household_id")
         .agg(F.sort_array(F.collect_list("position")).alias("ones"))
     )

@@ -45,3 +45,9 @@ def test_the_profile_shuffles_a_few_rows_per_city(spark, talkative):
     matched = households.match_households(places(spark, *TOWNS), talkative)
     sent = shuffled(spark, lambda: encoding.household_profile(matched).table.rows.collect())
     assert 0 < sent.rows < 10 * len(TOWNS)
+
+
+@pytest.mark.parametrize("encode", [encoding.one_hot, encoding.vocabulary])
+def test_finding_the_levels_shuffles_a_few_rows_per_city(spark, talkative, encode):
+    matched = households.match_households(places(spark, *TOWNS), talkative)
+    assert 0 < shuffled(spark, lambda: encode(matched).collect()).rows < 10 * len(TOWNS)
