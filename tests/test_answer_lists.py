@@ -17,7 +17,7 @@ def talkative(spark):
     """One made-up household per town, which answers every category."""
     asked = households.categories_of(people(spark).columns)
     answers = {item.source: "x" for item in asked}
-    return people(spark, *({"city": town, **answers} for town in TOWNS)).coalesce(1)
+    return people(spark, *({"city": town, **answers} for town in TOWNS)).repartition(2)
 
 
 def test_lists_add_up_across_batches(spark):
