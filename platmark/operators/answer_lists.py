@@ -2,6 +2,9 @@
 
 A row of ``COLUMNS`` stands for ``total`` households. Its three lists run side by side: a category's
 slot, one of its values other than the default, and the number of households with that value.
+
+A *packed* row has one text, ``answers``, in place of the lists: entries ``count:slot:value`` with
+semicolons between them. Spark moves that in one piece, and in a fraction of the bytes.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COLUMNS = "total long, slots array<int>, answers array<string>, counts array<long>"
+# What a value undergoes, in this order, so that it holds no semicolon.
+_ESCAPES = (("%", "%25"), (";", "%3B"))
 
 
 def count(
@@ -48,6 +53,28 @@ def add_up(key: Sequence[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     yield from last
 
 
+def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, packed."""
+    for batch in filter(len, batches):
+        values = batch["answers"].flatten().cast("string")
+        for plain, escaped in _ESCAPES:
+            values = pc.replace_substring(values, plain, escaped)
+        numbers = (batch[name].flatten().cast("string") for name in ("counts", "slots"))
+        entries = pc.binary_join_element_wise(*numbers, values, ":")
+        lists = _lists(batch["slots"].value_parent_indices().to_numpy(), len(batch), entries)
+        others = batch.drop_columns(["slots", "answers", "counts"])
+        yield others.append_column("answers", pc.binary_join(lists, ";"))
+
+
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows with their lists, from packed ones."""
+    for batch in filter(len, batches):
+        (rows, codes, entries), result = _parsed(batch["answers"]), batch.drop_columns("answers")
+        for name in entries.schema.names:
+            result = result.append_column(name, _lists(rows, len(batch), entries[name].take(codes)))
+        yield result
+
+
 def with_defaults(
     defaults: Sequence[str | None],
     total: pa.Array,
@@ -72,6 +99,19 @@ def with_defaults(
     return _lists(rows[order], len(total), pa.record_batch(entries).to_struct_array().take(order))
 
 
+def _parsed(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    """Each entry's row and its position among the distinct entries; and those, taken apart."""
+    lists = pc.split_pattern(packed.cast("string"), ";")
+    entries = lists.flatten().dictionary_encode()
+    fields = pc.split_pattern(entries.dictionary, ":", max_splits=2)
+    counts, slots, values = (pc.list_element(fields, position) for position in range(3))
+    for plain, escaped in reversed(_ESCAPES):
+        values = pc.replace_substring(values, escaped, plain)
+    distinct = {"slots": slots.cast("int32"), "answers": values, "counts": counts.cast("int64")}
+    rows = lists.value_parent_indices().to_numpy()
+    return rows, entries.indices.to_numpy(), pa.record_batch(distinct)
+
+
 def _summed(keys: pa.RecordBatch, totals, rows, slots, answers, counts) -> pa.RecordBatch:
     """Add up the entries of equal keys, kept in order. No ``totals`` or ``counts`` means 1 each."""
     group = np.zeros(len(keys), np.int64)

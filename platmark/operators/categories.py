@@ -4,17 +4,18 @@ Five in six answers are the category's default. Only the others are counted, in
 default's count is what they leave of the total. Tallies of different rows can simply be added.
 
 A tally has a row per city and value. ``city_answers`` holds the same counts in lists, a row per
-city, which makes far fewer rows to shuffle.
+city, which makes far fewer rows to shuffle. They are shuffled packed, which makes the rows small.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platmark.functions.columns import text_array
 from platmark.operators import answer_lists
@@ -70,9 +71,26 @@ def add_answers(lists: DataFrame, key: Sequence[str]) -> DataFrame:
     return ordered.mapInArrow(partial(answer_lists.add_up, key), lists.schema)
 
 
+def packed_answers(households: Households) -> DataFrame:
+    """One packed row of ``answer_lists`` per ``geoid``. Only the sums are joined to the cities."""
+    key, categories = households.key, households.categories
+    rows = households.complete(categories).select(*key, "answers")
+    schema = ", ".join([*(f"{name} string" for name in key), "total long, answers string"])
+    count = partial(answer_lists.count, key, [item.default for item in categories])
+    counts = rows.mapInArrow(_chained(count, answer_lists.pack), schema)
+    add_up = _chained(answer_lists.unpack, partial(answer_lists.add_up, key), answer_lists.pack)
+    ordered = counts.repartition(*key).sortWithinPartitions(*key)
+    return households.locate(ordered.mapInArrow(add_up, schema))
+
+
+def unpack_answers(packed: DataFrame) -> DataFrame:
+    """Packed rows with their ``answer_lists`` in place of the text."""
+    return packed.mapInArrow(answer_lists.unpack, _unpacked_schema(packed))
+
+
 def city_answers(households: Households) -> DataFrame:
-    """One row of ``answer_lists`` per ``geoid``. Only the sums are joined to the cities."""
-    return households.locate(add_answers(list_answers(households), households.key))
+    """One row of ``answer_lists`` per ``geoid``."""
+    return unpack_answers(packed_answers(households))
 
 
 def pooled_tally(lists: DataFrame, categories: Sequence[Attribute]) -> DataFrame:
@@ -145,6 +163,15 @@ def slot_default(categories: Sequence[Attribute]) -> Column:
     return text_array(item.default for item in categories)[F.col("slot")]
 
 
+def _unpacked_schema(packed: DataFrame) -> StructType:
+    _, *lists = StructType.fromDDL(answer_lists.COLUMNS)
+    return StructType([*packed.drop("answers").schema, *lists])
+
+
+def _chained(*steps: Callable) -> Callable:
+    return lambda batches: reduce(lambda passed, step: step(passed), steps, batches)
+
+
 def _as_lists(tally: DataFrame, categories: Sequence[Attribute]) -> DataFrame:
     required = next(item.name for item in categories if item.default is None)
     cities = tally.groupBy("geoid").agg(

@@ -1,9 +1,11 @@
 """Household answers are counted in lists, so that no shuffle has a row per city and answer."""
 
+import random
+
 import pytest
 
 from platmark.operators import categories, encoding, households
-from platmark.runtime import configured
+from platmark.runtime import configured, materialize
 from platmark.streaming import jobs
 from tests.effort import shuffled
 from tests.helpers import assert_same, places
@@ -51,3 +53,33 @@ def test_the_profile_shuffles_a_few_rows_per_city(spark, talkative):
 def test_finding_the_levels_shuffles_a_few_rows_per_city(spark, talkative, encode):
     matched = households.match_households(places(spark, *TOWNS), talkative)
     assert 0 < shuffled(spark, lambda: encode(matched).collect()).rows < 10 * len(TOWNS)
+
+
+@pytest.fixture(scope="module")
+def varied(spark):
+    """One made-up household per town, which answers a random half of the optional categories."""
+    asked, chance = households.categories_of(people(spark).columns), random.Random(0)
+    optional = [item.source for item in asked if item.default is not None]
+    rows = [
+        {"city": town} | {name: chance.choice(["A", "B", None, None]) for name in optional}
+        for town in TOWNS
+    ]
+    raw = materialize(people(spark, *rows).repartition(2))
+    return households.match_households(places(spark, *TOWNS), raw)
+
+
+def test_counting_shuffles_fewer_bytes_than_lists_take(spark, varied):
+    lists = varied.locate(categories.add_answers(categories.list_answers(varied), varied.key))
+    packed = categories.city_answers(varied)
+    assert 0 < shuffled(spark, packed.collect).bytes < 0.6 * shuffled(spark, lists.collect).bytes
+    assert_same(*(categories.value_shares(each, varied.categories) for each in (packed, lists)))
+
+
+def test_any_value_survives_packing(spark):
+    # Made-up answers that look like the separators and escapes of a packed row.
+    values = [";", "%3B", "%253B", "%", "2:0:x;1:1:y", ":", "", "\x00"]
+    raw = people(spark, *({"gardening": value} for value in values * 2))
+    matched = households.match_households(places(spark, "Elm"), raw)
+    shares = categories.value_shares(categories.city_answers(matched), matched.categories)
+    found = shares.where("attribute = 'gardening'").select("value", "households")
+    assert_same(found, [(value, 2) for value in values])
