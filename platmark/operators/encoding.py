@@ -15,10 +15,12 @@ from platmark.operators.categories import (
     city_answers,
     every_answer,
     overall_counts,
+    packed_answers,
     pooled_tally,
     slot_default,
     slot_name,
     tally_answers,
+    unpack_answers,
 )
 from platmark.operators.feature_table import FeatureTable
 from platmark.operators.households import Households, household_totals, overall_completeness
@@ -53,6 +55,7 @@ class Profile:
         return self._features(self.cities.join(base.hint("merge"), "geoid"), base.columns)
 
     def _features(self, cities: DataFrame, keep: Sequence[str]) -> DataFrame:
+        cities = unpack_answers(cities)
         return cities.select(*keep, *NUMERIC_ATTRIBUTES, _shares(self.categories).alias(SHARES))
 
 
@@ -88,12 +91,12 @@ def household_profile(households: Households) -> Profile:
         return totals, overall_completeness(totals)
 
     def count() -> tuple[DataFrame, DataFrame]:
-        lists = materialize(city_answers(households))
-        return lists, materialize(pooled_tally(lists, households.categories))
+        packed = materialize(packed_answers(households))
+        return packed, materialize(pooled_tally(unpack_answers(packed), households.categories))
 
     spark = households.cleaned.sparkSession
     (cities, tally), (totals, completeness) = together(spark, count, total_up)
-    # The merge hint keeps Spark from broadcasting arrays whose length it cannot estimate.
+    # The merge hint keeps Spark from broadcasting texts whose length it cannot estimate.
     cities = cities.join(totals.hint("merge"), "geoid")
     names = overall_counts(tally, households.categories).select("attribute", _feature_name())
     return Profile(cities, names, households.categories, completeness)

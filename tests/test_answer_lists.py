@@ -83,3 +83,10 @@ def test_any_value_survives_packing(spark):
     shares = categories.value_shares(categories.city_answers(matched), matched.categories)
     found = shares.where("attribute = 'gardening'").select("value", "households")
     assert_same(found, [(value, 2) for value in values])
+
+
+def test_a_profile_takes_its_answers_through_joins_packed(spark, varied):
+    cities = encoding.household_profile(varied).cities
+    totals = materialize(households.household_totals(varied)).hint("merge")
+    lists = materialize(categories.city_answers(varied)).join(totals, "geoid")
+    assert 0 < shuffled(spark, cities.collect).bytes < 0.7 * shuffled(spark, lists.collect).bytes
