@@ -24,6 +24,9 @@ COLUMNS = "total long, slots array<int>, answers array<string>, counts array<lon
 # What a value undergoes, in this order, so that it holds no semicolon.
 _ESCAPES = (("%", "%25"), (";", "%3B"))
 
+# With its defaults and names a row swells many times over, so shares are made for a few at a time.
+_SHARE_ROWS = 512
+
 
 def count(
     key: Sequence[str], defaults: Sequence[str | None], batches: Iterable[pa.RecordBatch]
@@ -85,20 +88,59 @@ def with_defaults(
     """Each row's ``(slot, value, households)``; a default has those that the others leave over."""
     rows = slots.value_parent_indices().to_numpy()
     slots, counts = slots.flatten().to_numpy(), counts.flatten().to_numpy()
-    left = total.to_numpy()[:, None].repeat(len(defaults), axis=1)
-    np.subtract.at(left.reshape(-1), rows * len(defaults) + slots, counts)
-    more_rows, more_slots = np.nonzero(left)
+    left = _left_over(total.to_numpy(), len(defaults), rows, slots, counts)
+    more_rows, more_slots, more_counts = left
     blanks = pa.array(defaults, answers.type.value_type).take(more_slots)
     entries = {
         "slot": np.concatenate([slots, more_slots]).astype(np.int32),
         "value": pa.concat_arrays([answers.flatten(), blanks]),
-        "households": np.concatenate([counts, left[more_rows, more_slots]]),
+        "households": np.concatenate([counts, more_counts]),
     }
     rows = np.concatenate([rows, more_rows])
     order = np.argsort(rows, kind="stable")
     return _lists(rows[order], len(total), pa.record_batch(entries).to_struct_array().take(order))
 
 
+def shares(
+    names: Sequence[str], defaults: Sequence[str | None], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Packed rows with a map from ``name_value`` to its share, in place of total and answers."""
+    names, defaults = pa.array(names, pa.string()), pa.array(defaults, pa.string())
+    parts = (b[at : at + _SHARE_ROWS] for b in batches for at in range(0, len(b), _SHARE_ROWS))
+    for part in parts:
+        (rows, codes, entries), total = _parsed(part["answers"]), part["total"].to_numpy()
+        slots, counts = (entries[name].to_numpy()[codes] for name in ("slots", "counts"))
+        more_rows, more_slots, more_counts = _left_over(total, len(names), rows, slots, counts)
+        features = pc.binary_join_element_wise(
+            pa.concat_arrays([names.take(entries["slots"]), names]),
+            pa.concat_arrays([entries["answers"], defaults]),
+            "_",
+        )
+        rows = np.concatenate([rows, more_rows])
+        order = np.argsort(rows, kind="stable")
+        keys = features.take(np.concatenate([codes, len(entries) + more_slots])[order])
+        amounts = (np.concatenate([counts, more_counts]) / total[rows])[order]
+        lists = _lists(rows[order], len(part), keys)
+        if pc.any(pc.match_substring(names, "_")).as_py():
+            _require_distinct(lists)
+        maps = pa.MapArray.from_arrays(lists.offsets, keys, amounts)
+        yield part.drop_columns(["total", "answers"]).append_column("shares", maps)
+
+
+def _left_over(total: np.ndarray, width: int, rows, slots, counts) -> tuple[np.ndarray, ...]:
+    """The rows and slots in which the counts fall short of the total, and by how much."""
+    left = total[:, None].repeat(width, axis=1)
+    np.subtract.at(left.reshape(-1), rows * width + slots, counts)
+    return *np.nonzero(left), left[left != 0]
+
+
+def _require_distinct(features: pa.ListArray) -> None:
+    """``a_b`` with the value ``c`` and ``a`` with the value ``b_c`` cannot be in one map."""
+    cells = pa.table({"row": features.value_parent_indices(), "name": features.flatten()})
+    if len(cells.group_by(cells.column_names).aggregate([])) < len(cells):
+        raise ValueError("two attributes give a city shares of the same name")
+
+
 def _parsed(packed: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
     """Each entry's row and its position among the distinct entries; and those, taken apart."""
     lists = pc.split_pattern(packed.cast("string"), ";")

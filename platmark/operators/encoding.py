@@ -6,14 +6,15 @@ import json
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platmark.functions.columns import SHARES, int_array, text_array
+from platmark.operators import answer_lists
 from platmark.operators.categories import (
     city_answers,
-    every_answer,
     overall_counts,
     packed_answers,
     pooled_tally,
@@ -55,8 +56,12 @@ class Profile:
         return self._features(self.cities.join(base.hint("merge"), "geoid"), base.columns)
 
     def _features(self, cities: DataFrame, keep: Sequence[str]) -> DataFrame:
-        cities = unpack_answers(cities)
-        return cities.select(*keep, *NUMERIC_ATTRIBUTES, _shares(self.categories).alias(SHARES))
+        names, defaults = zip(*((item.name, item.default) for item in self.categories))
+        shares = F.lit(None).cast("map<string, double>").alias(SHARES)
+        return cities.select(*keep, *NUMERIC_ATTRIBUTES, "total", "answers").mapInArrow(
+            partial(answer_lists.shares, names, defaults),
+            cities.select(*keep, *NUMERIC_ATTRIBUTES, shares).schema,
+        )
 
 
 def vocabulary(households: Households) -> DataFrame:
@@ -130,17 +135,6 @@ def _levels(tally: DataFrame, categories: Sequence[Attribute], limit: int) -> li
     return sorted([row[:2] for row in found] + [(item.name, item.default) for item in left_blank])
 
 
-def _shares(categories: Sequence[Attribute]) -> Column:
-    """A city's shares by feature name, from its lists of answers."""
-    names = text_array(item.name for item in categories)
-
-    def share(answer: Column) -> Column:
-        feature = F.concat_ws("_", names[answer["slot"]], answer["value"])
-        return F.struct(feature, answer["households"] / F.col("total"))
-
-    return F.map_from_entries(F.transform(every_answer(categories), share))
-
-
 def _positions(categories: Sequence[Attribute], levels: Sequence[Level]) -> Column:
     """A household's level for each category, as a position in ``levels``."""
     lookups = {item.name: {} for item in categories}

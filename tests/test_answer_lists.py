@@ -8,7 +8,7 @@ from platmark.operators import categories, encoding, households
 from platmark.runtime import configured, materialize
 from platmark.streaming import jobs
 from tests.effort import shuffled
-from tests.helpers import assert_same, places
+from tests.helpers import assert_same, physical_plan, places
 from tests.test_households import people
 
 TOWNS = [f"Town {number}" for number in range(400)]
@@ -90,3 +90,25 @@ def test_a_profile_takes_its_answers_through_joins_packed(spark, varied):
     totals = materialize(households.household_totals(varied)).hint("merge")
     lists = materialize(categories.city_answers(varied)).join(totals, "geoid")
     assert 0 < shuffled(spark, cities.collect).bytes < 0.7 * shuffled(spark, lists.collect).bytes
+
+
+def test_shares_are_named_a_batch_at_a_time(spark):
+    towns = [f"Town {number}" for number in range(600)]
+    rows = [{"city": town, "gardening": value} for town in towns for value in (town, None, "FALSE")]
+    matched = households.match_households(places(spark, *towns), people(spark, *rows))
+    with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
+        profile = encoding.household_profile(matched).table.rows
+        found = {row.geoid: row.shares for row in profile.collect()}
+    usual = {f"{item.name}_{item.default or 'x'}": 1.0 for item in matched.categories}
+    assert found == {
+        str(number): usual | {"gardening_FALSE": 2 / 3, f"gardening_{town}": 1 / 3}
+        for number, town in enumerate(towns, start=1)
+    }
+    assert "lambdafunction" not in physical_plan(profile)
+
+
+def test_two_shares_of_one_name_are_an_error(spark):
+    raw = people(spark, {}).selectExpr("*", "'b_c' AS a", "'c' AS a_b")
+    profile = encoding.household_profile(households.match_households(places(spark, "Elm"), raw))
+    with pytest.raises(Exception, match="shares of the same name"):
+        profile.table.rows.collect()
