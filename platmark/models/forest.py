@@ -77,13 +77,16 @@ class Forest:
 
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``, the mean over the trees."""
-        return self.score(table, keep).select(*keep, "predicted")
+        return self._score(table, keep, out_of_bag=False).select(*keep, "predicted")
 
     def score(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``predict``, with out-of-bag columns that are meaningful for the training rows.
 
         ``oob_trees`` counts the trees whose sample lacks the row; ``oob_predicted`` is their mean.
         """
+        return self._score(table, keep, out_of_bag=True)
+
+    def _score(self, table: DataFrame, keep: Sequence[str], out_of_bag: bool) -> DataFrame:
         shipped = self._shipped
 
         def add_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,10 +95,11 @@ class Forest:
                 total, oob_total, oob_trees = np.zeros((3, len(batch)))
                 for number, tree in shipped.value.items():
                     predicted = tree["value"][trees.route(tree, features)]
-                    unseen = trees.bootstrap_weights(draws, number) == 0
                     total += predicted
-                    oob_total += predicted * unseen
-                    oob_trees += unseen
+                    if out_of_bag:
+                        unseen = trees.bootstrap_weights(draws, number) == 0
+                        oob_total += predicted * unseen
+                        oob_trees += unseen
                 totals = {"total": total, "oob_total": oob_total, "oob_trees": oob_trees}
                 yield pa.record_batch({name: batch[name] for name in keep} | totals)
 

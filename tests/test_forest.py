@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from platmark import Rules, Sources, Workspace
 from platmark.functions.columns import pack
-from platmark.models import selection, storage
+from platmark.models import selection, storage, trees
 from platmark.models.binning import fit_grid
 from platmark.models.blocks import example_type
 from platmark.models.classifier import fit_classifier
@@ -121,6 +121,14 @@ def test_a_saved_model_predicts_as_before(spark, workspace):
     assert storage.load_linear(workspace["line"]) == line
 
 
+def test_predicting_draws_no_bootstrap_samples(spark, monkeypatch):
+    rows = planted(spark, 100)
+    forest = fit_forest(rows, FEATURES, "geoid", "y", FEW_TREES)
+    expected = forest.score(rows, ["geoid"]).select("geoid", "predicted").collect()
+    monkeypatch.delattr(trees, "bootstrap_weights")
+    assert_same(forest.predict(rows, ["geoid"]), expected, 0)
+
+
 def test_more_identical_rows_than_a_task_holds_become_one_leaf(spark):
     rows = numbers(spark, x=[0] * 400 + [*range(1, 41)], y=[0, 2] * 200 + [9] * 40)
     forest = fit_forest(rows, ["x"], "geoid", "y", replace(FEW_TREES, task_cells=100))
