@@ -44,10 +44,16 @@ def pruned(tree: np.ndarray, depth: int) -> np.ndarray:
 
 
 def route(tree: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches."""
-    width = features.shape[1]
-    roots = np.zeros(len(features), int)
-    return _descend(tree, roots, lambda rows, _, slots: features.take(rows * width + slots))
+    """The leaf that each row reaches. A leaf leads to itself, so all rows can take every step."""
+    leaf = tree["feature"] == LEAF
+    feature = np.where(leaf, 0, tree["feature"]).astype(np.intp)
+    left = np.where(leaf, np.arange(len(tree)), tree["left"])
+    threshold = np.where(leaf, np.inf, tree["threshold"])
+    starts, nodes = np.arange(len(features)) * features.shape[1], np.zeros(len(features), int)
+    for _ in range(int(tree["place"].max()).bit_length() - 1):
+        values = features.take(starts + feature.take(nodes))
+        nodes = left.take(nodes) + (values > threshold.take(nodes))
+    return nodes
 
 
 def swap_effects(tree: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

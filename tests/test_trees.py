@@ -95,6 +95,16 @@ def test_leaves_with_the_same_rows_are_grouped_as_far_as_there_is_room():
     assert sorted(sorted(group.leaves.items()) for group in groups) == expected
 
 
+def test_routing_finds_leaves_of_any_depth_without_sifting_the_rows(monkeypatch):
+    def walk(row, node=0):
+        _, feature, left, threshold, _ = tree[node]
+        return node if feature == trees.LEAF else walk(row, left + (row[feature] > threshold))
+
+    tree, (features, _, _) = grow(*sample(0, rows=500)), sample(1, rows=500)
+    monkeypatch.delattr(np, "flatnonzero")
+    assert list(trees.route(tree, features)) == [walk(row) for row in features]
+
+
 def test_equal_labels_or_equal_features_are_not_split():
     features, labels, weights = sample(0)
     assert len(grow(features, np.full(60, 7), weights)) == 1
