@@ -78,6 +78,17 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield result
 
 
+def pool(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of ``COLUMNS`` per batch of packed rows."""
+    for batch in filter(len, batches):
+        _, codes, entries = _parsed(batch["answers"])
+        counts = entries["counts"].to_numpy() * np.bincount(codes)
+        lists = entries["slots"], entries["answers"], counts
+        columns = [pa.ListArray.from_arrays([0, len(entries)], each) for each in lists]
+        total = pa.array([pc.sum(batch["total"]).as_py()], pa.int64())
+        yield pa.record_batch([total, *columns], names=["total", *entries.schema.names])
+
+
 def with_defaults(
     defaults: Sequence[str | None],
     total: pa.Array,

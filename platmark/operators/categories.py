@@ -83,14 +83,10 @@ def packed_answers(households: Households) -> DataFrame:
     return households.locate(ordered.mapInArrow(add_up, schema))
 
 
-def unpack_answers(packed: DataFrame) -> DataFrame:
-    """Packed rows with their ``answer_lists`` in place of the text."""
-    return packed.mapInArrow(answer_lists.unpack, _unpacked_schema(packed))
-
-
 def city_answers(households: Households) -> DataFrame:
     """One row of ``answer_lists`` per ``geoid``."""
-    return unpack_answers(packed_answers(households))
+    packed = packed_answers(households)
+    return packed.mapInArrow(answer_lists.unpack, _unpacked_schema(packed))
 
 
 def pooled_tally(lists: DataFrame, categories: Sequence[Attribute]) -> DataFrame:
@@ -101,6 +97,12 @@ def pooled_tally(lists: DataFrame, categories: Sequence[Attribute]) -> DataFrame
     return counts.withColumn("attribute", slot_name(categories))
 
 
+def pool_answers(packed: DataFrame) -> DataFrame:
+    """Packed rows as one row of ``answer_lists`` per batch, whatever their cities."""
+    rows = packed.select("total", "answers")
+    return rows.mapInArrow(answer_lists.pool, answer_lists.COLUMNS)
+
+
 def every_answer(categories: Sequence[Attribute]) -> Column:
     """A row's ``answer_lists`` as one list of ``(slot, value, households)``, defaults included."""
     defaults, complete = [item.default for item in categories], answer_lists.with_defaults

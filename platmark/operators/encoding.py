@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from platmark.functions.columns import SHARES, int_array, text_array
 from platmark.operators import answer_lists
 from platmark.operators.categories import (
-    city_answers,
     overall_counts,
     packed_answers,
+    pool_answers,
     pooled_tally,
     slot_default,
     slot_name,
     tally_answers,
-    unpack_answers,
 )
 from platmark.operators.feature_table import FeatureTable
 from platmark.operators.households import Households, household_totals, overall_completeness
@@ -66,8 +65,7 @@ class Profile:
 
 def vocabulary(households: Households) -> DataFrame:
     """Every attribute and value of complete households, with its indicator's name and position."""
-    tally = materialize(pooled_tally(city_answers(households), households.categories))
-    return _numbered(tally, households.categories)
+    return _numbered(materialize(_overall_tally(households)), households.categories)
 
 
 def one_hot(households: Households, max_levels: int = MAX_LEVELS) -> DataFrame:
@@ -76,7 +74,7 @@ def one_hot(households: Households, max_levels: int = MAX_LEVELS) -> DataFrame:
     A small vocabulary is applied without a shuffle; a larger one is joined.
     """
     categories, keep = households.categories, [*households.key, "household_id", *NUMERIC_ATTRIBUTES]
-    levels = _levels(pooled_tally(city_answers(households), categories), categories, max_levels)
+    levels = _levels(_overall_tally(households), categories, max_levels)
     if levels is None:
         positions = _joined_positions(households).hint("merge")
         rows = households.complete().select(*keep).join(
@@ -97,7 +95,7 @@ def household_profile(households: Households) -> Profile:
 
     def count() -> tuple[DataFrame, DataFrame]:
         packed = materialize(packed_answers(households))
-        return packed, materialize(pooled_tally(unpack_answers(packed), households.categories))
+        return packed, materialize(pooled_tally(pool_answers(packed), households.categories))
 
     spark = households.cleaned.sparkSession
     (cities, tally), (totals, completeness) = together(spark, count, total_up)
@@ -111,6 +109,10 @@ def _feature_name() -> Column:
     return F.concat_ws("_", "attribute", "value").alias("feature")
 
 
+def _overall_tally(households: Households) -> DataFrame:
+    return pooled_tally(pool_answers(packed_answers(households)), households.categories)
+
+
 def _numbered(tally: DataFrame, categories: Sequence[Attribute]) -> DataFrame:
     counts = materialize(overall_counts(tally, categories))
     return with_preceding(counts, [], ["attribute", "value"], F.lit(1)).select(

@@ -112,3 +112,15 @@ def test_two_shares_of_one_name_are_an_error(spark):
     profile = encoding.household_profile(households.match_households(places(spark, "Elm"), raw))
     with pytest.raises(Exception, match="shares of the same name"):
         profile.table.rows.collect()
+
+
+def test_cities_are_pooled_before_their_answers_become_rows(spark, talkative, monkeypatch):
+    def noting_size(lists, asked):
+        sizes.append(lists.count())
+        return categories.pooled_tally(lists, asked)
+
+    sizes, matched = [], households.match_households(places(spark, *TOWNS), talkative)
+    monkeypatch.setattr(encoding, "pooled_tally", noting_size)
+    names = encoding.household_profile(matched).names
+    assert_same(names, [(item.name, f"{item.name}_x") for item in matched.categories])
+    assert 0 < sum(sizes) < len(TOWNS) / 10
