@@ -46,6 +46,11 @@ class FeatureTable:
             return []
         return [feature for _, feature in sorted(self.vocabulary.where(condition).collect())]
 
+    def few_share_names(self) -> list[str] | None:
+        """All share names if they are few enough for a row to have a value of each, else None."""
+        found = [] if self.vocabulary is None else self.vocabulary.take(_NAMES_PER_ROW + 1)
+        return [row.feature for row in found] if len(found) <= _NAMES_PER_ROW else None
+
     def require(self, features: Sequence[str]) -> None:
         """Fail unless the table has all the named features."""
         others = set(features) - set(self.fixed)
@@ -62,13 +67,14 @@ class FeatureTable:
         The label is a cell like any other unless it is kept.
         """
         own = [name for name in self.rows.columns if name not in (KEY, SHARES, *keep)]
-        pairs = F.arrays_zip(text_array(own).alias("feature"), F.col("features").alias("value"))
-        fixed = pack(self.rows, own, keep).select(*keep, F.inline(pairs))
-        if self.vocabulary is None:
+        fixed, shares = _cells(self.rows, own, keep), self.few_share_names()
+        if shares == []:
             return fixed
+        if shares is not None:
+            return fixed.union(_cells(self.rows.select(*keep, SHARES), shares, keep))
 
-        # The names are dealt to bounded pages, and each city brings its shares to every page.
-        count = max(math.ceil(self.vocabulary.count() / _NAMES_PER_ROW), 1)
+        # More names are dealt to bounded pages, and each city brings its shares to every page.
+        count = math.ceil(self.vocabulary.count() / _NAMES_PER_ROW)
 
         def page_of(name: Column) -> Column:
             return F.pmod(F.xxhash64(name), F.lit(count))
@@ -77,8 +83,7 @@ class FeatureTable:
         pages = self.vocabulary.groupBy(page_of(F.col("feature")).alias("page")).agg(zeros)
         visits = self.rows.withColumn("page", F.explode(F.expr(f"sequence(0L, {count - 1}L)")))
         on_page = F.map_filter(SHARES, lambda name, _: page_of(name) == F.col("page"))
-        brought = on_page.alias(SHARES) if count > 1 else SHARES
-        met = visits.select(*keep, "page", brought).join(measured(pages), "page")
+        met = visits.select(*keep, "page", on_page.alias(SHARES)).join(measured(pages), "page")
         filled = F.map_zip_with("zeros", SHARES, lambda _, zero, share: F.coalesce(share, zero))
         return fixed.union(met.select(*keep, F.explode_outer(filled)))
 
@@ -91,3 +96,9 @@ class FeatureTable:
         packed = materialize(pack(self.rows, shares, others))
         columns = (f"get(features, {position})" for position in range(len(shares)))
         return packed.selectExpr(*map(sql_name, others), *columns).toDF(*others, *shares)
+
+
+def _cells(rows: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    cells = F.posexplode_outer("features").alias("at", "value")
+    stacked = pack(rows, features, keep).select(*keep, cells).where("at IS NOT NULL")
+    return stacked.select(*keep, text_array(features)[F.col("at")].alias("feature"), "value")
