@@ -48,7 +48,13 @@ def screen_features(table: DataFrame, features: Sequence[str], label: str) -> Da
 
 
 def screen_table(table: FeatureTable, label: str) -> DataFrame:
-    """``screen_features`` for every feature of a table, without listing them anywhere."""
+    """``screen_features`` for every feature of a table. They are listed only if they are few."""
+    shares = table.few_share_names()
+    if shares is not None:
+        features = [*table.fixed, *shares]
+        points = _stacked(table.rows, features, label)
+        return _per_feature(_scores(_with_lines(points), "slot"), features)
+
     points = table.cells(keep=[label]).selectExpr("feature", "value AS x", f"{label} AS y")
     lines = measured(materialize(_lines(points, "feature")))
     scores = _scores(_fitted(points.join(lines, "feature")), "feature")
@@ -79,12 +85,16 @@ def _skewness() -> Column:
 
 
 def _points(table: DataFrame, features: Sequence[str], label: str, *keep: str) -> DataFrame:
-    stacked = pack(table, features, [label, *keep]).select(
+    stacked = _stacked(table, features, label, *keep)
+    return stacked.where(is_finite(F.col("x")) & is_finite(F.col("y")))
+
+
+def _stacked(table: DataFrame, features: Sequence[str], label: str, *keep: str) -> DataFrame:
+    return pack(table, features, [label, *keep]).select(
         *keep,
         F.posexplode_outer("features").alias("slot", "x"),
         F.col(label).cast("double").alias("y"),
     )
-    return stacked.where(is_finite(F.col("x")) & is_finite(F.col("y")))
 
 
 def _lines(points: DataFrame, by: str) -> DataFrame:

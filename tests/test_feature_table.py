@@ -2,7 +2,7 @@
 
 import pytest
 
-from platmark.operators import feature_table
+from platmark.operators import feature_table, screening
 from platmark.runtime import materialize, small_table
 from tests.helpers import assert_same, physical_plan
 
@@ -30,3 +30,13 @@ def test_few_shares_become_cells_without_a_join(towns, monkeypatch):
     monkeypatch.setattr(feature_table, "_NAMES_PER_ROW", 2)
     assert "Join" in physical_plan(towns.cells())
     assert_same(cells, towns.cells(), 0)
+
+
+def test_few_features_are_screened_by_position(towns, monkeypatch):
+    scores = screening.screen_table(towns, "sales")
+    assert "hashpartitioning(feature" not in physical_plan(scores)
+    monkeypatch.setattr(feature_table, "_NAMES_PER_ROW", 2)
+    by_name = screening.screen_table(towns, "sales")
+    assert "hashpartitioning(feature" in physical_plan(by_name)
+    assert scores.dtypes == by_name.dtypes
+    assert_same(scores, by_name)
