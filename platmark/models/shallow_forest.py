@@ -1,4 +1,9 @@
-"""MLlib's forest of depth-limited trees, for models that need no out-of-bag score."""
+"""MLlib's forest of depth-limited trees, for models that need no out-of-bag score.
+
+MLlib takes every row through every tree at each level. Where rows are many and features few,
+``pooled_trees`` grows the same trees from the same samples with far less work. The two can part
+only where cuts are equally good: MLlib leaves that to rounding, and pools take the first.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +11,21 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platmark.functions.columns import pack
 from platmark.models.forest import DEFAULT_FOREST, ForestSettings
+from platmark.models.pooled_trees import MAX_DEPTH, MAX_FEATURES, PooledTrees, fit_pooled_trees
 
 # A task has a fixed cost per tree node, and MLlib caches a weight per tree for each of its rows.
 _MIN_TASK_ROWS = 500
 _MAX_TASK_ROWS = 250_000
 _USUAL_TASKS = 8
+# Fewer rows than this do not repay the fixed cost of pooling them.
+_MIN_POOLED_ROWS = 50_000
 
 
 class LabelRange(NamedTuple):
@@ -30,21 +38,25 @@ class LabelRange(NamedTuple):
 
 @dataclass(frozen=True)
 class ShallowForest:
-    """A fitted forest. Without training rows there is no MLlib model and predictions are null."""
+    """A fitted forest. Without training rows there is no model and predictions are null."""
 
     features: tuple[str, ...]
-    model: RandomForestRegressionModel | None = None
+    model: RandomForestRegressionModel | PooledTrees | None = None
     # The trees predict the distance from the mean of these.
     labels: LabelRange | None = None
 
     def predict(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``predicted``, the mean over the trees."""
-        rows = _vectors(table, self.features, keep)
+        rows = pack(table, self.features, keep)
         if self.model is None:
             return rows.select(*keep, F.lit(None).cast("double").alias("predicted"))
         lowest, mean, highest = map(F.lit, self.labels)
         predicted = F.least(F.greatest(mean + F.col("prediction"), lowest), highest)
-        return self.model.transform(rows).select(*keep, predicted.alias("predicted"))
+        if isinstance(self.model, PooledTrees):
+            scored = self.model.transform(rows, keep)
+        else:
+            scored = self.model.transform(_vectors(rows))
+        return scored.select(*keep, predicted.alias("predicted"))
 
 
 def fit_shallow_forest(
@@ -56,20 +68,25 @@ def fit_shallow_forest(
     features_per_split: str = "all",
 ) -> ShallowForest:
     """Learn ``label`` from all rows of ``table``, which must be complete, with bootstrap trees."""
-    examples = _vectors(table, features, [label])
+    examples = _vectors(pack(table, features, [label]))
     rows, *figures = table.agg(F.count("*"), F.min(label), F.avg(label), F.max(label)).first()
     if not rows:
         return ShallowForest(tuple(features))
     labels = LabelRange(*figures)
+    # On few rows a bootstrap sample can be empty. Its tree says 0, which centring makes the mean.
+    arranged = _arrange(examples.toDF("label", "features"), rows)
+    centred = arranged.withColumn("label", F.col("label") - labels.mean)
+    poolable = len(features) <= MAX_FEATURES and 0 < depth <= MAX_DEPTH
+    if poolable and features_per_split == "all" and rows >= _MIN_POOLED_ROWS:
+        plain = centred.withColumn("features", vector_to_array(F.col("features")))
+        pooled = fit_pooled_trees(plain, rows, settings.trees, depth, settings.seed)
+        return ShallowForest(tuple(features), pooled, labels)
     learner = RandomForestRegressor(
         numTrees=settings.trees,
         seed=settings.seed,
         featureSubsetStrategy=features_per_split,
         maxDepth=depth,
     )
-    # On few rows a bootstrap sample can be empty. Its tree says 0, which centring makes the mean.
-    arranged = _arrange(examples.toDF("label", "features"), rows)
-    centred = arranged.withColumn("label", F.col("label") - labels.mean)
     return ShallowForest(tuple(features), learner.fit(centred), labels)
 
 
@@ -80,5 +97,5 @@ def _arrange(examples: DataFrame, rows: int) -> DataFrame:
     return examples.repartition(tasks, draw).sortWithinPartitions(draw)
 
 
-def _vectors(table: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    return pack(table, features, keep).withColumn("features", array_to_vector(F.col("features")))
+def _vectors(packed: DataFrame) -> DataFrame:
+    return packed.withColumn("features", array_to_vector(F.col("features")))

@@ -6,6 +6,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from platmark import Rules, Sources, Workspace
@@ -110,6 +111,18 @@ def test_the_shallow_forest_does_not_depend_on_partitioning(spark):
     assert_same(one.predict(rows, ["geoid"]), four.predict(rows, ["geoid"]))
 
 
+def test_many_rows_give_mllibs_forest_without_its_passes_over_them(spark, monkeypatch):
+    rows = planted(spark, 60_000)
+    rows = rows.union(rows.where("signal < 0.1"))
+    # A share of 1.0 makes every feature eligible too, but leaves the fit to MLlib.
+    expected = fit_shallow_forest(rows, FEATURES, "y", 6, FEW_TREES, "1.0")
+    assert expected.model.getNumTrees == FEW_TREES.trees
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda *_: pytest.fail("fitted row by row"))
+    pooled = fit_shallow_forest(rows.repartition(3), FEATURES, "y", 6, FEW_TREES)
+    fresh = planted(spark, 2_000, seed=9)
+    assert_same(pooled.predict(fresh, ["geoid"]), expected.predict(fresh, ["geoid"]))
+
+
 def test_a_saved_model_predicts_as_before(spark, workspace):
     rows = planted(spark, 100)
     forest = fit_forest(rows, FEATURES, "geoid", "y", FEW_TREES)
